@@ -1,0 +1,57 @@
+"""Joins that stay balanced when one key, such as a viral video, holds much of a table."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+ROWS_PER_SLICE = 100_000
+# Bounds the broadcast. A key that misses the list holds less than 1/10,000 of the rows.
+MAX_HOT_KEYS = 10_000
+MAX_SLICES = 100_000
+
+
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    rows_per_slice: int = ROWS_PER_SLICE,
+) -> DataFrame:
+    """The rows of ``facts.join(lookup, keys, how)``, with heavy keys split among many tasks.
+
+    A key with more than ``rows_per_slice`` facts is cut into slices by a hash of ``spread_by``, and
+    only that key's lookup row is repeated, once per slice. The salt depends on the row alone, so a
+    retried task sends each row to the same place.
+
+    Adaptive execution does not cover these joins: it cannot split the null-supplying side of an
+    outer join, nor a join whose lookup side is already partitioned by the key, as any freshly
+    de-duplicated table is.
+    """
+    if how not in ("inner", "left", "right"):
+        raise ValueError(f"Unsupported join type: {how}")
+    key_hash = F.xxhash64(*keys).alias("_key_hash")
+    hot_keys = F.broadcast(
+        facts.groupBy(key_hash)
+        .agg(F.least(F.ceil(F.count("*") / rows_per_slice), F.lit(MAX_SLICES)).alias("_slices"))
+        .where(F.col("_slices") > 1)
+        .orderBy(F.desc("_slices"), "_key_hash")
+        .limit(MAX_HOT_KEYS)
+    )
+
+    def with_slices(df: DataFrame) -> DataFrame:
+        return df.select("*", key_hash).join(hot_keys, "_key_hash", "left").drop("_key_hash")
+
+    slices = F.coalesce("_slices", F.lit(1))
+    salted = with_slices(facts).withColumns(
+        {"_salt": F.pmod(F.xxhash64(*spread_by), slices), "_matched": F.lit(True)}
+    )
+    repeated = with_slices(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+    joined = salted.drop("_slices").join(repeated, [*keys, "_salt"], how)
+    if how == "right":
+        # A hot key does have facts, so a slice that got none must not pass for an unmatched row.
+        joined = joined.where(F.col("_matched") | F.col("_slices").isNull())
+    return joined.drop("_salt", "_slices", "_matched")

@@ -1,0 +1,101 @@
+"""Upserts and deletes on plain Parquet, without ever rewriting a file that a reader may be using."""
+
+from __future__ import annotations
+
+import json
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
+
+from echoreel.sources.folders import Folder
+
+_VERSION_NAME = re.compile(r"\d{10}-(snapshot|changes)")
+_SCHEMA = "_SCHEMA"
+_COMMITTED = "_COMMITTED"
+_DELETED = "row_deleted"
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one row per key, kept as a snapshot plus the changes made since.
+
+    Every write goes to a new numbered folder that counts only once its commit marker exists, so a
+    stopped write leaves the earlier table readable. An update costs as much as its changes, not as
+    much as the table. After ``max_changes`` updates the changes are folded into a new snapshot.
+    Superseded folders are never removed, since a reader may still hold them. One writer at a time.
+    """
+
+    spark: SparkSession
+    path: str
+    keys: Sequence[str]
+    max_changes: int = 16
+
+    def exists(self) -> bool:
+        """Whether anything has been committed."""
+        return bool(self._live_versions())
+
+    def read(self) -> DataFrame:
+        """The table as of now; later writes do not change the result."""
+        versions = self._live_versions()
+        if not versions:
+            raise FileNotFoundError(f"No committed table at {self.path}")
+        snapshot, *changes = versions
+        schema = StructType.fromJson(json.loads(Folder(self.spark, snapshot).read(_SCHEMA)))
+        rows = self.spark.read.schema(schema).parquet(snapshot)
+        if not changes:
+            return rows
+        log_schema = StructType([*schema, StructField(_DELETED, BooleanType())])
+        log = self.spark.read.schema(log_schema).parquet(*changes)
+        untouched = rows.join(log.select(*self.keys), list(self.keys), "left_anti")
+        if len(changes) > 1:
+            # Folder names sort in commit order, so the greatest path holds a key's last change.
+            last = F.max_by(F.struct(*log.columns), "_metadata.file_path").alias("last")
+            log = log.groupBy(*self.keys).agg(last).select("last.*")
+        return log.where(~F.col(_DELETED)).drop(_DELETED).unionByName(untouched)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        self._commit(rows, "snapshot")
+
+    def apply(self, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
+        """Insert or replace ``upserts`` and remove the keys in ``deletes``, all or nothing.
+
+        A key may appear only once in the two together. Applying the same changes again is harmless.
+        """
+        versions = self._live_versions()
+        if not versions:
+            self.replace(upserts)
+            return
+        changes = upserts.withColumn(_DELETED, F.lit(False))
+        if deletes is not None:
+            removed = deletes.select(*self.keys, F.lit(True).alias(_DELETED))
+            changes = changes.unionByName(removed, allowMissingColumns=True)
+        self._commit(changes, "changes")
+        if len(versions) >= self.max_changes:
+            self.replace(self.read())
+
+    def _commit(self, rows: DataFrame, kind: str) -> None:
+        taken = self._version_names()
+        number = int(taken[-1].split("-")[0]) + 1 if taken else 1
+        folder = Folder(self.spark, f"{self.path}/{number:010d}-{kind}")
+        rows.write.parquet(folder.path)
+        folder.write(_SCHEMA, rows.schema.json())
+        folder.write(_COMMITTED)
+
+    def _version_names(self) -> list[str]:
+        return list(filter(_VERSION_NAME.fullmatch, Folder(self.spark, self.path).names()))
+
+    def _live_versions(self) -> list[str]:
+        """The paths of the last committed snapshot and of the committed changes after it."""
+        root = Folder(self.spark, self.path)
+        live: list[str] = []
+        for name in reversed(self._version_names()):
+            if root.has(f"{name}/{_COMMITTED}"):
+                live.insert(0, f"{self.path}/{name}")
+                if name.endswith("snapshot"):
+                    return live
+        return []
