@@ -181,7 +181,9 @@ def comments_of_top_videos(
     first_pages = responses.where(F.col("page_token").isNull())
     # Joining first spares the parsing of all other videos' responses.
     pages = latest_pages(first_pages.join(wanted, request, "left_semi"), COMMENT_THREADS, request)
-    return flatten_comments(pages, comments_per_video).drop("response_id")
+    comments = flatten_comments(pages, comments_per_video).drop("response_id")
+    key = ["run_id", "video_id", "item_no"]
+    return comments.select(*key, *(name for name in comments.columns if name not in key))
 
 
 def _latest_first() -> list[Column]:
