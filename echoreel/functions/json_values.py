@@ -8,6 +8,8 @@ that field.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,17 +19,20 @@ _END_MARK = "echoreel:end-of-text"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, without parsing ``value`` again for every place in which it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def parse_value(text: Column) -> Column:
     """The VARIANT of text that is exactly one JSON value, and null for any other text."""
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    checked = F.transform(
-        F.array(parsed),
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "string") == _END_MARK,
-            F.try_variant_get(pair, "$[0]", "variant"),
-        ),
-    )
-    return checked[0]
+
+    def checked(pair: Column) -> Column:
+        is_whole = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
+        return F.when(is_whole, F.try_variant_get(pair, "$[0]", "variant"))
+
+    marked = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
+    return evaluate_once(F.try_parse_json(marked), checked)
 
 
 def parse_array(text: Column) -> Column:
@@ -35,12 +40,12 @@ def parse_array(text: Column) -> Column:
 
     Each element is a VARIANT of its own, so the size limit of a VARIANT does not bind the array.
     """
+
+    def checked(pair: Column) -> Column:
+        return F.when(F.get(F.get(pair, 1), 0).try_cast("string") == _END_MARK, pair[0])
+
     marked = F.concat(F.lit("["), text, F.lit(f',["{_END_MARK}"]]'))
-    checked = F.transform(
-        F.array(F.from_json(marked, "array<array<variant>>", _STANDARD_JSON)),
-        lambda pair: F.when(F.get(F.get(pair, 1), 0).try_cast("string") == _END_MARK, pair[0]),
-    )
-    return checked[0]
+    return evaluate_once(F.from_json(marked, "array<array<variant>>", _STANDARD_JSON), checked)
 
 
 def is_object(value: Column) -> Column:
@@ -49,7 +54,7 @@ def is_object(value: Column) -> Column:
 
 
 def json_integer(value: Column) -> Column:
-    """A VARIANT's value if it is a 64-bit integer; null for quoted digits, fractions and the rest."""
+    """A VARIANT's value if it is a 64-bit integer; null for quoted digits, fractions and so on."""
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
 
 

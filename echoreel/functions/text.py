@@ -51,6 +51,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def text_array(values: Iterable[str]) -> Column:
+    """A literal array of texts, which keeps its type when it is empty."""
+    return F.lit(list(values)).cast("array<string>")
+
+
 def clean_text_strict(text: Column, strip_urls: bool = False) -> Column:
     """Keep only letters, numbers and single spaces, for word analysis and search.
 
@@ -96,6 +101,11 @@ def remove_stopwords(words: Column, stop_words: Sequence[str] = STOP_WORDS) -> C
     return F.filter(words, lambda word: ~word.isin(list(stop_words)))
 
 
+def distinct_words(words: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column:
+    """Each word of an array once, without the stop words."""
+    return F.array_except(words, text_array(stop_words))
+
+
 def _rewrite(text: Column, rules: Sequence[tuple[str, str]], triggers: Iterable[str]) -> Column:
     """Apply replacement rules in order, but only to text that holds one of the ``triggers``.
 

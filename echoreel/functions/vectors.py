@@ -1,4 +1,4 @@
-"""Checks and scaling for embeddings stored as arrays."""
+"""Checks of embeddings that are stored as arrays."""
 
 from __future__ import annotations
 
@@ -11,40 +11,18 @@ from pyspark.sql import functions as F
 SENTENCE_DIMENSIONS = 384
 WAREHOUSE_DIMENSIONS = 768
 
-_NORM_GUARD = 1e-12
-
 
 def vector_length(vector: Column) -> Column:
     """The number of values, 0 for null."""
     return F.coalesce(F.array_size(vector), F.lit(0))
 
 
-def is_finite_vector(vector: Column) -> Column:
-    """Whether there is at least one value and none is null, NaN or infinite.
+def is_sound_vector(vector: Column) -> Column:
+    """Whether a vector has a direction: no value is null, NaN or infinite, and not all are zero.
 
     Unlike ``forall``, these functions are compiled. ``array_contains`` gives null, not false, for
     an array with a null in it, and NaN sorts above infinity.
     """
-    finite = ~F.array_contains(vector, F.lit(-math.inf).cast("float")) & (
-        F.array_max(vector) < math.inf
-    )
-    return F.coalesce(finite, F.lit(False))
-
-
-def is_sound_vector(vector: Column) -> Column:
-    """Whether a vector is finite and has a direction, that is, is not all zero."""
-    return is_finite_vector(vector) & ((F.array_max(vector) != 0) | (F.array_min(vector) != 0))
-
-
-def normalize_vector(vector: Column) -> Column:
-    """A struct of the Euclidean ``norm`` and the ``unit_vector``, in double precision."""
-    values = vector.cast("array<double>")
-    return F.aggregate(
-        values,
-        F.lit(0.0),
-        lambda squares, value: squares + value * value,
-        lambda squares: F.struct(
-            F.sqrt(squares).alias("norm"),
-            F.transform(values, lambda x: x / (F.sqrt(squares) + _NORM_GUARD)).alias("unit_vector"),
-        ),
-    )
+    lowest, highest = F.array_min(vector), F.array_max(vector)
+    finite = ~F.array_contains(vector, F.lit(-math.inf).cast("float")) & (highest < math.inf)
+    return F.coalesce(finite & ((highest != 0) | (lowest != 0)), F.lit(False))

@@ -22,7 +22,7 @@ from echoreel.operators.model_calls import generate_responses
 from echoreel.operators.prompts import APPS, App, render_prompts
 from echoreel.operators.search import snippet
 from echoreel.sources.catalog import scan_table_sql
-from echoreel.sources.tables import snapshot_table
+from echoreel.sources.versioned import snapshot_table
 
 _EXCHANGE = ("context", "prompt", "reply", "error")
 
@@ -44,10 +44,13 @@ class Assistant:
     dimensions: int = SENTENCE_DIMENSIONS
 
     def ask(self, questions: DataFrame, corpus: DataFrame, *apps: str) -> DataFrame:
-        """The rendered requests of the named apps, with ``evidence_ids``, ``reply`` and ``error``."""
+        """The requests of the named apps, with ``evidence_ids``, ``reply`` and ``error``."""
         chosen = {name: self.apps[name] for name in apps}
         prompts = render_prompts(questions, corpus, chosen, self.dimensions)
-        replies = generate_responses(prompts, "prompt", self.model, self.concurrency)
+        # Prompts are small and calls are slow: left to itself, Spark would give all to one task.
+        cores = questions.sparkSession.sparkContext.defaultParallelism
+        spread = prompts.repartition(cores, "question_id")
+        replies = generate_responses(spread, "prompt", self.model, self.concurrency)
         return replies.withColumn("evidence_ids", F.col("hits.vector_id"))
 
 
@@ -62,7 +65,7 @@ def answer_questions(
 def generate_faqs(
     questions: DataFrame, corpus: DataFrame, assistant: Assistant, path: str
 ) -> DataFrame:
-    """Write ``faqs`` for each theme of the ``faq`` app. A reply that is not ``parsed`` is still kept."""
+    """Write ``faqs`` for each theme of the ``faq`` app. A reply is kept even if not ``parsed``."""
     replies = assistant.ask(questions, _texts(corpus), "faq")
     read = with_costly_column(replies, "faqs", parse_faqs(F.col("reply"), F.col("faq_limit")))
     faqs = read.select(
@@ -79,7 +82,7 @@ def generate_faqs(
 def suggest_improvements(
     questions: DataFrame, corpus: DataFrame, assistant: Assistant, path: str
 ) -> DataFrame:
-    """Suggest remedies for the problems of the ``suggest`` app, naming the videos of the evidence."""
+    """Suggest remedies for the problems of the ``suggest`` app, naming the evidence's videos."""
     replies = assistant.ask(questions, _texts(corpus, "video_id"), "suggest")
     videos = F.col("hits.video_id").alias("evidence_videos")
     return snapshot_table(replies.select("question_id", "evidence_ids", videos, *_EXCHANGE), path)

@@ -8,15 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echoreel.functions.text import clean_text_strict
-from echoreel.functions.vectors import is_sound_vector
 from echoreel.models import Encoder
 from echoreel.models.encoders import HashingEncoder
 from echoreel.operators.embedding import LOCAL_BATCH, embed_text
 from echoreel.operators.engagement import with_video
 from echoreel.operators.frames import drop_blank_text, with_costly_column
-from echoreel.operators.search import nearest
+from echoreel.operators.search import DEFAULT_K, nearest
 from echoreel.session import checkpointed
-from echoreel.sources.keyed import KeyedTable
+from echoreel.sources.versioned import KeyedTable
 
 Cleaner = Callable[[Column], Column]
 
@@ -40,10 +39,10 @@ def build_comment_corpus(
     cleaner: Cleaner = clean_text_strict,
     batch_size: int = LOCAL_BATCH,
 ) -> DataFrame:
-    """Clean and embed the current comments, save them in place of any earlier corpus, and load it."""
-    texts = corpus_texts(videos, comments, cleaner)
-    _table(comments.sparkSession, path).replace(embed_text(texts, "clean_text", encoder, batch_size))
-    return load_corpus(comments.sparkSession, path)
+    """Clean and embed the current comments, and save them in place of any earlier corpus."""
+    table, texts = _table(comments.sparkSession, path), corpus_texts(videos, comments, cleaner)
+    table.replace(embed_text(texts, "clean_text", encoder, batch_size))
+    return table.read()
 
 
 def load_corpus(spark: SparkSession, path: str) -> DataFrame:
@@ -61,8 +60,8 @@ def refresh_corpus(
 ) -> DataFrame:
     """Make a saved corpus equal to a rebuild, while encoding and writing only what changed.
 
-    Returns the ``action`` taken for each ``comment_id``: insert, delete, reembed (the text changed),
-    update (only the video or title did) or keep. Use the encoder that built the corpus.
+    Returns the ``action`` taken for each ``comment_id``: insert, delete, reembed (the text
+    changed), update (only the video or title did) or keep. Use the encoder that built the corpus.
     """
     table = _table(comments.sparkSession, path)
     saved = table.read()
@@ -103,16 +102,17 @@ def as_vector_table(corpus: DataFrame) -> DataFrame:
 
 
 def search_corpus(
-    questions: DataFrame, path: str, encoder: Encoder = HashingEncoder(), k: int | Column = 5
+    questions: DataFrame,
+    path: str,
+    encoder: Encoder = HashingEncoder(),
+    k: int | Column = DEFAULT_K,
 ) -> DataFrame:
     """The ``k`` comments of a saved corpus most similar to each typed question.
 
     Use the encoder that built the corpus. With a sentence model, comments match by meaning.
     """
-    sound = is_sound_vector(F.col("embedding"))
-    corpus = load_corpus(questions.sparkSession, path).where(sound)
-    asked = embed_questions(questions, encoder).where(sound)
-    return nearest(asked, corpus, k, corpus_keys=["comment_id"])
+    corpus = load_corpus(questions.sparkSession, path)
+    return nearest(embed_questions(questions, encoder), corpus, k, corpus_keys=["comment_id"])
 
 
 def _table(spark: SparkSession, path: str) -> KeyedTable:

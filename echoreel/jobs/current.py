@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from echoreel.datasets import Dataset
 from echoreel.operators.curation import dedup_latest, precedence
-from echoreel.sources.keyed import KeyedTable
+from echoreel.sources.versioned import KeyedTable
 
 
 def current_table(spark: SparkSession, path: str, dataset: Dataset) -> KeyedTable:

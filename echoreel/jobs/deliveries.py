@@ -11,7 +11,8 @@ from echoreel.jobs.curate import check_and_write, curation_outcome, register_cur
 from echoreel.operators.frames import union_parts
 from echoreel.operators.quality import DEFAULT_RULES, RuleSets
 from echoreel.session import cached, in_parallel
-from echoreel.sources.json_files import scan_json_files
+from echoreel.sources.folders import Folder
+from echoreel.sources.json_files import delivered_files, many_small_files, parse_json_files
 from echoreel.sources.runs import RunStore, run_id_of_file
 
 _UNREADABLE = StructType().add("source_file", "string").add("corrupt_text", "string")
@@ -40,21 +41,26 @@ def curate_landed_files(
     run_ids = sorted({run for path in landings.values() for run in RunStore(spark, path).run_ids()})
 
     def scan(dataset: Dataset) -> DataFrame:
-        rows = scan_json_files(spark, landings[dataset.name], dataset.delivered_schema)
+        # A dataset that nobody has delivered yet must fail its rules, not the job.
+        Folder(spark, landings[dataset.name]).create()
+        files = delivered_files(spark.read, landings[dataset.name])
+        rows = parse_json_files(files, dataset.delivered_schema)
         undelivered = {name: F.lit(None).cast("string") for name in dataset.added_by_ingest}
         return rows.withColumns({"run_id": run_id_of_file(F.col("source_file")), **undelivered})
 
     def set_aside(dataset: Dataset) -> DataFrame:
         store = quarantine_store(spark, report_root, dataset)
-        store.replace(scans[dataset.name].where(corrupt).select("run_id", *_UNREADABLE.names), run_ids)
+        rows = scans[dataset.name].where(corrupt)
+        store.replace(rows.select("run_id", *_UNREADABLE.names), run_ids)
         return store.read(_UNREADABLE, run_ids).withColumn("dataset", F.lit(dataset.name))
 
     corrupt = F.col("corrupt_text").isNotNull()
-    scans = dict(zip(landings, in_parallel(spark, scan, DATASETS)))
-    with cached(*scans.values()):
-        unreadable = union_parts(in_parallel(spark, set_aside, DATASETS))
+    with many_small_files(spark):
+        scans = dict(zip(landings, in_parallel(spark, scan, DATASETS)))
         raw = {d.name: scans[d.name].where(~corrupt).select(*d.run_schema.names) for d in DATASETS}
-        check_and_write(raw, run_ids, output_root, report_root, rules, block_failing_runs=True)
+        with cached(*scans.values()):
+            unreadable = union_parts(in_parallel(spark, set_aside, DATASETS))
+            check_and_write(raw, run_ids, output_root, report_root, rules, block_failing_runs=True)
 
     keys = ["run_id", "dataset"]
     tables = {d.name: register_curated(spark, output_root, d, database) for d in DATASETS}

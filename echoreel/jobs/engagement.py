@@ -12,13 +12,13 @@ from echoreel.operators.engagement import HIT_LIKES, join_video_comments, with_c
 from echoreel.sources.runs import RunStore
 from echoreel.sources.tables import confirm_row_counts
 
-_VIDEO_OF_RUN = ("run_id", "video_id")
+_VIDEO_OF_RUN = ("video_id", "run_id")
 
 
 def engagement_report(
     spark: SparkSession, curated_root: str, analysis_path: str, hit_likes: int = HIT_LIKES
 ) -> DataFrame:
-    """Join each curated run's videos and comments, save the rows that have text, and report on them.
+    """Join each curated run's videos and comments, save the rows with text, and report on them.
 
     Per run, the report tells how many videos have comments, how many of those are hits, the most
     commented title, and how closely likes follow views on the log scale.
@@ -52,9 +52,10 @@ def _headlines(saved: DataFrame, hit_likes: int) -> DataFrame:
         comment_count.isNotNull() & F.col("title").isNotNull(),
         F.struct(F.bitwise_not(comment_count).alias("most_first"), "title"),
     )
+    correlation = pearson(log_metric(F.col("view_count")), log_metric(likes))
     return saved.groupBy("run_id").agg(
         F.count("*").alias("saved_rows"),
         F.count_distinct(F.when(likes >= hit_likes, F.col("video_id"))).alias("hit_videos"),
         F.min(contender)["title"].alias("top_title"),
-        pearson(log_metric(F.col("view_count")), log_metric(likes)).alias("views_likes_correlation"),
+        correlation.alias("views_likes_correlation"),
     )

@@ -23,7 +23,7 @@ from echoreel.operators.scoring import SquaredDistance
 from echoreel.operators.search import nearest
 from echoreel.session import checkpointed
 from echoreel.sources.guides import scan_csv_documents
-from echoreel.sources.tables import snapshot_table
+from echoreel.sources.versioned import load_snapshot, snapshot_table
 
 CHUNKS_PER_ANSWER = 3
 
@@ -36,7 +36,7 @@ def build_document_index(
     encoding: str = "UTF-8",
 ) -> DataFrame:
     """Index the rows of the CSV guides under ``csv_path``, and return the saved index."""
-    # A CSV file with multi-line values is read by one task, so its rows are spread before encoding.
+    # One task reads a CSV file with multi-line values, so its rows are spread before encoding.
     documents = scan_csv_documents(spark, csv_path, encoding).repartition("guide_file", "row_id")
     return index_documents(documents, index_path, encoder)
 
@@ -54,6 +54,17 @@ def index_documents(
     return snapshot_table(embed_text(chunks, "chunk_text", encoder), index_path)
 
 
+def embed_requests(
+    turns: DataFrame,
+    encoder: Encoder = HashingEncoder(),
+    describer: ImageModel = fingerprint_image,
+    concurrency: int = 1,
+) -> DataFrame:
+    """Every human turn with its ``query_text`` and that text's ``embedding``, computed once."""
+    expanded = expand_query_with_image(requests(turns), describer, concurrency)
+    return checkpointed(embed_text(expanded, "query_text", encoder))
+
+
 def retrieve_chunks(asked: DataFrame, index: DataFrame, k: int = CHUNKS_PER_ANSWER) -> DataFrame:
     """For each request, the ``k`` chunks of its own guide that are nearest to its ``embedding``."""
     return nearest(
@@ -78,20 +89,19 @@ def answer_chat_turns(
 ) -> DataFrame:
     """Answer every human turn of a chat log, store the replies and return them.
 
-    A picture is described, and the description joins the message in the search for chunks. The model
-    gets those chunks, then the logged history, then the message and picture. Descriptions never
-    enter the history. Use the encoder that built the index.
+    A picture is described, and the description joins the message in the search for chunks. The
+    model gets those chunks, then the logged history, then the message and picture. Descriptions
+    never enter the history. Use the encoder that built the index.
     """
-    expanded = expand_query_with_image(requests(turns), describer, concurrency)
-    asked = checkpointed(embed_text(expanded, "query_text", encoder))
-    hits = retrieve_chunks(asked, turns.sparkSession.read.parquet(index_path))
+    asked = embed_requests(turns, encoder, describer, concurrency)
+    hits = retrieve_chunks(asked, load_snapshot(turns.sparkSession, index_path))
     contexts = build_context(hits, TURN, "chunk_text", separator="\n\n").select(
         *TURN, F.size("hits").alias("chunk_count"), "context"
     )
     informed = asked.join(contexts, list(TURN), "left").fillna({"chunk_count": 0, "context": ""})
+    informed = conversation_history(informed, turns)
     messages = chat_messages(F.col("context"), F.col("query_text"))
-    answered = generate_responses(conversation_history(informed, turns), messages, model, concurrency)
-    replies = answered.select(
+    replies = generate_responses(informed, messages, model, concurrency).select(
         *TURN,
         "has_image",
         "query_text",

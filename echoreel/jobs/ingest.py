@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echoreel.datasets import DATASETS, Dataset
+from echoreel.functions.text import text_array
 from echoreel.operators.frames import union_parts
 from echoreel.operators.responses import (
     comments_of_top_videos,
@@ -60,7 +61,7 @@ def ingest_run(
 def land_raw(
     records: Mapping[str, DataFrame], raw_root: str, run_ids: Sequence[str]
 ) -> list[LandedRun]:
-    """Write each dataset's raw records of the given runs; a run without any gets an empty folder."""
+    """Write each dataset's records of the given runs; a run without any gets an empty folder."""
     spark = records["channel"].sparkSession
 
     def land(dataset: Dataset) -> RunStore:
@@ -73,18 +74,16 @@ def land_raw(
 
 
 def summarize_landed(spark: SparkSession, raw_root: str, run_ids: Sequence[str]) -> DataFrame:
-    """Control totals of what the landed files hold, per run and dataset, with their ``location``."""
+    """Control totals of the landed files, per run and dataset, with their ``location``."""
 
     def summary(dataset: Dataset) -> DataFrame:
         store = raw_store(spark, raw_root, dataset)
-        texts = "array<string>"
-        locations = F.map_from_arrays(
-            F.lit(list(run_ids)).cast(texts), F.lit([*map(store.location, run_ids)]).cast(texts)
-        )
+        locations = F.map_from_arrays(text_array(run_ids), text_array(map(store.location, run_ids)))
         expected = spark.range(1, numPartitions=1).select(
             F.explode(locations).alias("run_id", "location"), F.lit(dataset.name).alias("dataset")
         )
-        totals = store.read(dataset.schema, run_ids).groupBy("run_id").agg(
+        records = store.read(dataset.schema, run_ids)
+        totals = records.groupBy("run_id").agg(
             F.count("*").alias("row_count"),
             F.count_distinct(dataset.key).alias("distinct_ids"),
             F.sum(dataset.counter).alias("counter_sum"),

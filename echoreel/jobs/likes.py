@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from echoreel.functions.numbers import log_metric
 from echoreel.operators.statistics import log_metrics
+from echoreel.sources.versioned import load_model, save_model
 
 PREDICTORS = ("view_count", "comment_count", "total_seconds")
 _TARGET = "like_count"
@@ -37,13 +38,13 @@ def fit_like_model(videos: DataFrame, path: str) -> None:
         slopes = np.linalg.pinv(correlations, _COLLINEAR) @ (covariances[:, -1] / spread) / spread
         coefficients = np.r_[moments.means[-1] - slopes @ moments.means[:-1], slopes]
     model = pa.table({"term": ["intercept", *PREDICTORS], "coefficient": coefficients})
-    videos.sparkSession.createDataFrame(model).coalesce(1).write.mode("overwrite").parquet(path)
+    save_model(videos.sparkSession, model, path)
 
 
 def score_likes(videos: DataFrame, path: str) -> DataFrame:
-    """Compare videos with a saved model. A ``like_ratio`` above 1 means more likes than expected."""
-    reader = videos.sparkSession.read.schema("term string, coefficient double")
-    model = dict(reader.parquet(path).collect())
+    """Compare videos with a saved model. A ``like_ratio`` above 1 is more likes than expected."""
+    saved = load_model(videos.sparkSession, path).to_pydict()
+    model = dict(zip(saved["term"], saved["coefficient"]))
     terms = (model[name] * log_metric(F.col(name)) for name in PREDICTORS)
     expected = sum(terms, F.lit(model["intercept"]))
     return videos.select(

@@ -27,7 +27,9 @@ class Report:
         report = rows.select("run_id", F.lit(dataset.name).alias("dataset"), *names)
         self._store(rows.sparkSession, root, dataset).replace(report.repartition("run_id"), run_ids)
 
-    def read(self, spark: SparkSession, root: str, run_ids: Sequence[str] | None = None) -> DataFrame:
+    def read(
+        self, spark: SparkSession, root: str, run_ids: Sequence[str] | None = None
+    ) -> DataFrame:
         """The stored reports of all datasets."""
         schema = StructType.fromDDL(f"dataset string, {self.columns}")
         stores = (self._store(spark, root, dataset) for dataset in DATASETS)

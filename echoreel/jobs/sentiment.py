@@ -1,54 +1,96 @@
 """Comment sentiment, learnt from hand labels by logistic regression.
 
-The features are character pairs and triples, since most comments have no spaces between words. Text
-is not cleaned first: emoji and punctuation carry sentiment too.
+The features are hashed runs of one to three characters, since most comments have no spaces between
+words. Text is not cleaned first: emoji and punctuation carry sentiment too.
 """
 
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from echoreel.models.characters import gram_hashes
 from echoreel.operators.frames import drop_blank_text
+from echoreel.operators.matrices import from_matrix, to_lists, to_matrix
 from echoreel.session import checkpointed
-from echoreel.sources.tables import snapshot_table
+from echoreel.sources.versioned import load_model, save_model, snapshot_table
 
 logger = logging.getLogger(__name__)
 
 SENTIMENTS = ["positive", "neutral", "negative"]
-_GRAM_LENGTHS = (2, 3)
+
+
+@dataclass(frozen=True)
+class SentimentModel:
+    """For each of the ``SENTIMENTS``: an intercept, and a weight per feature."""
+
+    intercepts: np.ndarray
+    weights: np.ndarray
+
+    def predict(self, comments: DataFrame) -> DataFrame:
+        """The comments that have text, with the ``predicted`` sentiment and its ``confidence``."""
+        shared = comments.sparkSession.sparkContext.broadcast((self.intercepts, self.weights))
+
+        @F.arrow_udf("predicted string, confidence double")
+        def judge(texts: pa.Array) -> pa.Array:
+            intercepts, weights = shared.value
+            owners, present = _features(texts, weights.shape[1])
+            sums = np.array([np.bincount(owners, row[present], len(texts)) for row in weights])
+            scores = sums + intercepts[:, None]
+            confidence = 1 / np.exp(scores - scores.max(axis=0)).sum(axis=0)
+            predicted = pa.array(SENTIMENTS).take(scores.argmax(axis=0))
+            return pa.StructArray.from_arrays([predicted, confidence], ["predicted", "confidence"])
+
+        texts = drop_blank_text(comments, "text_display")
+        return texts.withColumn("judged", judge("text_display")).select(*texts.columns, "judged.*")
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store one row per sentiment."""
+        columns = {
+            "label": np.arange(len(SENTIMENTS)),
+            "sentiment": SENTIMENTS,
+            "intercept": self.intercepts,
+            "weights": from_matrix(self.weights),
+        }
+        save_model(spark, pa.table(columns), f"{path}/model")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> SentimentModel:
+        """Read what ``save`` stored."""
+        rows = load_model(spark, f"{path}/model").sort_by("label")
+        return cls(rows["intercept"].to_numpy(), to_matrix(rows["weights"]))
 
 
 def train_sentiment_model(
-    comments: DataFrame, labels: DataFrame, path: str, features: int = 2**16, iterations: int = 20
+    comments: DataFrame, path: str, features: int = 2**16, iterations: int = 20
 ) -> DataFrame:
     """Learn from the labels of fold ``train``, save the model, and evaluate it on fold ``test``.
 
-    Returns the saved evaluation: the number of ``test_comments``, the model's ``accuracy``, and the
+    Comments have ``text_display``, and a ``sentiment`` and ``fold`` if they were labelled. Returns
+    the saved evaluation: the number of ``test_comments``, the model's ``accuracy``, and the
     ``baseline_accuracy`` of always guessing the commonest training label.
     """
-    texts = drop_blank_text(comments.select("comment_id", "text_display"), "text_display")
-    labelled = checkpointed(texts.join(labels.where(F.col("sentiment").isin(SENTIMENTS)), "comment_id"))
+    texts = drop_blank_text(comments.select("text_display", "sentiment", "fold"), "text_display")
+    labelled = checkpointed(texts.where(F.col("sentiment").isin(SENTIMENTS)))
     training = labelled.where(F.col("fold") == "train")
-    commonest = training.agg(F.mode("sentiment", deterministic=True)).first()[0]
-    if commonest is None:
-        raise ValueError("No comment with text has a training label.")
-
-    # Declaring the classes keeps all three in the model even if one has no examples yet.
-    classes = {"ml_attr": {"type": "nominal", "vals": SENTIMENTS}}
-    label = (F.array_position(F.lit(SENTIMENTS), F.col("sentiment")) - 1.0).alias("label", metadata=classes)
-    learner = LogisticRegression(
-        family="multinomial", regParam=0.01, standardization=False, maxIter=iterations
-    )
-    model = learner.fit(_with_features(training, features).select("features", label))
-    model.write().overwrite().save(f"{path}/model")
-
-    tested = _predict(labelled.where(F.col("fold") == "test"), model).agg(
+    examples = dict(training.groupBy("sentiment").count().collect())
+    commonest = max(SENTIMENTS, key=lambda name: examples.get(name, 0))
+    if len(examples) > 1:
+        model = _fit(training, features, iterations)
+    else:
+        logger.warning("The training labels do not differ; every comment will be %s.", commonest)
+        priors = np.log1p([examples.get(name, 0) for name in SENTIMENTS])
+        model = SentimentModel(priors, np.zeros((len(SENTIMENTS), 1)))
+    model.save(comments.sparkSession, path)
+
+    tested = model.predict(labelled.where(F.col("fold") == "test")).agg(
         F.count("*").alias("test_comments"),
         F.avg((F.col("sentiment") == F.col("predicted")).cast("double")).alias("accuracy"),
         F.avg((F.col("sentiment") == commonest).cast("double")).alias("baseline_accuracy"),
@@ -58,23 +100,52 @@ def train_sentiment_model(
     return evaluation
 
 
-def predict_sentiment(comments: DataFrame, path: str) -> DataFrame:
-    """The comments that have text, with a saved model's ``predicted`` label and its ``confidence``."""
-    model = LogisticRegressionModel.load(f"{path}/model")
-    return _predict(drop_blank_text(comments, "text_display"), model)
+def sentiment_by_video(predictions: DataFrame) -> DataFrame:
+    """Per video: its judged ``comments``, their number per sentiment, and their ``net_sentiment``.
 
-
-def _predict(comments: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    return model.transform(_with_features(comments, model.numFeatures)).select(
-        *comments.columns,
-        F.lit(SENTIMENTS)[F.col("prediction").cast("int")].alias("predicted"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+    That is the share of positive comments less the share of negative ones.
+    """
+    counts = (F.count_if(F.col("predicted") == name).alias(name) for name in SENTIMENTS)
+    return (
+        predictions.dropna(subset="video_id")
+        .groupBy("video_id")
+        .agg(F.count("*").alias("comments"), *counts)
+        .withColumn("net_sentiment", (F.col("positive") - F.col("negative")) / F.col("comments"))
     )
 
 
-def _with_features(comments: DataFrame, features: int) -> DataFrame:
-    # The padding gives a text of one character its features too.
-    text = F.concat(F.lit(" "), "text_display", F.lit(" "))
-    grams = (F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{n}}}))."), 1) for n in _GRAM_LENGTHS)
-    hasher = HashingTF(inputCol="grams", outputCol="features", numFeatures=features, binary=True)
-    return hasher.transform(comments.withColumn("grams", F.concat(*grams)))
+def _fit(training: DataFrame, features: int, iterations: int) -> SentimentModel:
+    label = F.array_position(F.lit(SENTIMENTS), F.col("sentiment")) - 1.0
+    # Declaring the classes keeps all three in the model even if one has no examples yet.
+    classes = {"ml_attr": {"type": "nominal", "vals": SENTIMENTS}}
+    examples = training.select(
+        _feature_vector(F.col("text_display"), features).alias("features"),
+        label.alias("label", metadata=classes),
+    )
+    learner = LogisticRegression(
+        family="multinomial", regParam=0.01, standardization=False, maxIter=iterations
+    )
+    fitted = learner.fit(examples)
+    return SentimentModel(fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray())
+
+
+def _features(texts: pa.Array, features: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's position and each different feature of that text, in ascending order."""
+    owners, hashes = gram_hashes(texts.to_pylist(), longest=3)
+    cells = np.sort(owners * features + hashes % features)
+    return np.divmod(cells[np.diff(cells, prepend=-1) > 0], features)
+
+
+def _feature_vector(text: Column, features: int) -> Column:
+    @F.arrow_udf(VectorUDT())
+    def sparse_vectors(texts: pa.Array) -> pa.Array:
+        owners, present = _features(texts, features)
+        fields = {
+            "type": np.zeros(len(texts), np.int8),
+            "size": np.full(len(texts), features, np.int32),
+            "indices": to_lists(present.astype(np.int32), owners, len(texts)),
+            "values": to_lists(np.ones(len(present)), owners, len(texts)),
+        }
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+    return sparse_vectors(text)

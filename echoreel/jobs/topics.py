@@ -1,67 +1,177 @@
-"""Recurring topics in the nouns of comments, by online latent Dirichlet allocation."""
+"""Recurring topics in the nouns of comments.
+
+A comment is too short to be about several things, so the model is a mixture of word distributions
+with one topic per comment (Nigam et al., 2000). It is fitted by expectation-maximisation; every
+pass reads all comments and collects only one row of word counts per topic.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from echoreel.functions.text import STOP_WORDS
-from echoreel.operators.words import word_occurrences
+from echoreel.functions.text import STOP_WORDS, distinct_words
+from echoreel.operators.matrices import from_matrix, sum_vectors, to_matrix
 from echoreel.session import checkpointed
+from echoreel.sources.versioned import load_model, save_model
+
+# Added to every count, so that no word or topic is ever impossible.
+_SMOOTHING = 0.1
+
+
+@dataclass(frozen=True)
+class TopicModel:
+    """Per topic: its expected number of ``comments``, and how many of them use each word.
+
+    ``word_counts`` has a column for each word of the ``vocabulary``, and one for all other words.
+    """
+
+    vocabulary: list[str]
+    comments: np.ndarray
+    word_counts: np.ndarray
+
+    def leading_words(self, n: int) -> list[list[str]]:
+        """The words that most set each topic apart: common in it, and less so in the others."""
+        within = _shares(self.word_counts)
+        distinction = within * np.log(within / _shares(self.word_counts.sum(axis=0)))
+        order = np.argsort(-distinction[:, :-1], axis=1, kind="stable")[:, :n]
+        return [[self.vocabulary[word] for word in words] for words in order]
 
-_RESULT = "video_id string, topic int, share double, comments long, topic_words array<string>"
-# Online training looks at about this many comments per iteration, however large the corpus is.
-_COMMENTS_PER_ITERATION = 20_000
+    def assign(self, documents: DataFrame) -> DataFrame:
+        """Add ``topic_mix``, the probability of each topic, to rows that have some ``words``."""
+        shared = self.broadcast(documents.sparkSession)
+
+        @F.arrow_udf("array<double>")
+        def topic_mix(words: pa.Array) -> pa.Array:
+            return from_matrix(_explain(words, *shared.value).mixes.T)
+
+        return documents.withColumn("topic_mix", topic_mix("words"))
+
+    def broadcast(self, spark: SparkSession) -> Broadcast:
+        """What tasks need to explain comments. Its size is bounded by that of the vocabulary."""
+        logs = np.log(_shares(self.comments)), np.log(_shares(self.word_counts))
+        return spark.sparkContext.broadcast((pa.array(self.vocabulary, pa.string()), *logs))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store one row per topic, so that new comments can be assigned later."""
+        topics = len(self.comments)
+        columns = {
+            "topic": np.arange(topics, dtype=np.int32),
+            "comments": self.comments,
+            "words": pa.array([self.vocabulary] * topics, pa.list_(pa.string())),
+            "word_counts": from_matrix(self.word_counts),
+        }
+        save_model(spark, pa.table(columns), path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> TopicModel:
+        """Read what ``save`` stored."""
+        rows = load_model(spark, path).sort_by("topic")
+        counts = rows["comments"].to_numpy(), to_matrix(rows["word_counts"])
+        return cls(rows["words"][0].as_py(), *counts)
 
 
 def discover_topics(
     nouns: DataFrame,
     model_path: str,
-    topics: int = 12,
+    topics: int = 20,
     words_per_topic: int = 8,
-    vocabulary_size: int = 20_000,
-    iterations: int = 15,
     stop_words: Sequence[str] = STOP_WORDS,
 ) -> DataFrame:
-    """Learn topics from comments with ``video_id`` and ``nouns``, and give each video's mix of them.
+    """Learn and save the topics of comments with ``video_id`` and ``nouns``; give each video's mix.
 
     One row per video and topic: the topic's mean ``share`` in the video's ``comments`` that have a
-    known word, and its leading ``topic_words``. A video's shares add up to 1. The vocabulary is the
-    commonest ``vocabulary_size`` nouns; it is saved together with the model.
+    noun, and its leading ``topic_words``. A video's shares add up to 1.
     """
-    documents = checkpointed(nouns.select("video_id", "nouns"))
-    counts = word_occurrences(documents, stop_words).groupBy("word").count()
-    commonest = counts.orderBy(F.desc("count"), "word").limit(vocabulary_size)
-    vocabulary = [row.word for row in commonest.collect()]
-    if not vocabulary:
-        return nouns.sparkSession.createDataFrame([], _RESULT)
-
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "nouns", "features")
-    known = F.exists("nouns", lambda word: word.isin(vocabulary))
-    counted = counter.transform(documents.where(known))
-    learner = LDA(
-        k=topics,
-        maxIter=iterations,
-        subsamplingRate=min(1.0, _COMMENTS_PER_ITERATION / documents.count()),
-        learningOffset=1.0,
-        seed=0,
-    )
-    model = learner.fit(counted)
-    PipelineModel([counter, model]).write().overwrite().save(model_path)
+    words = distinct_words(F.col("nouns"), stop_words).alias("words")
+    documents = checkpointed(nouns.select("video_id", words)).where(F.size("words") > 0)
+    model = fit_topics(documents, topics)
+    model.save(nouns.sparkSession, model_path)
 
-    described = model.describeTopics(words_per_topic).orderBy("topic").collect()
-    leading = F.lit([[vocabulary[index] for index in row.termIndices] for row in described])
-    mixes = model.transform(counted.where(F.col("video_id").isNotNull()))
-    shares = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "share")
+    mean_mix = F.array(*(F.avg(F.col("topic_mix")[topic]) for topic in range(topics)))
+    leading = F.lit(model.leading_words(words_per_topic)).cast("array<array<string>>")
     return (
-        mixes.select("video_id", shares)
-        .groupBy("video_id", "topic")
-        .agg(F.avg("share").alias("share"), F.count("*").alias("comments"))
+        model.assign(documents.dropna(subset="video_id"))
+        .groupBy("video_id")
+        .agg(mean_mix.alias("mix"), F.count("*").alias("comments"))
+        .select("video_id", F.posexplode("mix").alias("topic", "share"), "comments")
         .withColumn("topic_words", leading[F.col("topic")])
     )
+
+
+def fit_topics(
+    documents: DataFrame,
+    topics: int,
+    vocabulary_size: int = 20_000,
+    tolerance: float = 0.002,
+    max_passes: int = 50,
+) -> TopicModel:
+    """Fit topics to rows with some ``words``, until a pass gains less than ``tolerance``.
+
+    The commonest ``vocabulary_size`` words are told apart; all rarer ones count as the same word.
+    """
+    documents = documents.select("words")
+    counts = documents.select(F.explode("words").alias("word")).groupBy("word").count()
+    commonest = counts.orderBy(F.desc("count"), "word").limit(vocabulary_size).toArrow()
+    # Every topic starts as the overall word counts, distorted at random.
+    overall = np.r_[commonest["count"].to_numpy(), 0]
+    distortion = np.random.default_rng(0).exponential(size=(topics, len(overall)))
+    model = TopicModel(commonest["word"].to_pylist(), np.ones(topics), overall * distortion)
+    earlier = -np.inf
+    for _ in range(max_passes if model.vocabulary else 0):
+        model, log_likelihood = _refit(documents, model)
+        if log_likelihood - earlier <= tolerance * abs(log_likelihood):
+            break
+        earlier = log_likelihood
+    return model
+
+
+@dataclass(frozen=True)
+class _Explanation:
+    """Per word: its comment and its place in the vocabulary. Per comment: a column of ``mixes``."""
+
+    owners: np.ndarray
+    words: np.ndarray
+    mixes: np.ndarray
+    log_likelihood: float
+
+
+def _explain(
+    comments: pa.ListArray, vocabulary: pa.Array, log_topics: np.ndarray, log_words: np.ndarray
+) -> _Explanation:
+    owners = np.repeat(np.arange(len(comments)), comments.value_lengths().to_numpy())
+    places = pc.index_in(comments.flatten(), vocabulary).fill_null(len(vocabulary))
+    words = places.to_numpy().astype(np.intp)
+    logs = np.array([np.bincount(owners, topic[words], len(comments)) for topic in log_words])
+    logs += log_topics[:, None]
+    likeliest = logs.max(axis=0)
+    odds = np.exp(logs - likeliest)
+    totals = odds.sum(axis=0)
+    return _Explanation(owners, words, odds / totals, (likeliest + np.log(totals)).sum())
+
+
+def _refit(documents: DataFrame, model: TopicModel) -> tuple[TopicModel, float]:
+    """The counts that ``model`` expects in the documents, and their log-likelihood under it."""
+    shared, width = model.broadcast(documents.sparkSession), len(model.vocabulary) + 1
+
+    def expected_counts(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        found = _explain(batch["words"], *shared.value)
+        for topic, weights in enumerate(found.mixes):
+            word_counts = np.bincount(found.words, weights[found.owners], width)
+            yield topic, np.r_[found.log_likelihood, weights.sum(), word_counts]
+
+    _, totals = sum_vectors(documents, expected_counts)
+    shared.unpersist()
+    return TopicModel(model.vocabulary, totals[:, 1], totals[:, 2:]), totals[0, 0]
+
+
+def _shares(counts: np.ndarray) -> np.ndarray:
+    smoothed = counts + _SMOOTHING
+    return smoothed / smoothed.sum(axis=-1, keepdims=True)

@@ -1,11 +1,12 @@
 """An inverted-file index (Sivic and Zisserman, 2003) for approximate cosine search.
 
-Vectors are stored in one folder per k-means cell. A question is scored, exactly, against only its
-nearest cells, and the folders of cells that no question needs are never opened.
+Vectors are stored together by k-means cell. A question is scored, exactly, against only its nearest
+cells. How many cells that takes depends on the data, so it is measured when the index is built.
 """
 
 from __future__ import annotations
 
+import json
 import math
 
 import numpy as np
@@ -13,67 +14,115 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from echoreel.operators.clustering import Clustering, fit_clusters, squared_distances
-from echoreel.operators.matrices import to_unit_matrix
-from echoreel.operators.search import nearest
+from echoreel.functions.vectors import SENTENCE_DIMENSIONS
+from echoreel.operators.clustering import (
+    Clustering,
+    choose_directions,
+    fit_clusters,
+    squared_distances,
+)
+from echoreel.operators.embedding import filter_valid_vectors, with_dimensions
+from echoreel.operators.matrices import from_matrix, sound_units, to_lists
+from echoreel.operators.search import DEFAULT_K, nearest
 from echoreel.session import checkpointed
+from echoreel.sources.folders import Folder
+from echoreel.sources.versioned import load_snapshot, snapshot_table
 
 MAX_CELLS = 2_048
+
 # Cells only have to be roughly right, so they are learnt briefly and from a sample.
 _TRAINING_VECTORS_PER_CELL = 64
 _TRAINING_TOLERANCE = 0.05
+_TRIAL_SEARCHES = 256
 # A question goes on to further cells until they hold this many vectors per hit it wants.
 _CANDIDATES_PER_HIT = 20
+_SETTINGS = "settings.json"
+
 
+def build_vector_index(
+    corpus: DataFrame,
+    path: str,
+    cells: int | None = None,
+    recall: float = 0.97,
+    dimensions: int = SENTENCE_DIMENSIONS,
+) -> None:
+    """Index every row that has a valid ``embedding``, by default in about sqrt(n) cells.
 
-def build_vector_index(corpus: DataFrame, path: str, cells: int | None = None) -> None:
-    """Index every row of a corpus of valid vectors, by default in about sqrt(n) cells."""
-    spark = corpus.sparkSession
+    Searches will open enough cells to find about the share ``recall`` of the true neighbours.
+    """
+    spark, corpus = corpus.sparkSession, with_dimensions(corpus, dimensions)
     size = corpus.count()
     cells = cells or max(1, min(math.isqrt(size), MAX_CELLS))
     fraction = min(1.0, cells * _TRAINING_VECTORS_PER_CELL / max(size, 1))
-    training = checkpointed(corpus.select("embedding").sample(fraction, seed=0))
-    learnt = fit_clusters(training, cells, _TRAINING_TOLERANCE)
-
-    placed = learnt.assign(corpus).select(*corpus.columns, F.col("cluster").alias("cell"))
-    # Rebalancing gathers each cell into few files, and splits a cell that is too large for a task.
-    writer = placed.hint("rebalance", "cell").write.mode("overwrite")
-    # Without rows there are no cell folders, and a plain empty file has to carry the schema.
-    writer.parquet(f"{path}/vectors", partitionBy="cell" if size else None)
+    sample = corpus.select("vector_id", "embedding").sample(fraction, seed=0)
+    # Copies would only find each other in the trial searches, and make them look too easy.
+    sample = sample.withColumn("content", F.xxhash64("embedding")).dropDuplicates(["content"])
+    sample = checkpointed(sample.drop("content"))
+    learnt = fit_clusters(sample, cells, _TRAINING_TOLERANCE)
+    if not len(learnt.sizes):
+        # So few vectors are valid that the sample has none of them.
+        learnt = fit_clusters(corpus, 1)
 
-    stored = spark.read.parquet(f"{path}/vectors").groupBy("cell").count().toArrow()
+    placed = learnt.assign(corpus, corpus.columns)
+    placed = placed.select(*corpus.columns, F.col("cluster").alias("cell"))
+    # Rebalancing gathers small cells and splits large ones. Sorted by cell, the row groups that a
+    # search does not need are ruled out by their statistics.
+    by_cell = placed.hint("rebalance", "cell").sortWithinPartitions("cell")
+    counts = snapshot_table(by_cell, f"{path}/vectors").groupBy("cell").count().toArrow()
     sizes = np.zeros_like(learnt.sizes)
-    sizes[stored["cell"].to_numpy()] = stored["count"].to_numpy()
+    sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
     Clustering(learnt.anchors, learnt.centres, sizes).save(spark, f"{path}/cells")
+    settings = {"dimensions": dimensions, "probes": _probes_needed(sample, learnt, recall)}
+    Folder(spark, path).write(_SETTINGS, json.dumps(settings))
 
 
 def search_vector_index(
-    questions: DataFrame, path: str, k: int = 5, probes: int | None = None
+    questions: DataFrame, path: str, k: int = DEFAULT_K, probes: int | None = None
 ) -> DataFrame:
     """About the ``k`` most similar rows for each question with a valid vector, with true cosines.
 
-    ``probes`` is the least number of cells searched per question: more finds more of the true
-    neighbours, and all cells give the exact result. Every question gets ``k`` hits if the index has
-    that many.
+    ``probes`` overrides the least number of cells searched per question; all cells give the exact
+    result. Every question gets ``k`` hits if the index has that many.
     """
     spark = questions.sparkSession
+    settings = json.loads(Folder(spark, path).read(_SETTINGS))
+    least = probes or settings["probes"]
     cells = Clustering.load(spark, f"{path}/cells")
-    vectors = spark.read.parquet(f"{path}/vectors")
+    vectors = load_snapshot(spark, f"{path}/vectors")
     if not len(cells.sizes):
         return nearest(questions, vectors.drop("cell"), k)
-    least = probes or math.ceil(2 * math.sqrt(len(cells.sizes)))
     shared = spark.sparkContext.broadcast((cells.centres, cells.sizes))
 
     @F.arrow_udf("array<int>")
     def cells_to_probe(embeddings: pa.Array) -> pa.Array:
         centres, sizes = shared.value
-        order = squared_distances(to_unit_matrix(embeddings), centres).argsort(axis=1)
+        order = squared_distances(sound_units(embeddings)[1], centres).argsort(axis=1)
         held_before = sizes[order].cumsum(axis=1) - sizes[order]
         wanted = (np.arange(len(sizes)) < least) | (held_before < k * _CANDIDATES_PER_HIT)
-        offsets = np.r_[0, wanted.sum(axis=1).cumsum()].astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, order[wanted].astype(np.int32))
+        return to_lists(order[wanted].astype(np.int32), wanted.nonzero()[0], len(order))
 
-    routed = checkpointed(questions.select("question_id", "embedding", cells_to_probe("embedding").alias("cells")))
-    probing = routed.withColumn("cell", F.explode("cells"))
+    asked = filter_valid_vectors(questions, settings["dimensions"])
+    asked = asked.select("question_id", "embedding", cells_to_probe("embedding").alias("cells"))
+    probing = checkpointed(asked).withColumn("cell", F.explode("cells"))
     probed = probing.agg(F.collect_set("cell")).first()[0]
     return nearest(probing, vectors.where(F.col("cell").isin(probed)), k, within="cell")
+
+
+def _probes_needed(sample: DataFrame, cells: Clustering, recall: float) -> int:
+    """How many of their nearest cells hold that share of the true neighbours of trial vectors.
+
+    Real questions lie farther from the comments than these do, so the answer is never below twice
+    the square root of the number of cells.
+    """
+    floor = math.ceil(2 * math.sqrt(len(cells.sizes)))
+    if floor >= len(cells.sizes):
+        return floor
+    trials = choose_directions(sample, _TRIAL_SEARCHES)
+    asked = pa.table({"question_id": np.arange(len(trials)), "embedding": from_matrix(trials)})
+    placed = cells.assign(sample, sample.columns).select(*sample.columns, "cluster")
+    hits = nearest(sample.sparkSession.createDataFrame(asked), placed, DEFAULT_K + 1)
+    # A trial's first hit is the trial itself.
+    found = hits.where(F.col("hit_rank") > 1).toArrow()
+    cell_ranks = squared_distances(trials, cells.centres).argsort(axis=1).argsort(axis=1) + 1
+    needed = cell_ranks[found["question_id"].to_numpy(), found["cluster"].to_numpy()]
+    return max(floor, math.ceil(np.quantile(needed, recall)))

@@ -29,7 +29,7 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class WarehouseLoad:
-    """The array table, and the ``rows``, ``null_texts`` and ``blank_texts`` before and after dropping."""
+    """The array table, and counts of the texts before and after the empty ones were dropped."""
 
     table: DataFrame
     before: dict[str, int]
@@ -43,12 +43,8 @@ def replace_vector_tables(
 
     Every ``embedding`` must have ``dimensions`` values. Returns the array table.
     """
-    fits = vector_length(F.col("embedding")) == dimensions
-    complaint = F.lit(f"Expected vectors of {dimensions} values.")
-    checked = vectors.withColumn(
-        "embedding", F.when(fits, F.col("embedding")).otherwise(F.raise_error(complaint))
-    )
-    wide = sink_table_replace(vector_to_columns(checked, dimensions), wide_table)
+    columns = vector_to_columns(_checked(vectors, dimensions), dimensions)
+    wide = sink_table_replace(columns, wide_table)
     return sink_table_replace(columns_to_vector(wide), array_table)
 
 
@@ -62,20 +58,35 @@ def build_warehouse_embeddings(
     cleaner: Cleaner = clean_text_light,
     batch_size: int = SERVICE_BATCH,
 ) -> WarehouseLoad:
-    """Lightly clean and embed the comments of known videos, and replace both vector tables."""
+    """Lightly clean and embed the comments of known videos, and replace both vector tables.
+
+    The wide table is filled from the stored array table, so every text is encoded only once.
+    """
     text = F.col("text_display")
     texts = with_video(comments, videos).select(
         "comment_id", F.when(text.isNotNull(), cleaner(text)).alias("clean_text")
     )
     with cached(texts):
-        before = _text_counts(texts)
-        vectors = embed_text(drop_blank_text(texts, "clean_text"), "clean_text", encoder, batch_size)
-        table = replace_vector_tables(vectors, dimensions, wide_table, array_table)
+        before, kept = _text_counts(texts), drop_blank_text(texts, "clean_text")
+        vectors = _checked(embed_text(kept, "clean_text", encoder, batch_size), dimensions)
+        table = sink_table_replace(_with_values_as(vectors, "double"), array_table)
+    sink_table_replace(vector_to_columns(_with_values_as(table, "float"), dimensions), wide_table)
     load = WarehouseLoad(table, before, _text_counts(table))
     logger.info("Texts before dropping blank ones: %s; after: %s", load.before, load.after)
     return load
 
 
+def _checked(vectors: DataFrame, dimensions: int) -> DataFrame:
+    vector = F.col("embedding")
+    complaint = F.raise_error(f"Expected vectors of {dimensions} values.")
+    checked = F.when(vector_length(vector) == dimensions, vector).otherwise(complaint)
+    return vectors.withColumn("embedding", checked)
+
+
+def _with_values_as(vectors: DataFrame, kind: str) -> DataFrame:
+    return vectors.withColumn("embedding", F.col("embedding").cast(f"array<{kind}>"))
+
+
 def _text_counts(texts: DataFrame) -> dict[str, int]:
     text = F.col("clean_text")
     counts = texts.agg(

@@ -13,6 +13,7 @@ from echoreel.datasets import DATASETS
 from echoreel.jobs.curate import curate_run
 from echoreel.jobs.ingest import ingest_run, raw_store
 from echoreel.operators.quality import DEFAULT_RULES, RuleSets
+from echoreel.operators.skew import salted_join
 from echoreel.sources.folders import Folder
 from echoreel.sources.runs import list_runs, run_folder_name
 
@@ -35,7 +36,8 @@ class RefreshFailed(RuntimeError):
     """Raised once all other runs are done, so that the scheduler can alert and retry."""
 
     def __init__(self, failures: Sequence[StageFailure]):
-        super().__init__("\n".join(f"{f.stage} failed for run {f.run_id}: {f.error}" for f in failures))
+        lines = (f"{f.stage} failed for run {f.run_id}: {f.error}" for f in failures)
+        super().__init__("\n".join(lines))
         self.failures = list(failures)
 
 
@@ -46,11 +48,11 @@ def weekly_refresh(
     stages: Sequence[str] = (INGEST, CURATE),
     rules: RuleSets = DEFAULT_RULES,
 ) -> None:
-    """Bring ``<root>/raw``, ``<root>/curated`` and ``<root>/reports`` up to date with the responses.
+    """Bring ``raw``, ``curated`` and ``reports`` under ``root`` up to date with the responses.
 
     A stage is recorded under ``<root>/progress`` only after it has finished for a run, and redoing
-    one replaces what it wrote. Starting again therefore neither loses nor doubles rows, and a run is
-    only curated once its ingest is complete. ``stages`` allows running the two at different times.
+    one replaces what it wrote. Starting again therefore neither loses nor doubles rows, and a run
+    is only curated once its ingest is complete. With ``stages`` the two can run at different times.
     """
     spark = responses.sparkSession
     run_ids = list_runs(responses)
@@ -85,7 +87,7 @@ class _Progress:
     def advance(
         self, stage: str, work: Callable[[Sequence[str]], None], run_ids: Sequence[str]
     ) -> list[StageFailure]:
-        """Do a stage for all unfinished runs at once; if that fails, find out which are to blame."""
+        """Do a stage for all unfinished runs at once; if that fails, find those to blame."""
         pending = [run for run in run_ids if not self.finished(stage, run)]
         if not pending:
             return []
@@ -109,14 +111,16 @@ class _Progress:
 
 def collected_videos(channels: DataFrame, videos: DataFrame, comments: DataFrame) -> DataFrame:
     """Every curated video of every run, with its channel's name and its collected comments."""
-    collected = comments.groupBy("run_id", "video_id").agg(
+    video = ["video_id", "run_id"]
+    collected = comments.groupBy(*video).agg(
         F.count("*").alias("collected_comments"), F.sum("like_count").alias("comment_likes")
     )
-    names = channels.select("run_id", "channel_id", "channel_name")
-    described = ("channel_id", "channel_name", "title", "published_at", "view_count", "total_seconds")
+    names = channels.select("channel_id", "run_id", "channel_name")
+    named = salted_join(videos, names, ["channel_id", "run_id"], ["video_id"], "left")
+    described = ["channel_id", "channel_name", "title", "published_at", "view_count"]
+    counts = ["collected_comments", "comment_likes"]
     return (
-        videos.join(collected, ["run_id", "video_id"], "left")
-        .join(names, ["run_id", "channel_id"], "left")
-        .select("run_id", "video_id", *described, "collected_comments", "comment_likes")
-        .fillna(0, ["collected_comments", "comment_likes"])
+        named.join(collected, video, "left")
+        .select("run_id", "video_id", *described, "total_seconds", *counts)
+        .fillna(0, counts)
     )

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from echoreel.functions.text import STOP_WORDS, clean_text_strict
 from echoreel.operators.engagement import with_video
-from echoreel.operators.words import extract_nouns, term_weights, top_terms, word_occurrences
-from echoreel.sources.tables import snapshot_table
+from echoreel.operators.nouns import extract_nouns
+from echoreel.operators.words import term_weights, top_terms, word_occurrences
+from echoreel.sources.versioned import snapshot_table
 
 
 def comment_nouns(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -19,6 +20,17 @@ def comment_nouns(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
     return extract_nouns(cleaned, "clean_text", lexicon).drop("clean_text")
 
 
+def word_cloud(
+    videos: DataFrame,
+    comments: DataFrame,
+    lexicon: DataFrame,
+    stop_words: Sequence[str] = STOP_WORDS,
+) -> DataFrame:
+    """The ``occurrences`` and ``weight`` of every noun in the comments of known videos."""
+    nouns = comment_nouns(with_video(comments, videos), lexicon)
+    return term_weights(word_occurrences(nouns, stop_words))
+
+
 def comment_word_report(
     videos: DataFrame,
     comments: DataFrame,
@@ -31,6 +43,5 @@ def comment_word_report(
 
     The counts and weights of all words are saved at ``weights_path``, for drawing a word cloud.
     """
-    nouns = comment_nouns(with_video(comments, videos), lexicon)
-    weights = snapshot_table(term_weights(word_occurrences(nouns, stop_words)), weights_path)
+    weights = snapshot_table(word_cloud(videos, comments, lexicon, stop_words), weights_path)
     return top_terms(weights, n).select("word", "word_rank", "occurrences", "weight")

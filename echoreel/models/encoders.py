@@ -8,8 +8,7 @@ from pathlib import Path
 
 import numpy as np
 
-_TEXT_EDGE = 0x110000
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+from echoreel.models.characters import gram_hashes
 
 
 @dataclass(frozen=True)
@@ -24,33 +23,15 @@ class HashingEncoder:
     longest_gram: int = 3
 
     def __call__(self, texts: Sequence[str]) -> np.ndarray:
-        lengths = np.array([len(text) for text in texts], dtype=np.int64)
-        points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
-        # Closing each text with a mark gives the empty text a feature too.
-        points = np.insert(points, np.cumsum(lengths), _TEXT_EDGE)
-        owners = np.repeat(np.arange(len(texts)), lengths + 1)
-
-        cells = np.zeros(len(texts) * self.dimensions)
-        hashes = np.ones_like(points)
-        for shift in range(min(self.longest_gram, len(points))):
-            starts = len(points) - shift
-            hashes = _mix(_mix(hashes[:starts]) ^ points[shift:])
-            in_one_text = owners[:starts] == owners[shift:]
-            grams = (hashes[in_one_text] >> np.uint64(16)).astype(np.int64)
-            cell = owners[shift:][in_one_text] * self.dimensions + (grams >> 1) % self.dimensions
-            cells += np.bincount(cell, weights=(grams & 1) * 2 - 1, minlength=len(cells))
-
-        vectors = cells.reshape(len(texts), self.dimensions)
+        owners, hashes = gram_hashes(texts, self.longest_gram)
+        cells = owners * self.dimensions + (hashes >> 1) % self.dimensions
+        sums = np.bincount(cells, (hashes & 1) * 2 - 1, len(texts) * self.dimensions)
+        vectors = sums.reshape(len(texts), self.dimensions)
         # The signs of a very short text's features can cancel out.
         vectors[~vectors.any(axis=1), 0] = 1
         return _unit_rows(vectors)
 
 
-def _mix(values: np.ndarray) -> np.ndarray:
-    values = values * _MULTIPLIER
-    return values ^ (values >> np.uint64(31))
-
-
 def _unit_rows(vectors: np.ndarray) -> np.ndarray:
     norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None]
     return (vectors / np.where(norms > 0, norms, 1)).astype(np.float32)
@@ -81,7 +62,8 @@ class OnnxSentenceEncoder:
             windows += [part.ids for part in parts]
             owners += [number] * len(parts)
         step = self.windows_per_call
-        sums = np.vstack([self._token_sums(windows[i : i + step]) for i in range(0, len(windows), step)])
+        calls = [windows[start : start + step] for start in range(0, len(windows), step)]
+        sums = np.vstack([self._token_sums(call) for call in calls])
         vectors = np.zeros((len(texts), sums.shape[1]))
         np.add.at(vectors, owners, sums)
         return _unit_rows(vectors)

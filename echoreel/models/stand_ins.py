@@ -17,7 +17,7 @@ def quote_longest_line(prompt: str) -> str:
 
 
 def quote_lines_as_faqs(prompt: str) -> str:
-    """A text model that replies with a JSON array of FAQ entries made of the prompt's last lines."""
+    """A text model that replies with the prompt's last lines as a JSON array of FAQ entries."""
     lines = [line for line in prompt.splitlines() if line.strip()][-12:]
     entries = [
         {"question": f"[stand-in] Question {number}?", "answer": line, "evidence": [line]}
@@ -31,7 +31,8 @@ def quote_context(messages: Sequence[Mapping[str, str | None]]) -> str:
     system, *history, request = messages
     picture = " and a picture" if request["image_url"] else ""
     first_line = system["message"].partition("\n")[0]
-    return f"[stand-in] After {len(history)} turns{picture}, on {request['message']!r}: {first_line}"
+    sent = f"{len(history)} turns{picture}, on {request['message']!r}"
+    return f"[stand-in] After {sent}: {first_line}"
 
 
 def fingerprint_image(url: str) -> str:

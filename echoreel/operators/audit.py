@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from echoreel.datasets import Dataset
 from echoreel.functions.numbers import or_zero, total
-from echoreel.functions.text import or_empty
+from echoreel.functions.text import or_empty, text_array
 from echoreel.functions.times import cast_timestamp, duration_seconds
 from echoreel.operators.frames import top_per_group, top_rows
 from echoreel.operators.skew import salted_join
@@ -58,15 +57,16 @@ def null_profile(df: DataFrame) -> DataFrame:
     profile = (
         df.agg(F.count("*").alias("rows"), filled.alias("by_column"))
         .select("rows", F.explode("by_column").alias("column_name", "filled"))
-        .select(
-            "column_name", nulls.alias("null_count"), F.try_divide(nulls, "rows").alias("null_share")
-        )
+        .withColumns({"null_count": nulls, "null_share": F.try_divide(nulls, "rows")})
+        .drop("rows", "filled")
     )
     return top_rows(profile, [F.desc("null_count"), "column_name"], len(df.columns), "null_rank")
 
 
-def preview_rows(df: DataFrame, key: str, n: int = 5, per: Sequence[str] = ("run_id",)) -> DataFrame:
-    """The ``n`` rows of each run with the lowest key: unlike ``head``, the same ones every time."""
+def preview_rows(
+    df: DataFrame, key: str, n: int = 5, per: Sequence[str] = ("run_id",)
+) -> DataFrame:
+    """The ``n`` rows of each run with the lowest key: unlike ``head``, always the same ones."""
     first = top_per_group(df, per, [key], n, "row_no")
     return first.select(*per, "row_no", *(name for name in df.columns if name not in per))
 
@@ -132,28 +132,23 @@ def duration_audit(videos: DataFrame) -> DataFrame:
 
 
 def video_changes_between_runs(videos: DataFrame, run_ids: Sequence[str]) -> DataFrame:
-    """Compare each run's curated videos with those of the run before it in ``run_ids``.
+    """Compare each run's curated videos with those of the run before it in ``run_ids``."""
 
-    Each video is handled as a map from run to its figures, which has one entry per run at most, so
-    all pairs of runs are compared in a single shuffle.
-    """
-    figures = F.struct("title", *_GAINS)
-    histories = videos.groupBy("video_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("run_id", figures))).alias("by_run")
-    )
-    steps = F.lit([list(step) for step in pairwise(run_ids)]).cast("array<array<string>>")
-    step = F.col("step")
-    compared = histories.withColumn("step", F.explode(steps)).withColumns(
-        {"old": F.try_element_at("by_run", step[0]), "new": F.try_element_at("by_run", step[1])}
-    )
-    old, new = F.col("old"), F.col("new")
-    return compared.where(old.isNotNull() | new.isNotNull()).select(
-        step[1].alias("run_id"),
+    def run_at(offset: int) -> Column:
+        runs = text_array(run_ids)
+        return F.get(runs, F.array_position(runs, F.col("run_id")).cast("int") - 1 + offset)
+
+    figures, old, new = F.struct("title", *_GAINS), F.col("old"), F.col("new")
+    later = videos.select("video_id", "run_id", figures.alias("new"))
+    earlier = videos.select("video_id", run_at(1).alias("run_id"), figures.alias("old"))
+    compared = later.join(earlier, ["video_id", "run_id"], "full").select(
+        "run_id",
         "video_id",
-        step[0].alias("previous_run_id"),
+        run_at(-1).alias("previous_run_id"),
         _change(old, new).alias("change"),
         *((new[counter] - old[counter]).alias(gain) for counter, gain in _GAINS.items()),
     )
+    return compared.dropna(subset="previous_run_id")
 
 
 def _change(old: Column, new: Column) -> Column:

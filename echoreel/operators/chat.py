@@ -1,8 +1,8 @@
 """Chat logs: transcripts, the history of each request, and the messages that a chat model needs.
 
 A log has ``chat_id``, ``turn_no``, ``speaker``, ``message``, ``guide_file``, an optional upload and
-``sent_at``. A turn may be logged more than once. Turns are first gathered in blocks of bounded size,
-so the turns of one long chat are sorted, and their histories built, by many tasks.
+``sent_at``. A turn may be logged more than once. Turns are first gathered in blocks of bounded
+size, so the turns of one long chat are sorted, and their histories built, by many tasks.
 """
 
 from __future__ import annotations
@@ -18,9 +18,11 @@ from echoreel.operators.model_calls import generate_responses
 TURN = ("chat_id", "turn_no")
 TURNS_PER_BLOCK = 64
 
+_BLOCK = ["chat_id", "block"]
+
 
 def requests(turns: DataFrame) -> DataFrame:
-    """Each human turn once, with its ``message``, ``guide_file`` and any picture as ``image_url``."""
+    """Each human turn once, with ``message``, ``guide_file`` and any picture as ``image_url``."""
     image_url = data_url(F.col("image_name"), F.col("image_bytes")).alias("image_url")
     human = turns.where(F.col("speaker") == "human").dropDuplicates(list(TURN))
     return human.select(*TURN, or_empty("message").alias("message"), "guide_file", image_url)
@@ -28,12 +30,11 @@ def requests(turns: DataFrame) -> DataFrame:
 
 def conversation_history(asked: DataFrame, turns: DataFrame) -> DataFrame:
     """Add to each request its whole ``history`` of (speaker, message), and ``history_turns``."""
-    before = Window.partitionBy("chat_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = _blocks(turns).select(
-        "chat_id", "block", "numbers", "said", F.flatten(F.collect_list("said").over(before)).alias("earlier")
-    )
-    # Histories are much larger than the log that Spark estimates them from, so never broadcast them.
-    placed = asked.withColumn("block", _block()).join(blocks.hint("merge"), ["chat_id", "block"])
+    chat = Window.partitionBy("chat_id").orderBy("block")
+    earlier = F.collect_list("said").over(chat.rowsBetween(Window.unboundedPreceding, -1))
+    blocks = _blocks(turns).select(*_BLOCK, "numbers", "said", F.flatten(earlier).alias("earlier"))
+    # Histories are much larger than the log that Spark estimates them from: never broadcast them.
+    placed = asked.withColumn("block", _block()).join(blocks.hint("merge"), _BLOCK)
     position = F.array_position("numbers", F.col("turn_no")).cast("int")
     return placed.select(
         *asked.columns,
@@ -68,8 +69,9 @@ def build_chat_messages(turns: DataFrame, context: Column) -> DataFrame:
 
 def transcript_newest_first(turns: DataFrame) -> DataFrame:
     """Each chat as ``speaker: message`` lines with the latest turn on top."""
-    lines = F.transform(F.reverse("said"), lambda turn: F.concat_ws(": ", turn["speaker"], turn["message"]))
-    passages = F.sort_array(F.collect_list(F.struct("block", F.array_join(lines, "\n").alias("text"))), False)
+    lines = F.transform("said", lambda turn: F.concat_ws(": ", turn["speaker"], turn["message"]))
+    passage = F.struct("block", F.array_join(F.reverse(lines), "\n").alias("text"))
+    passages = F.sort_array(F.collect_list(passage), asc=False)
     return (
         _blocks(turns)
         .groupBy("chat_id")
@@ -81,7 +83,9 @@ def transcript_newest_first(turns: DataFrame) -> DataFrame:
     )
 
 
-def expand_query_with_image(asked: DataFrame, describer: ImageModel, concurrency: int = 1) -> DataFrame:
+def expand_query_with_image(
+    asked: DataFrame, describer: ImageModel, concurrency: int = 1
+) -> DataFrame:
     """Add ``query_text``: a request's message, directly followed by its picture's ``description``.
 
     The model is only called for requests with a picture. If it fails, the message goes on alone and

@@ -29,7 +29,8 @@ def chunk_fixed(
     # One scan finds all chunks; ``substring`` would count from the start of the text for each. A
     # match takes all that is left if it fits one chunk, and otherwise moves on by the stride.
     pattern = rf"(?s)(?=(.{{1,{size}}}+)(.)?)(?:\1(?!\2)|.{{{stride}}}+)"
-    chunks = _numbered(df, text, F.regexp_extract_all(text, F.lit(pattern), 1))
+    pieces = F.when(F.length(text).between(1, size), F.array(text))
+    chunks = _numbered(df, text, pieces.otherwise(F.regexp_extract_all(text, F.lit(pattern), 1)))
     start = ((F.col("chunk_no") - 1) * stride).alias("start_offset")
     return chunks.select(*chunks.columns[:-1], start, "chunk_text")
 
@@ -37,7 +38,7 @@ def chunk_fixed(
 def chunk_at_boundaries(
     df: DataFrame, text: str, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP
 ) -> DataFrame:
-    """Replace ``text`` with ``chunk_no`` and ``chunk_text``, cutting at the best separator there is.
+    """Replace ``text`` with ``chunk_no`` and ``chunk_text``, cutting at the best separator.
 
     Chunks are stripped of outer white space, and empty ones are dropped. Packing is sequential, so
     it runs in Python, but only texts that need cutting are sent there.
@@ -46,7 +47,7 @@ def chunk_at_boundaries(
 
     @F.arrow_udf("array<string>")
     def split(texts: pa.Array) -> pa.Array:
-        chunks = [text and list(_split(text, SEPARATORS, size, overlap)) for text in texts.to_pylist()]
+        chunks = [t and list(_split(t, SEPARATORS, size, overlap)) for t in texts.to_pylist()]
         return pa.array(chunks, pa.list_(pa.string()))
 
     whole = F.col(text)
@@ -85,7 +86,7 @@ def _split(text: str, separators: Sequence[str], size: int, overlap: int) -> Ite
 
 
 def _pack(pieces: Iterable[str], size: int, overlap: int) -> Iterator[str]:
-    """Fill chunks with whole pieces, starting each with as much of the last as the overlap allows."""
+    """Fill chunks with whole pieces, starting each with as much of the last as may overlap."""
     chunk: deque[str] = deque()
     length = 0
     for piece in pieces:

@@ -1,28 +1,32 @@
 """K-means over unit vectors, for comment themes and for the cells of the search index.
 
 MLlib's ``KMeans`` may return fewer clusters than asked for, stops on the movement of centres rather
-than on cost, and compares vectors one at a time. Here each pass is a matrix product per batch.
+than on cost, and compares vectors one at a time. Here each pass is a matrix product per batch. All
+embeddings must have the same length; damaged ones are skipped.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from echoreel.operators.frames import drop_blank_text, first_per_group, top_per_group
 from echoreel.operators.matrices import (
     from_matrix,
+    in_slices,
     positions_by_value,
+    sound_units,
     squared_norms,
     sum_vectors,
     to_matrix,
-    to_unit_matrix,
 )
+from echoreel.sources.versioned import load_model, save_model
 
 logger = logging.getLogger(__name__)
 
@@ -44,41 +48,40 @@ class Clustering:
     centres: np.ndarray
     sizes: np.ndarray
 
-    def assign(self, vectors: DataFrame) -> DataFrame:
-        """Add each valid ``embedding``'s ``cluster``, its size, and the ``distance`` to its centre."""
-        shared = vectors.sparkSession.sparkContext.broadcast((self.anchors, self.centres, self.sizes))
+    def assign(self, vectors: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns, the ``cluster``, its size and the ``distance`` to its centre."""
+        context = vectors.sparkSession.sparkContext
+        shared = context.broadcast((self.anchors, self.centres, self.sizes))
+        added = StructType.fromDDL("cluster int, cluster_size long, distance double")
+        schema = StructType([*vectors.select(*keep).schema, *added])
 
-        @F.arrow_udf("cluster int, cluster_size long, distance double")
-        def place(embeddings: pa.Array) -> pa.Array:
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             anchors, centres, sizes = shared.value
-            units = to_unit_matrix(embeddings)
-            labels = squared_distances(units, anchors).argmin(axis=1).astype(np.int32)
-            columns = [labels, sizes[labels], squared_norms(units - centres[labels])]
-            return pa.StructArray.from_arrays(columns, ["cluster", "cluster_size", "distance"])
+            for batch in in_slices(batches):
+                sound, units = sound_units(batch["embedding"])
+                if len(units):
+                    labels = squared_distances(units, anchors).argmin(axis=1).astype(np.int32)
+                    placed = [labels, sizes[labels], squared_norms(units - centres[labels])]
+                    kept = batch.select(keep).filter(sound).columns
+                    yield pa.record_batch([*kept, *placed], schema.names)
 
-        return vectors.withColumn("placed", place("embedding")).select(*vectors.columns, "placed.*")
+        return vectors.select(*dict.fromkeys([*keep, "embedding"])).mapInArrow(place, schema)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store one row per cluster, so that new comments can be assigned later."""
-        table = {
+        columns = {
             "cluster": np.arange(len(self.sizes), dtype=np.int32),
             "size": self.sizes,
             "anchor": from_matrix(self.anchors),
             "centre": from_matrix(self.centres),
         }
-        spark.createDataFrame(pa.table(table)).coalesce(1).write.mode("overwrite").parquet(path)
+        save_model(spark, pa.table(columns), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Clustering:
         """Read what ``save`` stored."""
-        schema = "cluster int, size long, anchor array<double>, centre array<double>"
-        table = spark.read.schema(schema).parquet(path).toArrow().sort_by("cluster")
-        if not len(table):
-            return _NO_CLUSTERS
-        return cls(to_matrix(table["anchor"]), to_matrix(table["centre"]), table["size"].to_numpy())
-
-
-_NO_CLUSTERS = Clustering(np.zeros((0, 0)), np.zeros((0, 0)), np.zeros(0, np.int64))
+        rows = load_model(spark, path).sort_by("cluster")
+        return cls(to_matrix(rows["anchor"]), to_matrix(rows["centre"]), rows["size"].to_numpy())
 
 
 def squared_distances(units: np.ndarray, anchors: np.ndarray) -> np.ndarray:
@@ -89,15 +92,15 @@ def squared_distances(units: np.ndarray, anchors: np.ndarray) -> np.ndarray:
 def fit_clusters(
     vectors: DataFrame, k: int, tolerance: float = 0.005, max_passes: int = 100
 ) -> Clustering:
-    """Divide valid embeddings into ``k`` non-empty clusters; fewer only if fewer vectors differ.
+    """Divide embeddings into ``k`` non-empty clusters; fewer only if fewer vectors differ.
 
     Lloyd's passes go on until moving every vector to its nearest centre would lower the sum of
     squared distances by at most ``tolerance``. Each pass collects k sums and nothing else.
     """
     vectors = vectors.select("embedding")
-    candidates = _seed_candidates(vectors, k * _CANDIDATES_PER_SEED)
+    candidates = choose_directions(vectors, k * _CANDIDATES_PER_SEED)
     if not len(candidates):
-        return _NO_CLUSTERS
+        return Clustering(candidates, candidates, np.zeros(0, np.int64))
     current, _ = _lloyd_pass(vectors, _spread_seeds(candidates, candidates[:1], k))
     wanted = len(current.sizes)
     for _ in range(max_passes):
@@ -111,12 +114,38 @@ def fit_clusters(
     return current
 
 
-def _seed_candidates(vectors: DataFrame, count: int) -> np.ndarray:
-    """The different vectors with the lowest hashes: a random choice that is always the same."""
-    hashed = vectors.withColumn("hash", F.xxhash64("embedding"))
-    lowest = hashed.select("hash").distinct().orderBy("hash").limit(count)
-    chosen = hashed.join(F.broadcast(lowest), "hash").dropDuplicates(["hash"]).toArrow()
-    return to_unit_matrix(chosen.sort_by("hash")["embedding"]) if len(chosen) else np.zeros((0, 0))
+def theme_examples(comments: DataFrame, themes: Clustering, n: int = 3) -> DataFrame:
+    """Per cluster, the ``n`` different texts nearest its centre: they show what it is about."""
+    texts = drop_blank_text(comments, "comment_text")
+    placed = themes.assign(texts, ["vector_id", "video_id", "comment_text"])
+    nearest_first = ["distance", "vector_id"]
+    different = first_per_group(placed, ["comment_text", "cluster"], nearest_first)
+    return top_per_group(different, ["cluster"], nearest_first, n, "example_no").select(
+        "cluster", "example_no", "cluster_size", "vector_id", "video_id", "comment_text", "distance"
+    )
+
+
+def choose_directions(vectors: DataFrame, count: int) -> np.ndarray:
+    """The ``count`` different unit vectors with the lowest hashes: random, but always the same."""
+
+    def lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chosen: dict[int, np.ndarray] = {}
+        for batch in in_slices(batches):
+            _, units = sound_units(batch["embedding"])
+            factors = np.random.default_rng(0).integers(2**63, size=units.shape[1])
+            hashes = (units.astype(np.float32).view(np.int32) * factors).sum(axis=1)
+            if len(chosen) == count:
+                is_lower = hashes < max(chosen)
+                hashes, units = hashes[is_lower], units[is_lower]
+            chosen.update(zip(hashes.tolist(), units))
+            chosen = {key: chosen[key] for key in sorted(chosen)[:count]}
+        if chosen:
+            units = from_matrix(np.array(list(chosen.values())))
+            yield pa.record_batch({"hash": list(chosen), "unit": units})
+
+    offered = vectors.select("embedding").mapInArrow(lowest, "hash long, unit array<double>")
+    chosen = offered.dropDuplicates(["hash"]).orderBy("hash").limit(count)
+    return to_matrix(chosen.toArrow()["unit"])
 
 
 def _spread_seeds(candidates: np.ndarray, anchors: np.ndarray, k: int) -> np.ndarray:
@@ -134,14 +163,12 @@ def _lloyd_pass(vectors: DataFrame, anchors: np.ndarray) -> tuple[Clustering, fl
     shared = vectors.sparkSession.sparkContext.broadcast(anchors)
 
     def cluster_sums(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        units = to_unit_matrix(batch["embedding"])
+        _, units = sound_units(batch["embedding"])
         distances = squared_distances(units, shared.value)
         for label, rows in positions_by_value(pa.array(distances.argmin(axis=1))).items():
             yield label, np.r_[len(rows), distances[rows, label].sum(), units[rows].sum(axis=0)]
 
-    sums = sum_vectors(vectors, cluster_sums).toArrow().sort_by("key")
+    labels, totals = sum_vectors(vectors, cluster_sums)
     shared.unpersist()
-    totals = to_matrix(sums["total"])
     sizes = totals[:, 0].astype(np.int64)
-    clusters = Clustering(anchors[sums["key"].to_numpy()], totals[:, 2:] / sizes[:, None], sizes)
-    return clusters, totals[:, 1].sum()
+    return Clustering(anchors[labels], totals[:, 2:] / sizes[:, None], sizes), totals[:, 1].sum()

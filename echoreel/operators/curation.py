@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from echoreel.datasets import Dataset
 from echoreel.functions.numbers import total
 from echoreel.functions.times import cast_timestamp, duration_seconds
+from echoreel.operators.frames import with_costly_column
 
 
 def convert_types(raw: DataFrame) -> DataFrame:
@@ -47,20 +48,21 @@ def latest_copy(df: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -
 
 
 def dedup_latest(df: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
-    """One row per key. Copies are settled within each task first, so their number does not matter."""
+    """One row per key. Copies are settled within each task first, however many there are."""
     latest = df.groupBy(*keys).agg(latest_copy(df, keys, precedence).alias("latest"))
     return latest.select(*keys, "latest.*").select(*df.columns)
 
 
 def precedence(dataset: Dataset) -> tuple[str, ...]:
-    """Which copy of a record wins: the newest, then that of the later run, then the tie-breakers."""
+    """Which copy of a record wins: the newest, then that of the later run, then by tie-breaker."""
     return ("published_at", "run_id", *dataset.tie_breakers)
 
 
 def curate(raw: DataFrame, dataset: Dataset, per: Sequence[str] = ("run_id",)) -> DataFrame:
     """Curate each run, or each group of the ``per`` columns, on its own."""
     records = complete_records(raw, dataset)
-    unique = with_length(dedup_latest(records, [*per, dataset.key], precedence(dataset)))
+    # Spark sorts by a prefix of the first key, which settles far more when that is the id.
+    unique = with_length(dedup_latest(records, [dataset.key, *per], precedence(dataset)))
     return unique.select(*per, *(name for name in unique.columns if name not in per))
 
 
@@ -81,7 +83,7 @@ class CountedCuration:
         self.dataset = dataset
         self._columns = ["run_id", *(name for name in raw.columns if name != "run_id")]
         self._kept = F.col(dataset.key).isNotNull()
-        keys = ["run_id", dataset.key]
+        keys = [dataset.key, "run_id"]
         records = _with_time(raw).withColumn(
             dataset.key, F.when(_all_present(dataset.required), F.col(dataset.key))
         )
@@ -105,7 +107,7 @@ class CountedCuration:
 
 
 def _with_time(raw: DataFrame) -> DataFrame:
-    return raw.withColumn("published_at", cast_timestamp(F.col("published_at")))
+    return with_costly_column(raw, "published_at", cast_timestamp(F.col("published_at")))
 
 
 def _all_present(columns: Sequence[str]) -> Column:

@@ -1,4 +1,4 @@
-"""Embedding text, and the two table layouts in which vectors are stored."""
+"""Embedding text, scaling the vectors, and the two table layouts in which they are stored."""
 
 from __future__ import annotations
 
@@ -8,15 +8,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from echoreel.functions.vectors import is_sound_vector, vector_length
 from echoreel.models import Encoder
-from echoreel.operators.matrices import from_matrix
+from echoreel.operators.matrices import from_matrix, in_slices, is_sound, squared_norms, to_matrix
 
 # The most texts per call for a model on the executor, and for a hosted embedding service.
 LOCAL_BATCH = 64
 SERVICE_BATCH = 250
 
+# Added to a vector's length before dividing by it.
+_NORM_GUARD = 1e-12
+
 
 def embed_text(
     df: DataFrame,
@@ -51,10 +55,36 @@ def embed_text(
     return df.withColumn(output, embed(text))
 
 
+def with_dimensions(df: DataFrame, dimensions: int) -> DataFrame:
+    """Keep rows whose ``embedding`` has that many values, whatever they are."""
+    return df.where(vector_length(F.col("embedding")) == dimensions)
+
+
 def filter_valid_vectors(df: DataFrame, dimensions: int) -> DataFrame:
     """Keep rows whose ``embedding`` has that many values, all finite and not all zero."""
-    vector = F.col("embedding")
-    return df.where((vector_length(vector) == dimensions) & is_sound_vector(vector))
+    return with_dimensions(df, dimensions).where(is_sound_vector(F.col("embedding")))
+
+
+def normalize_vectors(df: DataFrame, dimensions: int) -> DataFrame:
+    """The valid rows, with ``embedding`` replaced by its ``norm`` and ``unit_vector`` of doubles.
+
+    Spark interprets ``transform`` and ``aggregate`` value by value, which takes longer than the
+    way through Arrow and back.
+    """
+
+    def normalize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            matrix = to_matrix(batch["embedding"])
+            norms = np.sqrt(squared_norms(matrix))
+            sound = is_sound(norms)
+            units = from_matrix(matrix[sound] / (norms[sound, None] + _NORM_GUARD))
+            rows = batch.drop_columns("embedding").filter(sound)
+            rows = rows.append_column("norm", pa.array(norms[sound]))
+            yield rows.append_column("unit_vector", units)
+
+    added = StructType.fromDDL("norm double, unit_vector array<double>")
+    schema = StructType([*df.drop("embedding").schema, *added])
+    return with_dimensions(df, dimensions).mapInArrow(normalize, schema)
 
 
 def vector_to_columns(df: DataFrame, dimensions: int) -> DataFrame:

@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from echoreel.functions.numbers import or_zero, total
-from echoreel.functions.times import utc_month
+from echoreel.functions.times import duration_seconds, utc_month
 from echoreel.operators.frames import top_per_group, top_rows
 from echoreel.operators.skew import salted_join
 
 VIDEO_METRICS = ("view_count", "like_count", "comment_count", "total_seconds")
 # The likes from which a video counts as a hit.
 HIT_LIKES = 400_000
+# A video is short below the first length, and long from the second.
+SHORT_VIDEO_SECONDS, LONG_VIDEO_SECONDS = 60, 3_600
 
 _VIDEO = ("video_id",)
 _SHARED_COLUMNS = ("published_at", "like_count")
@@ -113,6 +115,27 @@ def top_titles(summary: DataFrame, n: int = 10) -> DataFrame:
     return top_rows(summary, [F.desc_nulls_last("comment_count"), "title"], n, "title_rank")
 
 
+def length_classes(videos: DataFrame) -> DataFrame:
+    """Per channel and ``length_class``: its ``videos``, their ``views`` and their ``likes``.
+
+    Short clips and recorded streams are watched differently from regular videos, and a channel's
+    declared number of videos need not include them. Days of a duration count here.
+    """
+    seconds = duration_seconds(F.col("duration"), strict=True)
+    timed = videos.dropna(subset="channel_id").withColumn("seconds", seconds)
+    length_class = (
+        F.when(F.col("seconds") >= LONG_VIDEO_SECONDS, "long")
+        .when(F.col("seconds") >= SHORT_VIDEO_SECONDS, "regular")
+        .when(F.col("seconds") > 0, "short")
+        .otherwise("unknown")
+    )
+    return timed.groupBy("channel_id", length_class.alias("length_class")).agg(
+        F.count("*").alias("videos"),
+        total("view_count").alias("views"),
+        total("like_count").alias("likes"),
+    )
+
+
 def comment_distribution(comments: DataFrame) -> DataFrame:
     """Per video: the number of comments, authors and texts, and the exact lengths of the texts.
 

@@ -7,8 +7,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from echoreel.functions.text import has_text
+from echoreel.functions.text import has_text, text_array
 
 
 def union_parts(parts: Iterable[DataFrame]) -> DataFrame:
@@ -16,10 +17,15 @@ def union_parts(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table. The limit lets the optimiser see that it is one."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def text_values(spark: SparkSession, column: str, values: Sequence[str]) -> DataFrame:
     """A short list of names, such as run ids, as a table with one column."""
     one_row = spark.range(1, numPartitions=1)
-    return one_row.select(F.explode(F.lit(list(values)).cast("array<string>")).alias(column))
+    return one_row.select(F.explode(text_array(values)).alias(column))
 
 
 def with_costly_column(df: DataFrame, name: str, value: Column) -> DataFrame:
@@ -37,7 +43,10 @@ def drop_blank_text(df: DataFrame, column: str) -> DataFrame:
 
 
 def top_rows(df: DataFrame, order: Sequence[Column | str], n: int, rank: str) -> DataFrame:
-    """The first ``n`` rows, numbered from 1. Tasks keep their own first ``n``; nothing is sorted whole."""
+    """The first ``n`` rows, numbered from 1.
+
+    Tasks keep their own first ``n``, so nothing is sorted whole and the window sees ``n`` rows.
+    """
     first = df.orderBy(*order).limit(n)
     return first.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 

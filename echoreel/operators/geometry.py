@@ -9,17 +9,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from echoreel.functions.vectors import SENTENCE_DIMENSIONS, is_sound_vector, vector_length
-from echoreel.operators.embedding import filter_valid_vectors
+from echoreel.functions.vectors import SENTENCE_DIMENSIONS, vector_length
+from echoreel.operators.embedding import with_dimensions
 from echoreel.operators.matrices import (
+    is_sound,
     positions_by_value,
+    sound_units,
     squared_norms,
     sum_vectors,
     to_matrix,
-    to_unit_matrix,
 )
 
 _NEGLIGIBLE_VARIANCE = 1e-9
+_BATCH_HEALTH = (
+    "dimensions int, vectors long, sound long, low double, high double, norms double, "
+    "direction array<double>"
+)
 
 
 def embedding_health(corpus: DataFrame) -> DataFrame:
@@ -28,18 +33,11 @@ def embedding_health(corpus: DataFrame) -> DataFrame:
     No pairs are formed. For n unit vectors with sum s, the cosines of all ordered pairs of
     different vectors add up to |s|^2 - n.
     """
-    vector = F.col("embedding")
-    rows = corpus.select(
-        vector_length(vector).alias("dimensions"), F.when(is_sound_vector(vector), vector).alias("sound")
-    )
-    parts = rows.mapInArrow(
-        _health_by_batch,
-        "dimensions int, vectors long, sound long, low double, high double, norms double, "
-        "direction array<double>",
-    )
+    rows = corpus.select(vector_length(F.col("embedding")).alias("dimensions"), "embedding")
     # Every axis of a length sums the same counts, so any axis can report them afterwards.
     by_axis = (
-        parts.select("*", F.posexplode_outer("direction").alias("axis", "value"))
+        rows.mapInArrow(_health_by_batch, _BATCH_HEALTH)
+        .select("*", F.posexplode_outer("direction").alias("axis", "value"))
         .groupBy("dimensions", "axis")
         .agg(
             *(F.sum(name).alias(name) for name in ("vectors", "sound", "norms", "value")),
@@ -62,16 +60,17 @@ def embedding_health(corpus: DataFrame) -> DataFrame:
 def _health_by_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for dimensions, rows in positions_by_value(batch["dimensions"]).items():
-            sound = batch["sound"].take(rows).drop_null()
-            matrix = to_matrix(sound) if len(sound) else np.zeros((0, dimensions))
+            matrix = to_matrix(batch["embedding"].take(rows))
             norms = np.sqrt(squared_norms(matrix))
+            sound = is_sound(norms)
+            matrix, norms = matrix[sound], norms[sound]
             yield pa.record_batch(
                 {
                     "dimensions": pa.array([dimensions], pa.int32()),
                     "vectors": [len(rows)],
-                    "sound": [len(sound)],
-                    "low": pa.array([norms.min() if len(sound) else None], pa.float64()),
-                    "high": pa.array([norms.max() if len(sound) else None], pa.float64()),
+                    "sound": [len(norms)],
+                    "low": pa.array([norms.min() if len(norms) else None], pa.float64()),
+                    "high": pa.array([norms.max() if len(norms) else None], pa.float64()),
                     "norms": [norms.sum()],
                     "direction": pa.array([(1 / norms) @ matrix], pa.list_(pa.float64())),
                 }
@@ -89,16 +88,15 @@ def principal_directions(
 
     def moments(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         # A leading column of ones puts the count and the sums into the first row of the product.
-        extended = np.insert(to_unit_matrix(batch["embedding"]), 0, 1.0, axis=1)
+        extended = np.insert(sound_units(batch["embedding"])[1], 0, 1.0, axis=1)
         return enumerate(extended.T @ extended)
 
-    vectors = filter_valid_vectors(corpus, dimensions).select("embedding")
-    totals = sum_vectors(vectors, moments).toArrow().sort_by("key")["total"]
-    product = to_matrix(totals) if len(totals) else np.zeros((1, 1))
-    n, sums = int(product[0, 0]), product[0, 1:]
+    _, product = sum_vectors(with_dimensions(corpus, dimensions).select("embedding"), moments)
+    n = int(product[0, 0]) if len(product) else 0
     variances = np.zeros(0)
     if n > 1:
-        variances = np.linalg.eigvalsh((product[1:, 1:] - np.outer(sums, sums) / n) / (n - 1))[::-1]
+        centred = product[1:, 1:] - np.outer(product[0, 1:], product[0, 1:]) / n
+        variances = np.linalg.eigvalsh(centred / (n - 1))[::-1]
     leading = variances[variances >= _NEGLIGIBLE_VARIANCE][:components]
     shares = leading / variances.sum()
     report = {

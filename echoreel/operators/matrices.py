@@ -1,4 +1,8 @@
-"""Moving vectors between Arrow batches and NumPy matrices inside tasks, and summing them on Spark."""
+"""Moving vectors between Arrow batches and NumPy matrices in tasks, and summing them on Spark.
+
+A vector is *sound* if all its values are present and finite, and not all are zero. Tasks that need
+the lengths of their vectors anyway see this for free, so they skip damaged vectors themselves.
+"""
 
 from __future__ import annotations
 
@@ -8,13 +12,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+ArrowColumn = pa.Array | pa.ChunkedArray
+
 
-def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long vectors without nulls, as rows of doubles."""
-    if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
-    values = vectors.flatten().to_numpy(zero_copy_only=False)
-    return values.astype(np.float64).reshape(len(vectors), -1)
+def to_matrix(vectors: ArrowColumn) -> np.ndarray:
+    """A column of equally long vectors as rows of doubles. A null value becomes NaN."""
+    values = _in_one_piece(vectors).flatten().to_numpy(zero_copy_only=False)
+    return values.astype(np.float64).reshape(len(vectors), len(values) // max(len(vectors), 1))
 
 
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:
@@ -23,23 +27,41 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def to_lists(values: pa.Array | np.ndarray, owners: np.ndarray, rows: int) -> pa.ListArray:
+    """A column of ``rows`` lists, given for each value, in ascending order, the row it is in."""
+    return pa.ListArray.from_arrays(owners.searchsorted(np.arange(rows + 1)), values)
+
+
 def squared_norms(matrix: np.ndarray) -> np.ndarray:
     """The squared Euclidean length of each row."""
     return np.einsum("ij,ij->i", matrix, matrix)
 
 
-def to_unit_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Like ``to_matrix``, with each row scaled to unit length. No vector may be zero."""
+def is_sound(norms: np.ndarray) -> np.ndarray:
+    """Which vectors are sound, given their lengths or squared lengths."""
+    return np.isfinite(norms) & (norms > 0)
+
+
+def sound_units(vectors: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
+    """Which of some equally long vectors are sound, and those as rows of unit length."""
     matrix = to_matrix(vectors)
-    matrix /= np.sqrt(squared_norms(matrix))[:, None]
-    return matrix
+    norms = np.sqrt(squared_norms(matrix))
+    sound = is_sound(norms)
+    units = matrix if sound.all() else matrix[sound]
+    units /= norms[sound, None]
+    return sound, units
+
+
+def in_slices(batches: Iterable[pa.RecordBatch], rows: int = 2_048) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that are not empty and whose matrices fit a processor's cache."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
 
 
-def positions_by_value(values: pa.Array | pa.ChunkedArray) -> dict[object, np.ndarray]:
+def positions_by_value(values: ArrowColumn) -> dict[object, np.ndarray]:
     """Where each value of a column without nulls occurs, in ascending order."""
-    if isinstance(values, pa.ChunkedArray):
-        values = values.combine_chunks()
-    encoded = values.dictionary_encode()
+    encoded = _in_one_piece(values).dictionary_encode()
     codes = encoded.indices.to_numpy()
     ends = np.cumsum(np.bincount(codes))
     return dict(zip(encoded.dictionary.to_pylist(), np.split(codes.argsort(kind="stable"), ends)))
@@ -47,11 +69,12 @@ def positions_by_value(values: pa.Array | pa.ChunkedArray) -> dict[object, np.nd
 
 def sum_vectors(
     df: DataFrame, terms: Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray]]]
-) -> DataFrame:
-    """Add up the (key, vector) pairs that ``terms`` derives from each batch: ``key``, ``total``.
+) -> tuple[np.ndarray, np.ndarray]:
+    """Add up the (key, vector) pairs that ``terms`` derives from each batch of rows.
 
     Spark has no element-wise sum of arrays. Like a built-in aggregate, this adds within each task,
-    shuffles one partial sum per key and task, and adds those as they stream in.
+    shuffles one partial sum per key and task, and adds those as they stream in. The keys, which
+    must be few, are returned in ascending order, with a matrix of their totals.
     """
 
     def added(pairs: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
@@ -59,15 +82,21 @@ def sum_vectors(
         for key, vector in pairs:
             totals[key] = totals.get(key, 0.0) + vector
         if totals:
-            keys = pa.array(list(totals), pa.int32())
-            yield pa.record_batch({"key": keys, "total": pa.array(list(totals.values()))})
+            keys, sums = pa.array(list(totals), pa.int32()), np.array(list(totals.values()))
+            yield pa.record_batch({"key": keys, "total": from_matrix(sums)})
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return added(pair for batch in batches if len(batch) for pair in terms(batch))
+        return added(pair for batch in in_slices(batches) for pair in terms(batch))
 
     def final_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(batch["key"].to_pylist(), batch["total"]))
-        return added((key, total.values.to_numpy()) for key, total in rows)
+        columns = ((batch["key"].to_pylist(), to_matrix(batch["total"])) for batch in batches)
+        return added(pair for keys, sums in columns for pair in zip(keys, sums))
 
     schema = "key int, total array<double>"
-    return df.mapInArrow(partial_sums, schema).repartition("key").mapInArrow(final_sums, schema)
+    summed = df.mapInArrow(partial_sums, schema).repartition("key").mapInArrow(final_sums, schema)
+    result = summed.toArrow().sort_by("key")
+    return result["key"].to_numpy(), to_matrix(result["total"])
+
+
+def _in_one_piece(column: ArrowColumn) -> pa.Array:
+    return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column

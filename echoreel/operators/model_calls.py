@@ -46,5 +46,5 @@ def generate_responses(
 
 
 def _storable(text: str) -> str:
-    """Text without half surrogate pairs, which a cut-off reply can end with and UTF-8 cannot hold."""
+    """Text without half surrogate pairs, which can end a cut-off reply but are not UTF-8."""
     return text.encode(errors="replace").decode()

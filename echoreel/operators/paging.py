@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +13,7 @@ from echoreel.operators.responses import PLAYLIST_ITEMS, latest_pages
 from echoreel.session import checkpointed
 
 # Playlists with at most this many pages are followed within a single row.
-SHORT_PLAYLIST_PAGES = 128
+SHORT_PLAYLIST_PAGES = 50_000
 
 _PLAYLIST = ["run_id", "playlist_id"]
 _PAGE = [*_PLAYLIST, "page"]
@@ -76,27 +79,30 @@ def _page_name(token: str) -> Column:
 
 
 def _walk(pages: DataFrame) -> DataFrame:
-    """The reached pages of short playlists, found by stepping through each playlist's own map."""
+    """The reached pages of short playlists, each of which is followed within one row."""
     page = F.struct("page", "next_page", "items")
-    playlists = pages.groupBy(*_PLAYLIST).agg(
-        F.map_from_entries(F.collect_list(F.struct("page", page))).alias("by_name")
-    )
-    by_name = F.col("by_name")
+    playlists = pages.groupBy(*_PLAYLIST).agg(F.collect_list(page).alias("stored"))
+
+    @F.arrow_udf("array<struct<page: string, next_page: string, items: int>>")
+    def chains(stored: pa.Array) -> pa.Array:
+        return pa.array([list(_chain(playlist)) for playlist in stored.to_pylist()], stored.type)
+
+    return playlists.select(*_PLAYLIST, F.inline(chains("stored")))
 
-    def step(path: Column, _: Column) -> Column:
-        following = F.try_element_at(by_name, F.element_at(path, -1))["next_page"]
-        return F.array_union(path, F.array(following))
 
-    path = F.aggregate(F.map_keys(by_name), F.lit([_FIRST_PAGE]).cast("array<string>"), step)
-    visited = F.array_compact(F.transform(path, lambda name: F.try_element_at(by_name, name)))
-    return playlists.select(*_PLAYLIST, F.inline(visited))
+def _chain(pages: list[dict]) -> Iterator[dict]:
+    unvisited = {page["page"]: page for page in pages}
+    wanted = _FIRST_PAGE
+    while page := unvisited.pop(wanted, None):
+        yield page
+        wanted = page["next_page"]
 
 
 def _leap(pages: DataFrame) -> DataFrame:
     """The reached pages of playlists of any length, by pointer doubling.
 
     After pass i, ``reached`` holds the first 2^i pages of each chain and ``leaps`` leads 2^i pages
-    ahead. A million pages take 20 passes, each a join on single pages, so no task holds a playlist.
+    ahead. A million pages take 20 passes, each a join on single pages, so no task holds them all.
     """
     reached = checkpointed(pages.where(F.col("page") == _FIRST_PAGE).select(*_PAGE))
     leaps = pages.select(*_PAGE, F.col("next_page").alias("target"))

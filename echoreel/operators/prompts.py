@@ -86,8 +86,8 @@ def render_prompts(
 ) -> DataFrame:
     """The request for every question of the given ``apps`` that has hits.
 
-    Questions have ``question_id``, ``app``, ``question``, ``embedding`` and optionally ``top_k`` and
-    ``faq_count``. The result adds ``faq_limit``, ``hits`` (the corpus rows in rank order),
+    Questions have ``question_id``, ``app``, ``question``, ``embedding`` and optionally ``top_k``
+    and ``faq_count``. The result adds ``faq_limit``, ``hits`` (the corpus rows in rank order),
     ``context``, whether that was ``truncated``, and ``prompt``. Apps that retrieve in the same way
     share one pass over the corpus.
     """
@@ -97,11 +97,13 @@ def render_prompts(
     for distinct_texts in sorted({app.distinct_texts for app in apps.values()}):
         alike = {name: app for name, app in apps.items() if app.distinct_texts == distinct_texts}
         asked = questions.where(F.col("app").isin(list(alike)))
-        k = F.coalesce("top_k", _by_app({name: F.lit(app.default_k) for name, app in alike.items()}))
+        default_k = _by_app({name: F.lit(app.default_k) for name, app in alike.items()})
+        k = F.coalesce("top_k", default_k)
         if distinct_texts:
             contexts = build_context(retrieve_similar(asked, corpus, k), bullet="- ")
         else:
-            contexts = build_context(cosine_top_k(asked, corpus, k, dimensions), limit=CONTEXT_LIMIT)
+            hits = cosine_top_k(asked, corpus, k, dimensions)
+            contexts = build_context(hits, limit=CONTEXT_LIMIT)
         parts.append(asked.drop("embedding").join(contexts, "question_id"))
     prompt = _by_app({name: fill_template(app.template) for name, app in apps.items()})
     requests = union_parts(parts).withColumn("faq_limit", faq_limit(F.col("faq_count")))

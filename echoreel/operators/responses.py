@@ -46,7 +46,7 @@ ITEM_SCHEMAS = {
         >>>""",
 }
 
-REQUEST = ("run_id", "request_key", "page_token")
+REQUEST = ("request_key", "run_id", "page_token")
 
 
 def usable_pages(responses: DataFrame, endpoint: str) -> DataFrame:
@@ -66,7 +66,7 @@ def usable_pages(responses: DataFrame, endpoint: str) -> DataFrame:
 def latest_pages(
     responses: DataFrame, endpoint: str, request: Sequence[str] = REQUEST
 ) -> DataFrame:
-    """The latest usable response to each request. A failed retry does not hide an earlier answer."""
+    """The latest usable response to each request. A failed retry hides no earlier answer."""
     return first_per_group(usable_pages(responses, endpoint), request, _latest_first())
 
 
@@ -136,35 +136,44 @@ def flatten_comments(pages: DataFrame, limit: int | None = None) -> DataFrame:
 
 def latest_channels(responses: DataFrame) -> DataFrame:
     """Per run, the record from the latest answer about each requested channel."""
-    pages = latest_pages(responses, CHANNELS, request=("run_id", "request_key"))
+    pages = latest_pages(responses, CHANNELS, request=("request_key", "run_id"))
     return flatten_channels(pages).drop("response_id", "uploads_playlist_id")
 
 
-def resolve_channel_uploads(responses: DataFrame) -> DataFrame:
-    """Follow each channel through its uploads playlist to the latest details of its videos.
+def listed_uploads(responses: DataFrame) -> DataFrame:
+    """Per run, each channel with the id of each video that its uploads playlist lists.
 
-    Listed videos without details, and details that no playlist lists, drop out. Both sides of the
-    playlist join are shuffled for it, which lets adaptive execution split a very long playlist.
+    Both sides of the join are shuffled for it, which lets adaptive execution split a long playlist.
     """
     playlists = (
         flatten_channels(latest_pages(responses, CHANNELS))
-        .where(F.col("channel_id").isNotNull())
         .select("run_id", "channel_id", F.col("uploads_playlist_id").alias("playlist_id"))
         .distinct()
     )
-    uploads = (
+    return (
         flatten_playlist_items(latest_pages(responses, PLAYLIST_ITEMS))
-        .join(playlists, ["run_id", "playlist_id"])
+        .join(playlists, ["playlist_id", "run_id"])
         .select("run_id", "channel_id", "video_id")
+        .dropna()
         .distinct()
     )
-    details = first_per_group(
-        flatten_videos(latest_pages(responses, VIDEOS)),
-        ["run_id", "video_id"],
-        [*_latest_first(), "item_no"],
-    ).drop("response_id", "fetched_at", "item_no")
-    described = [name for name in details.columns if name not in uploads.columns]
-    return uploads.join(details, ["run_id", "video_id"]).select(*uploads.columns, *described)
+
+
+def video_details(responses: DataFrame) -> DataFrame:
+    """The video records of the latest pages. Several of them may describe the same video."""
+    return flatten_videos(latest_pages(responses, VIDEOS))
+
+
+def resolve_channel_uploads(responses: DataFrame) -> DataFrame:
+    """Follow each channel through its uploads playlist to the latest details of its videos.
+
+    Listed videos without details, and details that no playlist lists, drop out.
+    """
+    uploads, video = listed_uploads(responses), ["video_id", "run_id"]
+    details = first_per_group(video_details(responses), video, [*_latest_first(), "item_no"])
+    details = details.drop("response_id", "fetched_at", "item_no")
+    described = [name for name in details.columns if name not in video]
+    return uploads.join(details, video).select(*uploads.columns, *described)
 
 
 def comments_of_top_videos(
@@ -177,10 +186,10 @@ def comments_of_top_videos(
     wanted = top_videos(uploads, videos_per_channel, per=("run_id", "channel_id")).select(
         "run_id", F.col("video_id").alias("request_key")
     )
-    request = ["run_id", "request_key"]
+    request = ["request_key", "run_id"]
     first_pages = responses.where(F.col("page_token").isNull())
-    # Joining first spares the parsing of all other videos' responses.
-    pages = latest_pages(first_pages.join(wanted, request, "left_semi"), COMMENT_THREADS, request)
+    # Retries are settled first, so a request that was repeated endlessly is one row in the join.
+    pages = latest_pages(first_pages, COMMENT_THREADS, request).join(wanted, request, "left_semi")
     comments = flatten_comments(pages, comments_per_video).drop("response_id")
     key = ["run_id", "video_id", "item_no"]
     return comments.select(*key, *(name for name in comments.columns if name not in key))

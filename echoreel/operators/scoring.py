@@ -1,24 +1,32 @@
 """What one search task does with a block of questions and its share of the corpus.
 
 Both sides have an ``embedding`` and a ``search_group``; a question only meets the corpus rows of
-its own group. Questions also have ``k``, the number of hits they want.
+its own group. Questions also have ``search_k``, the number of hits they want.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from echoreel.operators.matrices import from_matrix, positions_by_value, squared_norms, to_matrix
+from echoreel.operators.matrices import (
+    from_matrix,
+    in_slices,
+    is_sound,
+    positions_by_value,
+    squared_norms,
+    to_matrix,
+)
 
 GROUP = "search_group"
 K = "search_k"
 
-# The most numbers in any intermediate matrix: 16 MiB of doubles.
-_MAX_CELLS = 2**21
+_ROWS_PER_PRODUCT = 1_024
 # Far above the rounding error of a matrix product, far below any real difference in score.
 _ROUNDING_SLACK = 1e-11
 
@@ -29,11 +37,16 @@ class Cosine:
     descending = True
 
     @staticmethod
-    def estimate(questions: np.ndarray, corpus: np.ndarray) -> tuple[np.ndarray, np.ndarray | float]:
-        """The nearness of all pairs by one matrix product, and a bound on its rounding error."""
+    def admits(vectors: np.ndarray) -> np.ndarray:
+        """Which rows can be scored: the finite ones that are not zero."""
+        return is_sound(squared_norms(vectors))
+
+    @staticmethod
+    def estimate(questions: np.ndarray, corpus: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nearness of all pairs by one matrix product, and a bound on each row's rounding."""
         scores = (questions / np.sqrt(squared_norms(questions))[:, None]) @ corpus.T
         scores /= np.sqrt(squared_norms(corpus))
-        return scores, _ROUNDING_SLACK
+        return scores, np.full(len(questions), _ROUNDING_SLACK)
 
     @staticmethod
     def exact(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -48,8 +61,13 @@ class SquaredDistance:
     descending = False
 
     @staticmethod
-    def estimate(questions: np.ndarray, corpus: np.ndarray) -> tuple[np.ndarray, np.ndarray | float]:
-        """The nearness, or negated distance, of all pairs, and a bound on its rounding error."""
+    def admits(vectors: np.ndarray) -> np.ndarray:
+        """Which rows can be scored: the finite ones."""
+        return np.isfinite(squared_norms(vectors))
+
+    @staticmethod
+    def estimate(questions: np.ndarray, corpus: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nearness, or negated distance, of all pairs, and a bound on each row's rounding."""
         question_squares, corpus_squares = squared_norms(questions), squared_norms(corpus)
         scores = (2 * questions) @ corpus.T
         scores -= corpus_squares
@@ -65,22 +83,43 @@ class SquaredDistance:
 Metric = type[Cosine] | type[SquaredDistance]
 
 
+@dataclass(frozen=True)
+class _Meeting:
+    """The positions and vectors of some questions, and some rows and vectors of their group."""
+
+    askers: np.ndarray
+    asked: np.ndarray
+    rows: pa.RecordBatch
+    corpus: np.ndarray
+
+
 def _meetings(
-    questions: pa.Table, batches: Iterable[pa.RecordBatch]
-) -> Iterator[tuple[np.ndarray, np.ndarray, pa.RecordBatch]]:
-    """For each group in each batch: its questions' positions and vectors, and its corpus rows."""
+    questions: pa.Table, batches: Iterable[pa.RecordBatch], metric: Metric
+) -> Iterator[_Meeting]:
+    """Bring every question together with every row of its group once, if both can be scored."""
     asking = positions_by_value(questions[GROUP])
-    vectors = questions["embedding"].combine_chunks()
-    for batch in batches:
-        for group, rows in positions_by_value(batch[GROUP]).items():
-            if group in asking:
-                members = batch if len(rows) == len(batch) else batch.take(rows)
-                yield asking[group], to_matrix(vectors.take(asking[group])), members
 
+    def admitted(vectors: pa.Array, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        matrix = to_matrix(vectors if len(positions) == len(vectors) else vectors.take(positions))
+        usable = metric.admits(matrix)
+        return (positions, matrix) if usable.all() else (positions[usable], matrix[usable])
+
+    embeddings = questions["embedding"].combine_chunks()
+    questions_of = cache(lambda group: admitted(embeddings, asking[group]))
+    for batch in in_slices(batches):
+        for group, positions in positions_by_value(batch[GROUP]).items():
+            if group not in asking:
+                continue
+            positions, corpus = admitted(batch["embedding"], positions)
+            if len(positions):
+                rows = batch.drop_columns([GROUP, "embedding"]).take(positions)
+                askers, asked = questions_of(group)
+                for part in _parts(len(askers)):
+                    yield _Meeting(askers[part], asked[part], rows, corpus)
 
-def _slices(rows: int, width: int) -> Iterator[slice]:
-    step = max(1, _MAX_CELLS // width)
-    return (slice(start, start + step) for start in range(0, rows, step))
+
+def _parts(rows: int) -> Iterator[slice]:
+    return (slice(start, start + _ROWS_PER_PRODUCT) for start in range(0, rows, _ROWS_PER_PRODUCT))
 
 
 def _place_in_run(ordered: np.ndarray) -> np.ndarray:
@@ -101,91 +140,91 @@ class BestHits:
     question_keys: Sequence[str]
     corpus_keys: Sequence[str]
 
-    def __call__(self, questions: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    def __call__(self, questions: pa.Table, batches: Iterable[pa.RecordBatch]) -> pa.Table | None:
         k = questions[K].to_numpy()
         # The nearness that each question's k-th best hit is already known to reach.
-        bar = np.full(len(questions), -np.inf)
+        bars = np.full(len(questions), -np.inf)
         found, unsorted = [], 0
-        for asking, vectors, rows in _meetings(questions, batches):
-            rows, corpus = self._without_surplus_copies(rows, k[asking].max())
-            described = rows.drop_columns([GROUP, "embedding"])
-            for part in _slices(len(asking), len(corpus)):
-                who = asking[part]
-                left, right, bar[who] = self._shortlist(vectors[part], corpus, k[who], bar[who])
-                for pairs in _slices(len(left), corpus.shape[1]):
-                    scores = self.metric.exact(vectors[part][left[pairs]], corpus[right[pairs]])
-                    hits = described.take(right[pairs]).append_column("score", pa.array(scores))
-                    found.append(pa.table(hits.append_column("asker", pa.array(who[left[pairs]]))))
-                unsorted += len(left)
-                if unsorted > 2 * k.sum():
-                    found, unsorted = [self._best(found, k)], 0
-        if found:
-            best = self._best(found, k)
-            for position, name in enumerate(self.question_keys):
-                best = best.add_column(position, name, questions[name].take(best["asker"]))
-            yield best.drop_columns("asker")
+        for meeting in _meetings(questions, batches, self.metric):
+            found.append(self._scored(meeting, *self._shortlist(meeting, k, bars)))
+            unsorted += len(found[-1]) + 1
+            if unsorted > 2 * k.sum():
+                found, unsorted = [self._best(found, k)], 0
+        if not found:
+            return None
+        best = self._best(found, k)
+        for position, name in enumerate(self.question_keys):
+            best = best.add_column(position, name, questions[name].take(best["asker"]))
+        return best.drop_columns("asker")
 
     def _shortlist(
-        self, questions: np.ndarray, corpus: np.ndarray, k: np.ndarray, bar: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The pairs of positions that could be hits, and the raised bars."""
-        nearness, slack = self.metric.estimate(questions, corpus)
-        most = min(k.max(), len(corpus))
+        self, meeting: _Meeting, k: np.ndarray, bars: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The positions, on both sides, of the pairs that could be hits. Raises the ``bars``."""
+        k, bar = k[meeting.askers], bars[meeting.askers]
+        contenders = self._contenders(meeting, k.max())
+        nearness, slack = self.metric.estimate(meeting.asked, meeting.corpus[contenders])
+        most = min(k.max(), nearness.shape[1])
         leading = np.sort(np.partition(nearness, -most, axis=1)[:, -most:], axis=1)
         kth = leading[np.arange(len(k)), -np.minimum(k, most)]
-        bar = np.where(k <= most, np.maximum(bar, kth - slack), bar)
-        return *np.nonzero(nearness >= (bar - slack)[:, None]), bar
+        bars[meeting.askers] = bar = np.where(k <= most, np.maximum(bar, kth - slack), bar)
+        cells = np.flatnonzero(nearness >= (bar - slack)[:, None])
+        left, right = np.divmod(cells, nearness.shape[1])
+        return left, np.arange(len(meeting.corpus))[contenders][right]
 
-    def _without_surplus_copies(
-        self, rows: pa.RecordBatch, k: int
-    ) -> tuple[pa.RecordBatch, np.ndarray]:
+    def _contenders(self, meeting: _Meeting, k: int) -> np.ndarray | slice:
         """Of many equal vectors only the ``k`` with the lowest keys can be hits; all would tie."""
-        corpus = to_matrix(rows["embedding"])
-        if np.unique(corpus.sum(axis=1), return_counts=True)[1].max() <= k:
-            return rows, corpus
-        rows = rows.sort_by([(name, "ascending") for name in self.corpus_keys])
-        corpus = to_matrix(rows["embedding"])
-        as_bytes = pa.binary(corpus[0].nbytes)
-        blobs = pa.Array.from_buffers(as_bytes, len(corpus), [None, pa.py_buffer(corpus)])
-        codes = blobs.dictionary_encode().indices.to_numpy()
+        if np.unique(meeting.corpus.sum(axis=1), return_counts=True)[1].max() <= k:
+            return slice(None)
+        by_key = pc.sort_indices(meeting.rows, self._key_order()).to_numpy()
+        as_bytes = pa.binary(meeting.corpus[0].nbytes)
+        content = pa.py_buffer(meeting.corpus[by_key])
+        vectors = pa.Array.from_buffers(as_bytes, len(by_key), [None, content])
+        codes = vectors.dictionary_encode().indices.to_numpy()
         by_code = codes.argsort(kind="stable")
-        kept = by_code[_place_in_run(codes[by_code]) < k]
-        return rows.take(kept), corpus[kept]
+        return by_key[by_code[_place_in_run(codes[by_code]) < k]]
+
+    def _scored(self, meeting: _Meeting, left: np.ndarray, right: np.ndarray) -> pa.Table:
+        scores = np.empty(len(left))
+        for part in _parts(len(left)):
+            scores[part] = self.metric.exact(meeting.asked[left[part]], meeting.corpus[right[part]])
+        hits = pa.table(meeting.rows.take(right)).append_column("score", pa.array(scores))
+        return hits.append_column("asker", pa.array(meeting.askers[left]))
 
     def _best(self, found: list[pa.Table], k: np.ndarray) -> pa.Table:
-        order = [("asker", "ascending")]
-        order.append(("score", "descending" if self.metric.descending else "ascending"))
-        order += [(name, "ascending") for name in self.corpus_keys]
-        hits = pa.concat_tables(found).sort_by(order)
+        by_score = ("score", "descending" if self.metric.descending else "ascending")
+        hits = pa.concat_tables(found)
+        hits = hits.sort_by([("asker", "ascending"), by_score, *self._key_order()])
         askers = hits["asker"].to_numpy()
         return hits.filter(_place_in_run(askers) < k[askers])
 
+    def _key_order(self) -> list[tuple[str, str]]:
+        return [(name, "ascending") for name in self.corpus_keys]
+
 
 @dataclass(frozen=True)
 class CosineSummary:
-    """Per question: moments and extremes of all its cosines, and the ``k`` highest as ``leading``."""
+    """Per question: moments and minimum of all its cosines, and the ``k`` that are ``leading``."""
 
     question_keys: Sequence[str]
     k: int
 
-    def __call__(self, questions: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    def __call__(self, questions: pa.Table, batches: Iterable[pa.RecordBatch]) -> pa.Table:
         count, mean, squares = np.zeros((3, len(questions)))
         lowest = np.full(len(questions), np.inf)
         leading = np.full((len(questions), self.k), -np.inf)
-        for asking, vectors, rows in _meetings(questions, batches):
-            corpus = to_matrix(rows["embedding"])
-            for part in _slices(len(asking), len(corpus)):
-                who, added = asking[part], len(corpus)
-                scores, _ = Cosine.estimate(vectors[part], corpus)
-                # The pairwise update of Chan, Golub and LeVeque (1979).
-                shift = scores.mean(axis=1) - mean[who]
-                share = added / (count[who] + added)
-                squares[who] += scores.var(axis=1) * added + shift**2 * count[who] * share
-                mean[who] += shift * share
-                count[who] += added
-                lowest[who] = np.minimum(lowest[who], scores.min(axis=1))
-                pooled = np.hstack([leading[who], scores])
-                leading[who] = np.partition(pooled, -self.k, axis=1)[:, -self.k :]
+        for meeting in _meetings(questions, batches, Cosine):
+            who, added = meeting.askers, len(meeting.corpus)
+            scores, _ = Cosine.estimate(meeting.asked, meeting.corpus)
+            # The pairwise update of Chan, Golub and LeVeque (1979).
+            shift = scores.mean(axis=1) - mean[who]
+            share = added / (count[who] + added)
+            squares[who] += scores.var(axis=1) * added + shift**2 * count[who] * share
+            mean[who] += shift * share
+            count[who] += added
+            lowest[who] = np.minimum(lowest[who], scores.min(axis=1))
+            pooled = np.hstack([leading[who], scores])
+            leading[who] = np.partition(pooled, -self.k, axis=1)[:, -self.k :]
         figures = {"count": count, "mean": mean, "squares": squares, "lowest": lowest}
         keys = {name: questions[name] for name in self.question_keys}
-        yield pa.table({**keys, **figures, "leading": from_matrix(leading)}).filter(count > 0)
+        return pa.table({**keys, **figures, "leading": from_matrix(leading)}).filter(count > 0)

@@ -1,28 +1,21 @@
 """Exact nearest-neighbour search of a table of questions in a table of vectors.
 
-Pairs of questions and vectors never become rows. Tasks score blocks by matrix products and pass on
-only their own best hits. Few questions are broadcast, and the corpus is then read once and never
-shuffled; many questions are met in tiles of bounded size instead.
+Tasks score blocks of both by matrix products and pass on only their own best hits, so what is
+shuffled grows with the number of questions and tasks, not with the corpus.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from echoreel.functions.text import strip_space
-from echoreel.functions.vectors import (
-    SENTENCE_DIMENSIONS,
-    is_finite_vector,
-    is_sound_vector,
-    vector_length,
-)
-from echoreel.operators.embedding import filter_valid_vectors
+from echoreel.functions.vectors import SENTENCE_DIMENSIONS, vector_length
+from echoreel.operators.embedding import with_dimensions
 from echoreel.operators.frames import drop_blank_text, first_per_group
 from echoreel.operators.scoring import (
     GROUP,
@@ -33,32 +26,11 @@ from echoreel.operators.scoring import (
     Metric,
     SquaredDistance,
 )
+from echoreel.operators.tiling import SearchLimits, score_blocks
 
+DEFAULT_K = 5
 SNIPPET_LENGTH = 80
 
-BlockScorer = Callable[[pa.Table, Iterable[pa.RecordBatch]], Iterator[pa.Table]]
-
-
-@dataclass(frozen=True)
-class SearchLimits:
-    """Bounds on the memory of a search task. They never change the result.
-
-    Attributes:
-        broadcast_values: The most vector values, over all questions, that are broadcast.
-        broadcast_hits: The most hits, over all questions, that a task keeps for broadcast questions.
-        scan_tasks: The most tasks whose hits are merged for a broadcast question.
-        tile_questions: Questions per tile, on average.
-        tile_vectors: Corpus rows per tile, on average. They stream through the task.
-        slots: Groups are hashed into this many slots, and each slot is tiled by its own size.
-    """
-
-    broadcast_values: int = 4_000_000
-    broadcast_hits: int = 100_000
-    scan_tasks: int = 20_000
-    tile_questions: int = 4_096
-    tile_vectors: int = 65_536
-    slots: int = 65_536
-
 
 def nearest(
     questions: DataFrame,
@@ -72,34 +44,38 @@ def nearest(
 ) -> DataFrame:
     """Each question's ``k`` nearest corpus rows; ties go to the lower ``corpus_keys``.
 
-    Both sides need a finite ``embedding``, and for cosine a non-zero one. A question only meets
-    vectors of its own length and, if ``within`` is given, with the same value in that column. ``k``
-    may be a column of the questions; below 1 it gives no hits. The result has the question keys,
-    ``hit_rank`` from 1, the other columns of the corpus, and ``score``.
+    A question only meets rows whose ``embedding`` is as long as its own and, if ``within`` is
+    given, that have the same value in that column. Vectors with a null, NaN or infinite value take
+    no part, nor do zero vectors in a cosine search. ``k`` may be a column of the questions; below 1
+    it gives no hits. The result has the question keys, ``hit_rank`` from 1, the other columns of
+    the corpus, and ``score``.
     """
     asked = questions.select(*question_keys, _group(within), "embedding", F.lit(k).alias(K))
-    described = [f for f in corpus.schema if f.name not in ("embedding", within)]
-    searched = corpus.select(*(f.name for f in described), _group(within), "embedding")
+    described = [field for field in corpus.schema if field.name not in ("embedding", within)]
+    names = [field.name for field in described]
     keys = [*question_keys, K]
-    schema = StructType([*asked.select(*keys).schema, *described, StructField("score", DoubleType())])
-    candidates = _score_blocks(
-        asked.where(F.col(K) > 0), searched, BestHits(metric, keys, corpus_keys), schema, limits
+    candidates = score_blocks(
+        asked.where(F.col(K) > 0),
+        corpus.select(*names, _group(within), "embedding"),
+        BestHits(metric, keys, corpus_keys),
+        StructType([*asked.select(*keys).schema, *described]).add("score", "double"),
+        limits,
     )
     best_first = F.desc("score") if metric.descending else F.asc("score")
     rank = F.row_number().over(Window.partitionBy(*question_keys).orderBy(best_first, *corpus_keys))
     hits = candidates.withColumn("hit_rank", rank).where(F.col("hit_rank") <= F.col(K))
-    return hits.select(*question_keys, "hit_rank", *(f.name for f in described), "score")
+    return hits.select(*question_keys, "hit_rank", *names, "score")
 
 
 def searchable(df: DataFrame, text: str, dimensions: int = SENTENCE_DIMENSIONS) -> DataFrame:
-    """The rows that can take part in cosine search: with some text and a valid vector."""
-    return filter_valid_vectors(drop_blank_text(df, text), dimensions)
+    """The rows that have some text and a vector of the expected length."""
+    return with_dimensions(drop_blank_text(df, text), dimensions)
 
 
 def cosine_top_k(
     questions: DataFrame,
     corpus: DataFrame,
-    k: int | Column = 5,
+    k: int | Column = DEFAULT_K,
     dimensions: int = SENTENCE_DIMENSIONS,
 ) -> DataFrame:
     """The comments most similar to each question. Blank texts and damaged vectors are left out."""
@@ -113,11 +89,9 @@ def retrieve_similar(questions: DataFrame, corpus: DataFrame, k: int | Column =
     A text is represented by its first row among the vectors of the question's length. If that
     row's vector is damaged, the text is not found.
     """
-    vector = F.col("embedding")
-    texts = _stripped(corpus).withColumn("dimensions", vector_length(vector))
+    texts = _stripped(corpus).withColumn("dimensions", vector_length(F.col("embedding")))
     first_rows = first_per_group(texts, ["comment_text", "dimensions"], ["vector_id"])
-    asked = drop_blank_text(questions, "question").where(is_sound_vector(vector))
-    return nearest(asked, first_rows.drop("dimensions").where(is_sound_vector(vector)), k)
+    return nearest(drop_blank_text(questions, "question"), first_rows.drop("dimensions"), k)
 
 
 def nearest_by_distance(
@@ -127,15 +101,8 @@ def nearest_by_distance(
     dimensions: int = SENTENCE_DIMENSIONS,
 ) -> DataFrame:
     """The comments nearest to each question by squared distance. Zero vectors take part."""
-    asked = measurable(questions, "question", dimensions)
-    return nearest(asked, measurable(corpus, "comment_text", dimensions), k, SquaredDistance)
-
-
-def measurable(df: DataFrame, text: str, dimensions: int = SENTENCE_DIMENSIONS) -> DataFrame:
-    """The rows that can take part in distance search: with some text and a finite vector."""
-    vector = F.col("embedding")
-    valid = (vector_length(vector) == dimensions) & is_finite_vector(vector)
-    return drop_blank_text(df, text).where(valid)
+    asked = searchable(questions, "question", dimensions)
+    return nearest(asked, searchable(corpus, "comment_text", dimensions), k, SquaredDistance)
 
 
 def dedup_text(corpus: DataFrame) -> DataFrame:
@@ -168,16 +135,17 @@ def similarity_spread(
     searched = searchable(corpus, "comment_text", dimensions).select(_group(), "embedding")
     figures = "count double, mean double, squares double, lowest double, leading array<double>"
     schema = StructType([asked.schema["question_id"], *StructType.fromDDL(figures)])
-    parts = _score_blocks(asked, searched, CosineSummary(["question_id"], k), schema, limits)
+    parts = score_blocks(asked, searched, CosineSummary(["question_id"], k), schema, limits)
 
     count, mean, overall = F.col("count"), F.col("mean"), F.col("overall_mean")
     question = Window.partitionBy("question_id")
+    overall_mean = F.sum(count * mean).over(question) / F.sum(count).over(question)
     # The list holds k scores for each task or tile that the question met.
-    leading = F.array_remove(F.flatten(F.collect_list("leading")), float("-inf"))
+    leading = F.array_remove(F.flatten(F.collect_list("leading")), -math.inf)
     best = F.slice(F.sort_array(leading, asc=False), 1, k)
     squares = F.sum(F.col("squares") + count * (mean - overall) ** 2)
     return (
-        parts.withColumn("overall_mean", F.sum(count * mean).over(question) / F.sum(count).over(question))
+        parts.withColumn("overall_mean", overall_mean)
         .groupBy("question_id")
         .agg(
             F.sum(count).cast("long").alias("candidates"),
@@ -196,77 +164,8 @@ def _stripped(corpus: DataFrame) -> DataFrame:
 
 
 def _group(within: str | None = None) -> Column:
-    parts = [vector_length(F.col("embedding")).cast("string")]
+    """What a question and a corpus row must share in order to meet; null without a vector."""
+    parts = [F.nullif(vector_length(F.col("embedding")), F.lit(0)).cast("string")]
     if within:
         parts += [F.lit(" "), F.col(within).cast("string")]
     return F.concat(*parts).alias(GROUP)
-
-
-def _score_blocks(
-    questions: DataFrame,
-    corpus: DataFrame,
-    scorer: BlockScorer,
-    schema: StructType,
-    limits: SearchLimits,
-) -> DataFrame:
-    """Run ``scorer`` so that every question meets every corpus row of its group exactly once."""
-    questions, corpus = questions.dropna(subset=GROUP), corpus.dropna(subset=GROUP)
-    schema = schema.toNullable()
-    values, hits = questions.agg(F.sum(F.size("embedding")), F.sum(K)).first()
-    if not values:
-        return questions.sparkSession.createDataFrame([], schema).limit(0)
-    if values <= limits.broadcast_values and hits <= limits.broadcast_hits:
-        return _broadcast_questions(questions, corpus.coalesce(limits.scan_tasks), scorer, schema)
-    return _meet_in_tiles(questions, corpus, scorer, schema, limits)
-
-
-def _broadcast_questions(
-    questions: DataFrame, corpus: DataFrame, scorer: BlockScorer, schema: StructType
-) -> DataFrame:
-    shared = corpus.sparkSession.sparkContext.broadcast(questions.toArrow())
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in scorer(shared.value, batches):
-            yield from table.to_batches()
-
-    return corpus.mapInArrow(scan, schema)
-
-
-def _meet_in_tiles(
-    questions: DataFrame,
-    corpus: DataFrame,
-    scorer: BlockScorer,
-    schema: StructType,
-    limits: SearchLimits,
-) -> DataFrame:
-    """Cut each slot into bands of questions and stripes of vectors, with a tile where two cross.
-
-    A small group is one tile and is not copied at all; a huge one is spread over many tasks.
-    """
-    slot = F.pmod(F.xxhash64(GROUP), F.lit(limits.slots)).alias("slot")
-
-    def parts(df: DataFrame, rows_per_part: int, name: str) -> DataFrame:
-        return df.groupBy(slot).agg(F.ceil(F.count("*") / rows_per_part).alias(f"{name}s"))
-
-    bands = parts(questions, limits.tile_questions, "band")
-    # At most one row per slot.
-    grid = F.broadcast(bands.join(parts(corpus, limits.tile_vectors, "stripe"), "slot"))
-
-    def tiled(df: DataFrame, own: str, crossed: str):
-        identity = F.xxhash64(*(name for name in df.columns if name != "embedding"))
-        return (
-            df.select("*", slot)
-            .join(grid, "slot")
-            .withColumn(own, F.pmod(identity, F.col(f"{own}s")))
-            .withColumn(crossed, F.explode(F.sequence(F.lit(0), F.col(f"{crossed}s") - 1)))
-            .select(*df.columns, "slot", "band", "stripe")
-            .groupBy("slot", "band", "stripe")
-        )
-
-    def score_tile(asked: pa.Table, rows: pa.Table) -> pa.Table:
-        batches = rows.drop_columns(["slot", "band", "stripe"]).to_batches(max_chunksize=8_192)
-        tables = list(scorer(asked, batches)) if len(asked) else []
-        return pa.concat_tables(tables) if tables else pa.table({})
-
-    tiles = tiled(questions, "band", "stripe").cogroup(tiled(corpus, "stripe", "band"))
-    return tiles.applyInArrow(score_tile, schema)

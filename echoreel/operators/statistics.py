@@ -1,4 +1,4 @@
-"""Exact descriptive statistics of numeric columns: the numbers behind the usual exploratory plots."""
+"""Exact descriptive statistics of numeric columns: the numbers behind exploratory plots."""
 
 from __future__ import annotations
 
@@ -29,7 +29,8 @@ def describe_numeric(
     quartile; a second pass counts the values below the bracket and orders only those inside it,
     a few in ``accuracy`` of the whole. The result does not depend on ``accuracy``.
     """
-    values = checkpointed(df.select(*columns)).unpivot([], list(columns), "metric", "value").dropna()
+    numbers = checkpointed(df.select(*columns))
+    values = numbers.unpivot([], list(columns), "metric", "value").dropna()
     # The sketch errs by at most 1 / accuracy of the rows; as much again covers the neighbour that
     # interpolation needs, once there are enough rows. Shorter columns are bracketed whole.
     margin = 2 / accuracy
@@ -66,13 +67,14 @@ def _values_at(values: DataFrame, brackets: DataFrame) -> DataFrame:
     """The value at each bracket's ``position``, which must lie between its ``low`` and ``high``."""
     value, position, up_to = F.col("value"), F.col("position"), F.col("up_to")
     target = ["metric", "quartile", "position"]
-    # There are three brackets per column. Values below one are pooled under null, which sorts first.
+    so_far = Window.partitionBy("metric", "quartile").orderBy(value)
+    # A column has three brackets. Values below one are pooled under null, which sorts first.
     counted = (
         values.join(F.broadcast(brackets), "metric")
         .where(value <= F.col("high"))
         .groupBy(*target, F.when(value >= F.col("low"), value).alias("value"))
         .count()
-        .withColumn("up_to", F.sum("count").over(Window.partitionBy("metric", "quartile").orderBy(value)))
+        .withColumn("up_to", F.sum("count").over(so_far))
     )
     below = F.min(F.when(up_to > F.floor(position), value)).cast("double")
     above = F.min(F.when(up_to > F.ceil(position), value)).cast("double")
@@ -129,7 +131,7 @@ def pair_density(
     extremes = _extremes(rows, list(scaled))
     binned = rows.withColumns({name: _bin(F.col(name), *extremes[name], bins) for name in scaled})
 
-    # Grids are counted under their number and named afterwards, which keeps the hot loop on integers.
+    # Grids are counted by number and named afterwards, which keeps the hot loop on integers.
     grids = [[scale, x, y] for scale in ("raw", "log") for x, y in combinations(columns, 2)]
     cells = [
         F.struct(F.col(f"{scale}_{x}").alias("bin_x"), F.col(f"{scale}_{y}").alias("bin_y"))

@@ -1,129 +1,18 @@
-"""Finding the nouns of comments, and counting them."""
+"""Counting the ``nouns`` of comments, and measuring what cleaning does to their texts."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from echoreel.functions.numbers import or_zero, total
-from echoreel.functions.text import STOP_WORDS, has_text, or_empty, remove_stopwords
+from echoreel.functions.numbers import or_zero
+from echoreel.functions.text import STOP_WORDS, distinct_words, has_text
 from echoreel.functions.times import utc_month
-from echoreel.models import Analyzer
-from echoreel.models.analyzers import NOUN
 from echoreel.operators.frames import text_values, top_per_group, top_rows
-from echoreel.operators.skew import salted_join
 from echoreel.session import checkpointed
 
-# The most characters, over all surfaces and base forms, of a lexicon that is broadcast.
-BROADCAST_LEXICON_CHARACTERS = 4_000_000
-
-_NO_WORDS = "array<string>"
-
-
-def extract_terms(df: DataFrame, text: str, analyzer: Analyzer) -> DataFrame:
-    """Add ``nouns``, the base forms of the nouns that an analyser finds, and its ``token_count``."""
-
-    def tokens(sentence: str) -> list[str | None]:
-        return [base if word_class == NOUN else None for base, word_class in analyzer(sentence)]
-
-    return _with_tokens(df, text, tokens)
-
-
-def extract_nouns(
-    df: DataFrame,
-    text: str,
-    lexicon: DataFrame,
-    key: str = "comment_id",
-    broadcast_characters: int = BROADCAST_LEXICON_CHARACTERS,
-) -> DataFrame:
-    """Like ``extract_terms``, with a lexicon of ``surface``, ``base_form`` and ``word_class``.
-
-    Text is read from the left, always taking the longest surface that starts there, or skipping a
-    character if none does. A lexicon that is too large to broadcast is joined instead, which needs
-    a unique ``key`` in ``df``.
-    """
-    entries = lexicon.where(F.col("surface") != "").select(
-        "surface", F.when(F.col("word_class") == NOUN, F.col("base_form")).alias("noun")
-    )
-    characters = entries.agg(total(F.length("surface") + or_zero(F.length("noun")))).first()[0]
-    if characters > broadcast_characters:
-        return _match_by_join(df, text, entries, key)
-    shared = df.sparkSession.sparkContext.broadcast(_prefix_table(entries.collect()))
-    return _with_tokens(df, text, lambda sentence: _longest_matches(sentence, shared.value))
-
-
-def _with_tokens(df: DataFrame, text: str, tokens: Callable[[str], list[str | None]]) -> DataFrame:
-    """Apply ``tokens``, which gives a noun's base form or None per word, once per text and batch."""
-
-    @F.arrow_udf("array<string>")
-    def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            coded = batch.dictionary_encode()
-            found = [tokens(sentence) for sentence in coded.dictionary.to_pylist()]
-            yield pa.array(found, pa.list_(pa.string())).take(coded.indices)
-
-    return _nouns_and_count(df.withColumn("tokens", tokenize(or_empty(text))))
-
-
-def _nouns_and_count(df: DataFrame) -> DataFrame:
-    columns = {"nouns": F.array_compact("tokens"), "token_count": F.size("tokens")}
-    return df.withColumns(columns).drop("tokens")
-
-
-def _prefix_table(entries: Iterable[tuple[str, str | None]]) -> dict[str, tuple]:
-    """Every start of a surface: whole surfaces lead to ``(noun,)`` and mere prefixes to ``()``."""
-    table: dict[str, tuple] = {}
-    for surface, noun in entries:
-        for end in range(1, len(surface)):
-            table.setdefault(surface[:end], ())
-        table[surface] = (noun,)
-    return table
-
-
-def _longest_matches(text: str, prefixes: Mapping[str, tuple]) -> list[str | None]:
-    tokens, start, size = [], 0, len(text)
-    while start < size:
-        match, end, resume = (), start + 1, start + 1
-        while end <= size and (entry := prefixes.get(text[start:end])) is not None:
-            if entry:
-                match, resume = entry, end
-            end += 1
-        tokens += match
-        start = resume
-    return tokens
-
-
-def _match_by_join(df: DataFrame, text: str, entries: DataFrame, key: str) -> DataFrame:
-    """Join every substring that could be a surface to the lexicon, then walk each text's matches."""
-    longest = entries.agg(F.max(F.length("surface"))).first()[0]
-    ahead = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{1,{longest}}}+))."), 1)
-    pieces = (
-        df.select(key, F.posexplode(ahead).alias("start", "ahead"))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.length("ahead"))))
-        .select(key, "start", "length", F.left("ahead", "length").alias("surface"))
-    )
-    match = F.struct("start", (-F.col("length")).alias("longest_first"), "length", "noun")
-    matches = (
-        salted_join(pieces, entries, ["surface"], [key, "start"])
-        .groupBy(key)
-        .agg(F.sort_array(F.collect_list(match)).alias("matches"))
-    )
-
-    def walked(resume: Column, tokens: Column) -> Column:
-        return F.struct(resume.alias("resume"), tokens.alias("tokens"))
-
-    def step(walk: Column, found: Column) -> Column:
-        taken = walked(found["start"] + found["length"], F.array_append(walk["tokens"], found["noun"]))
-        return F.when(found["start"] >= walk["resume"], taken).otherwise(walk)
-
-    nothing = F.array().cast(_NO_WORDS)
-    tokens = F.aggregate("matches", walked(F.lit(0), nothing), step)["tokens"]
-    matched = df.join(matches, key, "left")
-    return _nouns_and_count(matched.select(*df.columns, F.coalesce(tokens, nothing).alias("tokens")))
-
 
 def word_occurrences(df: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
     """One ``word`` row for each element of ``nouns`` that is no stop word."""
@@ -132,24 +21,25 @@ def word_occurrences(df: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> D
 
 
 def term_frequency(df: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
-    """Per noun: its ``occurrences``, the ``comments`` that have it, its ``share``, ``is_stop_word``."""
-    # Listing each comment's nouns a second time without repeats counts comments with no ids shuffled.
-    listings = df.select(F.posexplode(F.array("nouns", F.array_distinct("nouns"))).alias("once", "list"))
+    """Per noun: ``occurrences``, the ``comments`` that have it, its ``share``, ``is_stop_word``."""
+    # Listing each comment's nouns again without repeats counts comments with no ids shuffled.
+    listings = F.posexplode(F.array("nouns", F.array_distinct("nouns"))).alias("once", "list")
     counts = checkpointed(
-        listings.select("once", F.explode("list").alias("word"))
+        df.select(listings)
+        .select("once", F.explode("list").alias("word"))
         .groupBy("word")
         .agg(F.count_if(F.col("once") == 0).alias("occurrences"), F.sum("once").alias("comments"))
     )
-    overall = counts.agg(F.sum("occurrences")).scalar()
-    return counts.withColumns(
-        {"share": F.col("occurrences") / overall, "is_stop_word": F.col("word").isin(list(stop_words))}
-    )
+    share = F.col("occurrences") / counts.agg(F.sum("occurrences")).scalar()
+    is_stop_word = F.col("word").isin(list(stop_words))
+    return counts.withColumns({"share": share, "is_stop_word": is_stop_word})
 
 
 def term_weights(words: DataFrame) -> DataFrame:
-    """Per ``word``: its ``occurrences``, and its word-cloud ``weight`` relative to the commonest."""
+    """Per ``word``: ``occurrences``, and its word-cloud ``weight`` relative to the commonest."""
     counts = checkpointed(words.groupBy("word").agg(F.count("*").alias("occurrences")))
-    return counts.withColumn("weight", F.col("occurrences") / counts.agg(F.max("occurrences")).scalar())
+    most = counts.agg(F.max("occurrences")).scalar()
+    return counts.withColumn("weight", F.col("occurrences") / most)
 
 
 def top_terms(counts: DataFrame, n: int = 30) -> DataFrame:
@@ -160,16 +50,17 @@ def top_terms(counts: DataFrame, n: int = 30) -> DataFrame:
 def trending_nouns(df: DataFrame, n: int = 10, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
     """Per UTC month, the ``n`` nouns whose number of comments rose most since the month before."""
     month, comments = F.col("month_start"), F.col("comments")
-    words = remove_stopwords(F.array_distinct("nouns"), stop_words)
+    word = F.explode(distinct_words(F.col("nouns"), stop_words)).alias("word")
     monthly = (
-        df.select(utc_month(F.col("published_at")).alias("month_start"), F.explode(words).alias("word"))
+        df.select(utc_month(F.col("published_at")).alias("month_start"), word)
         .groupBy(month, "word")
         .agg(F.count("*").alias("comments"))
     )
     by_month = Window.partitionBy("word").orderBy(month)
     follows_directly = F.lag(month).over(by_month) == F.add_months(month, -1)
+    previous = or_zero(F.when(follows_directly, F.lag(comments).over(by_month)))
     rising = (
-        monthly.withColumn("previous_comments", or_zero(F.when(follows_directly, F.lag(comments).over(by_month))))
+        monthly.withColumn("previous_comments", previous)
         .withColumn("rise", comments - F.col("previous_comments"))
         .where(F.col("rise") > 0)
     )
@@ -178,7 +69,7 @@ def trending_nouns(df: DataFrame, n: int = 10, stop_words: Sequence[str] = STOP_
 
 
 def blank_text_counts(df: DataFrame, stages: Mapping[str, Column]) -> DataFrame:
-    """For each version of a text, such as raw and cleaned: how much is missing, and how much repeats."""
+    """For each version of a text, such as raw and cleaned: how much is missing or repeated."""
     text, copies = F.col("text"), F.col("count")
     versions = F.map_from_arrays(F.lit(list(stages)), F.array(*stages.values()))
     figures = (
@@ -195,4 +86,5 @@ def blank_text_counts(df: DataFrame, stages: Mapping[str, Column]) -> DataFrame:
             F.sum(F.length(text) * copies).alias("characters"),
         )
     )
-    return text_values(df.sparkSession, "stage", list(stages)).join(figures, "stage", "left").fillna(0)
+    expected = text_values(df.sparkSession, "stage", list(stages))
+    return expected.join(figures, "stage", "left").fillna(0)

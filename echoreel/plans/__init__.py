@@ -3,3 +3,22 @@
 Queries that store something do so in a new workspace under ``spark.checkpoint.dir``. Each module
 has a ``_sql`` sibling that states the same results independently in DuckDB SQL, for the tests.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from echoreel.plans import audit, curation, engagement, generation, ingest, text, vectors
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query of this package, under the name of its function."""
+    return {
+        name: function
+        for module in (ingest, curation, audit, engagement, text, vectors, generation)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -44,7 +44,8 @@ def reconcile_comment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comments that a join with their run's videos would silently lose, and why."""
-    return audit.orphan_comments(curated(spark, data_dir, COMMENT), load_raw(spark, data_dir, VIDEO))
+    comments = curated(spark, data_dir, COMMENT)
+    return audit.orphan_comments(comments, load_raw(spark, data_dir, VIDEO))
 
 
 def duration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +60,7 @@ def video_changes_between_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated different comments, videos and authors, per run and to date, from stored sketches."""
+    """Different comments, videos and authors, per run and to date, from stored sketches."""
     raw = load_raw(spark, data_dir, COMMENT)
     summaries = sketches.key_sketches(raw, ["comment_id", "video_id", "author_display_name"])
     store = RunStore(spark, new_workspace(spark, "key_sketches"))

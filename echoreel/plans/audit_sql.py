@@ -6,6 +6,7 @@ from echoreel.plans.curation_sql import (
     CURATED_VIDEOS,
     CURRENT_COMMENTS,
     CURRENT_VIDEOS,
+    STRICT_SECONDS,
 )
 from echoreel.plans.engagement_sql import VIDEOS_WITH_COMMENTS
 
@@ -13,7 +14,8 @@ TABLE_SHAPES = " UNION ALL ".join(
     f"""SELECT run_id, '{name}' AS dataset, count(*) AS row_count, {columns} AS column_count,
                count(*) - count(id) AS null_keys, count(DISTINCT id) AS distinct_keys,
                count(DISTINCT id) FILTER (copies > 1) AS repeated_keys
-        FROM (SELECT run_id, {name}_id AS id, count(*) OVER (PARTITION BY run_id, {name}_id) AS copies
+        FROM (SELECT run_id, {name}_id AS id,
+                     count(*) OVER (PARTITION BY run_id, {name}_id) AS copies
               FROM raw_{name}s)
         GROUP BY run_id"""
     for name, columns in [("channel", 6), ("video", 9), ("comment", 6)]
@@ -50,7 +52,8 @@ COMMENT_COVERAGE = f"""
 ORPHAN_COMMENTS = f"""
     SELECT run_id, comment_id, video_id,
            CASE WHEN video_id IS NULL THEN 'no_video_id'
-                WHEN EXISTS (FROM raw_videos r WHERE r.video_id = c.video_id AND r.run_id = c.run_id)
+                WHEN EXISTS (FROM raw_videos r
+                             WHERE r.video_id = c.video_id AND r.run_id = c.run_id)
                     THEN 'video_rejected'
                 WHEN EXISTS (FROM raw_videos r WHERE r.video_id = c.video_id) THEN 'other_run'
                 ELSE 'unknown_video' END AS reason
@@ -59,15 +62,8 @@ ORPHAN_COMMENTS = f"""
 DURATION_PROBLEMS = f"""
     SELECT *, CASE WHEN coalesce(duration, '') = '' THEN 'missing'
                    WHEN strict_seconds IS NULL THEN 'malformed' ELSE 'days_ignored' END AS problem
-    FROM (
-        SELECT video_id, duration, total_seconds,
-               CASE WHEN regexp_full_match(regexp_replace(duration, '[0-9]{{1,9}}', '9', 'g'),
-                                           'P(9D)?(T(9H)?(9M)?(9S)?)?')
-                         AND right(duration, 1) NOT IN ('P', 'T')
-                    THEN total_seconds
-                         + 86400 * ('0' || regexp_extract(duration, '([0-9]+)D', 1))::BIGINT
-               END AS strict_seconds
-        FROM ({CURRENT_VIDEOS}))
+    FROM (SELECT video_id, duration, total_seconds, {STRICT_SECONDS} AS strict_seconds
+          FROM ({CURRENT_VIDEOS}))
     WHERE strict_seconds IS DISTINCT FROM total_seconds"""
 
 VIDEO_CHANGES = f"""

@@ -10,7 +10,7 @@ from echoreel.jobs import curate
 from echoreel.jobs.current import merge_runs
 from echoreel.jobs.ingest import land_raw, raw_store
 from echoreel.jobs.reports import QUALITY
-from echoreel.operators.curation import convert_types
+from echoreel.operators.curation import convert_types, current_rows
 from echoreel.operators.frames import union_parts
 from echoreel.operators.quality import evaluate_rules, verdicts
 from echoreel.plans.inputs import curated
@@ -70,7 +70,7 @@ def curate_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_channel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the earlier runs as tables, add the newest, and total each channel's videos by SQL."""
+    """Register the earlier runs as tables, add the newest, and total the channels by SQL."""
     root, database = new_workspace(spark, "catalog"), new_database(spark, "catalog")
     run_ids = list_runs(load_raw(spark, data_dir, CHANNEL), load_raw(spark, data_dir, VIDEO))
 
@@ -122,7 +122,7 @@ def _curated_results(spark: SparkSession, data_dir: str, dataset: Dataset) -> Da
 
 def _merged(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     path = new_workspace(spark, f"current_{dataset.name}s")
-    rows = curated(spark, data_dir, dataset)
-    is_newest = F.col("run_id").isin(list_runs(load_raw(spark, data_dir, dataset))[-1:])
-    merge_runs(rows.where(~is_newest), path, dataset)
-    return merge_runs(rows.where(is_newest), path, dataset)
+    raw = load_raw(spark, data_dir, dataset)
+    is_newest = F.col("run_id").isin(list_runs(raw)[-1:])
+    merge_runs(current_rows(raw.where(~is_newest), dataset), path, dataset)
+    return merge_runs(current_rows(raw.where(is_newest), dataset), path, dataset)

@@ -4,6 +4,14 @@ _TIME = """
     CASE WHEN regexp_matches(published_at, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
          THEN try_cast(published_at AS TIMESTAMPTZ) END"""
 
+# The length of a curated video whose duration is well formed.
+STRICT_SECONDS = """
+    CASE WHEN regexp_full_match(regexp_replace(duration, '[0-9]{1,9}', '9', 'g'),
+                                'P(9D)?(T(9H)?(9M)?(9S)?)?')
+              AND right(duration, 1) NOT IN ('P', 'T')
+         THEN total_seconds + 86400 * ('0' || regexp_extract(duration, '([0-9]+)D', 1))::BIGINT
+    END"""
+
 _TIE_BREAKERS = {
     "channel": "total_views subscriber_count video_count channel_name",
     "video": "view_count like_count comment_count title duration tags channel_id",

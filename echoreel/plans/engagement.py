@@ -48,12 +48,23 @@ def hit_video_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.hit_video_comments(*videos_and_comments(spark, data_dir))
 
 
+def summary_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The commented videos summarised by title, since the same video is often uploaded again."""
+    summary = engagement.summary_by_title(_commented(spark, data_dir))
+    return summary.select(
+        "title", "videos", "view_count", "comment_count", "like_count", "total_seconds"
+    )
+
+
 def top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Among commented videos, the ten titles with the most declared comments."""
-    top = engagement.top_titles(engagement.summary_by_title(_commented(spark, data_dir)))
-    return top.select(
-        "title", "title_rank", "videos", "view_count", "comment_count", "like_count", "total_seconds"
-    )
+    summary = summary_by_title(spark, data_dir)
+    return engagement.top_titles(summary).select("title", "title_rank", *summary.columns[1:])
+
+
+def video_length_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each channel's videos, views and likes divide among short, regular and long videos."""
+    return engagement.length_classes(current(spark, data_dir, VIDEO))
 
 
 def comment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +98,7 @@ def metric_pair_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlations of the logarithms of the metrics, with a video counted once or once per comment."""
+    """Correlations of the metrics on the log scale, counting a video once or once per comment."""
     videos = engagement.with_comment_counts(*videos_and_comments(spark, data_dir))
     grains = {"video": F.lit(1), "comment": F.col("collected_texts")}
     logs = statistics.log_metrics(videos, VIDEO_METRICS)

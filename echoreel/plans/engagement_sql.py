@@ -5,6 +5,7 @@ from echoreel.plans.curation_sql import (
     CURATED_VIDEOS,
     CURRENT_COMMENTS,
     CURRENT_VIDEOS,
+    STRICT_SECONDS,
 )
 
 _TABLES = f"""
@@ -55,19 +56,28 @@ HIT_VIDEO_COMMENTS = f"""
            c.like_count AS comment_likes
     FROM c JOIN v USING (video_id) WHERE text_display IS NOT NULL AND v.like_count >= 400000"""
 
+TITLE_SUMMARIES = f"""
+    WITH {_TABLES}
+    SELECT title, count(*) AS videos, any_value(view_count ORDER BY video_id) AS view_count,
+           any_value(comment_count ORDER BY video_id) AS comment_count,
+           any_value(like_count ORDER BY video_id) AS like_count,
+           any_value(total_seconds ORDER BY video_id) AS total_seconds
+    FROM v JOIN texts USING (video_id) WHERE title IS NOT NULL GROUP BY title"""
+
 TOP_TITLES = f"""
-    WITH {_TABLES},
-    titles AS (
-        SELECT title, count(*) AS videos,
-               any_value(view_count ORDER BY video_id) AS view_count,
-               any_value(comment_count ORDER BY video_id) AS comment_count,
-               any_value(like_count ORDER BY video_id) AS like_count,
-               any_value(total_seconds ORDER BY video_id) AS total_seconds
-        FROM v JOIN texts USING (video_id) WHERE title IS NOT NULL GROUP BY title)
     SELECT title,
            (row_number() OVER (ORDER BY comment_count DESC NULLS LAST, title))::INT AS title_rank,
            * EXCLUDE (title)
-    FROM titles QUALIFY title_rank <= 10"""
+    FROM ({TITLE_SUMMARIES}) QUALIFY title_rank <= 10"""
+
+LENGTH_CLASSES = f"""
+    SELECT channel_id,
+           CASE WHEN coalesce(seconds, 0) = 0 THEN 'unknown' WHEN seconds < 60 THEN 'short'
+                WHEN seconds < 3600 THEN 'regular' ELSE 'long' END AS length_class,
+           count(*) AS videos, coalesce(sum(view_count), 0)::BIGINT AS views,
+           coalesce(sum(like_count), 0)::BIGINT AS likes
+    FROM (SELECT *, {STRICT_SECONDS} AS seconds FROM ({CURRENT_VIDEOS}))
+    WHERE channel_id IS NOT NULL GROUP BY ALL"""
 
 COMMENT_DISTRIBUTION = f"""
     SELECT video_id, count(*) AS comments, count(DISTINCT author_display_name) AS authors,

@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from echoreel.jobs import answers, guides
+from echoreel.jobs import answers, corpus, guides
 from echoreel.models.stand_ins import fingerprint_image, quote_lines_as_faqs, quote_longest_line
 from echoreel.operators import chat, prompts
-from echoreel.plans.inputs import questions_and_vectors
+from echoreel.plans.inputs import (
+    guide_documents,
+    questions_and_vectors,
+    sentence_encoder,
+    typed_questions,
+    vector_table_name,
+    videos_and_comments,
+)
 from echoreel.session import new_workspace
-from echoreel.sources.guides import rows_as_documents
-from echoreel.sources.tables import load_table
+from echoreel.sources.tables import load_spread, load_table
 
 _WRITER = answers.Assistant(quote_longest_line)
 _FAQ_WRITER = answers.Assistant(quote_lines_as_faqs)
@@ -30,6 +36,16 @@ def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.answer_questions(questions, vectors, _WRITER, new_workspace(spark, "answers"))
 
 
+def answer_typed_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``answer_questions``, but from text alone: comments and questions are embedded first."""
+    root, encoder = new_workspace(spark, "typed_answers"), sentence_encoder(spark)
+    videos, comments = videos_and_comments(spark, data_dir)
+    saved = corpus.build_comment_corpus(videos, comments, f"{root}/corpus", encoder)
+    asked = corpus.embed_questions(typed_questions(spark, data_dir), encoder)
+    vectors = corpus.as_vector_table(saved)
+    return answers.answer_questions(asked, vectors, _WRITER, f"{root}/answers")
+
+
 def generate_faqs(spark: SparkSession, data_dir: str) -> DataFrame:
     """FAQ entries for each theme, parsed from the model's reply."""
     questions, vectors = questions_and_vectors(spark, data_dir)
@@ -45,15 +61,14 @@ def suggest_improvements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summarize_similar_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of the distinct comments most similar to each question."""
-    questions, vectors = questions_and_vectors(spark, data_dir)
-    vectors.createOrReplaceTempView("echoreel_comment_vectors")
-    path = new_workspace(spark, "summaries")
-    return answers.summarize_similar_comments(questions, "echoreel_comment_vectors", _WRITER, path)
+    questions = load_table(spark, data_dir, "search_questions")
+    table, path = vector_table_name(spark, data_dir), new_workspace(spark, "summaries")
+    return answers.summarize_similar_comments(questions, table, _WRITER, path)
 
 
 def extract_faqs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered FAQ entries of all stored replies."""
-    return prompts.extract_faqs(load_table(spark, data_dir, "faq_replies"))
+    return prompts.extract_faqs(load_spread(spark, data_dir, "faq_replies", "reply_id"))
 
 
 def conversation_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,20 +83,28 @@ def transcript_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_chat_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that a chat model needs for each human turn, with the guide's name as context."""
+    """The messages for a chat model at each human turn, with the guide's name as context."""
     return chat.build_chat_messages(_turns(spark, data_dir), F.col("guide_file"))
 
 
 def expand_query_with_image(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each human turn's message, followed by a description of its picture if it has one."""
-    expanded = chat.expand_query_with_image(chat.requests(_turns(spark, data_dir)), fingerprint_image)
+    asked = chat.requests(_turns(spark, data_dir))
+    expanded = chat.expand_query_with_image(asked, fingerprint_image)
     return expanded.select(*chat.TURN, "message", "has_image", "description", "query_text")
 
 
+def retrieve_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The guide rows that each chat answer rests on, and how far they are from the request."""
+    index = guides.index_documents(guide_documents(spark, data_dir), new_workspace(spark, "index"))
+    hits = guides.retrieve_chunks(guides.embed_requests(_turns(spark, data_dir)), index)
+    return hits.withColumnRenamed("score", "distance")
+
+
 def answer_chat_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the guides, and answer every human chat turn from the nearest chunks of its guide."""
     root = new_workspace(spark, "chatbot")
-    guides.index_documents(rows_as_documents(load_table(spark, data_dir, "guide_rows")), f"{root}/index")
+    guides.index_documents(guide_documents(spark, data_dir), f"{root}/index")
     replies = guides.answer_chat_turns(_turns(spark, data_dir), f"{root}/index", f"{root}/replies")
     return replies.drop("error", "image_error")
 

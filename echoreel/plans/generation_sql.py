@@ -61,7 +61,8 @@ FAQ_ENTRIES = """
 TURNS = r"""
     SELECT DISTINCT * REPLACE (coalesce(message, '') AS message),
            CASE regexp_extract(lower(image_name), '\.([a-z]+)$', 1)
-               WHEN 'png' THEN 'image/png' WHEN 'jpg' THEN 'image/jpeg' WHEN 'jpeg' THEN 'image/jpeg'
+               WHEN 'png' THEN 'image/png'
+               WHEN 'jpg' THEN 'image/jpeg' WHEN 'jpeg' THEN 'image/jpeg'
            END AS media_type,
            'data:' || media_type || ';base64,' || nullif(base64(image_bytes), '') AS image_url
     FROM chat_turns"""

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from echoreel.datasets import DATASETS
 from echoreel.jobs import ingest, weekly
 from echoreel.jobs.curate import curated_store
-from echoreel.operators import paging, responses
+from echoreel.operators import collection, paging, responses
 from echoreel.session import new_workspace
 from echoreel.sources.catalog import new_database
-from echoreel.sources.tables import load_table
+from echoreel.sources.tables import load_spread
 
 
 def flatten_channels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +49,16 @@ def follow_playlist_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return paging.follow_playlist_pages(_responses(spark, data_dir))
 
 
+def response_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and endpoint, how many responses failed and how many requests stayed unanswered."""
+    return collection.response_health(_responses(spark, data_dir))
+
+
+def uploads_without_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed videos that each run lost because their details were never collected."""
+    return collection.uploads_without_details(_responses(spark, data_dir))
+
+
 def ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every run's raw files, and give the control totals of what they hold."""
     raw_root = new_workspace(spark, "ingest")
@@ -57,7 +67,7 @@ def ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest every run, stop, resume with curation, and give the curated videos with their comments."""
+    """Ingest every run, stop, resume with curation, and give the videos with their comments."""
     stored, root = _responses(spark, data_dir), new_workspace(spark, "weekly")
     weekly.weekly_refresh(stored, root, stages=[weekly.INGEST])
     weekly.weekly_refresh(stored, root, new_database(spark, "weekly"))
@@ -66,7 +76,7 @@ def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "api_responses")
+    return load_spread(spark, data_dir, "api_responses", "response_id")
 
 
 def _pages(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:

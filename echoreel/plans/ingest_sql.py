@@ -74,6 +74,27 @@ CHANNEL_UPLOADS = f"""
     QUALIFY row_number() OVER (PARTITION BY c.run_id, c.channel_id, v.video_id
                                ORDER BY v.fetched_at DESC, v.response_id DESC, v.item_no) = 1"""
 
+UPLOADS_WITHOUT_DETAILS = f"""
+    SELECT c.run_id, c.channel_id, p.video_id
+    FROM ({_of_latest(CHANNEL_RECORDS)}) c
+    JOIN ({_of_latest(PLAYLIST_ITEMS)}) p
+        ON p.run_id = c.run_id AND p.playlist_id = c.uploads_playlist_id
+    WHERE c.channel_id IS NOT NULL AND p.video_id IS NOT NULL
+    EXCEPT SELECT run_id, channel_id, video_id FROM ({CHANNEL_UPLOADS})"""
+
+RESPONSE_OUTCOMES = f"""
+    SELECT run_id, endpoint, count(*) AS responses, count(*) FILTER (is_page) AS usable,
+           count(*) FILTER (is_json AND NOT is_page) AS refused,
+           count(*) FILTER (NOT is_json) AS unreadable, count(DISTINCT request) AS requests,
+           count(DISTINCT request) FILTER (response_id > request) AS retried,
+           requests - count(DISTINCT request) FILTER (is_page) AS unanswered
+    FROM (SELECT *, try_cast(body AS JSON) IS NOT NULL AS is_json,
+                 response_id IN (SELECT response_id FROM ({_PAGES})) AS is_page,
+                 min(response_id) OVER (PARTITION BY run_id, endpoint, request_key, page_token)
+                     AS request
+          FROM api_responses)
+    GROUP BY run_id, endpoint"""
+
 TOP_VIDEO_COMMENTS = f"""
     WITH top_videos AS (
         SELECT run_id, video_id FROM ({CHANNEL_UPLOADS})

@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from echoreel.datasets import COMMENT, VIDEO, Dataset
+from echoreel.models import Encoder
+from echoreel.models.encoders import HashingEncoder, OnnxSentenceEncoder
 from echoreel.operators.curation import curate, current_rows
-from echoreel.sources.tables import load_raw, load_table
+from echoreel.sources.guides import rows_as_documents
+from echoreel.sources.tables import load_raw, load_spread, load_table
+
+logger = logging.getLogger(__name__)
+
+# The session setting that names the folder of a pretrained sentence model.
+SENTENCE_MODEL_SETTING = "spark.echoreel.sentenceModel"
 
 
 def curated(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
@@ -24,7 +34,32 @@ def videos_and_comments(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return current(spark, data_dir, VIDEO), current(spark, data_dir, COMMENT)
 
 
+def guide_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of every guide as a text document."""
+    return rows_as_documents(load_spread(spark, data_dir, "guide_rows", "row_id"))
+
+
 def questions_and_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The analysts' embedded questions and the archive of embedded comments."""
     questions = load_table(spark, data_dir, "search_questions")
     return questions, load_table(spark, data_dir, "comment_vectors")
+
+
+def typed_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analysts' questions as they were typed, without vectors."""
+    return load_table(spark, data_dir, "search_questions").drop("embedding")
+
+
+def vector_table_name(spark: SparkSession, data_dir: str) -> str:
+    """Make the archive of embedded comments readable by name, as it would be in a warehouse."""
+    name = "echoreel_comment_vectors"
+    load_table(spark, data_dir, "comment_vectors").createOrReplaceTempView(name)
+    return name
+
+
+def sentence_encoder(spark: SparkSession) -> Encoder:
+    """The sentence model that the session names, or else the encoder that needs no model."""
+    if folder := spark.conf.get(SENTENCE_MODEL_SETTING, None):
+        return OnnxSentenceEncoder(folder)
+    logger.warning("%s is not set; matching by wording, not meaning.", SENTENCE_MODEL_SETTING)
+    return HashingEncoder()

@@ -12,11 +12,11 @@ from echoreel.jobs import words as word_jobs
 from echoreel.models import Analyzer
 from echoreel.models.analyzers import analyze_by_script
 from echoreel.operators import chunking, words
+from echoreel.operators.nouns import extract_terms
 from echoreel.operators.sketches import dominant_words
-from echoreel.plans.inputs import current, videos_and_comments
-from echoreel.session import new_workspace
-from echoreel.sources.guides import rows_as_documents
-from echoreel.sources.tables import load_table
+from echoreel.plans.inputs import current, guide_documents, videos_and_comments
+from echoreel.session import checkpointed, new_workspace
+from echoreel.sources.tables import load_spread, load_table
 
 
 def clean_text_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def analyze_morphology(
     spark: SparkSession, data_dir: str, analyzer: Analyzer = analyze_by_script
 ) -> DataFrame:
     """The nouns that an analyser finds in every cleaned comment, unknown words included."""
-    return words.extract_terms(clean_text_strict(spark, data_dir), "clean_text", analyzer)
+    return extract_terms(clean_text_strict(spark, data_dir), "clean_text", analyzer)
 
 
 def noun_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +76,12 @@ def comment_word_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_jobs.comment_word_report(videos, comments, lexicon, new_workspace(spark, "words"))
 
 
+def term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The count and word-cloud weight of every noun that is no stop word."""
+    videos, comments = videos_and_comments(spark, data_dir)
+    return word_jobs.word_cloud(videos, comments, load_table(spark, data_dir, "lexicon"))
+
+
 def discover_comment_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video's mix of recurring topics, with the topics' leading words."""
     return topics.discover_topics(_nouns(spark, data_dir), new_workspace(spark, "topics"))
@@ -83,24 +89,34 @@ def discover_comment_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_comment_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every comment's predicted sentiment, beside its hand label if it has one."""
-    comments, labels = current(spark, data_dir, COMMENT), load_table(spark, data_dir, "comment_labels")
-    path = new_workspace(spark, "sentiment")
-    sentiment.train_sentiment_model(comments, labels, path)
-    labelled = comments.select("comment_id", "text_display").join(labels, "comment_id", "left")
-    predicted = sentiment.predict_sentiment(labelled, path)
-    return predicted.select("comment_id", "fold", "sentiment", "predicted", "confidence")
+    judged = _sentiments(spark, data_dir)
+    return judged.select("comment_id", "fold", "sentiment", "predicted", "confidence")
+
+
+def video_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How positive or negative the comments of each video are."""
+    return sentiment.sentiment_by_video(_sentiments(spark, data_dir))
 
 
 def chunk_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in overlapping chunks of fixed size."""
-    documents = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    documents = load_spread(spark, data_dir, "documents", "doc_id").select("doc_id", "text")
     return chunking.chunk_fixed(documents, "text")
 
 
 def chunk_at_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All guide rows in overlapping chunks that end at paragraphs, lines or spaces where possible."""
-    documents = rows_as_documents(load_table(spark, data_dir, "guide_rows"))
-    return chunking.chunk_at_boundaries(documents.drop("guide_file"), "document")
+    """All guide rows in overlapping chunks that end at paragraphs, lines or spaces if possible."""
+    documents = guide_documents(spark, data_dir).drop("guide_file")
+    return chunking.chunk_at_boundaries(documents, "document")
+
+
+def _sentiments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current comments with their labels, as judged by a model that is trained and reloaded."""
+    comments = current(spark, data_dir, COMMENT).select("comment_id", "video_id", "text_display")
+    labels, path = load_table(spark, data_dir, "comment_labels"), new_workspace(spark, "sentiment")
+    labelled = checkpointed(comments.join(labels, "comment_id", "left"))
+    sentiment.train_sentiment_model(labelled, path)
+    return sentiment.SentimentModel.load(spark, path).predict(labelled)
 
 
 def _nouns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,8 @@ COMMENT_NOUNS = f"""
         FROM (SELECT *, unnest(generate_series(1, length(clean_text))) AS start FROM texts)),
     longest AS MATERIALIZED (
         SELECT comment_id, start, start + length(surface) AS after, base_form, word_class
-        FROM places JOIN lexicon ON left(ahead, 1) = left(surface, 1) AND starts_with(ahead, surface)
+        FROM places JOIN lexicon
+            ON left(ahead, 1) = left(surface, 1) AND starts_with(ahead, surface)
         QUALIFY row_number() OVER (PARTITION BY comment_id, start ORDER BY after DESC) = 1),
     hops AS MATERIALIZED (
         SELECT a.comment_id, a.start, b.start AS onward
@@ -103,15 +104,20 @@ TRENDING_NOUNS = f"""
         FROM monthly a LEFT JOIN monthly b
             ON a.word = b.word AND b.month_start = a.month_start - INTERVAL 1 MONTH)
     SELECT month_start, word,
-           (row_number() OVER (PARTITION BY month_start ORDER BY rise DESC, word))::INT AS trend_rank,
+           (row_number() OVER (PARTITION BY month_start ORDER BY rise DESC, word))::INT
+               AS trend_rank,
            comments, previous_comments, rise
     FROM rises WHERE rise > 0 QUALIFY trend_rank <= 10"""
 
-COMMONEST_WORDS = f"""
-    SELECT word, (row_number() OVER (ORDER BY count(*) DESC, word))::INT AS word_rank,
-           count(*) AS occurrences, count(*) / max(count(*)) OVER () AS weight
+WORD_WEIGHTS = f"""
+    SELECT word, count(*) AS occurrences, count(*) / max(count(*)) OVER () AS weight
     FROM ({_OCCURRENCES}) SEMI JOIN ({CURRENT_VIDEOS}) USING (video_id)
-    WHERE word NOT IN {_STOP_WORDS} GROUP BY word QUALIFY word_rank <= 30"""
+    WHERE word NOT IN {_STOP_WORDS} GROUP BY word"""
+
+COMMONEST_WORDS = f"""
+    SELECT word, (row_number() OVER (ORDER BY occurrences DESC, word))::INT AS word_rank,
+           occurrences, weight
+    FROM ({WORD_WEIGHTS}) QUALIFY word_rank <= 30"""
 
 FIXED_CHUNKS = """
     SELECT doc_id, (start // 1600 + 1)::INT AS chunk_no, start::INT AS start_offset,

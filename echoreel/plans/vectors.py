@@ -2,30 +2,29 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echoreel.datasets import COMMENT, VIDEO
-from echoreel.functions.vectors import SENTENCE_DIMENSIONS, normalize_vector, vector_length
+from echoreel.functions.vectors import SENTENCE_DIMENSIONS
 from echoreel.jobs import corpus, vector_index, warehouse
 from echoreel.jobs.answers import candidates_from_table
-from echoreel.models.encoders import HashingEncoder, OnnxSentenceEncoder
-from echoreel.operators import geometry, search
-from echoreel.operators.clustering import Clustering, fit_clusters
+from echoreel.models.encoders import HashingEncoder
+from echoreel.operators import embedding, geometry, search
+from echoreel.operators.clustering import Clustering, fit_clusters, theme_examples
 from echoreel.operators.curation import current_rows
-from echoreel.operators.embedding import filter_valid_vectors
-from echoreel.plans.inputs import questions_and_vectors, videos_and_comments
+from echoreel.plans.inputs import (
+    questions_and_vectors,
+    sentence_encoder,
+    typed_questions,
+    vector_table_name,
+    videos_and_comments,
+)
 from echoreel.session import new_workspace
 from echoreel.sources.catalog import new_database
 from echoreel.sources.runs import list_runs
-from echoreel.sources.tables import load_raw, load_table, snapshot_table
-
-logger = logging.getLogger(__name__)
-
-# The session setting that names the folder of a pretrained sentence model.
-SENTENCE_MODEL_SETTING = "spark.echoreel.sentenceModel"
+from echoreel.sources.tables import load_raw, load_table
+from echoreel.sources.versioned import snapshot_table
 
 
 def build_comment_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +34,7 @@ def build_comment_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_corpus_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the corpus of the earlier runs, refresh it with the newest, and tell what that changed."""
+    """Save the corpus of the earlier runs, refresh it with the newest, and tell what changed."""
     path = new_workspace(spark, "corpus")
     raw_videos, raw_comments = load_raw(spark, data_dir, VIDEO), load_raw(spark, data_dir, COMMENT)
     is_earlier = ~F.col("run_id").isin(list_runs(raw_videos, raw_comments)[-1:])
@@ -54,20 +53,20 @@ def build_warehouse_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wide_vector_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archived vectors with one column per dimension, and from there as arrays again."""
-    vectors = _vectors(spark, data_dir).select("vector_id", "comment_text", "embedding")
-    whole = vectors.where(vector_length(F.col("embedding")) == SENTENCE_DIMENSIONS)
-    return warehouse.replace_vector_tables(whole, SENTENCE_DIMENSIONS, *_warehouse_tables(spark))
+    vectors = _sentence_vectors(spark, data_dir).select("vector_id", "comment_text", "embedding")
+    return warehouse.replace_vector_tables(vectors, SENTENCE_DIMENSIONS, *_warehouse_tables(spark))
 
 
 def dedup_corpus_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first row of each different archived text, with its number of copies."""
-    return search.dedup_text(_vectors(spark, data_dir).select("vector_id", "video_id", "comment_text"))
+    texts = _vectors(spark, data_dir).select("vector_id", "video_id", "comment_text")
+    return search.dedup_text(texts)
 
 
 def normalize_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid archived vectors at unit length, with their original norm."""
-    scaled = F.inline(F.array(normalize_vector(F.col("embedding"))))
-    return _valid_vectors(spark, data_dir).select("vector_id", scaled)
+    vectors = _vectors(spark, data_dir).select("vector_id", "embedding")
+    return embedding.normalize_vectors(vectors, SENTENCE_DIMENSIONS)
 
 
 def cosine_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +80,8 @@ def cosine_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrieve_similar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question's eight most similar distinct texts, read from the vector table by name."""
-    questions, vectors = questions_and_vectors(spark, data_dir)
-    vectors.createOrReplaceTempView("echoreel_comment_vectors")
-    candidates = candidates_from_table(questions, "echoreel_comment_vectors")
+    questions = load_table(spark, data_dir, "search_questions")
+    candidates = candidates_from_table(questions, vector_table_name(spark, data_dir))
     return search.retrieve_similar(questions, candidates).select(
         "question_id",
         "hit_rank",
@@ -94,16 +92,17 @@ def retrieve_similar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the usable vectors as an index, and find each question's three nearest in the saved copy."""
+    """Save the archive as an index, and find each question's three nearest in the saved copy."""
     questions, vectors = questions_and_vectors(spark, data_dir)
-    entries = search.measurable(vectors, "comment_text").select("vector_id", "comment_text", "embedding")
-    hits = search.nearest_by_distance(questions, snapshot_table(entries, new_workspace(spark, "index")))
+    entries = search.searchable(vectors, "comment_text").drop("video_id", "title")
+    index = snapshot_table(entries, new_workspace(spark, "index"))
+    hits = search.nearest_by_distance(questions, index)
     distance = F.col("score").alias("distance")
     return hits.select("question_id", "hit_rank", "vector_id", distance, "comment_text")
 
 
 def approx_nearest_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index the archive by cells, and find each question's five nearest comments in a few of them."""
+    """Index the archive by cells, and look for each question's five nearest in a few of them."""
     questions, vectors = questions_and_vectors(spark, data_dir)
     path = new_workspace(spark, "vector_index")
     entries = search.searchable(vectors, "comment_text").select("vector_id", "embedding")
@@ -113,20 +112,15 @@ def approx_nearest_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def semantic_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Embed the collected comments and the typed questions with one model, and find the best matches.
+    """Embed the collected comments and the typed questions with one model, and find the matches.
 
-    The model is the one in the folder that ``spark.echoreel.sentenceModel`` names. Without one,
-    matches are by shared wording only. ``matched_by`` tells which it was.
+    ``matched_by`` tells whether a sentence model was set up, or only shared wording counted.
     """
-    folder = spark.conf.get(SENTENCE_MODEL_SETTING, None)
-    if not folder:
-        logger.warning("%s is not set; matching by wording, not meaning.", SENTENCE_MODEL_SETTING)
-    encoder = OnnxSentenceEncoder(folder) if folder else HashingEncoder()
-    path = new_workspace(spark, "corpus")
+    path, encoder = new_workspace(spark, "corpus"), sentence_encoder(spark)
     corpus.build_comment_corpus(*videos_and_comments(spark, data_dir), path, encoder)
-    questions = load_table(spark, data_dir, "search_questions").select("question_id", "question", "top_k")
-    hits = corpus.search_corpus(questions, path, encoder, F.coalesce("top_k", F.lit(5)))
-    matched_by = F.lit("meaning" if folder else "wording")
+    k = F.coalesce("top_k", F.lit(search.DEFAULT_K))
+    hits = corpus.search_corpus(typed_questions(spark, data_dir), path, encoder, k)
+    matched_by = F.lit("wording" if isinstance(encoder, HashingEncoder) else "meaning")
     return hits.withColumnRenamed("score", "similarity").withColumn("matched_by", matched_by)
 
 
@@ -146,19 +140,24 @@ def similarity_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_comment_vectors(spark: SparkSession, data_dir: str, clusters: int = 20) -> DataFrame:
-    """Group the archived comments into themes, using centres that are saved for later comments."""
-    vectors, path = _valid_vectors(spark, data_dir), new_workspace(spark, "themes")
+    """Group the archived comments into themes, whose centres are saved for later comments."""
+    vectors, path = _sentence_vectors(spark, data_dir), new_workspace(spark, "themes")
     fit_clusters(vectors, clusters).save(spark, path)
-    placed = Clustering.load(spark, path).assign(vectors)
-    return placed.select("vector_id", "cluster", "cluster_size", "distance")
+    return Clustering.load(spark, path).assign(vectors, keep=["vector_id"])
+
+
+def comment_theme_examples(spark: SparkSession, data_dir: str, clusters: int = 20) -> DataFrame:
+    """The three most typical comments of each theme."""
+    vectors = _sentence_vectors(spark, data_dir)
+    return theme_examples(vectors, fit_clusters(vectors, clusters))
 
 
 def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "comment_vectors")
 
 
-def _valid_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return filter_valid_vectors(_vectors(spark, data_dir), SENTENCE_DIMENSIONS)
+def _sentence_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return embedding.with_dimensions(_vectors(spark, data_dir), SENTENCE_DIMENSIONS)
 
 
 def _warehouse_tables(spark: SparkSession) -> tuple[str, str]:

@@ -111,7 +111,8 @@ CORPUS_TEXTS = _corpus(STRICT_TEXT)
 WAREHOUSE_TEXTS = f"SELECT comment_id, clean_text FROM ({_corpus(LIGHT_TEXT)})"
 
 _EARLIER_RUNS = """run_id < (
-    SELECT max(run_id) FROM (SELECT run_id FROM raw_videos UNION SELECT run_id FROM raw_comments))"""
+    SELECT max(run_id)
+    FROM (SELECT run_id FROM raw_videos UNION SELECT run_id FROM raw_comments))"""
 
 CORPUS_CHANGES = f"""
     SELECT comment_id,
@@ -120,4 +121,5 @@ CORPUS_CHANGES = f"""
                 WHEN a.video_id <> b.video_id OR a.title IS DISTINCT FROM b.title THEN 'update'
                 ELSE 'keep' END AS action,
            b.video_id, b.title, b.clean_text
-    FROM ({_corpus(STRICT_TEXT, _EARLIER_RUNS)}) a FULL JOIN ({CORPUS_TEXTS}) b USING (comment_id)"""
+    FROM ({_corpus(STRICT_TEXT, _EARLIER_RUNS)}) a
+    FULL JOIN ({CORPUS_TEXTS}) b USING (comment_id)"""

@@ -1 +1 @@
-"""Readers and writers: run folders, delivered files, catalog tables and keyed tables."""
+"""Readers and writers: run folders, delivered files, catalog tables and versioned tables."""

@@ -10,8 +10,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._jvm = spark._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def create(self) -> None:
@@ -28,6 +27,11 @@ class Folder:
         """Whether there is such an entry."""
         return self._fs.exists(self._entry(name))
 
+    def file_size(self, name: str) -> int:
+        """The bytes in a file; 0 if the entry is a folder."""
+        entry = self._fs.getFileStatus(self._entry(name))
+        return entry.getLen() if entry.isFile() else 0
+
     def write(self, name: str, text: str = "") -> None:
         """Write a small file, creating the folder if need be."""
         stream = self._fs.create(self._entry(name), True)

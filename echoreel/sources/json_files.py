@@ -11,59 +11,111 @@ A missing or mistyped field is null and leaves the record's other fields intact.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+from contextlib import AbstractContextManager
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import LongType, StructField, StructType, VariantType
 
-from echoreel.functions.json_values import is_object, json_integer, parse_array, parse_value
+from echoreel.functions.json_values import (
+    evaluate_once,
+    is_object,
+    json_integer,
+    parse_array,
+    parse_value,
+)
+from echoreel.functions.text import has_text
+from echoreel.session import session_settings
+
+# A larger file is split among tasks, unless it is one array, which cannot be split.
+WHOLE_FILE_BYTES = 16 * 2**20
 
+_DELIVERY_NAMES = "*.{json,jsonl}"
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 _OPENS_ARRAY = r"\A\p{IsWhite_Space}*+\["
 
 
-def scan_jsonl(spark: SparkSession, path: str, schema: StructType, pattern: str = "*") -> DataFrame:
+def scan_jsonl(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
     """JSON Lines files: a row per line that is not blank. Large files are split among tasks."""
-    lines = spark.read.text(path, recursiveFileLookup=True, pathGlobFilter=pattern)
-    entries = lines.where(_is_filled(F.col("value"))).select(
-        _source_file(), F.inline(F.array(_line_entry(F.col("value"))))
-    )
-    return _records(entries, schema)
+    line = F.col("value")
+    lines = spark.read.text(path, recursiveFileLookup=True).where(_is_filled(line))
+    return _records(lines.select(_source_file(), F.inline(F.array(_line_entry(line)))), schema)
 
 
-def scan_json_array(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def scan_json_array(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
     """Files that hold one array of objects: a row per object, or one corrupt row for the file."""
-    files = whole_files(spark.read, path)
-    return _records(files.select("source_file", F.inline(_array_entries(F.col("text")))), schema)
+    entries = F.inline(_array_entries(F.col("content").cast("string")))
+    return _records(_binary_files(spark.read, path).select(_source_file(), entries), schema)
 
 
-def scan_json_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Files of either layout.
+def delivered_files(
+    reader: DataFrameReader | DataStreamReader, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """A row per JSON file under a folder that is not empty, as a batch or as a stream.
 
-    A ``.json`` file is read whole, because only its first character tells the layout. A ``.jsonl``
-    file declares its layout and may be of any size.
+    The rows have ``source_file``, whether the file ``is_large``, and if it is not, its ``text``.
     """
-    unknown_layout = parse_json_files(whole_files(spark.read, path, "*.json"), schema)
-    return unknown_layout.unionByName(scan_jsonl(spark, path, schema, "*.jsonl"))
-
-
-def whole_files(
-    reader: DataFrameReader | DataStreamReader, path: str, pattern: str = "*"
-) -> DataFrame:
-    """``source_file`` and UTF-8 ``text`` of the files under a folder, as a batch or a stream."""
-    reader = reader.format("binaryFile").schema(_BINARY_FILE)
-    files = reader.options(recursiveFileLookup=True, pathGlobFilter=pattern).load(path)
-    return files.select(_source_file(), F.col("content").cast("string").alias("text"))
+    files = _binary_files(reader.option("pathGlobFilter", _DELIVERY_NAMES), path)
+    # The length is checked before a file is opened, so neither half loads a large file.
+    is_small = F.col("length") <= whole_file_bytes
+    text = F.col("content").cast("string").alias("text")
+    small = files.where(is_small).select(_source_file(), F.lit(False).alias("is_large"), text)
+    large = files.where(~is_small).select(_source_file(), F.lit(True).alias("is_large"))
+    return small.unionByName(large, allowMissingColumns=True)
 
 
 def parse_json_files(files: DataFrame, schema: StructType) -> DataFrame:
-    """Parse the rows of ``whole_files``: as an array if the text opens with ``[``, else as lines."""
+    """Read ``delivered_files`` as an array if they open with ``[``, and otherwise as lines."""
     text = F.col("text")
-    lines = F.filter(F.split(text, r"[\r\n]"), _is_filled)
-    entries = F.when(text.rlike(_OPENS_ARRAY), _array_entries(text)).otherwise(
-        F.transform(lines, _line_entry)
+    lines = F.transform(F.filter(F.split(text, r"[\r\n]"), _is_filled), _line_entry)
+    entries = F.when(text.rlike(_OPENS_ARRAY), _array_entries(text)).otherwise(lines)
+    records = _records(files.select("source_file", F.inline(entries)), schema)
+
+    # Only names are collected, and fewer than Spark has just listed.
+    large = {row.source_file for row in files.where("is_large").select("source_file").collect()}
+    arrays = _array_files(files.sparkSession, large) if large else set()
+    for scan, uris in ((scan_json_array, arrays), (scan_jsonl, large - arrays)):
+        if uris:
+            records = records.unionByName(scan(files.sparkSession, _as_paths(uris), schema))
+    return records
+
+
+def many_small_files(spark: SparkSession) -> AbstractContextManager:
+    """Settings for thousands of small files, which Spark would list with a task for each."""
+    listing_tasks = spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+        "spark.sql.files.openCostInBytes": "256k",
+    }
+    return session_settings(spark, settings)
+
+
+def _binary_files(reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
+    reader = reader.format("binaryFile").schema(_BINARY_FILE)
+    return reader.option("recursiveFileLookup", True).load(path)
+
+
+def _array_files(spark: SparkSession, uris: Iterable[str]) -> set[str]:
+    """Those of the files whose first line with any text opens an array."""
+    line = F.col("value")
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    openings = (
+        spark.read.text(_as_paths(uris))
+        .where(has_text(line))
+        .select(_source_file(), place.alias("place"), line.rlike(_OPENS_ARRAY).alias("is_array"))
+        .groupBy("source_file")
+        .agg(F.min_by("is_array", "place").alias("is_array"))
     )
-    return _records(files.select("source_file", F.inline(entries)), schema)
+    return {row.source_file for row in openings.where("is_array").collect()}
+
+
+def _as_paths(uris: Iterable[str]) -> list[str]:
+    """File URIs as the patterns that match exactly those files."""
+    return [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(uri)) for uri in sorted(uris)]
 
 
 def _source_file() -> Column:
@@ -89,15 +141,15 @@ def _array_entries(text: Column) -> Column:
         unreadable = F.array(_entry(F.lit(None), text))
         return F.when(F.forall(elements, is_object), records).otherwise(unreadable)
 
-    return F.transform(F.array(parse_array(text)), entries)[0]
+    return evaluate_once(parse_array(text), entries)
 
 
 def _records(entries: DataFrame, schema: StructType) -> DataFrame:
     # Counts stay VARIANT at first, since a cast would also accept "37", 12.5 and true.
-    counts = {f.name for f in schema if f.dataType == LongType()}
-    loose = StructType([StructField(f.name, VariantType()) if f.name in counts else f for f in schema])
+    counts = {field.name for field in schema if field.dataType == LongType()}
+    loose = [StructField(f.name, VariantType()) if f.name in counts else f for f in schema]
     record = F.col("record")
-    return entries.withColumn("record", F.col("parsed").try_cast(loose)).select(
+    return entries.withColumn("record", F.col("parsed").try_cast(StructType(loose))).select(
         "source_file",
         *((json_integer(record[n]) if n in counts else record[n]).alias(n) for n in schema.names),
         F.when(record.isNull(), F.col("text")).alias("corrupt_text"),

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from echoreel.datasets import Dataset
+from echoreel.sources.folders import Folder
+
+# One task gets through a smaller file in about the time that spreading its rows would take.
+_WORTH_SPREADING_BYTES = 4 * 2**20
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,18 +18,22 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def load_raw(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
-    """A dataset's raw records of all runs, such as ``raw_videos``, with their declared schema."""
-    return spark.read.schema(dataset.run_schema).parquet(f"{data_dir}/raw_{dataset.name}s.parquet")
+def load_spread(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:
+    """Like ``load_table``, for work that costs far more per row than reading does.
 
+    A table that was exported as one file often has too few row groups to occupy the cluster. Its
+    rows are then spread by their unique ``key``. A folder of files is never shuffled.
+    """
+    table, cores = load_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    if Folder(spark, data_dir).file_size(f"{name}.parquet") < _WORTH_SPREADING_BYTES:
+        return table
+    readers = table.select(F.spark_partition_id()).distinct().count()
+    return table.repartition(cores, key) if 2 * readers < cores else table
 
-def snapshot_table(df: DataFrame, path: str) -> DataFrame:
-    """Save a table in place of its earlier version and return the saved copy.
 
-    Reading the result repeats none of the work, such as model calls, that produced ``df``.
-    """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def load_raw(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
+    """A dataset's raw records of all runs, such as ``raw_videos``, with their declared schema."""
+    return spark.read.schema(dataset.run_schema).parquet(f"{data_dir}/raw_{dataset.name}s.parquet")
 
 
 def scan_parquet(

@@ -1 +1 @@
-"""Structured Streaming jobs that keep stored tables current as files, records or questions arrive."""
+"""Streaming jobs that keep stored tables current as files, records or questions arrive."""

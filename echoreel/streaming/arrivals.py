@@ -11,9 +11,20 @@ from echoreel.operators.curation import curate
 from echoreel.operators.frames import union_parts
 from echoreel.operators.quality import DEFAULT_RULES, RuleSets, evaluate_rules
 from echoreel.session import cached, in_parallel
-from echoreel.sources.json_files import parse_json_files, whole_files
+from echoreel.sources.json_files import (
+    WHOLE_FILE_BYTES,
+    delivered_files,
+    many_small_files,
+    parse_json_files,
+)
 from echoreel.sources.runs import run_id_of_file
-from echoreel.streaming.queries import read_batches, start_query, write_batch
+from echoreel.streaming.queries import (
+    FILES_PER_BATCH,
+    file_stream,
+    read_batches,
+    start_query,
+    write_batch,
+)
 
 _FILE = ("source_file",)
 
@@ -24,8 +35,9 @@ def curate_on_arrival(
     output_root: str,
     checkpoint: str,
     rules: RuleSets = DEFAULT_RULES,
-    files_per_batch: int = 100_000,
     interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> StreamingQuery:
     """Watch ``<landing_root>/<dataset>/run_id=<id>/``, and curate and check each file on its own.
 
@@ -48,16 +60,17 @@ def curate_on_arrival(
         with cached(files):
             in_parallel(files.sparkSession, curate_dataset, DATASETS)
 
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark would ignore a file that is dated over a week before the newest one.
-    files = whole_files(reader.option("maxFileAge", "36500d"), landing_root, "*.{json,jsonl}")
-    return start_query(files, curate_batch, checkpoint, interval)
+    files = delivered_files(file_stream(spark, files_per_batch), landing_root, whole_file_bytes)
+    with many_small_files(spark):
+        return start_query(files, curate_batch, checkpoint, interval)
 
 
 def arrived_records(spark: SparkSession, output_root: str) -> DataFrame:
     """The stored records of all datasets side by side, each with its id, time, text and counter."""
-    return union_parts(
-        read_batches(spark, f"{output_root}/records/{dataset.name}").select(
+
+    def records(dataset: Dataset) -> DataFrame:
+        schema = dataset.curated_schema.add("source_file", "string").add("run_id", "string")
+        return read_batches(spark, f"{output_root}/records/{dataset.name}", schema).select(
             "source_file",
             F.col(dataset.key).alias("record_id"),
             "run_id",
@@ -66,5 +79,5 @@ def arrived_records(spark: SparkSession, output_root: str) -> DataFrame:
             F.col(dataset.text).alias("record_text"),
             F.col(dataset.counter).alias("counter"),
         )
-        for dataset in DATASETS
-    )
+
+    return union_parts(map(records, DATASETS))

@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from echoreel.session import session_settings
-from echoreel.sources.keyed import KeyedTable
+from echoreel.sources.folders import Folder
+from echoreel.sources.versioned import KeyedTable
+
+FILES_PER_BATCH = 100_000
 
 # Records are never too late here, so state is kept for good and must not be limited by the heap.
 _STATE_ON_DISK = {
@@ -17,21 +20,25 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the entries would cost a look-up before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
+def file_stream(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
+    """A reader that takes every new file; by default Spark ignores one that is a week late."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def watch_folder(
     spark: SparkSession,
     path: str,
     schema: StructType | str,
     file_format: str = "parquet",
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """The rows of the files that appear in a folder, as a stream with a declared schema."""
-    reader = spark.readStream.format(file_format).schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(path)
+    return file_stream(spark, files_per_batch).format(file_format).schema(schema).load(path)
 
 
 def start_query(
@@ -42,14 +49,12 @@ def start_query(
 ) -> StreamingQuery:
     """Hand each batch of new or changed rows to ``on_batch``, which must tolerate a replay.
 
-    Without an ``interval`` such as ``"1 minute"``, the query stops when it has caught up. Either way
-    it resumes from ``checkpoint``. State goes to RocksDB unless the session chose a store itself.
+    Without an ``interval`` such as ``"1 minute"``, the query stops when it has caught up. Either
+    way it resumes from ``checkpoint``. State goes to RocksDB unless the session chose a store.
     """
-    spark = stream.sparkSession
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    unset = {name: value for name, value in _STATE_ON_DISK.items() if not spark.conf.get(name, None)}
-    with session_settings(spark, unset):
+    with session_settings(stream.sparkSession, _STATE_ON_DISK):
         return writer.option("checkpointLocation", checkpoint).start()
 
 
@@ -76,6 +81,9 @@ def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """Everything that ``write_batch`` has appended."""
-    return spark.read.parquet(path).drop("batch_id")
+def read_batches(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Everything that ``write_batch`` has appended. With a ``schema``, that may be nothing yet."""
+    if schema is None:
+        return spark.read.parquet(path).drop("batch_id")
+    Folder(spark, path).create()
+    return spark.read.schema(schema).parquet(path).drop("batch_id")

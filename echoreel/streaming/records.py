@@ -40,7 +40,7 @@ def stream_current_videos(
 def stream_daily_comments(
     raw_comments: DataFrame, table_path: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep, per video and UTC day, the number of different ``comments`` and the first and last time."""
+    """Keep, per video and UTC day, the different ``comments`` and their first and last time."""
     records = complete_records(raw_comments, COMMENT).where(F.col("video_id").isNotNull())
     records = records.withColumn("comment_day", utc_day(F.col("published_at")))
     updates = (
@@ -58,7 +58,7 @@ def stream_daily_comments(
 def stream_quality_alarms(
     raw_comments: DataFrame, table_path: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each run's counts of lost ids, repeated ids and bad times, and whether to raise ``alarm``."""
+    """Keep each run's counts of lost ids, repeated ids and bad times, and its ``alarm``."""
     records = raw_comments.select(
         "run_id", "comment_id", cast_timestamp(F.col("published_at")).isNull().alias("bad_time")
     )
