@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import os
 from pathlib import Path
 
 import duckdb
 import pytest
 
-from echoreel.session import build_session
+from echoreel.session import build_session, session_settings
+from tests.support import sample_folder
 
 
 @pytest.fixture(scope="session")
@@ -29,10 +29,21 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def as_if_large(spark):
+    """Makes Spark plan small tables as it would large ones: no broadcasts, no merged partitions."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings):
+        yield
+
+
 @pytest.fixture(scope="session", params=["sf0.01", "odd"])
 def data_dir(request) -> str:
     """A folder of sample tables: the ordinary ones, and a dirtier copy if there is one."""
-    folder = Path(os.environ["TEST_DATA_DIR"], request.param)
+    folder = sample_folder(request.param)
     if request.param == "odd" and not folder.is_dir():
         pytest.skip("There is no folder of odd tables.")
     return str(folder)
@@ -40,7 +51,7 @@ def data_dir(request) -> str:
 
 @pytest.fixture(scope="session")
 def sql(data_dir):
-    """A function that runs DuckDB SQL over the tables of ``data_dir`` and returns an Arrow table."""
+    """A function that runs DuckDB SQL over the tables of ``data_dir``."""
     connection = duckdb.connect()
     for table in Path(data_dir).glob("*.parquet"):
         connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")

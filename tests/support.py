@@ -2,14 +2,30 @@
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+import os
+import uuid
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime, timezone
+from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Vectors of three values that have no direction, and vectors that are missing or of another length.
+DAMAGED_VECTORS = [[0.0] * 3, [1.0, None, 0.0], [1.0, math.nan, 0.0], [1.0, -math.inf, 0.0]]
+MISFIT_VECTORS = [None, [], [1.0, 2.0]]
+
+
+def sample_folder(name: str) -> Path:
+    """One of the folders of sample tables that lie in ``TEST_DATA_DIR``."""
+    return Path(os.environ["TEST_DATA_DIR"], name)
+
 
 def rows_of(table: DataFrame | pa.Table) -> list[dict]:
     """The rows as plain dictionaries, with times in UTC."""
@@ -38,13 +54,43 @@ def table(spark: SparkSession, schema: StructType | str, rows: Iterable[Mapping]
     return spark.createDataFrame([tuple(map(row.get, schema.names)) for row in rows], schema)
 
 
-def evaluate(spark: SparkSession, expression: Column, values: Sequence, kind: str = "string") -> list:
+def evaluate(
+    spark: SparkSession, expression: Column, values: Sequence, kind: str = "string"
+) -> list:
     """An expression over the column ``value``, for each of the values in order."""
     df = spark.createDataFrame(list(enumerate(values)), f"position int, value {kind}")
     results = rows_of(df.select("position", expression.alias("result")))
     return [row["result"] for row in sorted(results, key=lambda row: row["position"])]
 
 
+def vector_table(spark: SparkSession, vectors: Iterable, key: str = "vector_id") -> DataFrame:
+    """Single-precision vectors, numbered from 0 in ``key``."""
+    rows = [(i, v.tolist() if isinstance(v, np.ndarray) else v) for i, v in enumerate(vectors)]
+    return spark.createDataFrame(rows, f"{key} long, embedding array<float>")
+
+
+def write_file(path: Path, content: str | bytes) -> None:
+    """Write a file exactly as given, creating its folder if need be."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(content.encode() if isinstance(content, str) else content)
+
+
+def recorded(model: Callable, folder: Path) -> tuple[Callable, Callable[[], list]]:
+    """A model that notes what it is asked, in whichever process, and a way to read the notes."""
+
+    def recording(request):
+        (folder / f"{uuid.uuid4()}.call").write_text(json.dumps(request))
+        return model(request)
+
+    return recording, lambda: [json.loads(note.read_text()) for note in folder.glob("*.call")]
+
+
+def largest_share(df: DataFrame) -> float:
+    """The share of all rows that lies in the fullest partition."""
+    sizes = Counter(df.select(F.spark_partition_id()).toArrow()[0].to_pylist())
+    return max(sizes.values()) / sizes.total()
+
+
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text."""
     return df._jdf.queryExecution().executedPlan().toString()

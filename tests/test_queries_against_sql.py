@@ -28,6 +28,8 @@ WHOLE_RESULTS = [
     (ingest.resolve_channel_uploads, ingest_sql.CHANNEL_UPLOADS),
     (ingest.comments_of_top_videos, ingest_sql.TOP_VIDEO_COMMENTS),
     (ingest.follow_playlist_pages, ingest_sql.PLAYLIST_ENDINGS),
+    (ingest.response_health, ingest_sql.RESPONSE_OUTCOMES),
+    (ingest.uploads_without_details, ingest_sql.UPLOADS_WITHOUT_DETAILS),
     (ingest.weekly_refresh, ingest_sql.REFRESHED_VIDEOS),
     (curation.curate_channels, curation_sql.CURATED_CHANNELS),
     (curation.curate_videos, curation_sql.CURATED_VIDEOS),
@@ -52,7 +54,9 @@ WHOLE_RESULTS = [
     (engagement.top_videos_overview, engagement_sql.TOP_VIDEOS),
     (engagement.top_videos_per_channel, engagement_sql.TOP_VIDEOS_PER_CHANNEL),
     (engagement.hit_video_comments, engagement_sql.HIT_VIDEO_COMMENTS),
+    (engagement.summary_by_title, engagement_sql.TITLE_SUMMARIES),
     (engagement.top_titles, engagement_sql.TOP_TITLES),
+    (engagement.video_length_classes, engagement_sql.LENGTH_CLASSES),
     (engagement.comment_distribution, engagement_sql.COMMENT_DISTRIBUTION),
     (engagement.monthly_comment_activity, engagement_sql.MONTHLY_ACTIVITY),
     (engagement.describe_video_metrics, engagement_sql.METRIC_SUMMARIES),
@@ -67,6 +71,7 @@ WHOLE_RESULTS = [
     (text.noun_frequency, text_sql.NOUN_FREQUENCIES),
     (text.trending_nouns, text_sql.TRENDING_NOUNS),
     (text.comment_word_report, text_sql.COMMONEST_WORDS),
+    (text.term_weights, text_sql.WORD_WEIGHTS),
     (text.chunk_fixed, text_sql.FIXED_CHUNKS),
     (vectors.refresh_corpus_incrementally, vectors_sql.CORPUS_CHANGES),
     (vectors.wide_vector_table, vectors_sql.WIDENED_VECTORS),
