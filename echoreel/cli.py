@@ -164,7 +164,7 @@ def answer(
 ) -> None:
     """Store answers, FAQs, suggestions and summaries for a table of typed questions."""
     asked = corpus.embed_questions(spark.read.parquet(questions), encoder)
-    vectors = corpus.as_vector_table(corpus.load_corpus(spark, corpus_path))
+    vectors = corpus.load_vector_table(spark, corpus_path)
     vectors.createOrReplaceTempView("corpus")
     assistant = answers.Assistant(model, concurrency, dimensions=dimensions)
     answers.answer_questions(asked, vectors, assistant, f"{output_root}/answers")

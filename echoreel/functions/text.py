@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,7 +34,8 @@ _TAG = r"<[^>\n]*+>"
 _URL = rf"http{_NOT_SPACE}+"
 _HASHTAG = rf"#{_NOT_SPACE}+"
 _MENTION = r"@[A-Za-z0-9_]+"
-_BRACKETED_TITLE = r"[『【(（][^】』)）]{1,40}[】』)）]"
+_OPENERS, _CLOSERS = "『【(（", "】』)）"
+_BRACKETED_TITLE = f"[{_OPENERS}][^{_CLOSERS}]{{1,40}}[{_CLOSERS}]"
 _CLOCK = r"(?:\p{Nd}{1,2}[:：]){1,2}\p{Nd}{2}"
 _RANGE_MARK = "[-–—~〜]"
 
@@ -63,14 +67,15 @@ def clean_text_strict(text: Column, strip_urls: bool = False) -> Column:
     ``strip_urls`` is set. Case is kept and HTML entities are not decoded.
     """
     clock_or_range = rf"{_CLOCK}(?:{_SPACE}?{_RANGE_MARK}{_SPACE}?{_CLOCK})?"
+    free_clock = rf"(?=\p{{Nd}})(?<!{_NOT_SPACE}){clock_or_range}(?!{_NOT_SPACE})"
     rules = [
-        (_TAG, ""),
-        (rf"\[{_CLOCK}\]", " "),
-        (rf"(?=\p{{Nd}})(?<!{_NOT_SPACE}){clock_or_range}(?!{_NOT_SPACE})", " "),
-        (_URL if strip_urls else rf"http{_SPACE}+", ""),
-        (_MENTION, ""),
+        _Rule(_TAG, ["<"], ""),
+        _Rule(rf"\[{_CLOCK}\]", ["["]),
+        _Rule(free_clock, [":", "："]),
+        _Rule(_URL if strip_urls else rf"http{_SPACE}+", ["http"], ""),
+        _Rule(_MENTION, ["@"], ""),
     ]
-    plain = _rewrite(or_empty(text), rules, triggers=("<", ":", "：", "http", "@"))
+    plain = _rewrite(or_empty(text), rules)
     return _single_spaced(F.regexp_replace(plain, rf"[^\p{{L}}\p{{N}}{_SPACE}]+", ""))
 
 
@@ -82,18 +87,25 @@ def clean_text_light(
     Tags, links, hashtags, mentions, bracketed titles, ``artist / song`` credits, the promotion
     ``phrases`` and clock times each become a space, in that order.
     """
-    phrases = [phrase for phrase in phrases if phrase]
-    patterns = [_TAG, _URL, _HASHTAG, _MENTION, _BRACKETED_TITLE]
+    rules = [
+        _Rule(_TAG, ["<"]),
+        _Rule(_URL, ["http"]),
+        _Rule(_HASHTAG, ["#"]),
+        _Rule(_MENTION, ["@"]),
+        _Rule(_BRACKETED_TITLE, list(_OPENERS)),
+    ]
     if artist:
         name = re.escape(artist)
-        patterns.append(rf"(?={name}){_WORD_START}{name}{_SPACE}*/{_SPACE}*[^ ]+")
-    if phrases:
-        patterns.append("|".join(map(re.escape, phrases)))
+        rules.append(_Rule(rf"(?={name}){_WORD_START}{name}{_SPACE}*/{_SPACE}*[^ ]+", ["/"]))
+    if phrases := [phrase for phrase in phrases if phrase]:
+        rules.append(_Rule("|".join(map(re.escape, phrases)), phrases))
     clock_or_range = rf"{_CLOCK}(?:{_SPACE}*{_RANGE_MARK}{_SPACE}*{_CLOCK})?"
-    patterns.append(rf"(?=\p{{Nd}}){_WORD_START}{clock_or_range}")
+    rules.append(_Rule(rf"(?=\p{{Nd}}){_WORD_START}{clock_or_range}", [":"]))
 
-    rules = [("：", ":"), ("\u3000", " "), *((pattern, " ") for pattern in patterns)]
-    return _single_spaced(_rewrite(or_empty(text), rules, (*"<#@『【(（/:：", "http", *phrases)))
+    narrowed = or_empty(text)
+    for wide, narrow in (("：", ":"), ("\u3000", " ")):
+        narrowed = F.replace(narrowed, F.lit(wide), F.lit(narrow))
+    return _single_spaced(_rewrite(narrowed, rules))
 
 
 def remove_stopwords(words: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column:
@@ -106,17 +118,30 @@ def distinct_words(words: Column, stop_words: Sequence[str] = STOP_WORDS) -> Col
     return F.array_except(words, text_array(stop_words))
 
 
-def _rewrite(text: Column, rules: Sequence[tuple[str, str]], triggers: Iterable[str]) -> Column:
-    """Apply replacement rules in order, but only to text that holds one of the ``triggers``.
+class _Rule(NamedTuple):
+    """Replace every match of a pattern, which cannot match without one of the ``clues``."""
+
+    pattern: str
+    clues: Sequence[str]
+    replacement: str = " "
+
 
-    No rule can match without a trigger. Most comments have none and skip the regular expressions.
+def _rewrite(text: Column, rules: Sequence[_Rule]) -> Column:
+    """Apply rules in order. A clue is far cheaper to look for than a match, and most are absent.
+
+    Folding over the rules hands each one its input as a value. Nested conditions would instead
+    repeat the whole expression before them, three times per rule.
     """
-    rewritten = text
-    for pattern, replacement in rules:
-        rewritten = F.regexp_replace(rewritten, pattern, replacement)
-    first_characters = "".join(re.escape(trigger[0]) for trigger in triggers)
-    any_trigger = f"(?=[{first_characters}])(?:{'|'.join(map(re.escape, triggers))})"
-    return F.when(text.rlike(any_trigger), rewritten).otherwise(text)
+
+    def apply(current: Column, turn: Column) -> Column:
+        rewritten = current
+        for number, (pattern, clues, replacement) in enumerate(rules):
+            applies = (turn == number) & reduce(or_, map(current.contains, clues))
+            replaced = F.regexp_replace(current, pattern, replacement)
+            rewritten = F.when(applies, replaced).otherwise(rewritten)
+        return rewritten
+
+    return F.aggregate(F.lit(list(range(len(rules)))), text, apply)
 
 
 def _single_spaced(text: Column) -> Column:

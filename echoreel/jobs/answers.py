@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from echoreel.functions.faqs import parse_faqs
 from echoreel.functions.text import strip_space
-from echoreel.functions.vectors import SENTENCE_DIMENSIONS, vector_length
+from echoreel.functions.vectors import SENTENCE_DIMENSIONS
 from echoreel.models import TextModel
+from echoreel.operators.embedding import dimensions_of
 from echoreel.operators.frames import with_costly_column
 from echoreel.operators.model_calls import generate_responses
 from echoreel.operators.prompts import APPS, App, render_prompts
@@ -105,7 +106,7 @@ def summarize_similar_comments(
 
 def candidates_from_table(questions: DataFrame, table: str, limit: int | None = None) -> DataFrame:
     """The texts and vectors of a named table that are as long as some question's vector."""
-    lengths = questions.agg(F.collect_set(vector_length(F.col("embedding")))).first()[0]
+    lengths = questions.agg(F.collect_set(dimensions_of(questions))).first()[0]
     return _texts(scan_table_sql(questions.sparkSession, table, lengths, limit))
 
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from echoreel.functions.text import clean_text_strict
 from echoreel.models import Encoder
 from echoreel.models.encoders import HashingEncoder
-from echoreel.operators.embedding import LOCAL_BATCH, embed_text
+from echoreel.operators.embedding import LOCAL_BATCH, embed_text, unpack_vectors
 from echoreel.operators.engagement import with_video
 from echoreel.operators.frames import drop_blank_text, with_costly_column
+from echoreel.operators.joins import broadcast_if_few
 from echoreel.operators.search import DEFAULT_K, nearest
 from echoreel.session import checkpointed
 from echoreel.sources.versioned import KeyedTable
@@ -41,13 +42,13 @@ def build_comment_corpus(
 ) -> DataFrame:
     """Clean and embed the current comments, and save them in place of any earlier corpus."""
     table, texts = _table(comments.sparkSession, path), corpus_texts(videos, comments, cleaner)
-    table.replace(embed_text(texts, "clean_text", encoder, batch_size))
-    return table.read()
+    table.replace(embed_text(texts, "clean_text", encoder, batch_size, packed=True))
+    return unpack_vectors(table.read())
 
 
 def load_corpus(spark: SparkSession, path: str) -> DataFrame:
     """A saved corpus: ``comment_id``, ``video_id``, ``title``, ``clean_text`` and ``embedding``."""
-    return _table(spark, path).read()
+    return unpack_vectors(_table(spark, path).read())
 
 
 def refresh_corpus(
@@ -85,9 +86,12 @@ def refresh_corpus(
     def rows(*actions: str) -> DataFrame:
         return changes.where(action.isin(*actions)).select("comment_id", "new.*")
 
-    encoded = embed_text(rows("insert", "reembed"), "clean_text", encoder, batch_size)
-    relabelled = rows("update").join(saved.select("comment_id", "embedding"), "comment_id")
+    encoded = embed_text(rows("insert", "reembed"), "clean_text", encoder, batch_size, packed=True)
+    updated_ids = broadcast_if_few(rows("update").select("comment_id"))
+    reused = saved.select("comment_id", "embedding").join(updated_ids, "comment_id", "left_semi")
+    relabelled = rows("update").join(reused.hint("merge"), "comment_id")
     table.apply(encoded.unionByName(relabelled), deletes=rows("delete"))
+    table.optimize_for_reading()
     return changes.select("comment_id", "action")
 
 
@@ -96,9 +100,10 @@ def embed_questions(questions: DataFrame, encoder: Encoder = HashingEncoder()) -
     return checkpointed(embed_text(drop_blank_text(questions, "question"), "question", encoder))
 
 
-def as_vector_table(corpus: DataFrame) -> DataFrame:
-    """A corpus under the column names that the search operators and answering jobs expect."""
-    return corpus.withColumnsRenamed({"comment_id": "vector_id", "clean_text": "comment_text"})
+def load_vector_table(spark: SparkSession, path: str) -> DataFrame:
+    """A saved corpus, still packed, under the column names that the answering jobs expect."""
+    names = {"comment_id": "vector_id", "clean_text": "comment_text"}
+    return _table(spark, path).read().withColumnsRenamed(names)
 
 
 def search_corpus(
@@ -111,7 +116,7 @@ def search_corpus(
 
     Use the encoder that built the corpus. With a sentence model, comments match by meaning.
     """
-    corpus = load_corpus(questions.sparkSession, path)
+    corpus = _table(questions.sparkSession, path).read()
     return nearest(embed_questions(questions, encoder), corpus, k, corpus_keys=["comment_id"])
 
 

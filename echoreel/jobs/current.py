@@ -31,4 +31,5 @@ def merge_runs(curated: DataFrame, path: str, dataset: Dataset) -> DataFrame:
         is_news = F.col("stored").isNull() | (recency > F.col("stored"))
         winners = winners.join(stored, dataset.key, "left").where(is_news).drop("stored")
     table.apply(winners)
+    table.optimize_for_reading()
     return table.read()

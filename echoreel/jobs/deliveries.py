@@ -11,7 +11,6 @@ from echoreel.jobs.curate import check_and_write, curation_outcome, register_cur
 from echoreel.operators.frames import union_parts
 from echoreel.operators.quality import DEFAULT_RULES, RuleSets
 from echoreel.session import cached, in_parallel
-from echoreel.sources.folders import Folder
 from echoreel.sources.json_files import delivered_files, many_small_files, parse_json_files
 from echoreel.sources.runs import RunStore, run_id_of_file
 
@@ -37,13 +36,13 @@ def curate_landed_files(
     not written at all; other runs are not affected. Reports and unreadable input are stored for
     every run. Returns, per run and dataset, what was read, kept and published.
     """
-    landings = {dataset.name: f"{landing_root}/{dataset.name}" for dataset in DATASETS}
-    run_ids = sorted({run for path in landings.values() for run in RunStore(spark, path).run_ids()})
+    landings = {d.name: RunStore(spark, f"{landing_root}/{d.name}") for d in DATASETS}
+    run_ids = sorted({run for landing in landings.values() for run in landing.run_ids()})
 
     def scan(dataset: Dataset) -> DataFrame:
         # A dataset that nobody has delivered yet must fail its rules, not the job.
-        Folder(spark, landings[dataset.name]).create()
-        files = delivered_files(spark.read, landings[dataset.name])
+        landings[dataset.name].create()
+        files = delivered_files(spark.read, landings[dataset.name].path)
         rows = parse_json_files(files, dataset.delivered_schema)
         undelivered = {name: F.lit(None).cast("string") for name in dataset.added_by_ingest}
         return rows.withColumns({"run_id": run_id_of_file(F.col("source_file")), **undelivered})

@@ -16,7 +16,7 @@ from echoreel.operators.chat import (
     requests,
 )
 from echoreel.operators.chunking import CHUNK_OVERLAP, CHUNK_SIZE, chunk_at_boundaries
-from echoreel.operators.embedding import embed_text
+from echoreel.operators.embedding import embed_text, unpack_vectors
 from echoreel.operators.model_calls import generate_responses
 from echoreel.operators.prompts import build_context
 from echoreel.operators.scoring import SquaredDistance
@@ -51,7 +51,8 @@ def index_documents(
     """Chunk and embed each ``document``, and save the chunks in place of any earlier index."""
     chunks = chunk_at_boundaries(documents, "document", size, overlap)
     chunks = chunks.select("row_id", "chunk_no", "guide_file", "chunk_text")
-    return snapshot_table(embed_text(chunks, "chunk_text", encoder), index_path)
+    embedded = embed_text(chunks, "chunk_text", encoder, packed=True)
+    return unpack_vectors(snapshot_table(embedded, index_path))
 
 
 def embed_requests(
@@ -65,11 +66,11 @@ def embed_requests(
     return checkpointed(embed_text(expanded, "query_text", encoder))
 
 
-def retrieve_chunks(asked: DataFrame, index: DataFrame, k: int = CHUNKS_PER_ANSWER) -> DataFrame:
+def retrieve_chunks(asked: DataFrame, index_path: str, k: int = CHUNKS_PER_ANSWER) -> DataFrame:
     """For each request, the ``k`` chunks of its own guide that are nearest to its ``embedding``."""
     return nearest(
         asked,
-        index,
+        load_snapshot(asked.sparkSession, index_path),
         k,
         SquaredDistance,
         question_keys=TURN,
@@ -94,7 +95,7 @@ def answer_chat_turns(
     never enter the history. Use the encoder that built the index.
     """
     asked = embed_requests(turns, encoder, describer, concurrency)
-    hits = retrieve_chunks(asked, load_snapshot(turns.sparkSession, index_path))
+    hits = retrieve_chunks(asked, index_path)
     contexts = build_context(hits, TURN, "chunk_text", separator="\n\n").select(
         *TURN, F.size("hits").alias("chunk_count"), "context"
     )

@@ -21,7 +21,7 @@ from echoreel.operators.clustering import (
     fit_clusters,
     squared_distances,
 )
-from echoreel.operators.embedding import filter_valid_vectors, with_dimensions
+from echoreel.operators.embedding import filter_valid_vectors, pack_vectors, with_dimensions
 from echoreel.operators.matrices import from_matrix, sound_units, to_lists
 from echoreel.operators.search import DEFAULT_K, nearest
 from echoreel.session import checkpointed
@@ -63,7 +63,7 @@ def build_vector_index(
         # So few vectors are valid that the sample has none of them.
         learnt = fit_clusters(corpus, 1)
 
-    placed = learnt.assign(corpus, corpus.columns)
+    placed = learnt.assign(pack_vectors(corpus), corpus.columns)
     placed = placed.select(*corpus.columns, F.col("cluster").alias("cell"))
     # Rebalancing gathers small cells and splits large ones. Sorted by cell, the row groups that a
     # search does not need are ruled out by their statistics.

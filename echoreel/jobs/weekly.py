@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echoreel.datasets import DATASETS
-from echoreel.jobs.curate import curate_run
+from echoreel.jobs.curate import curate_run, curated_store
 from echoreel.jobs.ingest import ingest_run, raw_store
+from echoreel.operators.joins import salted_join
 from echoreel.operators.quality import DEFAULT_RULES, RuleSets
-from echoreel.operators.skew import salted_join
 from echoreel.sources.folders import Folder
 from echoreel.sources.runs import list_runs, run_folder_name
 
@@ -56,14 +56,16 @@ def weekly_refresh(
     """
     spark = responses.sparkSession
     run_ids = list_runs(responses)
-    raw_root = f"{root}/raw"
+    raw_root, curated_root = f"{root}/raw", f"{root}/curated"
+    for dataset in DATASETS:
+        curated_store(spark, curated_root, dataset).create()
 
     def ingest(runs: Sequence[str]) -> None:
         ingest_run(responses, raw_root, runs)
 
     def curate(runs: Sequence[str]) -> None:
         paths = (raw_store(spark, raw_root, dataset).path for dataset in DATASETS)
-        curate_run(spark, *paths, f"{root}/curated", f"{root}/reports", runs, database, rules)
+        curate_run(spark, *paths, curated_root, f"{root}/reports", runs, database, rules)
 
     progress = _Progress(spark, f"{root}/progress")
     failures = []

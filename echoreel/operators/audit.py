@@ -12,7 +12,7 @@ from echoreel.functions.numbers import or_zero, total
 from echoreel.functions.text import or_empty, text_array
 from echoreel.functions.times import cast_timestamp, duration_seconds
 from echoreel.operators.frames import top_per_group, top_rows
-from echoreel.operators.skew import salted_join
+from echoreel.operators.joins import salted_join
 
 _GAINS = {
     "view_count": "views_gained",
@@ -63,6 +63,12 @@ def null_profile(df: DataFrame) -> DataFrame:
     return top_rows(profile, [F.desc("null_count"), "column_name"], len(df.columns), "null_rank")
 
 
+def without_values(df: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """All but the ``keep`` columns as true or null: enough to count nulls, and cheap to shuffle."""
+    others = (name for name in df.columns if name not in keep)
+    return df.withColumns({name: F.when(F.col(name).isNotNull(), True) for name in others})
+
+
 def preview_rows(
     df: DataFrame, key: str, n: int = 5, per: Sequence[str] = ("run_id",)
 ) -> DataFrame:

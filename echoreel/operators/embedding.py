@@ -1,4 +1,9 @@
-"""Embedding text, scaling the vectors, and the two table layouts in which they are stored."""
+"""Embedding text, scaling the vectors, and the layouts in which they are stored.
+
+Parquet encodes and decodes an array number by number, which costs more than embedding or searching
+it. Corpora and indexes therefore store each vector *packed* as one binary value. Search and
+clustering take either layout.
+"""
 
 from __future__ import annotations
 
@@ -6,13 +11,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType
 
+from echoreel.functions.numbers import or_zero
 from echoreel.functions.vectors import is_sound_vector, vector_length
 from echoreel.models import Encoder
-from echoreel.operators.matrices import from_matrix, in_slices, is_sound, squared_norms, to_matrix
+from echoreel.operators.matrices import (
+    PACKED_VALUE,
+    from_matrix,
+    in_slices,
+    is_sound,
+    squared_norms,
+    to_matrix,
+    to_packed,
+)
 
 # The most texts per call for a model on the executor, and for a hosted embedding service.
 LOCAL_BATCH = 64
@@ -27,9 +41,9 @@ def embed_text(
     text: str,
     encoder: Encoder,
     batch_size: int = LOCAL_BATCH,
-    output: str = "embedding",
+    packed: bool = False,
 ) -> DataFrame:
-    """Add the single-precision vector of each text; null text gets null.
+    """Add the single-precision ``embedding`` of each text; null text gets null.
 
     The encoder is given at most ``batch_size`` texts per call. Stock phrases repeat a lot, so equal
     texts in an Arrow batch are encoded once, which needs no shuffle.
@@ -41,23 +55,52 @@ def embed_text(
             raise ValueError(f"The encoder returned shape {vectors.shape} for {len(texts)} texts.")
         return vectors
 
-    @F.arrow_udf("array<float>")
+    to_column = to_packed if packed else from_matrix
+
+    @F.arrow_udf("binary" if packed else "array<float>")
     def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             coded = batch.dictionary_encode()
             texts = coded.dictionary.to_pylist()
-            if not texts:
-                yield pa.nulls(len(batch), pa.list_(pa.float32()))
-                continue
             parts = [encode(texts[i : i + batch_size]) for i in range(0, len(texts), batch_size)]
-            yield from_matrix(np.vstack(parts)).take(coded.indices)
+            vectors = np.vstack(parts) if parts else np.zeros((0, 0), np.float32)
+            yield to_column(vectors).take(coded.indices)
+
+    return df.withColumn("embedding", embed(text))
+
+
+def pack_vectors(df: DataFrame) -> DataFrame:
+    """Pack embeddings, which must all have the same length, in single precision."""
+
+    @F.arrow_udf("binary")
+    def pack(vectors: pa.Array) -> pa.Array:
+        return to_packed(to_matrix(vectors))
+
+    return df.withColumn("embedding", pack("embedding"))
+
+
+def unpack_vectors(df: DataFrame) -> DataFrame:
+    """Turn packed embeddings into arrays. A query that does not use them does not pay for it."""
+
+    @F.arrow_udf("array<float>")
+    def unpack(packed: pa.Array) -> pa.Array:
+        contents = packed.to_numpy(zero_copy_only=False)
+        vectors = [None if raw is None else np.frombuffer(raw, PACKED_VALUE) for raw in contents]
+        return pa.array(vectors, pa.list_(pa.float32()))
+
+    return df.withColumn("embedding", unpack("embedding"))
+
 
-    return df.withColumn(output, embed(text))
+def dimensions_of(df: DataFrame) -> Column:
+    """The number of values in the table's ``embedding``, packed or not; 0 for null."""
+    if df.schema["embedding"].dataType == BinaryType():
+        return or_zero((F.length("embedding") / PACKED_VALUE.itemsize).cast("int"))
+    return vector_length(F.col("embedding"))
 
 
 def with_dimensions(df: DataFrame, dimensions: int) -> DataFrame:
     """Keep rows whose ``embedding`` has that many values, whatever they are."""
-    return df.where(vector_length(F.col("embedding")) == dimensions)
+    return df.where(dimensions_of(df) == dimensions)
 
 
 def filter_valid_vectors(df: DataFrame, dimensions: int) -> DataFrame:
@@ -90,7 +133,7 @@ def normalize_vectors(df: DataFrame, dimensions: int) -> DataFrame:
 def vector_to_columns(df: DataFrame, dimensions: int) -> DataFrame:
     """Replace ``embedding`` with one column per dimension, named ``000``, ``001`` and so on."""
     others = [f"`{name}`" for name in df.columns if name != "embedding"]
-    return df.selectExpr(*others, *(f"embedding[{i}] AS `{i:03d}`" for i in range(dimensions)))
+    return df.selectExpr(*others, *(f"get(embedding, {i}) AS `{i:03d}`" for i in range(dimensions)))
 
 
 def columns_to_vector(df: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from echoreel.functions.numbers import or_zero, total
 from echoreel.functions.times import duration_seconds, utc_month
 from echoreel.operators.frames import top_per_group, top_rows
-from echoreel.operators.skew import salted_join
+from echoreel.operators.joins import salted_join
 
 VIDEO_METRICS = ("view_count", "like_count", "comment_count", "total_seconds")
 # The likes from which a video counts as a hit.

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key, such as a viral video, holds much of a table."""
+"""Joins that hold up when one key, such as a viral video, has much of a table, or a side grows."""
 
 from __future__ import annotations
 
@@ -7,10 +7,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SLICE = 100_000
+ROWS_PER_SLICE = 10_000
 # Bounds the broadcast. A key that misses the list holds less than 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
 MAX_SLICES = 100_000
+# About 100 MB in the memory of an executor.
+BROADCAST_IDS = 1_000_000
+
+
+def are_few(ids: DataFrame, most: int = BROADCAST_IDS) -> bool:
+    """Whether a table of ids is small enough to broadcast."""
+    return ids.count() <= most
+
+
+def broadcast_if_few(ids: DataFrame, most: int = BROADCAST_IDS) -> DataFrame:
+    """Mark a table of ids for broadcast if it is small, so that what it filters is not shuffled.
+
+    Adaptive execution would only learn the size once the other side's shuffle was under way.
+    """
+    return F.broadcast(ids) if are_few(ids, most) else ids
 
 
 def salted_join(

@@ -14,10 +14,18 @@ from pyspark.sql import DataFrame
 
 ArrowColumn = pa.Array | pa.ChunkedArray
 
+# A *packed* vector is one binary value that holds its numbers in this form.
+PACKED_VALUE = np.dtype("<f4")
+
 
 def to_matrix(vectors: ArrowColumn) -> np.ndarray:
-    """A column of equally long vectors as rows of doubles. A null value becomes NaN."""
-    values = _in_one_piece(vectors).flatten().to_numpy(zero_copy_only=False)
+    """Equally long vectors, packed or not, as rows of doubles. A null value becomes NaN."""
+    vectors = _in_one_piece(vectors)
+    if pa.types.is_list(vectors.type):
+        values = vectors.flatten().to_numpy(zero_copy_only=False)
+    else:
+        content = vectors.drop_null().to_numpy(zero_copy_only=False)
+        values = np.frombuffer(b"".join(content), PACKED_VALUE)
     return values.astype(np.float64).reshape(len(vectors), len(values) // max(len(vectors), 1))
 
 
@@ -27,6 +35,11 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def to_packed(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as a column of packed vectors."""
+    return pa.array([row.tobytes() for row in np.asarray(matrix, PACKED_VALUE)], pa.binary())
+
+
 def to_lists(values: pa.Array | np.ndarray, owners: np.ndarray, rows: int) -> pa.ListArray:
     """A column of ``rows`` lists, given for each value, in ascending order, the row it is in."""
     return pa.ListArray.from_arrays(owners.searchsorted(np.arange(rows + 1)), values)

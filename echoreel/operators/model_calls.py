@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from itertools import chain
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +23,11 @@ def generate_responses(
     repeatable, so store the result before reading it more than once.
     """
 
-    def call(value: pa.Scalar) -> tuple[str | None, str | None]:
-        if not value.is_valid:
+    def call(value: Any) -> tuple[str | None, str | None]:
+        if value is None:
             return None, None
         try:
-            reply = model(value.as_py())
+            reply = model(value)
             if not isinstance(reply, str):
                 raise TypeError(f"The model returned {type(reply).__name__} instead of text.")
             return _storable(reply), None
@@ -38,13 +40,21 @@ def generate_responses(
         with ThreadPoolExecutor(concurrency) as pool:
             call_each = pool.map if concurrency > 1 else map
             for requests in batches:
-                yield pa.array(list(call_each(call, requests)), outcome)
+                parts = (call_each(call, values) for values in _as_python(requests))
+                yield pa.array(list(chain.from_iterable(parts)), outcome)
 
     # Marking the call non-deterministic stops the optimiser from copying it into filters.
     answered = df.withColumn("outcome", ask.asNondeterministic()(request))
     return answered.select(*df.columns, "outcome.*")
 
 
+def _as_python(requests: pa.Array, at_a_time: int = 512) -> Iterator[list]:
+    """Texts, or lists of messages. Going through NumPy is many times faster than ``to_pylist``."""
+    for start in range(0, len(requests), at_a_time):
+        values = requests.slice(start, at_a_time).to_numpy(zero_copy_only=False)
+        yield [value.tolist() if isinstance(value, np.ndarray) else value for value in values]
+
+
 def _storable(text: str) -> str:
     """Text without half surrogate pairs, which can end a cut-off reply but are not UTF-8."""
     return text.encode(errors="replace").decode()

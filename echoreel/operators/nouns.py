@@ -15,8 +15,8 @@ from echoreel.functions.text import or_empty
 from echoreel.models import Analyzer
 from echoreel.models.analyzers import NOUN
 from echoreel.models.characters import CODE_POINT_BITS, code_points
+from echoreel.operators.joins import salted_join
 from echoreel.operators.matrices import to_lists
-from echoreel.operators.skew import salted_join
 
 # The most characters, over all surfaces and base forms, of a lexicon that is broadcast.
 BROADCAST_LEXICON_CHARACTERS = 4_000_000

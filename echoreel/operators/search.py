@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from echoreel.functions.text import strip_space
-from echoreel.functions.vectors import SENTENCE_DIMENSIONS, vector_length
-from echoreel.operators.embedding import with_dimensions
+from echoreel.functions.vectors import SENTENCE_DIMENSIONS
+from echoreel.operators.embedding import dimensions_of, with_dimensions
 from echoreel.operators.frames import drop_blank_text, first_per_group
 from echoreel.operators.scoring import (
     GROUP,
@@ -50,13 +50,13 @@ def nearest(
     it gives no hits. The result has the question keys, ``hit_rank`` from 1, the other columns of
     the corpus, and ``score``.
     """
-    asked = questions.select(*question_keys, _group(within), "embedding", F.lit(k).alias(K))
+    asked = _grouped(questions, [*question_keys, F.lit(k).alias(K)], within)
     described = [field for field in corpus.schema if field.name not in ("embedding", within)]
     names = [field.name for field in described]
     keys = [*question_keys, K]
     candidates = score_blocks(
         asked.where(F.col(K) > 0),
-        corpus.select(*names, _group(within), "embedding"),
+        _grouped(corpus, names, within),
         BestHits(metric, keys, corpus_keys),
         StructType([*asked.select(*keys).schema, *described]).add("score", "double"),
         limits,
@@ -89,7 +89,7 @@ def retrieve_similar(questions: DataFrame, corpus: DataFrame, k: int | Column =
     A text is represented by its first row among the vectors of the question's length. If that
     row's vector is damaged, the text is not found.
     """
-    texts = _stripped(corpus).withColumn("dimensions", vector_length(F.col("embedding")))
+    texts = _stripped(corpus).withColumn("dimensions", dimensions_of(corpus))
     first_rows = first_per_group(texts, ["comment_text", "dimensions"], ["vector_id"])
     return nearest(drop_blank_text(questions, "question"), first_rows.drop("dimensions"), k)
 
@@ -129,10 +129,9 @@ def similarity_spread(
 
     A ``top_mean`` close to the overall mean shows that search cannot tell comments apart.
     """
-    asked = searchable(questions, "question", dimensions).select(
-        "question_id", _group(), "embedding", F.lit(k).alias(K)
-    )
-    searched = searchable(corpus, "comment_text", dimensions).select(_group(), "embedding")
+    questions = searchable(questions, "question", dimensions)
+    asked = _grouped(questions, ["question_id", F.lit(k).alias(K)])
+    searched = _grouped(searchable(corpus, "comment_text", dimensions), [])
     figures = "count double, mean double, squares double, lowest double, leading array<double>"
     schema = StructType([asked.schema["question_id"], *StructType.fromDDL(figures)])
     parts = score_blocks(asked, searched, CosineSummary(["question_id"], k), schema, limits)
@@ -163,9 +162,9 @@ def _stripped(corpus: DataFrame) -> DataFrame:
     return with_text.withColumn("comment_text", strip_space(F.col("comment_text")))
 
 
-def _group(within: str | None = None) -> Column:
-    """What a question and a corpus row must share in order to meet; null without a vector."""
-    parts = [F.nullif(vector_length(F.col("embedding")), F.lit(0)).cast("string")]
+def _grouped(df: DataFrame, keep: Sequence[Column | str], within: str | None = None) -> DataFrame:
+    """Some columns, the vector, and its group: what a question and a row must share to meet."""
+    parts = [F.nullif(dimensions_of(df), F.lit(0)).cast("string")]
     if within:
         parts += [F.lit(" "), F.col(within).cast("string")]
-    return F.concat(*parts).alias(GROUP)
+    return df.select(*keep, F.concat(*parts).alias(GROUP), "embedding").dropna(subset=GROUP)

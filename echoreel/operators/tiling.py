@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from echoreel.operators.embedding import dimensions_of
 from echoreel.operators.frames import no_rows
 from echoreel.operators.scoring import GROUP, K
 
@@ -51,9 +52,8 @@ def score_blocks(
     limits: SearchLimits,
 ) -> DataFrame:
     """Run ``scorer`` so that every question meets every corpus row of its group exactly once."""
-    questions, corpus = questions.dropna(subset=GROUP), corpus.dropna(subset=GROUP)
     schema = schema.toNullable()
-    values, hits = questions.agg(F.sum(F.size("embedding")), F.sum(K)).first()
+    values, hits = questions.agg(F.sum(dimensions_of(questions)), F.sum(K)).first()
     if not values:
         return no_rows(questions.sparkSession, schema)
     if values <= limits.broadcast_values and hits <= limits.broadcast_hits:

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from echoreel.datasets import CHANNEL, COMMENT, DATASETS, VIDEO
-from echoreel.operators import audit, sketches
+from echoreel.jobs.cardinality import estimate_key_cardinality, record_key_sketches
+from echoreel.operators import audit
 from echoreel.operators.engagement import join_video_comments
 from echoreel.operators.frames import union_parts
 from echoreel.plans.inputs import curated, current, videos_and_comments
 from echoreel.session import new_workspace
-from echoreel.sources.runs import RunStore, list_runs
+from echoreel.sources.runs import list_runs
 from echoreel.sources.tables import load_raw
 
 
@@ -21,7 +22,10 @@ def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each column of the analysis table is missing."""
-    return audit.null_profile(join_video_comments(*videos_and_comments(spark, data_dir)))
+    videos, comments = videos_and_comments(spark, data_dir)
+    videos = audit.without_values(videos, keep=["video_id"])
+    comments = audit.without_values(comments, keep=["video_id", "comment_id"])
+    return audit.null_profile(join_video_comments(videos, comments))
 
 
 def preview_comments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +65,6 @@ def video_changes_between_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Different comments, videos and authors, per run and to date, from stored sketches."""
-    raw = load_raw(spark, data_dir, COMMENT)
-    summaries = sketches.key_sketches(raw, ["comment_id", "video_id", "author_display_name"])
-    store = RunStore(spark, new_workspace(spark, "key_sketches"))
-    store.replace(summaries, list_runs(raw))
-    return sketches.key_cardinality(store.read(summaries.schema))
+    path = new_workspace(spark, "key_sketches")
+    record_key_sketches(load_raw(spark, data_dir, COMMENT), path)
+    return estimate_key_cardinality(spark, path)

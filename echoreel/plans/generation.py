@@ -40,9 +40,9 @@ def answer_typed_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like ``answer_questions``, but from text alone: comments and questions are embedded first."""
     root, encoder = new_workspace(spark, "typed_answers"), sentence_encoder(spark)
     videos, comments = videos_and_comments(spark, data_dir)
-    saved = corpus.build_comment_corpus(videos, comments, f"{root}/corpus", encoder)
+    corpus.build_comment_corpus(videos, comments, f"{root}/corpus", encoder)
     asked = corpus.embed_questions(typed_questions(spark, data_dir), encoder)
-    vectors = corpus.as_vector_table(saved)
+    vectors = corpus.load_vector_table(spark, f"{root}/corpus")
     return answers.answer_questions(asked, vectors, _WRITER, f"{root}/answers")
 
 
@@ -96,8 +96,9 @@ def expand_query_with_image(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrieve_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The guide rows that each chat answer rests on, and how far they are from the request."""
-    index = guides.index_documents(guide_documents(spark, data_dir), new_workspace(spark, "index"))
-    hits = guides.retrieve_chunks(guides.embed_requests(_turns(spark, data_dir)), index)
+    path = new_workspace(spark, "guide_index")
+    guides.index_documents(guide_documents(spark, data_dir), path)
+    hits = guides.retrieve_chunks(guides.embed_requests(_turns(spark, data_dir)), path)
     return hits.withColumnRenamed("score", "distance")
 
 

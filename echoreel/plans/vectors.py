@@ -95,7 +95,7 @@ def nearest_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the archive as an index, and find each question's three nearest in the saved copy."""
     questions, vectors = questions_and_vectors(spark, data_dir)
     entries = search.searchable(vectors, "comment_text").drop("video_id", "title")
-    index = snapshot_table(entries, new_workspace(spark, "index"))
+    index = snapshot_table(embedding.pack_vectors(entries), new_workspace(spark, "index"))
     hits = search.nearest_by_distance(questions, index)
     distance = F.col("score").alias("distance")
     return hits.select("question_id", "hit_rank", "vector_id", distance, "comment_text")

@@ -87,16 +87,22 @@ def cached(*frames: DataFrame) -> Iterator[None]:
             frame.unpersist()
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """For the length of a block, apply those of some SQL settings that the user has not chosen."""
+def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of some SQL settings that the user has not chosen, and return their names."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])
+    return unset
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Like ``apply_defaults``, for the length of a block."""
+    applied = apply_defaults(spark, settings)
     try:
         yield
     finally:
-        for name in unset:
+        for name in applied:
             spark.conf.unset(name)
 
 

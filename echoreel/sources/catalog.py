@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from echoreel.operators.embedding import dimensions_of, with_dimensions
+from echoreel.operators.frames import union_parts
 from echoreel.session import new_workspace
 from echoreel.sources.runs import RunStore
 
@@ -33,8 +35,10 @@ def catalog_register(store: RunStore, table: str, schema: StructType) -> None:
 
 
 def sink_table_replace(df: DataFrame, table: str) -> DataFrame:
-    """Replace a warehouse table, and return it as read back by name."""
-    df.write.format("parquet").mode("overwrite").saveAsTable(table)
+    """Replace a warehouse table of vectors, and return it as read back by name."""
+    # The values of a vector rarely repeat, so a dictionary for each column would only cost time.
+    writer = df.write.format("parquet").option("parquet.enable.dictionary", False)
+    writer.mode("overwrite").saveAsTable(table)
     return df.sparkSession.table(table)
 
 
@@ -46,17 +50,10 @@ def scan_table_sql(
     ``limit`` keeps only that many rows of each length, those with the lowest ``vector_id``. It
     trades completeness for time and is off by default.
     """
-    query = "SELECT * FROM IDENTIFIER(:table) WHERE array_contains(:lengths, array_size(embedding))"
-
-    def with_lengths(wanted: Sequence[int]) -> DataFrame:
-        return spark.sql(query, args={"table": table, "lengths": list(wanted)})
-
-    rows = spark.table(table).limit(0)
-    if limit is None:
-        return with_lengths(lengths) if lengths else rows
-    for length in lengths:
-        rows = rows.union(with_lengths([length]).orderBy("vector_id").limit(limit))
-    return rows
+    rows = spark.sql("SELECT * FROM IDENTIFIER(:table)", args={"table": table})
+    if limit is None or not lengths:
+        return rows.where(dimensions_of(rows).isin(list(lengths)))
+    return union_parts(with_dimensions(rows, n).orderBy("vector_id").limit(limit) for n in lengths)
 
 
 def _quoted(text: str) -> str:

@@ -85,13 +85,8 @@ def parse_json_files(files: DataFrame, schema: StructType) -> DataFrame:
 
 
 def many_small_files(spark: SparkSession) -> AbstractContextManager:
-    """Settings for thousands of small files, which Spark would list with a task for each."""
-    listing_tasks = spark.sparkContext.defaultParallelism
-    settings = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
-        "spark.sql.files.openCostInBytes": "256k",
-    }
-    return session_settings(spark, settings)
+    """Within the block a task may read hundreds of tiny files, instead of 32."""
+    return session_settings(spark, {"spark.sql.files.openCostInBytes": "256k"})
 
 
 def _binary_files(reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:

@@ -52,6 +52,10 @@ class RunStore:
     path: str
     file_format: str = "parquet"
 
+    def create(self) -> None:
+        """Make the store readable, as an empty table if it has no runs yet."""
+        Folder(self.spark, self.path).create()
+
     def location(self, run_id: str) -> str:
         """The folder of one run."""
         return f"{self.path}/{run_folder_name(run_id)}"
@@ -69,7 +73,7 @@ class RunStore:
         redone with an empty result would keep its old ones. Each folder is therefore marked first;
         where the mark survives the write, the run is overwritten with no rows.
         """
-        Folder(self.spark, self.path).create()
+        self.create()
         folders = [Folder(self.spark, self.location(run_id)) for run_id in run_ids]
         for folder in folders:
             folder.write(_AWAITING_ROWS)

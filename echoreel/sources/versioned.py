@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from echoreel.operators.joins import BROADCAST_IDS, are_few, broadcast_if_few
 from echoreel.sources.folders import Folder
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
@@ -61,6 +62,7 @@ class KeyedTable:
     path: str
     keys: Sequence[str]
     max_changes: int = 16
+    broadcast_keys: int = BROADCAST_IDS
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -73,7 +75,8 @@ class KeyedTable:
         if not changes:
             return rows
         log = _read(self.spark, *changes)
-        untouched = rows.join(log.select(*self.keys), list(self.keys), "left_anti")
+        changed = broadcast_if_few(log.select(*self.keys), self.broadcast_keys)
+        untouched = rows.join(changed, list(self.keys), "left_anti")
         if len(changes) > 1:
             # Folder names sort in commit order, so the greatest path holds a key's last change.
             last = F.max_by(F.struct(*log.columns), "_metadata.file_path").alias("last")
@@ -101,6 +104,12 @@ class KeyedTable:
         if len(versions) >= self.max_changes:
             self.replace(self.read())
 
+    def optimize_for_reading(self) -> None:
+        """Fold the changes in now if they are so many that every read would shuffle the table."""
+        _, *changes = _existing_versions(self.spark, self.path)
+        if changes and not are_few(_read(self.spark, *changes), self.broadcast_keys):
+            self.replace(self.read())
+
 
 def _commit(rows: DataFrame, path: str, kind: str) -> str:
     taken = _version_names(rows.sparkSession, path)

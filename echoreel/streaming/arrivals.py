@@ -11,12 +11,7 @@ from echoreel.operators.curation import curate
 from echoreel.operators.frames import union_parts
 from echoreel.operators.quality import DEFAULT_RULES, RuleSets, evaluate_rules
 from echoreel.session import cached, in_parallel
-from echoreel.sources.json_files import (
-    WHOLE_FILE_BYTES,
-    delivered_files,
-    many_small_files,
-    parse_json_files,
-)
+from echoreel.sources.json_files import WHOLE_FILE_BYTES, delivered_files, parse_json_files
 from echoreel.sources.runs import run_id_of_file
 from echoreel.streaming.queries import (
     FILES_PER_BATCH,
@@ -43,10 +38,14 @@ def curate_on_arrival(
 
     Records go to ``<output_root>/records/<dataset>`` and rule results to
     ``<output_root>/quality/<dataset>``, both with their ``source_file`` and ``run_id``. A file with
-    nothing to keep fails all its rules. Each file is stored exactly once, also across restarts.
+    nothing to keep fails all its rules, except that Spark never reports a file of zero bytes. Each
+    file is stored exactly once, also across restarts.
     """
 
-    def curate_batch(files: DataFrame, batch_id: int) -> None:
+    def curate_batch(batch: DataFrame, batch_id: int) -> None:
+        # Spark gives a task only 32 files, however small they are.
+        files = batch.coalesce(int(spark.conf.get("spark.sql.shuffle.partitions")))
+
         def curate_dataset(dataset: Dataset) -> None:
             own = files.where(F.col("source_file").contains(f"/{dataset.name}/run_id="))
             readable = parse_json_files(own, dataset.delivered_schema).drop("corrupt_text")
@@ -61,8 +60,7 @@ def curate_on_arrival(
             in_parallel(files.sparkSession, curate_dataset, DATASETS)
 
     files = delivered_files(file_stream(spark, files_per_batch), landing_root, whole_file_bytes)
-    with many_small_files(spark):
-        return start_query(files, curate_batch, checkpoint, interval)
+    return start_query(files, curate_batch, checkpoint, interval)
 
 
 def arrived_records(spark: SparkSession, output_root: str) -> DataFrame:

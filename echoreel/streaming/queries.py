@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
-from echoreel.session import session_settings
+from echoreel.session import apply_defaults, session_settings
 from echoreel.sources.folders import Folder
 from echoreel.sources.versioned import KeyedTable
 
 FILES_PER_BATCH = 100_000
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # Records are never too late here, so state is kept for good and must not be limited by the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -26,7 +27,12 @@ _STATE_ON_DISK = {
 
 
 def file_stream(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
-    """A reader that takes every new file; by default Spark ignores one that is a week late."""
+    """A reader that takes every new file; by default Spark ignores one that is a week late.
+
+    Spark would also look up the files of each batch with a task per file. The setting that prevents
+    this stays in the session, since the stream reads it for as long as it runs.
+    """
+    apply_defaults(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)})
     return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 

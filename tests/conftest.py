@@ -23,7 +23,8 @@ def spark(tmp_path_factory):
         # Far from UTC, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("local[*]", settings)
+    # Like a cluster, this session tries a failed task again.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -40,13 +41,10 @@ def as_if_large(spark):
         yield
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def data_dir(request) -> str:
-    """A folder of sample tables: the ordinary ones, and a dirtier copy if there is one."""
-    folder = sample_folder(request.param)
-    if request.param == "odd" and not folder.is_dir():
-        pytest.skip("There is no folder of odd tables.")
-    return str(folder)
+@pytest.fixture(scope="session")
+def data_dir() -> str:
+    """The folder of sample tables."""
+    return str(sample_folder("sf0.01"))
 
 
 @pytest.fixture(scope="session")

@@ -120,4 +120,6 @@ def _same(a, b) -> bool:
         return a.keys() == b.keys() and all(_same(a[name], b[name]) for name in a)
     if isinstance(a, list):
         return len(a) == len(b) and all(map(_same, a, b))
-    return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) if isinstance(a, float) else a == b
+    if isinstance(a, float):
+        return math.isnan(b) if math.isnan(a) else math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    return a == b

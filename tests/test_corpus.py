@@ -1,5 +1,7 @@
 """Building, refreshing and searching embedded corpora. The small tables are made up."""
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
@@ -49,6 +51,20 @@ def test_a_refresh_equals_a_rebuild_but_encodes_only_new_text(spark, tmp_path):
     assert sorted(text for call in calls() for text in call) == ["edited", "new"]
 
 
+def test_a_corpus_is_whole_although_a_worker_dies_while_it_is_built(spark, tmp_path):
+    def dies_once(texts):
+        try:
+            (tmp_path / "died").touch(exist_ok=False)
+        except FileExistsError:
+            return HashingEncoder()(texts)
+        os._exit(1)
+
+    current = tables(spark, {"v": None}, {str(n): ("v", f"text {n}") for n in range(200)})
+    retried = build_comment_corpus(*current, f"{tmp_path}/retried", dies_once)
+    assert (tmp_path / "died").exists()
+    assert_same_rows(retried, build_comment_corpus(*current, f"{tmp_path}/undisturbed"))
+
+
 def test_typed_questions_find_comments_with_their_wording(spark, tmp_path):
     comments = {"song": ("v", "冬にぴったりの曲"), "live": ("v", "ライブ最高"), "blank": ("v", " ")}
     build_comment_corpus(*tables(spark, {"v": "title"}, comments), str(tmp_path))

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from echoreel.operators.skew import salted_join
+from echoreel.operators.joins import salted_join
 from echoreel.plans import audit, curation, engagement, generation, ingest, text, vectors
 from tests.support import assert_same_rows, largest_share, plan_of
 

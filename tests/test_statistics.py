@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from echoreel.jobs.cardinality import estimate_key_cardinality, record_key_sketches
 from echoreel.jobs.likes import fit_like_model, score_likes
 from echoreel.operators import sketches, statistics
 from echoreel.operators.engagement import comment_distribution
@@ -84,12 +85,13 @@ def test_estimated_quartiles_are_values_of_about_the_right_rank(spark):
         assert values.tolist().index(found[name]) / len(values) == pytest.approx(share, abs=0.002)
 
 
-def test_sketches_count_a_value_of_several_runs_once(spark):
+def test_sketches_count_a_value_of_several_runs_once(spark, tmp_path):
     rows = [("r1", str(n), None) for n in range(30_000)]
     rows += [("r2", str(n), "") for n in range(20_000, 60_000)]
     raw = spark.createDataFrame(rows, "run_id string, many string, few string")
-    estimates = sketches.key_cardinality(sketches.key_sketches(raw, ["many", "few"]))
-    assert tuples_of(estimates) == [
+    for run in ("r1", "r2"):
+        record_key_sketches(raw.where(F.col("run_id") == run), str(tmp_path), ["many", "few"])
+    assert tuples_of(estimate_key_cardinality(spark, str(tmp_path))) == [
         ("r1", "few", 0, 0, 0),
         ("r1", "many", 30_000, pytest.approx(30_000, 0.03), pytest.approx(30_000, 0.03)),
         ("r2", "few", 40_000, 1, 1),

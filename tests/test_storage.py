@@ -105,6 +105,20 @@ def test_a_keyed_table_follows_upserts_and_deletes_across_compaction(spark, tmp_
     assert len(list(tmp_path.glob("*-snapshot"))) == 2
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_changed_keys_are_broadcast_while_few_and_folded_in_when_many(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], broadcast_keys=1)
+    table.replace(keyed(spark, a=1, b=2, c=3))
+    table.apply(keyed(spark, a=4))
+    table.optimize_for_reading()
+    assert "BroadcastHashJoin" in plan_of(table.read())
+    table.apply(keyed(spark, b=5))
+    assert "SortMergeJoin" in plan_of(table.read())
+    table.optimize_for_reading()
+    assert "Join" not in plan_of(table.read())
+    assert tuples_of(table.read()) == [("a", 4), ("b", 5), ("c", 3)]
+
+
 def test_a_stopped_update_leaves_the_table_readable(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.apply(keyed(spark, a=1))

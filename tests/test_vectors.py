@@ -11,9 +11,12 @@ from echoreel.operators.embedding import (
     columns_to_vector,
     filter_valid_vectors,
     normalize_vectors,
+    pack_vectors,
+    unpack_vectors,
     vector_to_columns,
 )
 from echoreel.operators.geometry import embedding_health, principal_directions
+from echoreel.operators.search import nearest
 from echoreel.plans import vectors as vector_queries
 from echoreel.plans.vectors_sql import UNIT_VECTORS
 from tests.support import DAMAGED_VECTORS, MISFIT_VECTORS, tuples_of, vector_table
@@ -39,6 +42,13 @@ def test_vectors_survive_the_wide_layout(spark):
     assert tuples_of(columns_to_vector(wide)) == [(0, values)]
 
 
+def test_packed_vectors_unpack_exactly_and_are_searched_alike(spark):
+    vectors = vector_table(spark, np.random.default_rng(0).normal(size=(50, 5)))
+    asked, packed = vectors.withColumnRenamed("vector_id", "question_id"), pack_vectors(vectors)
+    assert tuples_of(unpack_vectors(packed)) == tuples_of(vectors)
+    assert tuples_of(nearest(asked, packed, 3)) == tuples_of(nearest(asked, vectors, 3))
+
+
 def test_the_mean_pair_cosine_equals_that_of_all_pairs(spark):
     sound = np.array([[1, 2, 2], [1, 2, 2], [0, 3, 4], [-1, 0, 0]], float)
     units = sound / np.linalg.norm(sound, axis=1)[:, None]
