@@ -83,9 +83,11 @@ def curate_deliveries(
     report_root: str,
     database: str | None = None,
     rules: RuleSets = DEFAULT_RULES,
+    run_id: str | None = None,
 ) -> DataFrame:
-    """Curate delivered JSON files, and publish the runs that pass all rules."""
-    return curate_landed_files(spark, landing_root, curated_root, report_root, database, rules)
+    """Curate the delivered JSON files of one run or all, and publish the runs that pass."""
+    roots = (landing_root, curated_root, report_root)
+    return curate_landed_files(spark, *roots, database, rules, run_id)
 
 
 def watch_deliveries(

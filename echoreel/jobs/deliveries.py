@@ -11,6 +11,7 @@ from echoreel.jobs.curate import check_and_write, curation_outcome, register_cur
 from echoreel.operators.frames import union_parts
 from echoreel.operators.quality import DEFAULT_RULES, RuleSets
 from echoreel.session import cached, in_parallel
+from echoreel.sources.folders import Folder
 from echoreel.sources.json_files import delivered_files, many_small_files, parse_json_files
 from echoreel.sources.runs import RunStore, run_id_of_file
 
@@ -29,21 +30,26 @@ def curate_landed_files(
     report_root: str,
     database: str | None = None,
     rules: RuleSets = DEFAULT_RULES,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Curate the files at ``<landing_root>/<dataset>/run_id=<id>/``, as lines or as arrays.
 
     All three datasets of a run are validated before any is written, and a run that fails a rule is
     not written at all; other runs are not affected. Reports and unreadable input are stored for
-    every run. Returns, per run and dataset, what was read, kept and published.
+    every run. With a ``run_id``, only that run's files are read.
+
+    Returns, per run and dataset, what was read, kept and published.
     """
     landings = {d.name: RunStore(spark, f"{landing_root}/{d.name}") for d in DATASETS}
-    run_ids = sorted({run for landing in landings.values() for run in landing.run_ids()})
+    delivered = {run for landing in landings.values() for run in landing.run_ids()}
+    run_ids = sorted(delivered) if run_id is None else [run_id]
 
     def scan(dataset: Dataset) -> DataFrame:
+        landing = landings[dataset.name]
+        folder = Folder(spark, landing.path if run_id is None else landing.location(run_id))
         # A dataset that nobody has delivered yet must fail its rules, not the job.
-        landings[dataset.name].create()
-        files = delivered_files(spark.read, landings[dataset.name].path)
-        rows = parse_json_files(files, dataset.delivered_schema)
+        folder.create()
+        rows = parse_json_files(delivered_files(spark.read, folder.path), dataset.delivered_schema)
         undelivered = {name: F.lit(None).cast("string") for name in dataset.added_by_ingest}
         return rows.withColumns({"run_id": run_id_of_file(F.col("source_file")), **undelivered})
 

@@ -1,74 +1,72 @@
-"""Following page tokens, to find playlists that were not collected to their end."""
+"""Following page tokens, to find playlists that were not collected to their end.
+
+A *stretch* is one or more consecutive pages. It is named by its first ``page``, leads to a
+``next_page``, and counts its ``pages`` and their ``items``. A playlist of few stretches is followed
+within one row. A longer one is first shortened by joins, so that no task ever holds all its pages.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Mapping
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from echoreel.functions.numbers import or_zero
+from echoreel.operators.joins import broadcast_if_few
 from echoreel.operators.responses import PLAYLIST_ITEMS, latest_pages
-from echoreel.session import checkpointed
+from echoreel.session import checkpointed, new_workspace
+from echoreel.sources.versioned import snapshot_table
 
-# Playlists with at most this many pages are followed within a single row.
-SHORT_PLAYLIST_PAGES = 50_000
+STRETCHES_PER_ROW = 50_000
 
 _PLAYLIST = ["run_id", "playlist_id"]
-_PAGE = [*_PLAYLIST, "page"]
 _FIRST_PAGE = "first"
 
 
 def follow_playlist_pages(
-    responses: DataFrame, short_playlist_pages: int = SHORT_PLAYLIST_PAGES
+    responses: DataFrame, stretches_per_row: int = STRETCHES_PER_ROW
 ) -> DataFrame:
     """Per run and playlist: how the chain from its first page ends, and what lies on and off it.
 
     ``ending`` is ``complete`` at a page without a next token, ``missing`` when the wanted page was
     never stored, and ``loop`` when it was already visited.
     """
-    pages = checkpointed(
+    if stretches_per_row < 2:
+        raise ValueError("A chain that loops cannot be shortened to fewer than two stretches.")
+    stretches = checkpointed(
         latest_pages(responses, PLAYLIST_ITEMS).select(
             "run_id",
             F.col("request_key").alias("playlist_id"),
             F.coalesce(_page_name("page_token"), F.lit(_FIRST_PAGE)).alias("page"),
             _page_name("next_page_token").alias("next_page"),
+            F.lit(1).alias("pages"),
             F.size("items").alias("items"),
         )
     )
-    sizes = pages.groupBy(*_PLAYLIST).agg(F.count("*").alias("pages"))
-    long_playlists = sizes.where(F.col("pages") > short_playlist_pages)
-    reached = _walk(pages.join(long_playlists, _PLAYLIST, "left_anti"))
-    if not long_playlists.isEmpty():
-        reached = reached.unionByName(_leap(pages.join(long_playlists, _PLAYLIST, "left_semi")))
-
-    chains = reached.groupBy(*_PLAYLIST).agg(
-        F.count("*").alias("reached"),
-        F.sum("items").alias("items"),
-        F.count("next_page").alias("links"),
-        F.count_distinct("next_page").alias("targets"),
-    )
-    # Nothing links to a first page, so a chain loops exactly when two of its links share a target.
-    ending = (
-        F.when(F.col("links") < F.col("reached"), "complete")
-        .when(F.col("targets") < F.col("links"), "loop")
-        .otherwise("missing")
-    )
+    stored = stretches.groupBy(*_PLAYLIST).agg(F.count("*").alias("stored"))
+    too_long = _longer_than(stretches, stretches_per_row)
+    if not too_long.isEmpty():
+        too_long = broadcast_if_few(too_long)
+        shortened = _shorten(stretches.join(too_long, _PLAYLIST, "left_semi"), stretches_per_row)
+        stretches = stretches.join(too_long, _PLAYLIST, "left_anti").unionByName(shortened)
+
     requested = (
         responses.where(F.col("endpoint") == PLAYLIST_ITEMS)
         .select("run_id", F.col("request_key").alias("playlist_id"))
         .distinct()
     )
     return (
-        requested.join(sizes, _PLAYLIST, "left")
-        .join(chains, _PLAYLIST, "left")
+        requested.join(stored, _PLAYLIST, "left")
+        .join(_chains(stretches), _PLAYLIST, "left")
         .select(
             *_PLAYLIST,
-            ending.alias("ending"),
-            or_zero("reached").alias("pages_reached"),
-            or_zero("items").alias("items_reached"),
-            (or_zero("pages") - or_zero("reached")).alias("pages_unreached"),
+            F.coalesce("chain.ending", F.lit("missing")).alias("ending"),
+            or_zero("chain.pages").alias("pages_reached"),
+            or_zero("chain.items").alias("items_reached"),
+            (or_zero("stored") - or_zero("chain.pages")).alias("pages_unreached"),
         )
     )
 
@@ -78,40 +76,62 @@ def _page_name(token: str) -> Column:
     return F.concat(F.lit("token:"), token)
 
 
-def _walk(pages: DataFrame) -> DataFrame:
-    """The reached pages of short playlists, each of which is followed within one row."""
-    page = F.struct("page", "next_page", "items")
-    playlists = pages.groupBy(*_PLAYLIST).agg(F.collect_list(page).alias("stored"))
+def _longer_than(stretches: DataFrame, most: int) -> DataFrame:
+    return stretches.groupBy(*_PLAYLIST).count().where(F.col("count") > most).drop("count")
 
-    @F.arrow_udf("array<struct<page: string, next_page: string, items: int>>")
-    def chains(stored: pa.Array) -> pa.Array:
-        return pa.array([list(_chain(playlist)) for playlist in stored.to_pylist()], stored.type)
 
-    return playlists.select(*_PLAYLIST, F.inline(chains("stored")))
+def _chains(stretches: DataFrame) -> DataFrame:
+    """Each playlist's ``chain``: how it ends, and the pages and items along it."""
 
+    @F.arrow_udf("ending string, pages long, items long")
+    def follow(playlists: pa.Array) -> pa.Array:
+        chain = pa.struct([("ending", pa.string()), ("pages", pa.int64()), ("items", pa.int64())])
+        return pa.array(map(_follow, playlists.to_numpy(zero_copy_only=False)), chain)
 
-def _chain(pages: list[dict]) -> Iterator[dict]:
-    unvisited = {page["page"]: page for page in pages}
-    wanted = _FIRST_PAGE
-    while page := unvisited.pop(wanted, None):
-        yield page
-        wanted = page["next_page"]
+    gathered = F.collect_list(F.struct("page", "next_page", "pages", "items")).alias("stretches")
+    playlists = stretches.groupBy(*_PLAYLIST).agg(gathered)
+    return playlists.select(*_PLAYLIST, follow("stretches").alias("chain"))
 
 
-def _leap(pages: DataFrame) -> DataFrame:
-    """The reached pages of playlists of any length, by pointer doubling.
+def _follow(stretches: Iterable[Mapping]) -> tuple[str, int, int]:
+    by_page = {stretch["page"]: stretch for stretch in stretches}
+    visited, wanted = set(), _FIRST_PAGE
+    while wanted in by_page and wanted not in visited:
+        visited.add(wanted)
+        wanted = by_page[wanted]["next_page"]
+    ending = "complete" if wanted is None else "loop" if wanted in visited else "missing"
+    pages, items = (sum(by_page[page][name] for page in visited) for name in ("pages", "items"))
+    return ending, pages, items
 
-    After pass i, ``reached`` holds the first 2^i pages of each chain and ``leaps`` leads 2^i pages
-    ahead. A million pages take 20 passes, each a join on single pages, so no task holds them all.
+
+def _shorten(stretches: DataFrame, most: int) -> DataFrame:
+    """Shorten playlists to ``most`` stretches with the same chains (Miller and Reif, 1985).
+
+    Each pass drops the stretches that nothing leads to. It also appends a stretch to its only
+    predecessor if their coin tosses allow, which keeps that predecessor from being appended at the
+    same time. About a quarter of the stretches go in every pass.
     """
-    reached = checkpointed(pages.where(F.col("page") == _FIRST_PAGE).select(*_PAGE))
-    leaps = pages.select(*_PAGE, F.col("next_page").alias("target"))
-    while True:
-        ahead = reached.join(leaps, _PAGE).select(*_PLAYLIST, F.col("target").alias("page"))
-        new = checkpointed(ahead.dropna().distinct().join(reached, _PAGE, "left_anti"))
-        if new.isEmpty():
-            return pages.join(reached, _PAGE, "left_semi")
-        reached = reached.unionByName(new)
-        onward = leaps.toDF(*_PLAYLIST, "target", "beyond")
-        doubled = leaps.dropna().join(onward, [*_PLAYLIST, "target"])
-        leaps = checkpointed(doubled.select(*_PAGE, F.col("beyond").alias("target")))
+    page, before = F.col("page"), F.col("before")
+    leads_elsewhere = ~page.eqNullSafe(F.col("next_page"))
+    workspace = new_workspace(stretches.sparkSession, "stretches")
+    for toss in count():
+        links = (
+            stretches.where(leads_elsewhere)
+            .groupBy(F.col("next_page").alias("page"), *_PLAYLIST)
+            .agg(F.count("*").alias("links"), F.max(page).alias("before"))
+        )
+        coins_allow = (F.xxhash64(F.lit(toss), before) < 0) & (F.xxhash64(F.lit(toss), page) >= 0)
+        appended = (page != _FIRST_PAGE) & (F.col("links") == 1) & leads_elsewhere & coins_allow
+        shorter = (
+            stretches.join(links, ["page", *_PLAYLIST], "left")
+            .where((page == _FIRST_PAGE) | (F.col("links") > 0))
+            .groupBy(F.when(appended, before).otherwise(page).alias("page"), *_PLAYLIST)
+            .agg(
+                F.max_by("next_page", appended).alias("next_page"),
+                *(F.sum(name).alias(name) for name in ("pages", "items")),
+            )
+        )
+        # A checkpoint would keep Spark's estimate of the size, which every join squares.
+        stretches = snapshot_table(shorter, workspace)
+        if _longer_than(stretches, most).isEmpty():
+            return stretches

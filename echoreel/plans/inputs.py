@@ -1,13 +1,15 @@
-"""The tables that most queries start from."""
+"""The tables and models that the named queries start from."""
 
 from __future__ import annotations
 
 import logging
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
 from echoreel.datasets import COMMENT, VIDEO, Dataset
-from echoreel.models import Encoder
+from echoreel.models import Analyzer, Encoder
+from echoreel.models.analyzers import analyze_by_script
 from echoreel.models.encoders import HashingEncoder, OnnxSentenceEncoder
 from echoreel.operators.curation import curate, current_rows
 from echoreel.sources.guides import rows_as_documents
@@ -17,6 +19,8 @@ logger = logging.getLogger(__name__)
 
 # The session setting that names the folder of a pretrained sentence model.
 SENTENCE_MODEL_SETTING = "spark.echoreel.sentenceModel"
+# The session setting that names a morphological analyser, as ``package.module:name``.
+ANALYZER_SETTING = "spark.echoreel.analyzer"
 
 
 def curated(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
@@ -63,3 +67,11 @@ def sentence_encoder(spark: SparkSession) -> Encoder:
         return OnnxSentenceEncoder(folder)
     logger.warning("%s is not set; matching by wording, not meaning.", SENTENCE_MODEL_SETTING)
     return HashingEncoder()
+
+
+def word_analyzer(spark: SparkSession) -> Analyzer:
+    """The analyser that the session names, or else the one that needs no dictionary."""
+    if name := spark.conf.get(ANALYZER_SETTING, None):
+        return resolve_name(name)
+    logger.warning("%s is not set; words end where the script changes.", ANALYZER_SETTING)
+    return analyze_by_script

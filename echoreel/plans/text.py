@@ -9,12 +9,10 @@ from echoreel.datasets import COMMENT
 from echoreel.functions import text as cleaners
 from echoreel.jobs import sentiment, topics
 from echoreel.jobs import words as word_jobs
-from echoreel.models import Analyzer
-from echoreel.models.analyzers import analyze_by_script
 from echoreel.operators import chunking, words
 from echoreel.operators.nouns import extract_terms
 from echoreel.operators.sketches import dominant_words
-from echoreel.plans.inputs import current, guide_documents, videos_and_comments
+from echoreel.plans.inputs import current, guide_documents, videos_and_comments, word_analyzer
 from echoreel.session import checkpointed, new_workspace
 from echoreel.sources.tables import load_spread, load_table
 
@@ -47,11 +45,9 @@ def extract_nouns(spark: SparkSession, data_dir: str) -> DataFrame:
     return _nouns(spark, data_dir).select("comment_id", "nouns", "token_count")
 
 
-def analyze_morphology(
-    spark: SparkSession, data_dir: str, analyzer: Analyzer = analyze_by_script
-) -> DataFrame:
-    """The nouns that an analyser finds in every cleaned comment, unknown words included."""
-    return extract_terms(clean_text_strict(spark, data_dir), "clean_text", analyzer)
+def analyze_morphology(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nouns that the session's analyser finds in every comment, unknown words included."""
+    return extract_terms(clean_text_strict(spark, data_dir), "clean_text", word_analyzer(spark))
 
 
 def noun_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,13 @@ from pyspark.sql.types import StructType
 from echoreel.operators.embedding import dimensions_of, with_dimensions
 from echoreel.operators.frames import union_parts
 from echoreel.session import new_workspace
+from echoreel.sources.folders import Folder
 from echoreel.sources.runs import RunStore
 
 
 def new_database(spark: SparkSession, label: str) -> str:
     """Create a database of its own in a new workspace, and return its name."""
-    location = new_workspace(spark, label)
+    location = Folder(spark, new_workspace(spark, label)).full_path()
     name = location.rsplit("/", 1)[1]
     spark.sql(f"CREATE DATABASE {name} LOCATION {_quoted(location)}")
     return name
@@ -24,13 +26,20 @@ def new_database(spark: SparkSession, label: str) -> str:
 def catalog_register(store: RunStore, table: str, schema: StructType) -> None:
     """Make a store's run folders queryable as ``table``, including runs written since last time.
 
-    The table is external: no data is copied, and registering again is harmless.
+    The table is external: no data is copied, and registering again is harmless. A name that
+    already stands for other files is an error.
     """
+    # The catalog would look for a relative location in the warehouse folder.
+    location = Folder(store.spark, store.path).full_path()
     columns = StructType([f for f in schema if f.name != "run_id"]).toNullable().toDDL()
     store.spark.sql(
         f"""CREATE TABLE IF NOT EXISTS IDENTIFIER({_quoted(table)}) ({columns}, run_id STRING)
-        USING {store.file_format} PARTITIONED BY (run_id) LOCATION {_quoted(store.path)}"""
+        USING {store.file_format} PARTITIONED BY (run_id) LOCATION {_quoted(location)}"""
     )
+    description = store.spark.sql(f"DESCRIBE EXTENDED IDENTIFIER({_quoted(table)}) AS JSON")
+    registered = json.loads(description.first()[0]).get("location")
+    if not registered or Folder(store.spark, registered).full_path() != location:
+        raise ValueError(f"{table} already stands for {registered}, not for {location}.")
     store.spark.catalog.recoverPartitions(table)
 
 

@@ -13,6 +13,10 @@ class Folder:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def full_path(self) -> str:
+        """The path with its file system, and no longer relative to the working directory."""
+        return self._fs.makeQualified(self._path).toString()
+
     def create(self) -> None:
         """Make sure that the folder exists."""
         self._fs.mkdirs(self._path)

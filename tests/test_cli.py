@@ -1,12 +1,16 @@
-"""The commands, chained as a scheduler would run them. The question and guide are made up."""
+"""The commands, chained as a scheduler would run them. The small inputs are made up."""
 
 import shlex
 
 import pytest
 
 from echoreel.cli import COMMANDS, main
+from echoreel.datasets import COMMENT, DATASETS
+from echoreel.jobs.curate import curated_store
+from echoreel.jobs.reports import QUALITY
 from echoreel.sources.catalog import new_database
 from echoreel.sources.versioned import load_snapshot
+from tests import api
 from tests.support import sample_folder, tuples_of, write_file
 
 STAND_INS = "echoreel.models.stand_ins"
@@ -47,6 +51,22 @@ def test_from_stored_responses_to_answers(spark, tmp_path, capsys):
         assert tuples_of(replies, "question_id", "error") == [(number, None)]
 
 
+def test_a_landed_run_is_held_back_by_stricter_rules(spark, tmp_path):
+    root, rules = tmp_path, f"--rules {tmp_path}/rules.json"
+    api.stored(spark, *api.whole_run("r1"), *api.whole_run("r2")).write.parquet(f"{root}/api")
+    write_file(root / "rules.json", '{"video": [{"kind": "is_complete", "column": "title"}]}')
+    inputs = " ".join(f"--{d.name}-path {root}/raw/{d.name}/run_id=r1" for d in DATASETS)
+    outputs = f"--curated-root {root}/curated --report-root {root}/reports"
+
+    run(f"ingest --responses {root}/api --raw-root {root}/raw")
+    run(f"curate {inputs} {outputs} --run-id r1 {rules} --block-failing-runs")
+    run(f"curate-deliveries --landing-root {root}/raw {outputs} --run-id r2")
+
+    assert curated_store(spark, f"{root}/curated", COMMENT).run_ids() == ["r2"]
+    failed = QUALITY.read(spark, f"{root}/reports").where("NOT passed")
+    assert tuples_of(failed, "run_id", "column_name") == [("r1", "title")]
+
+
 def test_from_csv_guides_to_chat_replies(spark, tmp_path):
     write_file(tmp_path / "csv" / "town.csv", "item,bin\nbottle,glass\n")
     turns, index = sample_folder("sf0.001") / "chat_turns.parquet", f"--index-path {tmp_path}/index"

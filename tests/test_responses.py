@@ -1,12 +1,16 @@
 """From stored API responses to records. The responses are made up, some broken on purpose."""
 
+import random
+
+import duckdb
 import pytest
 
 from echoreel.operators import collection, responses
 from echoreel.operators.paging import follow_playlist_pages
+from echoreel.plans.ingest_sql import PLAYLIST_ENDINGS
 from echoreel.session import session_settings
 from tests import api
-from tests.support import plan_of, tuples_of, utc
+from tests.support import assert_same_rows, plan_of, tuples_of, utc
 
 UNREADABLE = [None, "", "<html>", '{"items": [{"id": "cut"}', '{"items": []} trailing']
 REFUSED = ['{"error": {"code": 403}}', '{"items": {"id": "a"}}', '[{"items": []}]']
@@ -89,8 +93,8 @@ def test_the_join_of_a_very_long_playlist_is_split(spark, as_if_large):
         assert "skew=true" in plan_of(uploads)
 
 
-@pytest.mark.parametrize("short_playlist_pages", [100, 1], ids=["in one row", "by joins"])
-def test_page_tokens_are_followed_to_their_end(spark, short_playlist_pages):
+@pytest.mark.parametrize("stretches_per_row", [100, 2], ids=["in one row", "shortened first"])
+def test_page_tokens_are_followed_to_their_end(spark, stretches_per_row):
     links = {
         "whole": {None: "1", **{str(n): str(n + 1) for n in range(1, 6)}, "6": "", "stray": "1"},
         "gap": {None: "1", "1": "2", "3": None},
@@ -105,7 +109,7 @@ def test_page_tokens_are_followed_to_their_end(spark, short_playlist_pages):
         for token, following in chain.items()
     ]
     stored = api.stored(spark, *pages, api.playlist("failed", [], body=None))
-    assert tuples_of(follow_playlist_pages(stored, short_playlist_pages).drop("run_id")) == [
+    assert tuples_of(follow_playlist_pages(stored, stretches_per_row).drop("run_id")) == [
         ("circle", "loop", 4, 6, 0),
         ("failed", "missing", 0, 0, 0),
         ("gap", "missing", 2, 2, 1),
@@ -114,3 +118,18 @@ def test_page_tokens_are_followed_to_their_end(spark, short_playlist_pages):
         ("single", "complete", 1, 2, 0),
         ("whole", "complete", 7, 12, 1),
     ]
+
+
+def test_shortening_keeps_the_chains_of_randomly_linked_pages(spark):
+    chance, tokens = random.Random(0), [None, *map(str, range(60))]
+    pages = [
+        api.playlist(f"p{n}", ["v"] * chance.randrange(3), following, page_token=token)
+        for n in range(40)
+        for token, following in zip(tokens, chance.choices([*tokens, "lost"], k=len(tokens)))
+    ]
+    stored = api.stored(spark, *pages)
+    with duckdb.connect() as connection:
+        connection.register("api_responses", stored.toArrow())
+        expected = connection.sql(PLAYLIST_ENDINGS).to_arrow_table()
+    assert set(expected["ending"].to_pylist()) == {"complete", "loop", "missing"}
+    assert_same_rows(follow_playlist_pages(stored, stretches_per_row=15), expected)

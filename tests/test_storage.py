@@ -1,5 +1,6 @@
 """Run folders, versioned tables, catalog tables and the shared folder."""
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -75,6 +76,16 @@ def test_registering_again_picks_up_a_new_run(spark, tmp_path):
     assert tuples_of(spark.table(name), "run_id", "value") == [("001", 1), ("002", 1)]
 
 
+def test_a_relative_path_is_registered_where_it_lies_and_its_name_is_then_taken(spark, tmp_path):
+    rows, name = runs(spark, ("a", 1)), f"{new_database(spark, 'test')}.runs"
+    store = RunStore(spark, os.path.relpath(tmp_path / "it's 100% here"))
+    store.replace(rows, ["a"])
+    catalog_register(store, name, rows.schema)
+    assert spark.table(name).count() == 1
+    with pytest.raises(ValueError, match="already stands for"):
+        catalog_register(RunStore(spark, str(tmp_path / "elsewhere")), name, rows.schema)
+
+
 def test_a_replaced_table_is_scanned_by_vector_length(spark):
     name = f"{new_database(spark, 'test')}.vectors"
     for _ in range(2):
