@@ -63,25 +63,23 @@ CLEANING_LOSS = " UNION ALL ".join(
 
 COMMENT_NOUNS = f"""
     WITH RECURSIVE texts AS MATERIALIZED ({STRICTLY_CLEANED}),
-    places AS (
+    places AS MATERIALIZED (
         SELECT comment_id, start,
                substr(clean_text, start, (SELECT max(length(surface)) FROM lexicon)) AS ahead
         FROM (SELECT *, unnest(generate_series(1, length(clean_text))) AS start FROM texts)),
     longest AS MATERIALIZED (
-        SELECT comment_id, start, start + length(surface) AS after, base_form, word_class
-        FROM places JOIN lexicon
+        SELECT comment_id, start, start + coalesce(length(surface), 1) AS after, base_form,
+               word_class
+        FROM places LEFT JOIN lexicon
             ON left(ahead, 1) = left(surface, 1) AND starts_with(ahead, surface)
         QUALIFY row_number() OVER (PARTITION BY comment_id, start ORDER BY after DESC) = 1),
-    hops AS MATERIALIZED (
-        SELECT a.comment_id, a.start, b.start AS onward
-        FROM longest a ASOF JOIN longest b ON a.comment_id = b.comment_id AND a.after <= b.start),
-    taken AS (
-        SELECT comment_id, min(start) AS start FROM longest GROUP BY comment_id
-        UNION ALL SELECT comment_id, onward FROM taken JOIN hops USING (comment_id, start))
+    visited AS (
+        SELECT comment_id, 1::BIGINT AS start FROM texts
+        UNION ALL SELECT comment_id, after FROM visited JOIN longest USING (comment_id, start))
     SELECT comment_id,
            coalesce(list(base_form ORDER BY start) FILTER (word_class = 'noun'), []) AS nouns,
-           count(start)::INT AS token_count
-    FROM texts LEFT JOIN (FROM taken JOIN longest USING (comment_id, start)) USING (comment_id)
+           count(word_class)::INT AS token_count
+    FROM visited LEFT JOIN longest USING (comment_id, start)
     GROUP BY comment_id"""
 
 _OCCURRENCES = f"""
