@@ -89,6 +89,7 @@ def refresh_corpus(
     encoded = embed_text(rows("insert", "reembed"), "clean_text", encoder, batch_size, packed=True)
     updated_ids = broadcast_if_few(rows("update").select("comment_id"))
     reused = saved.select("comment_id", "embedding").join(updated_ids, "comment_id", "left_semi")
+    # Spark underestimates the size of vectors, so it must not choose to broadcast them.
     relabelled = rows("update").join(reused.hint("merge"), "comment_id")
     table.apply(encoded.unionByName(relabelled), deletes=rows("delete"))
     table.optimize_for_reading()

@@ -39,7 +39,7 @@ class SentimentModel:
         shared = comments.sparkSession.sparkContext.broadcast((self.intercepts, self.weights))
 
         @F.arrow_udf("predicted string, confidence double")
-        def judge(texts: pa.Array) -> pa.Array:
+        def classify(texts: pa.Array) -> pa.Array:
             intercepts, weights = shared.value
             owners, present = _features(texts, weights.shape[1])
             sums = np.array([np.bincount(owners, row[present], len(texts)) for row in weights])
@@ -49,7 +49,8 @@ class SentimentModel:
             return pa.StructArray.from_arrays([predicted, confidence], ["predicted", "confidence"])
 
         texts = drop_blank_text(comments, "text_display")
-        return texts.withColumn("judged", judge("text_display")).select(*texts.columns, "judged.*")
+        classified = texts.withColumn("prediction", classify("text_display"))
+        return classified.select(*texts.columns, "prediction.*")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store one row per sentiment."""
@@ -101,7 +102,7 @@ def train_sentiment_model(
 
 
 def sentiment_by_video(predictions: DataFrame) -> DataFrame:
-    """Per video: its judged ``comments``, their number per sentiment, and their ``net_sentiment``.
+    """Per video: its ``comments``, their number per sentiment, and their ``net_sentiment``.
 
     That is the share of positive comments less the share of negative ones.
     """

@@ -6,8 +6,8 @@ cells. How many cells that takes depends on the data, so it is measured when the
 
 from __future__ import annotations
 
-import json
 import math
+import uuid
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,7 @@ from echoreel.operators.embedding import filter_valid_vectors, pack_vectors, wit
 from echoreel.operators.matrices import from_matrix, sound_units, to_lists
 from echoreel.operators.search import DEFAULT_K, nearest
 from echoreel.session import checkpointed
-from echoreel.sources.folders import Folder
-from echoreel.sources.versioned import load_snapshot, snapshot_table
+from echoreel.sources.versioned import load_model, load_snapshot, save_model, snapshot_table
 
 MAX_CELLS = 2_048
 
@@ -36,7 +35,6 @@ _TRAINING_TOLERANCE = 0.05
 _TRIAL_SEARCHES = 256
 # A question goes on to further cells until they hold this many vectors per hit it wants.
 _CANDIDATES_PER_HIT = 20
-_SETTINGS = "settings.json"
 
 
 def build_vector_index(
@@ -48,7 +46,8 @@ def build_vector_index(
 ) -> None:
     """Index every row that has a valid ``embedding``, by default in about sqrt(n) cells.
 
-    Searches will open enough cells to find about the share ``recall`` of the true neighbours.
+    Searches will open enough cells to find about the share ``recall`` of the true neighbours. They
+    go on using an earlier index at ``path`` until all parts of the new one are written.
     """
     spark, corpus = corpus.sparkSession, with_dimensions(corpus, dimensions)
     size = corpus.count()
@@ -68,12 +67,14 @@ def build_vector_index(
     # Rebalancing gathers small cells and splits large ones. Sorted by cell, the row groups that a
     # search does not need are ruled out by their statistics.
     by_cell = placed.hint("rebalance", "cell").sortWithinPartitions("cell")
-    counts = snapshot_table(by_cell, f"{path}/vectors").groupBy("cell").count().toArrow()
+    build = f"build-{uuid.uuid4().hex}"
+    counts = snapshot_table(by_cell, f"{path}/{build}/vectors").groupBy("cell").count().toArrow()
     sizes = np.zeros_like(learnt.sizes)
     sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
-    Clustering(learnt.anchors, learnt.centres, sizes).save(spark, f"{path}/cells")
-    settings = {"dimensions": dimensions, "probes": _probes_needed(sample, learnt, recall)}
-    Folder(spark, path).write(_SETTINGS, json.dumps(settings))
+    Clustering(learnt.anchors, learnt.centres, sizes).save(spark, f"{path}/{build}/cells")
+    probes = _probes_needed(sample, learnt, recall)
+    settings = {"build": build, "dimensions": dimensions, "probes": probes}
+    save_model(spark, pa.Table.from_pylist([settings]), path)
 
 
 def search_vector_index(
@@ -85,10 +86,10 @@ def search_vector_index(
     result. Every question gets ``k`` hits if the index has that many.
     """
     spark = questions.sparkSession
-    settings = json.loads(Folder(spark, path).read(_SETTINGS))
-    least = probes or settings["probes"]
-    cells = Clustering.load(spark, f"{path}/cells")
-    vectors = load_snapshot(spark, f"{path}/vectors")
+    (settings,) = load_model(spark, path).to_pylist()
+    build, least = settings["build"], probes or settings["probes"]
+    cells = Clustering.load(spark, f"{path}/{build}/cells")
+    vectors = load_snapshot(spark, f"{path}/{build}/vectors")
     if not len(cells.sizes):
         return nearest(questions, vectors.drop("cell"), k)
     shared = spark.sparkContext.broadcast((cells.centres, cells.sizes))

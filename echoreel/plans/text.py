@@ -85,8 +85,8 @@ def discover_comment_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_comment_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every comment's predicted sentiment, beside its hand label if it has one."""
-    judged = _sentiments(spark, data_dir)
-    return judged.select("comment_id", "fold", "sentiment", "predicted", "confidence")
+    classified = _sentiments(spark, data_dir)
+    return classified.select("comment_id", "fold", "sentiment", "predicted", "confidence")
 
 
 def video_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +107,7 @@ def chunk_at_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sentiments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current comments with their labels, as judged by a model that is trained and reloaded."""
+    """The current comments with their labels, classified by a model that is saved and reloaded."""
     comments = current(spark, data_dir, COMMENT).select("comment_id", "video_id", "text_display")
     labels, path = load_table(spark, data_dir, "comment_labels"), new_workspace(spark, "sentiment")
     labelled = checkpointed(comments.join(labels, "comment_id", "left"))

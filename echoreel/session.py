@@ -17,6 +17,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -27,6 +28,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Lets CSV guides be read in encodings such as Shift_JIS.
     "spark.sql.legacy.javaCharsets": "true",
+    # Jobs share most of their stages. These two keep the compiled code from one job, or one start
+    # of a stream, to the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column costs more than planning the query does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -78,8 +83,10 @@ def checkpointed(df: DataFrame) -> DataFrame:
 @contextmanager
 def cached(*frames: DataFrame) -> Iterator[None]:
     """Cache frames for the length of a block. Lost partitions are recomputed from lineage."""
-    for frame in frames:
-        frame.persist()
+    # Otherwise a small cached result keeps every shuffle partition, and is written as tiny files.
+    with session_settings(frames[0].sparkSession, {_MERGE_CACHED_PARTITIONS: "true"}):
+        for frame in frames:
+            frame.persist()
     try:
         yield
     finally:

@@ -1,4 +1,4 @@
-"""Sentiment and topics, judged on held-out comments. The small tables are made up."""
+"""Sentiment and topics, measured on held-out comments. The small tables are made up."""
 
 import random
 from collections import defaultdict
@@ -45,10 +45,10 @@ def test_labels_that_do_not_differ_give_a_constant_model(spark, tmp_path):
 
 
 def test_sentiment_beats_guessing_on_the_sample_labels(spark, data_dir):
-    judged = rows_of(text_queries.classify_comment_sentiment(spark, data_dir))
-    assert all(0 <= row["confidence"] <= 1 for row in judged)
-    guess = mode(row["sentiment"] for row in judged if row["fold"] == "train")
-    tested = [row for row in judged if row["fold"] == "test"]
+    classified = rows_of(text_queries.classify_comment_sentiment(spark, data_dir))
+    assert all(0 <= row["confidence"] <= 1 for row in classified)
+    guess = mode(row["sentiment"] for row in classified if row["fold"] == "train")
+    tested = [row for row in classified if row["fold"] == "test"]
     right = sum(row["sentiment"] == row["predicted"] for row in tested)
     lucky = sum(row["sentiment"] == guess for row in tested)
     assert right - lucky >= 0.1 * len(tested)

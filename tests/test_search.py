@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from echoreel.jobs.vector_index import build_vector_index, search_vector_index
+from echoreel.operators.clustering import Clustering
 from echoreel.operators.scoring import Cosine, SquaredDistance
 from echoreel.operators.search import nearest, retrieve_similar, similarity_spread
 from echoreel.operators.tiling import SearchLimits
@@ -131,3 +132,15 @@ def test_the_index_opens_more_cells_when_vectors_do_not_cluster(spark, tmp_path)
         return len(exact.intersection(tuples_of(hits, "question_id", "vector_id"))) / len(exact)
 
     assert recall(probes=8) < 0.9 <= recall(probes=None) <= recall(probes=1_000) == 1
+
+
+def test_a_stopped_rebuild_leaves_the_earlier_index_in_use(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    build_vector_index(vector_table(spark, [[1.0, 0.0]]), str(tmp_path), dimensions=2)
+    monkeypatch.setattr(Clustering, "save", stop)
+    with pytest.raises(KeyboardInterrupt):
+        build_vector_index(vector_table(spark, [[0.0, 1.0]]), str(tmp_path), dimensions=2)
+    hits = search_vector_index(vector_table(spark, [[1.0, 0.0]], "question_id"), str(tmp_path))
+    assert tuples_of(hits, "score") == [(1.0,)]
