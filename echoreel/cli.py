@@ -1,4 +1,4 @@
-"""The command line: one command per job, for a scheduler or for ``spark-submit``.
+"""The main jobs as commands, for a scheduler or for spark-submit.
 
 Each command is a function below, and its options are that function's parameters. Tables are given
 as paths of Parquet files or folders, and models as ``package.module:name``.
