@@ -35,6 +35,7 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
     rows_per_slice: int = ROWS_PER_SLICE,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """The rows of ``facts.join(lookup, keys, how)``, with heavy keys split among many tasks.
 
@@ -42,6 +43,10 @@ def salted_join(
     only that key's lookup row is repeated, once per slice. The salt depends on the row alone, so a
     retried task sends each row to the same place.
 
+    ``counts`` has the keys, each once, and about how many facts they have in ``count``. It only
+    steers the slicing, so it may come from a cheaper table than ``facts``. Without it the facts are
+    computed a second time to count them.
+
     Adaptive execution does not cover these joins: it cannot split the null-supplying side of an
     outer join, nor a join whose lookup side is already partitioned by the key, as any freshly
     de-duplicated table is.
@@ -49,12 +54,16 @@ def salted_join(
     if how not in ("inner", "left", "right"):
         raise ValueError(f"Unsupported join type: {how}")
     key_hash = F.xxhash64(*keys).alias("_key_hash")
+    if counts is None:
+        counts = facts.groupBy(key_hash).count()
+    else:
+        counts = counts.select(key_hash, "count")
     hot_keys = F.broadcast(
-        facts.groupBy(key_hash)
-        .agg(F.least(F.ceil(F.count("*") / rows_per_slice), F.lit(MAX_SLICES)).alias("_slices"))
-        .where(F.col("_slices") > 1)
-        .orderBy(F.desc("_slices"), "_key_hash")
+        counts.where(F.col("count") > rows_per_slice)
+        .orderBy(F.desc("count"), "_key_hash")
         .limit(MAX_HOT_KEYS)
+        .groupBy("_key_hash")
+        .agg(F.least(F.ceil(F.sum("count") / rows_per_slice), F.lit(MAX_SLICES)).alias("_slices"))
     )
 
     def with_slices(df: DataFrame) -> DataFrame:

@@ -80,6 +80,16 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialized(df: DataFrame, label: str) -> DataFrame:
+    """Compute ``df`` once and keep it as Parquet in the shared folder.
+
+    Unlike a checkpoint, the table is compressed, tells the planner its size, and is read by column.
+    """
+    path = new_workspace(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def cached(*frames: DataFrame) -> Iterator[None]:
     """Cache frames for the length of a block. Lost partitions are recomputed from lineage."""
