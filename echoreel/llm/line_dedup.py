@@ -12,8 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from echoreel.functions.json_values import evaluate_once
 from echoreel.llm.patience import common_blocks
-from echoreel.llm.tables import computed_once, one_row_per_id, skew_safe_join
+from echoreel.llm.tables import one_row_per_id, skew_safe_join
 from echoreel.llm.texts import WHITE_SPACE
 from echoreel.session import materialized
 
@@ -58,7 +59,7 @@ def dedup_lines(
 
     untouched = F.col(removed_column).isNull()
     changes = {
-        "text": F.when(untouched, F.col("text")).otherwise(computed_once(_lines(), remaining)),
+        "text": F.when(untouched, F.col("text")).otherwise(evaluate_once(_lines(), remaining)),
         removed_column: F.coalesce(removed_column, F.array().cast("array<int>")),
     }
     # Hashing the short side spares sorting the texts.

@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from echoreel.functions.json_values import evaluate_once
 from echoreel.llm.arrays import bounds_of
 from echoreel.llm.mix_schedule import capped_shares, schedule
-from echoreel.llm.tables import computed_once, free_name, one_row_per_id, with_offsets
+from echoreel.llm.tables import free_name, one_row_per_id, with_offsets
 from echoreel.llm.texts import WHITE_SPACE, WORD_PATTERN
 from echoreel.session import materialized
 
@@ -63,7 +64,7 @@ class Mix:
 
         # Hashing the short side spares sorting the texts.
         read = self.docs.join(readings.hint("shuffle_hash"), "doc_id")
-        return read.withColumn("text", F.explode(computed_once(_spaced_words(), texts))).drop(name)
+        return read.withColumn("text", F.explode(evaluate_once(_spaced_words(), texts))).drop(name)
 
     def blocks(self) -> DataFrame:
         """``shard``, ``slot``, and the ``doc_ids`` and ``texts`` that make up its block."""
@@ -76,7 +77,7 @@ class Mix:
         return (
             self.docs.select("doc_id", "text")
             .join(spans, "doc_id")
-            .select("doc_id", F.inline(computed_once(_spaced_words(), filled)))
+            .select("doc_id", F.inline(evaluate_once(_spaced_words(), filled)))
             .groupBy("shard", "slot")
             .agg(F.sort_array(F.collect_list(F.struct("place", "doc_id", "part"))).alias("parts"))
             .select("shard", "slot", "parts.doc_id", "parts.part")

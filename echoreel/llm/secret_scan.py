@@ -11,7 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from echoreel.llm.tables import computed_once, one_row_per_id, skew_safe_join
+from echoreel.functions.json_values import evaluate_once
+from echoreel.llm.tables import one_row_per_id, skew_safe_join
 from echoreel.session import materialized
 
 
@@ -121,7 +122,7 @@ def _matches(detector: Detector) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(found))
         return F.zip_with(found, F.when(F.size(found) > 0, gaps).otherwise(found), describe)
 
-    return computed_once(F.regexp_extract_all(text, F.lit(pattern), 0), describe_all)
+    return evaluate_once(F.regexp_extract_all(text, F.lit(pattern), 0), describe_all)
 
 
 def _located(scanned: DataFrame) -> DataFrame:
