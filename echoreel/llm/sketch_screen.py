@@ -4,8 +4,9 @@ A filled cell of a parity sketch is *private* if no other document has the same.
 more private cells than a partner may differ in has no partner.
 
 There is nearly one cell for each word of the corpus, far too many to shuffle as rows. They travel
-as packed 32-bit keys instead, dealt into shards that are small enough for keys to rarely collide.
-A collision only makes a private cell look shared, which never loses a link.
+as packed 32-bit keys instead, dealt into shards that are small enough for keys to rarely collide,
+and the shards' counts travel back packed too. A collision only makes a private cell look shared,
+which never loses a link.
 """
 
 from __future__ import annotations
@@ -15,17 +16,16 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from echoreel.llm.arrays import run_starts
+from echoreel.llm.arrays import mix, run_starts
 from echoreel.llm.parity_sketches import ShingleSets, Similarity, scaled
 from echoreel.llm.texts import Texts, bounded_slices
 
 SHINGLES_PER_SHARD = 2_000_000
 
-# A run of packed keys that belong to one document in one size band.
+# A number of cells of one document in one size band.
 _RUN = np.dtype([("doc_id", "<i8"), ("band", "i1"), ("length", "<u4")])
-# Stands for the band in a run of keys that several documents are already known to have.
+# Stands for the band in a run of cells that several documents are already known to have.
 _SHARED = -1
 
 
@@ -39,53 +39,79 @@ def private_cells(
         for batch in batches:
             for rows in bounded_slices(batch["text"]):
                 sets = ShingleSets.of(Texts.of(batch["text"][rows]), shingle_words)
-                yield _packed_cells(batch["doc_id"][rows].to_numpy(), sets, similarity, shards)
+                yield _by_cell(batch["doc_id"][rows].to_numpy(), sets, similarity, shards)
 
-    packs = docs.mapInArrow(deal, "shard long, keys binary, runs binary")
-    counts = packs.groupBy("shard").applyInArrow(_count_private, "doc_id long, band byte, n long")
-    return counts.groupBy("doc_id", "band").agg(F.sum("n").alias("private"))
+    def count(packs: pa.Table) -> pa.Table:
+        return _by_document(_private_runs(packs), shards)
+
+    return (
+        docs.mapInArrow(deal, "shard long, keys binary, runs binary")
+        .groupBy("shard")
+        .applyInArrow(count, "shard long, runs binary")
+        .groupBy("shard")
+        .applyInArrow(_totals, "doc_id long, band byte, private long")
+    )
 
 
-def _packed_cells(
+def _by_cell(
     doc_ids: np.ndarray, sets: ShingleSets, similarity: Similarity, shards: int
 ) -> pa.RecordBatch:
-    """One row for each shard. A cell that many of these documents have is sent only once."""
+    """Each shard's keys and whose they are. A cell that many of the documents have is sent once."""
     entries = similarity.entries(sets.sizes)
     owners, signatures = similarity.cells(sets, entries)
     single, repeated = _split_by_repetition(signatures)
     owners = np.append(owners[single], np.full(len(repeated), len(entries.rows)))
     signatures = np.append(signatures[single], repeated)
 
-    shard = scaled(signatures, shards).astype(np.min_scalar_type(shards))
-    order = shard.argsort(kind="stable")
-    shard, owners, keys = shard[order], owners[order], signatures[order].astype("<u4")
-    starts = run_starts(shard, owners)
+    order, shard, cuts = _dealt(signatures, shards)
+    starts = run_starts(shard, owners[order])
+    owners = owners[order[starts]]
     runs = np.empty(len(starts), _RUN)
-    runs["doc_id"] = np.append(doc_ids[entries.rows], 0)[owners[starts]]
-    runs["band"] = np.append(entries.bands, _SHARED)[owners[starts]]
-    runs["length"] = np.diff(starts, append=len(keys))
-
-    def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-        return Texts(values.tobytes(), bounds * values.itemsize).to_column().cast(pa.binary())
-
-    cuts = np.append(run_starts(shard), len(keys))
-    return pa.record_batch(
-        {
-            "shard": shard[cuts[:-1]].astype(np.int64),
-            "keys": packed(keys, cuts),
-            "runs": packed(runs, starts.searchsorted(cuts)),
-        }
-    )
+    runs["doc_id"] = np.append(doc_ids[entries.rows], 0)[owners]
+    runs["band"] = np.append(entries.bands, _SHARED)[owners]
+    runs["length"] = np.diff(starts, append=len(order))
+    keys = _packed(signatures[order].astype("<u4"), cuts)
+    columns = [shard[cuts[:-1]], keys, _packed(runs, starts.searchsorted(cuts))]
+    return pa.record_batch(columns, ["shard", "keys", "runs"])
+
+
+def _private_runs(packs: pa.Table) -> np.ndarray:
+    """The runs of one shard, each cut down to the keys that occur nowhere else."""
+    single, _ = _split_by_repetition(_unpacked(packs["keys"], "<u4"))
+    runs = _unpacked(packs["runs"], _RUN).copy()
+    starts = np.cumsum(runs["length"], dtype=np.int64) - runs["length"]
+    runs["length"] = np.add.reduceat(single, starts, dtype=np.uint32)
+    return runs[(runs["length"] > 0) & (runs["band"] != _SHARED)]
 
 
-def _count_private(shard: pa.Table) -> pa.Table:
-    keys = np.frombuffer(b"".join(shard["keys"].to_pylist()), "<u4")
-    runs = np.frombuffer(b"".join(shard["runs"].to_pylist()), _RUN)
-    single, _ = _split_by_repetition(keys)
-    starts = np.cumsum(runs["length"], dtype=np.int64) - runs["length"]
-    counts = np.add.reduceat(single, starts, dtype=np.int64)
-    kept = (counts > 0) & (runs["band"] != _SHARED)
-    return pa.table({"doc_id": runs["doc_id"][kept], "band": runs["band"][kept], "n": counts[kept]})
+def _by_document(runs: np.ndarray, shards: int) -> pa.Table:
+    order, shard, cuts = _dealt(mix(runs["doc_id"]), shards)
+    return pa.table({"shard": shard[cuts[:-1]], "runs": _packed(runs[order], cuts)})
+
+
+def _totals(packs: pa.Table) -> pa.Table:
+    runs = _unpacked(packs["runs"], _RUN)
+    runs = runs[np.lexsort((runs["band"], runs["doc_id"]))]
+    starts = run_starts(runs["doc_id"], runs["band"])
+    private = np.add.reduceat(runs["length"], starts, dtype=np.int64)
+    columns = [runs["doc_id"][starts], runs["band"][starts], private]
+    return pa.table(columns, ["doc_id", "band", "private"])
+
+
+def _dealt(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A stable order by shard, the shard at each place of that order, and the shards' bounds."""
+    shard = scaled(hashes, shards)
+    order = shard.astype(np.min_scalar_type(shards)).argsort(kind="stable")
+    shard = shard[order]
+    return order, shard, np.append(run_starts(shard), len(shard))
+
+
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return Texts(values.tobytes(), bounds * values.itemsize).to_column().cast(pa.binary())
+
+
+def _unpacked(column: pa.ChunkedArray, kind: np.dtype | str) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
 def _split_by_repetition(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
