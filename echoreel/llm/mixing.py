@@ -114,7 +114,8 @@ def mix_sources(
 
     amounts = sources["source_size"].to_numpy(), sources["target"].to_numpy()
     slots = schedule(docs.sparkSession, *amounts, block_words, shard_blocks, seed)
-    spans = slots.join(_packed(sized, block_words, seed), ["source_no", "block"])
+    # Spark would judge the slots by the few rows that they are made from, and broadcast them.
+    spans = slots.hint("merge").join(_packed(sized, block_words, seed), ["source_no", "block"])
     return Mix(
         docs,
         sized.select("doc_id", "size", "source_size", "target"),
