@@ -114,10 +114,12 @@ def _repeated_lines(pairs: DataFrame, outlines: DataFrame, block_bytes: int) ->
             yield pa.record_batch({"doc_id": batch["doc_id"], "numbers": numbers})
 
     earlier = outlines.select("doc_id", "lines.hash").toDF("earlier_id", "earlier")
-    both = skew_safe_join(pairs, earlier, ["earlier_id"], ["doc_id"]).join(outlines, "doc_id")
-    aligned = both.select("doc_id", "earlier", "lines.hash", "lines.bytes")
+    copies = pairs.groupBy("earlier_id").count()
+    later = pairs.join(outlines.select("doc_id", "lines.hash", "lines.bytes"), "doc_id")
+    # A much copied document is joined last, so that it is not shuffled once for every copy.
     return (
-        aligned.mapInArrow(align, "doc_id long, numbers array<int>")
+        skew_safe_join(later, earlier, ["earlier_id"], ["doc_id"], counts=copies)
+        .mapInArrow(align, "doc_id long, numbers array<int>")
         .select("doc_id", F.explode("numbers").alias("number"))
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_set("number")).alias("removed_lines"))
