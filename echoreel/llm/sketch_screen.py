@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from echoreel.llm.arrays import mix, run_starts
+from echoreel.llm.arrays import bounds_of, mix, row_sums, run_starts
 from echoreel.llm.parity_sketches import ShingleSets, Similarity, scaled
 from echoreel.llm.texts import Texts, bounded_slices
 
@@ -41,8 +41,8 @@ def private_cells(
                 sets = ShingleSets.of(Texts.of(batch["text"][rows]), shingle_words)
                 yield _by_cell(batch["doc_id"][rows].to_numpy(), sets, similarity, shards)
 
-    def count(packs: pa.Table) -> pa.Table:
-        return _by_document(_private_runs(packs), shards)
+    def count(packs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _by_document(_private_runs(packs), shards)
 
     return (
         docs.mapInArrow(deal, "shard long, keys binary, runs binary")
@@ -75,18 +75,35 @@ def _by_cell(
     return pa.record_batch(columns, ["shard", "keys", "runs"])
 
 
-def _private_runs(packs: pa.Table) -> np.ndarray:
-    """The runs of one shard, each cut down to the keys that occur nowhere else."""
-    single, _ = _split_by_repetition(_unpacked(packs["keys"], "<u4"))
-    runs = _unpacked(packs["runs"], _RUN).copy()
-    starts = np.cumsum(runs["length"], dtype=np.int64) - runs["length"]
-    runs["length"] = np.add.reduceat(single, starts, dtype=np.uint32)
-    return runs[(runs["length"] > 0) & (runs["band"] != _SHARED)]
+def _private_runs(packs: Iterator[pa.RecordBatch]) -> np.ndarray:
+    """The runs of one shard, each cut down to the keys that occur nowhere else.
 
+    Repeats are folded as they stream in, so a cell that is everywhere does not fill the memory.
+    """
+    keys, runs, unfolded = [], [], 0
+    for batch in packs:
+        keys.append(_unpacked(batch["keys"], "<u4"))
+        runs.append(_unpacked(batch["runs"], _RUN))
+        unfolded += len(keys[-1])
+        if unfolded > 2 * SHINGLES_PER_SHARD:
+            keys, runs = ([part] for part in _folded(keys, runs))
+            unfolded = 0
+    _, folded = _folded(keys, runs)
+    return folded[folded["band"] != _SHARED]
 
-def _by_document(runs: np.ndarray, shards: int) -> pa.Table:
+
+def _folded(keys: list[np.ndarray], runs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The same keys, each only once. Those that were repeated move to a shared run at the end."""
+    keys, runs = np.concatenate(keys), np.concatenate(runs)
+    single, repeated = _split_by_repetition(keys)
+    runs["length"] = row_sums(single, bounds_of(runs["length"]))
+    runs = np.append(runs, np.array((0, _SHARED, len(repeated)), _RUN))
+    return np.append(keys[single], repeated), runs[runs["length"] > 0]
+
+
+def _by_document(runs: np.ndarray, shards: int) -> pa.RecordBatch:
     order, shard, cuts = _dealt(mix(runs["doc_id"]), shards)
-    return pa.table({"shard": shard[cuts[:-1]], "runs": _packed(runs[order], cuts)})
+    return pa.record_batch({"shard": shard[cuts[:-1]], "runs": _packed(runs[order], cuts)})
 
 
 def _totals(packs: pa.Table) -> pa.Table:
@@ -110,7 +127,7 @@ def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return Texts(values.tobytes(), bounds * values.itemsize).to_column().cast(pa.binary())
 
 
-def _unpacked(column: pa.ChunkedArray, kind: np.dtype | str) -> np.ndarray:
+def _unpacked(column: pa.Array | pa.ChunkedArray, kind: np.dtype | str) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
