@@ -21,13 +21,15 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from echoreel.functions.numbers import or_zero
 from echoreel.llm.arrays import as_lists, as_structs, mix, row_sums
 from echoreel.llm.components import connected_components
 from echoreel.llm.parity_sketches import ShingleSets, Similarity
 from echoreel.llm.sketch_screen import private_cells
+from echoreel.llm.sketch_verify import link_counts, spanning_links
 from echoreel.llm.tables import one_row_per_id, skew_safe_join, with_fields
 from echoreel.llm.texts import Texts, bounded_slices, text_function
 from echoreel.llm.tiles import TILE, with_tiles
@@ -47,6 +49,7 @@ def similar_documents(
     threshold: float = THRESHOLD,
     shingle_words: int = SHINGLE_WORDS,
     slice_shingles: int = SLICE_SHINGLES,
+    count_links: bool = False,
 ) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable through links.
 
@@ -54,6 +57,9 @@ def similar_documents(
     ``threshold``, which must exceed one half; a tie with the threshold links. Shingles are compared
     by 64-bit hashes, with A to Z in lower case. ``slice_shingles`` only sizes the tasks.
 
+    ``count_links`` adds each document's exact ``n_links``. That has to verify every linked pair of
+    different texts, so unlike the components it takes time quadratic in the size of a family.
+
     A text of any length is used whole, and one with too few words is a single shingle. A null or
     blank text has no shingles and links with nothing. Rows without an id are left out, and of rows
     that share one the greatest text counts. Other columns are ignored. No rows give no rows.
@@ -78,10 +84,14 @@ def similar_documents(
     open_tiles = _open_tiles(members, connected_components(first_links), slice_shingles)
     components = connected_components(first_links.union(_verified(open_tiles, sets, similarity)))
 
-    classes = originals.join(components, "node", "left").drop("count")
-    joined = skew_safe_join(profiles, classes, ["fingerprint"], ["doc_id"], "left", counts=originals)
-    component_id = F.coalesce("component", "node", "doc_id")
-    return joined.select("doc_id", "n_shingles", component_id.alias("component_id"))
+    classes = originals.join(components, "node", "left")
+    results = [F.coalesce("component", "node", "doc_id").alias("component_id")]
+    if count_links:
+        links = _link_counts(members, originals, sets, similarity, slice_shingles)
+        classes = classes.join(links, "node", "left")
+        results.append((or_zero("links") + or_zero(F.col("count") - 1)).alias("n_links"))
+    rows = skew_safe_join(profiles, classes, ["fingerprint"], ["doc_id"], "left", counts=originals)
+    return rows.select("doc_id", "n_shingles", *results)
 
 
 def drop_near_duplicates(
@@ -214,7 +224,7 @@ def _open_tiles(members: DataFrame, components: DataFrame, slice_shingles: int)
     divided = materialized(groups.where("parts > 1"), "divided_groups")
     rows = skew_safe_join(placed, divided, ["anchor"], ["doc_id"], counts=divided)
     rows = materialized(rows, "divided_members")
-    outside: Column = F.col("component") != F.col("largest")
+    outside = F.col("component") != F.col("largest")
     return with_tiles(rows, ["anchor"], "doc_id", outside, F.col("weight"), slice_shingles)
 
 
@@ -222,26 +232,29 @@ def _verified(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     """Links ``a`` to ``b`` that connect whatever is connected within the tiles."""
 
     def verify(tile: pa.Table) -> pa.Table:
-        return _spanning_links(tile, similarity)
+        return spanning_links(tile, similarity)
 
     tiles = materialized(tiles.select("doc_id", "component", "anchor", *TILE), "tiles")
     filled = sets.join(broadcast_if_few(tiles), "doc_id").groupBy("anchor", *TILE)
     return materialized(filled.applyInArrow(verify, "a long, b long"), "verified_links")
 
 
-def _spanning_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Verify the pairs that are not yet connected and whose bit sketches are close enough."""
-    sets = ShingleSets.unpack(tile["shingles"].combine_chunks())
-    sizes, sketches = sets.sizes, sets.bit_sketches()
-    components = tile["component"].to_numpy().copy()
-    links = []
-    for first in range(1, len(sizes)):
-        others = np.flatnonzero(components[:first] != components[first])
-        allowed = similarity.greatest_difference(sizes[first] + sizes[others])
-        close = np.bitwise_count(sketches[others] ^ sketches[first]).sum(axis=1) <= allowed
-        for second, most in zip(others[close].tolist(), allowed[close].tolist()):
-            if components[second] != components[first] and sets.difference(first, second) <= most:
-                components[components == components[first]] = components[second]
-                links.append((first, second))
-    a, b = tile["doc_id"].to_numpy()[np.array(links, np.int64).reshape(-1, 2).T]
-    return pa.table({"a": a, "b": b})
+def _link_counts(
+    members: DataFrame,
+    originals: DataFrame,
+    sets: DataFrame,
+    similarity: Similarity,
+    slice_shingles: int,
+) -> DataFrame:
+    """Each ``node`` with the number of documents, other than its copies, that it ``links`` with."""
+
+    def count(tile: pa.Table) -> pa.Table:
+        return link_counts(tile, similarity)
+
+    anchors = F.collect_list("anchor").over(Window.partitionBy("doc_id"))
+    copies = originals.select("node", "count").toDF("doc_id", "copies")
+    rows = members.withColumn("anchors", anchors).join(copies, "doc_id")
+    tiles = with_tiles(rows, ["anchor"], "doc_id", F.lit(True), F.col("weight"), slice_shingles)
+    filled = sets.join(tiles, "doc_id").groupBy("anchor", *TILE)
+    counts = filled.applyInArrow(count, "node long, links long")
+    return counts.groupBy("node").agg(F.sum("links").alias("links"))
