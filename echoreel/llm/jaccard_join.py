@@ -105,7 +105,7 @@ def drop_near_duplicates(
 
 
 def _profiles(docs: DataFrame, similarity: Similarity, shingle_words: int) -> DataFrame:
-    """The size of each document's set, a 128-bit fingerprint of it, and the bands that it enters."""
+    """The size of each document's set, a 128-bit fingerprint of it, and the bands it enters."""
 
     def profile(texts: Texts) -> pa.Array:
         sets = ShingleSets.of(texts, shingle_words)

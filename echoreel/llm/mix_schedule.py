@@ -17,7 +17,7 @@ _FEISTEL_ROUNDS = 4
 
 
 def capped_shares(total: float, weights: Sequence[float], caps: Sequence[float]) -> np.ndarray:
-    """Share a total by weight. What exceeds a cap is shared among the others, until nothing does."""
+    """Share a total by weight. What exceeds a cap goes to the others, until nothing does."""
     weights, caps = np.array(weights, float), np.array(caps, float)
     shares, free = np.zeros(len(caps)), weights > 0
     while free.any():

@@ -49,7 +49,7 @@ class Mix:
         return self.sizes.join(taken, "doc_id", "left").fillna(0, "taken")
 
     def documents(self) -> DataFrame:
-        """The rows of ``docs``, once for each epoch that reads them, with just the text it takes."""
+        """The rows of ``docs``, once for each epoch that reads them, with the text it takes."""
         readings = self.spans.groupBy("doc_id", "epoch").agg(
             F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias("spans")
         )
@@ -163,7 +163,7 @@ def _packed(sized: DataFrame, block_words: int, seed: int) -> DataFrame:
 
 
 def _spaced_words() -> Column:
-    """The words of ``text`` with the white space around them, so that together they are all of it."""
+    """The words of ``text`` with the white space around them, which together are all of it."""
     spaced = f"(?:^[{WHITE_SPACE}]++)?{WORD_PATTERN}[{WHITE_SPACE}]*"
     return F.regexp_extract_all("text", F.lit(spaced), 0)
 

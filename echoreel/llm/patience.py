@@ -8,7 +8,7 @@ from itertools import groupby
 
 
 def common_blocks(earlier: Sequence[Hashable], later: Sequence[Hashable]) -> list[range]:
-    """The stretches of ``later`` that are aligned with an equal, unbroken stretch of ``earlier``."""
+    """The stretches of ``later`` that are aligned with an equal, unbroken one of ``earlier``."""
     blocks = []
     steps = enumerate(aligned_pairs(earlier, later))
     for _, run in groupby(steps, lambda step: (step[1][0] - step[0], step[1][1] - step[0])):

@@ -111,7 +111,7 @@ def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the blocks it repeats from earlier ones, and how many lines go."""
+    """Each document's text without the blocks it repeats from earlier ones, and the lines cut."""
     cleaned = dedup_lines(_documents(spark, data_dir).select("doc_id", "text"))
     return cleaned.select("doc_id", "text", F.size("removed_lines").cast("long").alias("n_removed"))
 

@@ -67,7 +67,7 @@ def write_shards(docs: DataFrame, assignment: DataFrame, path: str) -> None:
 
 
 def shard_ranges(sharded: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """The manifest for pruning: each shard's ``rows``, and the ``min`` and ``max`` of each column."""
+    """The manifest for pruning: each shard's ``rows``, and each column's ``min`` and ``max``."""
     ranges = (F.struct(F.min(d).alias("min"), F.max(d).alias("max")).alias(d) for d in dimensions)
     return sharded.groupBy("shard").agg(F.count("*").alias("rows"), *ranges)
 

@@ -26,7 +26,7 @@ _COLUMNS_AT_ONCE = 4_096
 
 @dataclass(frozen=True)
 class Subspaces:
-    """How vectors of one length are turned into blocks, and the squared distance allowed in each."""
+    """How vectors of one length become blocks, and the squared distance allowed in each."""
 
     rotation: np.ndarray
     block_width: int

@@ -39,7 +39,11 @@ class WordPieceAutomaton:
                         children.append({})
                 complete.add(node)
 
-        self._steps = {n << 8 | b: to for n, edges in enumerate(children) for b, to in edges.items()}
+        self._steps = {
+            parent << 8 | byte: child
+            for parent, edges in enumerate(children)
+            for byte, child in edges.items()
+        }
         self._failures, self._pops = [_STUCK] * len(children), [0] * len(children)
         shallow_first = deque([_BEGIN, _CONTINUE])
         while shallow_first:
