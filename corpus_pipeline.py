@@ -6,6 +6,8 @@ folder and read back, so a lost executor never costs more than the work of one s
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from echoreel.llm.queries import fit_toxicity, standard_mix
 from echoreel.llm.tables import free_name
 from echoreel.llm.texts import WORD_PATTERN
 from echoreel.llm.toxicity import drop_toxic
-from echoreel.session import materialized
+from echoreel.session import build_session, materialized
 from echoreel.sources.tables import load_table
 
 
@@ -26,7 +28,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the blocks of lines that repeat an earlier document. One that loses all its words goes."""
+    """Cut the blocks of lines that repeat an earlier document. One left without words goes."""
     removed = free_name(docs, "removed_lines")
     cleaned = dedup_lines(docs, removed_column=removed)
     survives = (F.size(removed) == 0) | F.col("text").rlike(WORD_PATTERN)
@@ -67,3 +69,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _recounted(docs: DataFrame, columns: list[str]) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")).select(*columns)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
