@@ -20,16 +20,19 @@ def merge_runs(curated: DataFrame, path: str, dataset: Dataset) -> DataFrame:
 
     The row with the newest ``published_at`` wins, and among equal times that of the later run. Only
     rows that are new or beat the stored one are written, so runs can be merged in any order, and
-    merging one twice changes nothing.
+    merging one twice changes nothing. A run that was curated again replaces those of its own rows
+    that have changed.
     """
     table = current_table(curated.sparkSession, path, dataset)
     winners = dedup_latest(curated, [dataset.key], precedence(dataset))
     winners = winners.select(*dataset.curated_schema.names, "run_id")
     if table.exists():
         recency = F.struct("published_at", "run_id")
-        stored = table.read().select(dataset.key, recency.alias("stored"))
-        is_news = F.col("stored").isNull() | (recency > F.col("stored"))
-        winners = winners.join(stored, dataset.key, "left").where(is_news).drop("stored")
+        content = F.md5(F.to_json(F.struct(*winners.columns)))
+        stored = table.read().select(dataset.key, recency.alias("stored"), content.alias("digest"))
+        corrects = (F.col("run_id") == F.col("stored.run_id")) & (content != F.col("digest"))
+        is_news = F.col("stored").isNull() | (recency > F.col("stored")) | corrects
+        winners = winners.join(stored, dataset.key, "left").where(is_news).select(*winners.columns)
     table.apply(winners)
     table.optimize_for_reading()
     return table.read()

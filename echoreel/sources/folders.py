@@ -36,6 +36,10 @@ class Folder:
         entry = self._fs.getFileStatus(self._entry(name))
         return entry.getLen() if entry.isFile() else 0
 
+    def size(self) -> int:
+        """The bytes in all the files below the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def write(self, name: str, text: str = "") -> None:
         """Write a small file, creating the folder if need be."""
         stream = self._fs.create(self._entry(name), True)

@@ -1,8 +1,8 @@
 """Replacing and updating Parquet tables without touching a file that a reader may be using.
 
 Every write goes to a new numbered folder that counts only once its commit marker exists, so a
-stopped write leaves the earlier table readable. Superseded folders are never removed here. A table
-has one writer at a time.
+stopped write leaves the earlier table readable. Superseded folders are never removed here, but
+``superseded_versions`` lists them. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ _VERSION_NAME = re.compile(rf"\d{{10}}-({_SNAPSHOT}|{_CHANGES})")
 _SCHEMA = "_SCHEMA"
 _COMMITTED = "_COMMITTED"
 _DELETED = "row_deleted"
+# Stored rows are rewritten only once the changes made since are this share of their bytes.
+_REWRITE_SHARE = 0.25
 
 
 def snapshot_table(df: DataFrame, path: str) -> DataFrame:
@@ -50,12 +52,20 @@ def load_model(spark: SparkSession, path: str) -> pa.Table:
     return load_snapshot(spark, path).toArrow()
 
 
+def superseded_versions(spark: SparkSession, path: str) -> list[str]:
+    """The folders that the table no longer needs. Remove them once earlier readers are done."""
+    live = _existing_versions(spark, path)
+    versions = (f"{path}/{name}" for name in _version_names(spark, path))
+    return [version for version in versions if version < live[-1] and version not in live]
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, kept as a snapshot plus the changes made since.
 
-    An update costs as much as its changes, not as much as the table. After ``max_changes`` updates
-    the changes are folded into a new snapshot. Keys must not be null.
+    An update costs as much as its changes, not as much as the table. When ``max_changes`` folders
+    of changes have gathered, the newest are merged. An older folder, and in the end the snapshot,
+    joins that merge only if the newer ones amount to a good share of it. Keys must not be null.
     """
 
     spark: SparkSession
@@ -74,14 +84,11 @@ class KeyedTable:
         rows = _read(self.spark, snapshot)
         if not changes:
             return rows
-        log = _read(self.spark, *changes)
-        changed = broadcast_if_few(log.select(*self.keys), self.broadcast_keys)
-        untouched = rows.join(changed, list(self.keys), "left_anti")
-        if len(changes) > 1:
-            # Folder names sort in commit order, so the greatest path holds a key's last change.
-            last = F.max_by(F.struct(*log.columns), "_metadata.file_path").alias("last")
-            log = log.groupBy(*self.keys).agg(last).select("last.*")
-        return log.where(~F.col(_DELETED)).select(*rows.columns).unionByName(untouched)
+        keys = _read(self.spark, *changes).select(*self.keys)
+        changed = broadcast_if_few(keys, self.broadcast_keys)
+        untouched = rows.join(changed, list(self.keys), "left_anti").select(*rows.columns)
+        written = self._last_changes(changes).where(~F.col(_DELETED)).select(*rows.columns)
+        return untouched.unionByName(written)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -102,22 +109,41 @@ class KeyedTable:
             changes = changes.unionByName(removed, allowMissingColumns=True)
         _commit(changes, self.path, _CHANGES)
         if len(versions) >= self.max_changes:
-            self.replace(self.read())
+            self._merge_newest()
 
     def optimize_for_reading(self) -> None:
-        """Fold the changes in now if they are so many that every read would shuffle the table."""
+        """Merge changes now if they are so many that every read would shuffle the table."""
         _, *changes = _existing_versions(self.spark, self.path)
         if changes and not are_few(_read(self.spark, *changes), self.broadcast_keys):
+            self._merge_newest()
+
+    def _merge_newest(self) -> None:
+        versions = _existing_versions(self.spark, self.path)
+        sizes = [Folder(self.spark, version).size() for version in versions]
+        outgrown = (i for i, n in enumerate(sizes) if sum(sizes[i + 1 :]) >= _REWRITE_SHARE * n)
+        first = next(outgrown, None)
+        if first == 0:
             self.replace(self.read())
+        elif first:
+            _commit(self._last_changes(versions[first:]), self.path, _CHANGES, versions[first])
+
+    def _last_changes(self, changes: Sequence[str]) -> DataFrame:
+        log = _read(self.spark, *changes)
+        if len(changes) == 1:
+            return log
+        # Folder names sort in commit order, so the greatest path holds a key's last change.
+        last = F.max_by(F.struct(*log.columns), "_metadata.file_path").alias("last")
+        return log.groupBy(*self.keys).agg(last).select("last.*")
 
 
-def _commit(rows: DataFrame, path: str, kind: str) -> str:
+def _commit(rows: DataFrame, path: str, kind: str, replacing_from: str = "") -> str:
+    """Write a version. Merged changes name, in their marker, the oldest version they replace."""
     taken = _version_names(rows.sparkSession, path)
     number = int(taken[-1].split("-")[0]) + 1 if taken else 1
     folder = Folder(rows.sparkSession, f"{path}/{number:010d}-{kind}")
     rows.write.parquet(folder.path)
     folder.write(_SCHEMA, rows.schema.json())
-    folder.write(_COMMITTED)
+    folder.write(_COMMITTED, replacing_from.rpartition("/")[2])
     return folder.path
 
 
@@ -132,10 +158,12 @@ def _version_names(spark: SparkSession, path: str) -> list[str]:
 
 def _live_versions(spark: SparkSession, path: str) -> list[str]:
     """The paths of the last committed snapshot and of the committed changes after it."""
-    root, live = Folder(spark, path), []
+    root, live, replaced_from = Folder(spark, path), [], None
     for name in reversed(_version_names(spark, path)):
-        if root.has(f"{name}/{_COMMITTED}"):
+        marker = f"{name}/{_COMMITTED}"
+        if (replaced_from is None or name < replaced_from) and root.has(marker):
             live.insert(0, f"{path}/{name}")
+            replaced_from = root.read(marker) or name
             if name.endswith(_SNAPSHOT):
                 return live
     return []

@@ -80,6 +80,15 @@ def test_runs_merge_in_any_order_and_any_number_of_times(raw_videos, tmp_path, o
     assert_same_rows(merged, current_rows(raw_videos, VIDEO))
 
 
+def test_a_corrected_run_replaces_its_rows_and_a_plain_replay_writes_none(raw_videos, tmp_path):
+    run = curate(raw_videos, VIDEO).where(F.col("run_id") == "r1")
+    for likes in (1, 9, 4, 4):
+        corrected = run.withColumn("like_count", F.lit(likes).cast("long"))
+        merged = merge_runs(corrected, str(tmp_path), VIDEO)
+        assert set(tuples_of(merged, "like_count")) == {(likes,)}
+    assert run.sparkSession.read.parquet(str(max(tmp_path.iterdir()))).isEmpty()
+
+
 def test_a_video_that_returns_after_a_gap_is_added_again(raw_videos):
     changes = video_changes_between_runs(curate(raw_videos, VIDEO), ["r1", "r2", "r3", "r4"])
     assert tuples_of(changes, "run_id", "video_id", "change", "views_gained") == [

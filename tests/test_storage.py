@@ -16,7 +16,12 @@ from echoreel.sources.catalog import (
     sink_table_replace,
 )
 from echoreel.sources.runs import RunStore, run_id_of_file
-from echoreel.sources.versioned import KeyedTable, load_snapshot, snapshot_table
+from echoreel.sources.versioned import (
+    KeyedTable,
+    load_snapshot,
+    snapshot_table,
+    superseded_versions,
+)
 from tests.support import plan_of, tuples_of, vector_table
 
 
@@ -130,6 +135,21 @@ def test_changed_keys_are_broadcast_while_few_and_folded_in_when_many(spark, tmp
     assert tuples_of(table.read()) == [("a", 4), ("b", 5), ("c", 3)]
 
 
+def test_tiny_updates_are_merged_with_each_other_and_never_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_changes=4)
+    rows = spark.range(20_000).select(F.md5(F.bin("id")).alias("key"), F.lit(-1).alias("value"))
+    table.replace(rows.union(keyed(spark, gone=0)))
+    table.apply(keyed(spark), keyed(spark, gone=None))
+    for batch in range(20):
+        table.apply(keyed(spark, **{"ab"[batch % 2]: batch}).coalesce(1))
+    assert tuples_of(table.read().where("value >= 0")) == [("a", 18), ("b", 19)]
+    assert table.read().count() == 20_002
+    assert len(list(tmp_path.glob("*-snapshot"))) == 1
+    needed = set(map(str, tmp_path.iterdir())) - set(superseded_versions(spark, str(tmp_path)))
+    assert len(needed) <= 4
+    assert all(any(folder in file for folder in needed) for file in table.read().inputFiles())
+
+
 def test_a_stopped_update_leaves_the_table_readable(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.apply(keyed(spark, a=1))
