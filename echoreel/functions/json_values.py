@@ -10,15 +10,26 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from echoreel.session import apply_defaults
+
 # Text is parsed as ``[<text>, "<end mark>"]``. The mark comes out as the second element only if the
 # text was exactly one value, which exposes anything that trails a complete value.
 _END_MARK = "echoreel:end-of-text"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Make an object that repeats a key keep the last value, instead of counting as unreadable.
+
+    Spark has only a session setting for this, which it reads when a query is planned. The parsers
+    below set it in the active session; a stream must do so before it starts.
+    """
+    apply_defaults(spark, {"spark.sql.variant.allowDuplicateKeys": "true"})
+
+
 def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, without parsing ``value`` again for every place in which it is used."""
     return F.transform(F.array(value), use)[0]
@@ -31,6 +42,7 @@ def parse_value(text: Column) -> Column:
         is_whole = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
         return F.when(is_whole, F.try_variant_get(pair, "$[0]", "variant"))
 
+    accept_repeated_keys(SparkSession.active())
     marked = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
     return evaluate_once(F.try_parse_json(marked), checked)
 
@@ -44,6 +56,7 @@ def parse_array(text: Column) -> Column:
     def checked(pair: Column) -> Column:
         return F.when(F.get(F.get(pair, 1), 0).try_cast("string") == _END_MARK, pair[0])
 
+    accept_repeated_keys(SparkSession.active())
     marked = F.concat(F.lit("["), text, F.lit(f',["{_END_MARK}"]]'))
     return evaluate_once(F.from_json(marked, "array<array<variant>>", _STANDARD_JSON), checked)
 

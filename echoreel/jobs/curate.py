@@ -12,10 +12,11 @@ from echoreel.datasets import DATASETS, Dataset
 from echoreel.jobs.reports import QUALITY, ROW_COUNTS
 from echoreel.operators.curation import CountedCuration
 from echoreel.operators.frames import text_values, union_parts
-from echoreel.operators.quality import DEFAULT_RULES, RuleSets, evaluate_rules, verdicts
+from echoreel.operators.quality import DEFAULT_RULES, RuleSets, named_rules, rule_results, verdicts
 from echoreel.session import cached, in_parallel
 from echoreel.sources.catalog import catalog_register
-from echoreel.sources.runs import RunStore
+from echoreel.sources.json_files import delivered_files, parse_json_files
+from echoreel.sources.runs import RunStore, run_id_of_file
 
 logger = logging.getLogger(__name__)
 
@@ -25,6 +26,11 @@ def curated_store(spark: SparkSession, output_root: str, dataset: Dataset) -> Ru
     return RunStore(spark, f"{output_root}/{dataset.name}")
 
 
+def quarantine_store(spark: SparkSession, report_root: str, dataset: Dataset) -> RunStore:
+    """Where a dataset's unreadable lines and files are set aside, with their ``source_file``."""
+    return RunStore(spark, f"{report_root}/unreadable/{dataset.name}")
+
+
 def curate_run(
     spark: SparkSession,
     channel_path: str,
@@ -44,6 +50,9 @@ def curate_run(
     rules are reported; they only stop a run's write with ``block_failing_runs``. If a ``database``
     is given, the tables appear there as ``channel``, ``video`` and ``comment``.
 
+    A file that holds one JSON array is read too. Input that cannot be read is no raw row: it is
+    logged, counted in the report and set aside in the ``quarantine_store``.
+
     Returns, per run and dataset with raw rows, how many were read, dropped and written.
     """
     paths = {"channel": channel_path, "video": video_path, "comment": comment_path}
@@ -51,11 +60,15 @@ def curate_run(
 
     def read(dataset: Dataset) -> DataFrame:
         if isinstance(run_id, str):
-            records = spark.read.schema(dataset.schema).json(paths[dataset.name])
-            return records.withColumn("run_id", F.lit(run_id))
-        return RunStore(spark, paths[dataset.name], "json").read(dataset.schema, run_ids)
-
-    raw = {dataset.name: read(dataset) for dataset in DATASETS}
+            folders, run = paths[dataset.name], F.lit(run_id)
+        else:
+            store = RunStore(spark, paths[dataset.name])
+            folders = [store.location(run) for run in store.run_ids() if run in run_ids]
+            run = run_id_of_file(F.col("source_file"))
+        records = parse_json_files(delivered_files(spark.read, folders), dataset.schema)
+        return records.withColumn("run_id", run)
+
+    raw = dict(zip(paths, in_parallel(spark, read, DATASETS)))
     check_and_write(raw, run_ids, output_root, report_root, rules, block_failing_runs)
     tables = {d.name: register_curated(spark, output_root, d, database) for d in DATASETS}
     outcome = curation_outcome(spark, tables, report_root, run_ids)
@@ -73,30 +86,52 @@ def check_and_write(
 ) -> None:
     """Curate the three raw datasets, store all their reports, and only then write them.
 
-    The input is read and shuffled once. A blocked run keeps whatever it had in the output before.
+    The rows come from a reader of ``json_files``. They are shuffled once, and one aggregation gives
+    all the figures of a dataset. A blocked run keeps whatever it had in the output before.
     """
     spark = raw["channel"].sparkSession
-    curations = [CountedCuration(raw[dataset.name], dataset) for dataset in DATASETS]
-    expected = text_values(spark, "run_id", run_ids)
 
-    def check(curation: CountedCuration) -> None:
-        results = evaluate_rules(curation.rows(), curation.dataset.name, rules, expected=expected)
-        QUALITY.publish(results, report_root, curation.dataset, run_ids)
-        ROW_COUNTS.publish(curation.counts(), report_root, curation.dataset, run_ids)
+    def check(curation: CountedCuration) -> list[dict]:
+        dataset, figures = curation.dataset, _measure(curation, rules, run_ids)
+        results = [{"run_id": run["run_id"], **rule} for run in figures for rule in run["results"]]
+        QUALITY.write(spark, results, report_root, dataset, run_ids)
+        ROW_COUNTS.write(spark, figures, report_root, dataset, run_ids)
+        _set_aside(raw[dataset.name], figures, quarantine_store(spark, report_root, dataset))
+        return [{"dataset": dataset.name, **result} for result in results if not result["passed"]]
 
     def write(curation: CountedCuration) -> None:
         curated_store(spark, output_root, curation.dataset).replace(curation.rows(), accepted)
 
+    curations = in_parallel(spark, lambda d: CountedCuration(raw[d.name], d), DATASETS)
     with cached(*(curation.groups for curation in curations)):
-        in_parallel(spark, check, curations)
-        failures = QUALITY.read(spark, report_root, run_ids).where(~F.col("passed")).collect()
+        failures = [failure for found in in_parallel(spark, check, curations) for failure in found]
         for failure in failures:
-            logger.warning("Quality rule failed: %s", failure.asDict())
-        blocked = {failure.run_id for failure in failures} if block_failing_runs else set()
+            logger.warning("Quality rule failed: %s", failure)
+        blocked = {failure["run_id"] for failure in failures} if block_failing_runs else set()
         accepted = [run for run in run_ids if run not in blocked]
         in_parallel(spark, write, curations)
 
 
+def _measure(curation: CountedCuration, rules: RuleSets, run_ids: Sequence[str]) -> list[dict]:
+    """For each run, also one without rows: its row counts and the ``results`` of its rules."""
+    dataset, named = curation.dataset, named_rules(rules, curation.dataset.name)
+    metrics = (rule.metric(curation.kept, [dataset.key]).alias(n) for n, rule in named.items())
+    measured = curation.counts(F.sum("corrupt_inputs").alias("corrupt_inputs"), *metrics)
+    runs = text_values(measured.sparkSession, "run_id", run_ids).join(measured, "run_id", "left")
+    figures = runs.withColumn("results", rule_results(named)).drop(*named).fillna(0)
+    return [row.asDict(recursive=True) for row in figures.collect()]
+
+
+def _set_aside(raw: DataFrame, figures: Sequence[Mapping], store: RunStore) -> None:
+    """Read again those runs that have unreadable input, or had some when last curated."""
+    unreadable = {run["run_id"]: run["corrupt_inputs"] for run in figures if run["corrupt_inputs"]}
+    if unreadable:
+        logger.warning("Unreadable inputs by run, set aside in %s: %s", store.path, unreadable)
+    affected = {*unreadable, *store.run_ids()}
+    if redone := [run["run_id"] for run in figures if run["run_id"] in affected]:
+        store.replace(raw.select("run_id", "source_file", "corrupt_text").dropna(), redone)
+
+
 def register_curated(
     spark: SparkSession, output_root: str, dataset: Dataset, database: str | None
 ) -> DataFrame:

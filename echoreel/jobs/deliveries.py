@@ -4,24 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from echoreel.datasets import DATASETS, Dataset
 from echoreel.jobs.curate import check_and_write, curation_outcome, register_curated
-from echoreel.operators.frames import union_parts
 from echoreel.operators.quality import DEFAULT_RULES, RuleSets
 from echoreel.session import cached, in_parallel
 from echoreel.sources.folders import Folder
 from echoreel.sources.json_files import delivered_files, many_small_files, parse_json_files
 from echoreel.sources.runs import RunStore, run_id_of_file
 
-_UNREADABLE = StructType().add("source_file", "string").add("corrupt_text", "string")
-
-
-def quarantine_store(spark: SparkSession, report_root: str, dataset: Dataset) -> RunStore:
-    """Where a dataset's unreadable lines and files are set aside, with their ``source_file``."""
-    return RunStore(spark, f"{report_root}/unreadable/{dataset.name}")
-
 
 def curate_landed_files(
     spark: SparkSession,
@@ -53,33 +44,20 @@ def curate_landed_files(
         undelivered = {name: F.lit(None).cast("string") for name in dataset.added_by_ingest}
         return rows.withColumns({"run_id": run_id_of_file(F.col("source_file")), **undelivered})
 
-    def set_aside(dataset: Dataset) -> DataFrame:
-        store = quarantine_store(spark, report_root, dataset)
-        rows = scans[dataset.name].where(corrupt)
-        store.replace(rows.select("run_id", *_UNREADABLE.names), run_ids)
-        return store.read(_UNREADABLE, run_ids).withColumn("dataset", F.lit(dataset.name))
-
-    corrupt = F.col("corrupt_text").isNotNull()
     with many_small_files(spark):
-        scans = dict(zip(landings, in_parallel(spark, scan, DATASETS)))
-        raw = {d.name: scans[d.name].where(~corrupt).select(*d.run_schema.names) for d in DATASETS}
-        with cached(*scans.values()):
-            unreadable = union_parts(in_parallel(spark, set_aside, DATASETS))
+        raw = dict(zip(landings, in_parallel(spark, scan, DATASETS)))
+        # Deliveries nearly always have something to set aside, which takes a second pass.
+        with cached(*raw.values()):
             check_and_write(raw, run_ids, output_root, report_root, rules, block_failing_runs=True)
 
-    keys = ["run_id", "dataset"]
     tables = {d.name: register_curated(spark, output_root, d, database) for d in DATASETS}
-    return (
-        curation_outcome(spark, tables, report_root, run_ids)
-        .join(unreadable.groupBy(*keys).agg(F.count("*").alias("corrupt_inputs")), keys, "left")
-        .fillna(0)
-        .select(
-            *keys,
-            F.col("rows_read").alias("records_read"),
-            "corrupt_inputs",
-            "rows_curated",
-            "failed_rules",
-            F.col("run_passed").alias("published"),
-            "rows_written",
-        )
+    return curation_outcome(spark, tables, report_root, run_ids).select(
+        "run_id",
+        "dataset",
+        F.col("rows_read").alias("records_read"),
+        "corrupt_inputs",
+        "rows_curated",
+        "failed_rules",
+        F.col("run_passed").alias("published"),
+        "rows_written",
     )

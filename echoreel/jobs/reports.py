@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from echoreel.datasets import DATASETS, Dataset
 from echoreel.operators.frames import union_parts
+from echoreel.sources.folders import Folder
 from echoreel.sources.runs import RunStore
 
 
@@ -23,9 +24,24 @@ class Report:
 
     def publish(self, rows: DataFrame, root: str, dataset: Dataset, run_ids: Sequence[str]) -> None:
         """Replace a dataset's reports of the given runs, with one file each."""
-        names = StructType.fromDDL(self.columns).names
-        report = rows.select("run_id", F.lit(dataset.name).alias("dataset"), *names)
-        self._store(rows.sparkSession, root, dataset).replace(report.repartition("run_id"), run_ids)
+        collected = [row.asDict() for row in rows.collect()]
+        self.write(rows.sparkSession, collected, root, dataset, run_ids)
+
+    def write(
+        self,
+        spark: SparkSession,
+        rows: Sequence[Mapping],
+        root: str,
+        dataset: Dataset,
+        run_ids: Sequence[str],
+    ) -> None:
+        """Like ``publish``, for rows at hand. A run's few lines are not worth a Spark job."""
+        store, names = self._store(spark, root, dataset), StructType.fromDDL(self.columns).names
+        store.create()
+        for run_id in run_ids:
+            own = ({name: row[name] for name in names} for row in rows if row["run_id"] == run_id)
+            lines = (json.dumps({"dataset": dataset.name, **row}) + "\n" for row in own)
+            Folder(spark, store.location(run_id)).write("report.json", "".join(lines))
 
     def read(
         self, spark: SparkSession, root: str, run_ids: Sequence[str] | None = None
@@ -43,5 +59,7 @@ QUALITY = Report(
     "quality", "rule string, column_name string, metric double, threshold double, passed boolean"
 )
 ROW_COUNTS = Report(
-    "row_counts", "rows_read long, rows_incomplete long, rows_repeated long, rows_curated long"
+    "row_counts",
+    "rows_read long, rows_incomplete long, rows_repeated long, rows_curated long,"
+    " corrupt_inputs long",
 )

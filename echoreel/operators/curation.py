@@ -76,33 +76,39 @@ class CountedCuration:
     """Curation of runs that also accounts for every raw row, in one pass over the input.
 
     ``groups`` has a row per run and id with its number of copies. A run's incomplete records share
-    one row without an id. Cache ``groups`` before using both ``rows`` and ``counts``.
+    one row without an id, which also counts as ``corrupt_inputs`` the rows that have a
+    ``corrupt_text``. Cache ``groups`` before using both ``rows`` and ``counts``.
     """
 
     def __init__(self, raw: DataFrame, dataset: Dataset):
         self.dataset = dataset
-        self._columns = ["run_id", *(name for name in raw.columns if name != "run_id")]
-        self._kept = F.col(dataset.key).isNotNull()
+        self._columns = ["run_id", *dataset.schema.names]
+        self.kept = F.col(dataset.key).isNotNull()
         keys = [dataset.key, "run_id"]
         records = _with_time(raw).withColumn(
             dataset.key, F.when(_all_present(dataset.required), F.col(dataset.key))
         )
-        latest = latest_copy(records, keys, precedence(dataset)).alias("latest")
-        groups = records.groupBy(*keys).agg(latest, F.count("*").alias("copies"))
-        self.groups = groups.select(*keys, "latest.*", "copies")
+        corrupt = F.col("corrupt_text") if "corrupt_text" in raw.columns else F.lit(None)
+        groups = records.groupBy(*keys).agg(
+            latest_copy(records.select(*self._columns), keys, precedence(dataset)).alias("latest"),
+            F.count_if(corrupt.isNull()).alias("copies"),
+            F.count(corrupt).alias("corrupt_inputs"),
+        )
+        self.groups = groups.select(*keys, "latest.*", "copies", "corrupt_inputs")
 
     def rows(self) -> DataFrame:
         """The same rows as ``curate`` gives."""
-        return with_length(self.groups.where(self._kept).select(*self._columns))
+        return with_length(self.groups.where(self.kept).select(*self._columns))
 
-    def counts(self) -> DataFrame:
-        """Per run: ``rows_read``, and how many were incomplete, repeated and curated."""
+    def counts(self, *more: Column) -> DataFrame:
+        """Per run: ``rows_read``, how many were incomplete, repeated and curated, and ``more``."""
         copies = F.col("copies")
-        return self.groups.groupBy("run_id").agg(
+        return with_length(self.groups).groupBy("run_id").agg(
             total(copies).alias("rows_read"),
-            total(F.when(~self._kept, copies)).alias("rows_incomplete"),
-            total(F.when(self._kept, copies - 1)).alias("rows_repeated"),
-            F.count_if(self._kept).alias("rows_curated"),
+            total(F.when(~self.kept, copies)).alias("rows_incomplete"),
+            total(F.when(self.kept, copies - 1)).alias("rows_repeated"),
+            F.count_if(self.kept).alias("rows_curated"),
+            *more,
         )
 
 

@@ -28,11 +28,27 @@ class Rule:
         if not 0 <= self.threshold <= 1:
             raise ValueError(f"A threshold is a share between 0 and 1, not {self.threshold}")
 
-    def metric(self) -> Column:
-        """Aggregate: the measured share, null when there is nothing to measure."""
-        if self.kind == "is_unique":
-            return F.try_divide(F.count_distinct(self.column), F.count(self.column))
-        return F.try_divide(F.count(self.column), F.count("*"))
+    def metric(self, among: Column | None = None, known_unique: Sequence[str] = ()) -> Column:
+        """Aggregate: the share measured on all rows or ``among`` some; null if there are none.
+
+        Columns that the rows were just grouped by are ``known_unique``, and need no second shuffle.
+        """
+        among = F.lit(True) if among is None else among
+        values = F.when(among, F.col(self.column))
+        if self.kind != "is_unique":
+            return F.try_divide(F.count(values), F.count_if(among))
+        count_different = F.count if self.column in known_unique else F.count_distinct
+        return F.try_divide(count_different(values), F.count(values))
+
+    def result(self, metric: Column) -> Column:
+        """The rule, its metric and whether it ``passed``, as a struct."""
+        return F.struct(
+            F.lit(self.kind).alias("rule"),
+            F.lit(self.column).alias("column_name"),
+            metric.alias("metric"),
+            F.lit(float(self.threshold)).alias("threshold"),
+            F.coalesce(metric >= self.threshold, F.lit(False)).alias("passed"),
+        )
 
 
 RuleSets = Mapping[str, Sequence[Rule]]
@@ -66,6 +82,18 @@ def rules_from_json(text: str) -> RuleSets:
     return {**DEFAULT_RULES, **given}
 
 
+def named_rules(rules: RuleSets, dataset: str) -> dict[str, Rule]:
+    """A dataset's rules, each under the name of the column that will hold its metric."""
+    if not rules.get(dataset):
+        raise ValueError(f"No quality rules are given for {dataset}")
+    return {f"metric_{number}": rule for number, rule in enumerate(rules[dataset])}
+
+
+def rule_results(named: Mapping[str, Rule]) -> Column:
+    """The array of results, for a row that has the metrics of ``named_rules``."""
+    return F.array(*(rule.result(F.col(name)) for name, rule in named.items()))
+
+
 def evaluate_rules(
     rows: DataFrame,
     dataset: str,
@@ -78,24 +106,11 @@ def evaluate_rules(
     ``expected`` lists the groups that ought to have rows. One that has none gets null metrics and
     fails every rule, instead of vanishing from the report.
     """
-    if not rules.get(dataset):
-        raise ValueError(f"No quality rules are given for {dataset}")
-    named = {f"metric_{number}": rule for number, rule in enumerate(rules[dataset])}
+    named = named_rules(rules, dataset)
     measured = rows.groupBy(*per).agg(*(rule.metric().alias(name) for name, rule in named.items()))
     if expected is not None:
         measured = expected.select(*per).distinct().join(measured, list(per), "left")
-    results = F.array(*(_result(rule, F.col(name)) for name, rule in named.items()))
-    return measured.select(*per, F.lit(dataset).alias("dataset"), F.inline(results))
-
-
-def _result(rule: Rule, metric: Column) -> Column:
-    return F.struct(
-        F.lit(rule.kind).alias("rule"),
-        F.lit(rule.column).alias("column_name"),
-        metric.alias("metric"),
-        F.lit(float(rule.threshold)).alias("threshold"),
-        F.coalesce(metric >= rule.threshold, F.lit(False)).alias("passed"),
-    )
+    return measured.select(*per, F.lit(dataset).alias("dataset"), F.inline(rule_results(named)))
 
 
 def verdicts(results: DataFrame, per: Sequence[str] = ("run_id",)) -> DataFrame:

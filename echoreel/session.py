@@ -24,8 +24,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A JSON object that repeats a key keeps the last value instead of counting as unreadable.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Lets CSV guides be read in encodings such as Shift_JIS.
     "spark.sql.legacy.javaCharsets": "true",
     # Jobs share most of their stages. These two keep the compiled code from one job, or one start
@@ -57,7 +55,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = configured or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
     return _local_folder().name
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from echoreel.functions.text import or_empty, strip_space
+from echoreel.operators.joins import broadcast_if_few
+from echoreel.session import checkpointed
+from echoreel.sources.folders import Folder
+from echoreel.sources.runs import percent_decoded
 
 _SOURCE_COLUMNS = ("row_id", "guide_file")
 
@@ -23,20 +27,16 @@ def scan_csv_documents(spark: SparkSession, path: str, encoding: str = "UTF-8")
     """One document per row of the CSV files under ``path``, which all have the same header.
 
     A document's source is its ``guide_file`` and ``row_id``. Files that lack these columns get
-    their own name and the row's position in the file, from 1.
+    their path below ``path``, and a row number that runs from 1 through all files in path order.
     """
     rows = spark.read.options(**CSV_DIALECT).csv(
         path, multiLine=True, encoding=encoding, recursiveFileLookup=True, enforceSchema=False
     )
-    source = {}
+    source = {"_file": _relative_path(Folder(spark, path).full_path())}
     if "guide_file" not in rows.columns:
-        source["guide_file"] = F.col("_metadata.file_name")
-    if "row_id" not in rows.columns:
-        # A multi-line file is never split, so these ids follow the order of its rows.
-        rows = rows.withColumn("row_id", F.monotonically_increasing_id())
-        in_file = Window.partitionBy("_metadata.file_path").orderBy("row_id")
-        source["row_id"] = F.row_number().over(in_file)
-    return rows_as_documents(rows.withColumns(source))
+        source["guide_file"] = source["_file"]
+    rows = rows.withColumns(source)
+    return rows_as_documents((rows if "row_id" in rows.columns else _numbered(rows)).drop("_file"))
 
 
 def rows_as_documents(rows: DataFrame) -> DataFrame:
@@ -51,3 +51,20 @@ def rows_as_documents(rows: DataFrame) -> DataFrame:
         or_empty("guide_file").alias("guide_file"),
         F.concat_ws("\n", *lines).alias("document"),
     )
+
+
+def _relative_path(root: str) -> Column:
+    """A row's file as seen from the folder ``root``; just its name if that is no folder."""
+    path = percent_decoded(F.col("_metadata.file_path"))
+    below = F.substr(path, F.lit(len(root) + 2))
+    return F.when(path.startswith(f"{root}/"), below).otherwise(F.col("_metadata.file_name"))
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Add ``row_id`` from one count per file, without sorting any file's rows."""
+    # A multi-line file is never split, so these ids are consecutive within it.
+    rows = checkpointed(rows.withColumn("row_id", F.monotonically_increasing_id()))
+    files = rows.groupBy("_file").agg(F.count("*").alias("rows"), F.max("row_id").alias("last"))
+    shift = F.sum("rows").over(Window.orderBy("_file")) - F.col("last")
+    shifted = rows.join(broadcast_if_few(files.select("_file", shift.alias("_shift"))), "_file")
+    return shifted.withColumn("row_id", F.col("row_id") + F.col("_shift")).drop("_shift")

@@ -6,7 +6,8 @@ Every reader returns the schema's fields together with:
 * ``corrupt_text``: null for a record, otherwise the input that could not be read. The fields of
   such a row are all null.
 
-A missing or mistyped field is null and leaves the record's other fields intact.
+A missing or mistyped field is null and leaves the record's other fields intact. A number in a text
+field keeps its spelling.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import LongType, StructField, StructType, VariantType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, VariantType
 
 from echoreel.functions.json_values import (
     evaluate_once,
@@ -34,32 +35,36 @@ from echoreel.session import session_settings
 # A larger file is split among tasks, unless it is one array, which cannot be split.
 WHOLE_FILE_BYTES = 16 * 2**20
 
-_DELIVERY_NAMES = "*.{json,jsonl}"
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 _OPENS_ARRAY = r"\A\p{IsWhite_Space}*+\["
+_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
 
 def scan_jsonl(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
     """JSON Lines files: a row per line that is not blank. Large files are split among tasks."""
     line = F.col("value")
     lines = spark.read.text(path, recursiveFileLookup=True).where(_is_filled(line))
-    return _records(lines.select(_source_file(), F.inline(F.array(_line_entry(line)))), schema)
+    entry = _line_entry(line, schema)
+    return _records(lines.select(_source_file(), F.inline(F.array(entry))), schema)
 
 
 def scan_json_array(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
     """Files that hold one array of objects: a row per object, or one corrupt row for the file."""
-    entries = F.inline(_array_entries(F.col("content").cast("string")))
+    entries = F.inline(_array_entries(F.col("content").cast("string"), schema))
     return _records(_binary_files(spark.read, path).select(_source_file(), entries), schema)
 
 
 def delivered_files(
-    reader: DataFrameReader | DataStreamReader, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+    reader: DataFrameReader | DataStreamReader,
+    path: str | list[str],
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """A row per JSON file under a folder that is not empty, as a batch or as a stream.
+    """A row per file under a folder that is not empty, as a batch or as a stream.
 
     The rows have ``source_file``, whether the file ``is_large``, and if it is not, its ``text``.
+    Any name will do, except that a leading ``_`` or ``.`` marks a file as not delivered yet.
     """
-    files = _binary_files(reader.option("pathGlobFilter", _DELIVERY_NAMES), path)
+    files = _binary_files(reader, path)
     # The length is checked before a file is opened, so neither half loads a large file.
     is_small = F.col("length") <= whole_file_bytes
     text = F.col("content").cast("string").alias("text")
@@ -71,8 +76,9 @@ def delivered_files(
 def parse_json_files(files: DataFrame, schema: StructType) -> DataFrame:
     """Read ``delivered_files`` as an array if they open with ``[``, and otherwise as lines."""
     text = F.col("text")
-    lines = F.transform(F.filter(F.split(text, r"[\r\n]"), _is_filled), _line_entry)
-    entries = F.when(text.rlike(_OPENS_ARRAY), _array_entries(text)).otherwise(lines)
+    lines = F.filter(F.split(F.replace(text, F.lit("\r"), F.lit("\n")), "\n"), _is_filled)
+    lines = F.transform(lines, lambda line: _line_entry(line, schema))
+    entries = F.when(text.rlike(_OPENS_ARRAY), _array_entries(text, schema)).otherwise(lines)
     records = _records(files.select("source_file", F.inline(entries)), schema)
 
     # Only names are collected, and fewer than Spark has just listed.
@@ -126,17 +132,23 @@ def _entry(parsed: Column, text: Column) -> Column:
     return F.struct(parsed.cast("variant").alias("parsed"), text.cast("string").alias("text"))
 
 
-def _line_entry(line: Column) -> Column:
-    return _entry(parse_value(line), line)
+def _line_entry(line: Column, schema: StructType) -> Column:
+    return _entry(parse_value(_numbers_quoted(line, schema)), line)
 
 
-def _array_entries(text: Column) -> Column:
+def _numbers_quoted(text: Column, schema: StructType) -> Column:
+    """Quote the numbers given for text fields, which parsing would spell in its own way."""
+    names = "|".join(re.escape(field.name) for field in schema if field.dataType == StringType())
+    return F.regexp_replace(text, rf'("(?:{names})"\s*+:\s*+)({_NUMBER})', '$1"$2"')
+
+
+def _array_entries(text: Column, schema: StructType) -> Column:
     def entries(elements: Column) -> Column:
         records = F.transform(elements, lambda element: _entry(element, F.lit(None)))
         unreadable = F.array(_entry(F.lit(None), text))
         return F.when(F.forall(elements, is_object), records).otherwise(unreadable)
 
-    return evaluate_once(parse_array(text), entries)
+    return evaluate_once(parse_array(_numbers_quoted(text, schema)), entries)
 
 
 def _records(entries: DataFrame, schema: StructType) -> DataFrame:

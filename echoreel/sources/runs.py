@@ -28,11 +28,12 @@ def run_folder_name(run_id: str) -> str:
 
 def run_id_of_file(file_uri: Column) -> Column:
     """The run whose folder holds a file, given the URI that Spark reports for the file."""
-    escaped = _percent_decoded(F.regexp_extract(file_uri, r".*/run_id=([^/]*)/", 1))
-    return F.when(escaped == _EMPTY_VALUE, "").otherwise(_percent_decoded(escaped))
+    escaped = percent_decoded(F.regexp_extract(file_uri, r".*/run_id=([^/]*)/", 1))
+    return F.when(escaped == _EMPTY_VALUE, "").otherwise(percent_decoded(escaped))
 
 
-def _percent_decoded(text: Column) -> Column:
+def percent_decoded(text: Column) -> Column:
+    """A URI, or part of one, as plain text. A plus sign stays what it is."""
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 

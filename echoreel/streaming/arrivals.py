@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from echoreel.datasets import DATASETS, Dataset
+from echoreel.functions.json_values import accept_repeated_keys
 from echoreel.operators.curation import curate
 from echoreel.operators.frames import union_parts
 from echoreel.operators.quality import DEFAULT_RULES, RuleSets, evaluate_rules
@@ -16,6 +17,7 @@ from echoreel.sources.runs import run_id_of_file
 from echoreel.streaming.queries import (
     FILES_PER_BATCH,
     file_stream,
+    files_of_batch,
     read_batches,
     start_query,
     write_batch,
@@ -38,20 +40,21 @@ def curate_on_arrival(
 
     Records go to ``<output_root>/records/<dataset>`` and rule results to
     ``<output_root>/quality/<dataset>``, both with their ``source_file`` and ``run_id``. A file with
-    nothing to keep fails all its rules, except that Spark never reports a file of zero bytes. Each
-    file is stored exactly once, also across restarts.
+    nothing to keep fails all its rules, and so does an empty one. Each file is stored exactly once,
+    also across restarts.
     """
 
     def curate_batch(batch: DataFrame, batch_id: int) -> None:
         # Spark gives a task only 32 files, however small they are.
         files = batch.coalesce(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        arrived = files_of_batch(batch.sparkSession, checkpoint, batch_id)
 
         def curate_dataset(dataset: Dataset) -> None:
-            own = files.where(F.col("source_file").contains(f"/{dataset.name}/run_id="))
-            readable = parse_json_files(own, dataset.delivered_schema).drop("corrupt_text")
-            records = curate(readable, dataset, per=_FILE)
+            is_own = F.col("source_file").contains(f"/{dataset.name}/run_id=")
+            parsed = parse_json_files(files.where(is_own), dataset.delivered_schema)
+            records = curate(parsed.drop("corrupt_text"), dataset, per=_FILE)
             with cached(records):
-                results = evaluate_rules(records, dataset.name, rules, per=_FILE, expected=own)
+                results = evaluate_rules(records, dataset.name, rules, _FILE, arrived.where(is_own))
                 for kind, rows in (("quality", results), ("records", records)):
                     traced = rows.withColumn("run_id", run_id_of_file(F.col("source_file")))
                     write_batch(traced, f"{output_root}/{kind}/{dataset.name}", batch_id)
@@ -59,6 +62,7 @@ def curate_on_arrival(
         with cached(files):
             in_parallel(files.sparkSession, curate_dataset, DATASETS)
 
+    accept_repeated_keys(spark)
     files = delivered_files(file_stream(spark, files_per_batch), landing_root, whole_file_bytes)
     return start_query(files, curate_batch, checkpoint, interval)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -64,6 +65,19 @@ def start_query(
         return writer.option("checkpointLocation", checkpoint).start()
 
 
+def files_of_batch(spark: SparkSession, checkpoint: str, batch_id: int) -> DataFrame:
+    """Each ``source_file`` that a stream of one folder took into a batch, by its own checkpoint.
+
+    An empty file yields no rows, so the batch itself does not show it.
+    """
+    log = Folder(spark, f"{checkpoint}/sources/0")
+    name = f"{batch_id}.compact" if log.has(f"{batch_id}.compact") else str(batch_id)
+    entries = spark.read.schema("path string, batchId long").json(f"{log.path}/{name}")
+    # The log spells a missing host as ``scheme:///``, and a file's rows as ``scheme:/``.
+    uri = F.regexp_replace("path", "^([^/]+):///", "$1:/").alias("source_file")
+    return entries.where(F.col("batchId") == batch_id).select(uri)
+
+
 def keep_table_current(
     updates: DataFrame,
     table_path: str,

@@ -5,12 +5,12 @@ from dataclasses import asdict
 
 import pytest
 
-from echoreel.datasets import DATASETS, VIDEO
+from echoreel.datasets import COMMENT, DATASETS, VIDEO
 from echoreel.jobs import weekly
-from echoreel.jobs.curate import curate_run, curated_store
-from echoreel.jobs.deliveries import curate_landed_files, quarantine_store
+from echoreel.jobs.curate import curate_run, curated_store, quarantine_store
+from echoreel.jobs.deliveries import curate_landed_files
 from echoreel.jobs.ingest import ingest_run, summarize_landed
-from echoreel.jobs.reports import QUALITY
+from echoreel.jobs.reports import QUALITY, ROW_COUNTS
 from tests import api
 from tests.support import tuples_of, write_file
 
@@ -78,8 +78,8 @@ def test_only_deliveries_that_pass_every_rule_are_published(spark, tmp_path):
     files = {
         "channel/run_id=good/1.json": record("channel", "c"),
         "video/run_id=good/2.jsonl": f"{record('video', 'a')}\n{record('video', 'a')}\n{{cut",
-        "video/run_id=good/3.json": f"[{record('video', 'b')}]",
-        "comment/run_id=good/4.json": record("comment", "m"),
+        "video/run_id=good/3.TXT": f"[{record('video', 'b')}]",
+        "comment/run_id=good/4.ndjson": record("comment", "m"),
         "channel/run_id=bad/5.json": record("channel", "c", "last week"),
         "video/run_id=bad/6.json": record("video", "a"),
     }
@@ -96,3 +96,19 @@ def test_only_deliveries_that_pass_every_rule_are_published(spark, tmp_path):
     ]
     set_aside = quarantine_store(spark, f"{tmp_path}/reports", VIDEO).read()
     assert tuples_of(set_aside, "run_id", "corrupt_text") == [("good", "{cut")]
+
+
+def test_curation_reads_arrays_and_sets_unreadable_input_aside_until_it_is_mended(spark, tmp_path):
+    write_file(tmp_path / "channel.json", record("channel", "c"))
+    write_file(tmp_path / "video.json", f"[\n{record('video', 'a')},\n{record('video', 'b')}\n]")
+    paths = [f"{tmp_path}/{dataset.name}.json" for dataset in DATASETS]
+    reports, junk = f"{tmp_path}/reports", f"{record('comment', 'x')} junk"
+    for unreadable in ([junk], []):
+        write_file(tmp_path / "comment.json", "\n".join([record("comment", "m"), *unreadable]))
+        outcome = curate_run(spark, *paths, f"{tmp_path}/curated", reports, "r1")
+        counts = tuples_of(outcome, "dataset", "rows_read", "rows_written")
+        assert counts == [("channel", 1, 1), ("comment", 1, 1), ("video", 2, 2)]
+        set_aside = quarantine_store(spark, reports, COMMENT).read()
+        assert [row.corrupt_text for row in set_aside.collect()] == unreadable
+        reported = ROW_COUNTS.read(spark, reports).collect()
+        assert sum(row.corrupt_inputs for row in reported) == len(unreadable)

@@ -55,6 +55,18 @@ def test_a_bad_line_or_field_costs_only_itself(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("scan", [scan_jsonl, scan_json_array])
+def test_numbers_keep_their_spelling_and_keys_may_repeat_in_any_session(spark, tmp_path, scan):
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    spellings = ["-0", "1.50", "1e3", "2.0"]
+    records = [f'{{"x": 1, "x": 2, "name" : {number}, "count": 7}}' for number in spellings]
+    records.append(json.dumps({"name": 'says "name": 1.0', "count": 7}))
+    text = "\n".join(records) if scan is scan_jsonl else f"[{','.join(records)}]"
+    write_file(tmp_path / "file.json", text)
+    found = tuples_of(scan(spark, str(tmp_path), SCHEMA), "name", "count")
+    assert found == [(name, 7) for name in [*spellings, 'says "name": 1.0']]
+
+
 def test_an_array_is_read_whole_or_not_at_all(spark, tmp_path):
     for name, text in ARRAYS.items():
         write_file(tmp_path / f"{name}.json", text)
@@ -96,6 +108,19 @@ def test_csv_rows_become_documents(spark, tmp_path, line_end, encoding):
     ]
 
 
+def test_plain_csv_files_of_one_name_get_their_own_sources_and_keys(spark, tmp_path):
+    root = tmp_path / "all guides"
+    write_file(root / "b é" / "guide.csv", "item\nthird\n")
+    write_file(root / "a" / "guide.csv", "item\nfirst\nsecond\n")
+    assert tuples_of(scan_csv_documents(spark, str(root))) == [
+        (1, "a/guide.csv", "item: first"),
+        (2, "a/guide.csv", "item: second"),
+        (3, "b é/guide.csv", "item: third"),
+    ]
+    alone = scan_csv_documents(spark, str(root / "b é" / "guide.csv"))
+    assert tuples_of(alone) == [(1, "guide.csv", "item: third")]
+
+
 def test_pictures_become_data_urls(spark, tmp_path):
     content = bytes(range(256)) * 3
     for name in ("a.PNG", "deep/b.jpeg", "c.gif", "d.jpg.txt"):

@@ -2,8 +2,10 @@
 
 import json
 import os
+from urllib.parse import unquote
 
 from echoreel.datasets import COMMENT, VIDEO
+from echoreel.session import session_settings
 from echoreel.sources.versioned import KeyedTable
 from echoreel.streaming import records
 from echoreel.streaming.arrivals import arrived_records, curate_on_arrival
@@ -93,20 +95,25 @@ def test_each_file_is_curated_on_its_own_and_exactly_once(spark, tmp_path):
 
     def catch_up():
         folders = str(landing), str(output), str(checkpoint)
-        curate_on_arrival(spark, *folders, whole_file_bytes=1_000).awaitTermination()
+        with session_settings(spark, {"spark.sql.streaming.fileSource.log.compactInterval": "2"}):
+            curate_on_arrival(spark, *folders, whole_file_bytes=1_000).awaitTermination()
 
     write_file(landing / "video/run_id=r2/large.json", f"{video}\n" * 100)
     write_file(landing / "video/run_id=r2/broken.json", "[{")
+    write_file(landing / "video/run_id=r2/nothing 100% [é].json", "")
     catch_up()
     crash_before_the_last_commit(checkpoint)
-    write_file(landing / "video/run_id=r1/late.json", f"[{video}]")
-    os.utime(landing / "video/run_id=r1/late.json", (1e9, 1e9))
+    write_file(landing / "video/run_id=r1/late+ é.JSON", f"[{video}]")
+    os.utime(landing / "video/run_id=r1/late+ é.JSON", (1e9, 1e9))
+    catch_up()
+    write_file(landing / "video/run_id=r1/alone", "")
     catch_up()
     catch_up()
 
     kept = arrived_records(spark, str(output))
     assert tuples_of(kept, "run_id", "record_id") == [("r1", "v"), ("r2", "v")]
     results = tuples_of(read_batches(spark, f"{output}/quality/video"), "source_file", "passed")
-    passed = {"broken.json": False, "large.json": True, "late.json": True}
-    by_file = [(os.path.basename(uri), verdict) for uri, verdict in results]
+    passed = {"broken.json": False, "large.json": True, "late+ é.JSON": True}
+    passed |= {"nothing 100% [é].json": False, "alone": False}
+    by_file = [(os.path.basename(unquote(uri)), verdict) for uri, verdict in results]
     assert sorted(by_file) == sorted([*passed.items()] * 4)
