@@ -1,8 +1,10 @@
 """Recurring topics in the nouns of comments.
 
 A comment is too short to be about several things, so the model is a mixture of word distributions
-with one topic per comment (Nigam et al., 2000). It is fitted by expectation-maximisation; every
-pass reads all comments and collects only one row of word counts per topic.
+with one topic per comment (Nigam et al., 2000), fitted by expectation-maximisation on all comments.
+
+The model is a table with a row for every word. The commonest words, which would be the hot keys of
+a join, are broadcast, and all the others are joined. That division never changes the result.
 """
 
 from __future__ import annotations
@@ -13,69 +15,147 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echoreel.functions.text import STOP_WORDS, distinct_words
-from echoreel.operators.matrices import from_matrix, sum_vectors, to_matrix
+from echoreel.operators.frames import top_per_group
+from echoreel.operators.matrices import from_matrix, to_matrix
 from echoreel.session import checkpointed
-from echoreel.sources.versioned import load_model, save_model
+from echoreel.sources.versioned import load_snapshot, snapshot_table
+
+BROADCAST_WORDS = 20_000
 
 # Added to every count, so that no word or topic is ever impossible.
 _SMOOTHING = 0.1
 
 
 @dataclass(frozen=True)
+class _CommonWords:
+    """What tasks know of a model: the log probability of each topic, and of some words in it."""
+
+    words: pa.Array
+    log_topics: np.ndarray
+    log_words: np.ndarray
+
+    def explain(self, comments: pa.ListArray, evidence: pa.ListArray) -> tuple[np.ndarray, float]:
+        """The comments' topic mixes and their log-likelihood, given their other words' evidence."""
+        places = pc.index_in(comments.flatten(), self.words)
+        owners = _owners(comments)[places.is_valid().to_numpy(zero_copy_only=False)]
+        known = self.log_words[places.drop_null().to_numpy()]
+        logs = _sums(owners, known, len(comments)) + to_matrix(evidence) + self.log_topics
+        likeliest = logs.max(axis=1, keepdims=True)
+        odds = np.exp(logs - likeliest)
+        totals = odds.sum(axis=1, keepdims=True)
+        return odds / totals, (likeliest + np.log(totals)).sum()
+
+
 class TopicModel:
-    """Per topic: its expected number of ``comments``, and how many of them use each word.
+    """A table of each ``word`` and the ``counts`` of comments that use it in each topic.
 
-    ``word_counts`` has a column for each word of the ``vocabulary``, and one for all other words.
+    The row without a word counts all the comments of each topic, and has the ``log_likelihood`` of
+    the pass that produced the table.
     """
 
-    vocabulary: list[str]
-    comments: np.ndarray
-    word_counts: np.ndarray
+    def __init__(self, table: DataFrame, broadcast_words: int = BROADCAST_WORDS):
+        self.table, self.words = table, table.where(F.col("word").isNotNull())
+        top = table.orderBy(F.col("word").isNotNull(), _uses().desc(), "word")
+        top = top.limit(1 + broadcast_words).toArrow()
+        comments, counts = np.split(to_matrix(top["counts"]), [1])
+        self.topics, self.log_likelihood = comments.size, top["log_likelihood"][0].as_py()
+        self.vocabulary, self._totals = len(counts), counts.sum(axis=0)
+        if len(counts) == broadcast_words:
+            whole = self.words.agg(F.count("*"), self._summed(F.col("counts"))).first()
+            self.vocabulary, self._totals = whole[0], np.array(whole[1])
+        self._totals += _SMOOTHING * max(self.vocabulary, 1)
+        self._common = _CommonWords(
+            top["word"][1:].combine_chunks(),
+            np.log((comments[0] + _SMOOTHING) / (comments + _SMOOTHING).sum()),
+            np.log((counts + _SMOOTHING) / self._totals),
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> TopicModel:
+        """Read what ``save`` stored."""
+        return cls(load_snapshot(spark, path))
+
+    def save(self, path: str) -> None:
+        """Store the model, so that new comments can be assigned later."""
+        snapshot_table(self.table, path)
 
     def leading_words(self, n: int) -> list[list[str]]:
         """The words that most set each topic apart: common in it, and less so in the others."""
-        within = _shares(self.word_counts)
-        distinction = within * np.log(within / _shares(self.word_counts.sum(axis=0)))
-        order = np.argsort(-distinction[:, :-1], axis=1, kind="stable")[:, :n]
-        return [[self.vocabulary[word] for word in words] for words in order]
+        overall = ((_uses() + self.topics * _SMOOTHING) / self._totals.sum()).alias("overall")
+        shares = self.words.select("word", overall, F.posexplode(self._shares()))
+        distinction = F.col("col") * F.log(F.col("col") / F.col("overall"))
+        best = top_per_group(shares, ["pos"], [distinction.desc(), "word"], n, "place").collect()
+        best.sort(key=lambda row: row.place)
+        return [[row.word for row in best if row.pos == topic] for topic in range(self.topics)]
 
     def assign(self, documents: DataFrame) -> DataFrame:
-        """Add ``topic_mix``, the probability of each topic, to rows that have some ``words``."""
-        shared = self.broadcast(documents.sparkSession)
+        """Add ``topic_mix``, the probability of each topic, to rows that have some ``words``.
 
-        @F.arrow_udf("array<double>")
-        def topic_mix(words: pa.Array) -> pa.Array:
-            return from_matrix(_explain(words, *shared.value).mixes.T)
-
-        return documents.withColumn("topic_mix", topic_mix("words"))
-
-    def broadcast(self, spark: SparkSession) -> Broadcast:
-        """What tasks need to explain comments. Its size is bounded by that of the vocabulary."""
-        logs = np.log(_shares(self.comments)), np.log(_shares(self.word_counts))
-        return spark.sparkContext.broadcast((pa.array(self.vocabulary, pa.string()), *logs))
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store one row per topic, so that new comments can be assigned later."""
-        topics = len(self.comments)
-        columns = {
-            "topic": np.arange(topics, dtype=np.int32),
-            "comments": self.comments,
-            "words": pa.array([self.vocabulary] * topics, pa.list_(pa.string())),
-            "word_counts": from_matrix(self.word_counts),
-        }
-        save_model(spark, pa.table(columns), path)
+        Words that the model has never seen say nothing about the topic.
+        """
+        common = self._common
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> TopicModel:
-        """Read what ``save`` stored."""
-        rows = load_model(spark, path).sort_by("topic")
-        counts = rows["comments"].to_numpy(), to_matrix(rows["word_counts"])
-        return cls(rows["words"][0].as_py(), *counts)
+        @F.arrow_udf("array<double>")
+        def topic_mix(words: pa.Array, evidence: pa.Array) -> pa.Array:
+            return from_matrix(common.explain(words, evidence)[0])
+
+        mix = topic_mix("words", "evidence").alias("topic_mix")
+        return self._with_rare_evidence(_numbered(documents)).select(*documents.columns, mix)
+
+    def expected_counts(self, documents: DataFrame) -> DataFrame:
+        """The table of the next model: the counts that this one expects in the documents."""
+        common = self._common
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                mixes, log_likelihood = common.explain(batch["words"], batch["evidence"])
+                used = batch["words"].flatten().dictionary_encode()
+                n = len(used.dictionary)
+                counts = _sums(used.indices.to_numpy(), mixes[_owners(batch["words"])], n)
+                yield pa.record_batch(
+                    {
+                        "word": pa.concat_arrays([used.dictionary, pa.nulls(1, pa.string())]),
+                        "counts": from_matrix(np.vstack([counts, mixes.sum(axis=0)])),
+                        "log_likelihood": np.append(np.zeros(n), log_likelihood),
+                    }
+                )
+
+        return (
+            self._with_rare_evidence(_numbered(documents))
+            .select("words", "evidence")
+            .mapInArrow(count, "word string, counts array<double>, log_likelihood double")
+            .groupBy("word")
+            .agg(self._summed(F.col("counts")), F.sum("log_likelihood"))
+            .toDF("word", "counts", "log_likelihood")
+        )
+
+    def _with_rare_evidence(self, documents: DataFrame) -> DataFrame:
+        """Add, for each topic, the log probability of the words that are not broadcast."""
+        nothing = F.array_repeat(F.lit(0.0), self.topics)
+        if self.vocabulary == len(self._common.words):
+            return documents.withColumn("evidence", nothing)
+        common = documents.sparkSession.createDataFrame(pa.table({"word": self._common.words}))
+        logs = self.words.select("word", F.transform(self._shares(), F.ln).alias("logs"))
+        evidence = (
+            documents.select("comment_no", F.explode("words").alias("word"))
+            .join(F.broadcast(common), "word", "left_anti")
+            .join(logs, "word")
+            .groupBy("comment_no")
+            .agg(self._summed(F.col("logs")).alias("evidence"))
+        )
+        joined = documents.join(evidence, "comment_no", "left")
+        return joined.withColumn("evidence", F.coalesce("evidence", nothing))
+
+    def _shares(self) -> Column:
+        totals = F.lit(self._totals.tolist())
+        return F.zip_with("counts", totals, lambda count, total: (count + _SMOOTHING) / total)
+
+    def _summed(self, values: Column) -> Column:
+        return F.array(*(F.sum(values[topic]) for topic in range(self.topics)))
 
 
 def discover_topics(
@@ -84,6 +164,7 @@ def discover_topics(
     topics: int = 20,
     words_per_topic: int = 8,
     stop_words: Sequence[str] = STOP_WORDS,
+    broadcast_words: int = BROADCAST_WORDS,
 ) -> DataFrame:
     """Learn and save the topics of comments with ``video_id`` and ``nouns``; give each video's mix.
 
@@ -91,9 +172,9 @@ def discover_topics(
     noun, and its leading ``topic_words``. A video's shares add up to 1.
     """
     words = distinct_words(F.col("nouns"), stop_words).alias("words")
-    documents = checkpointed(nouns.select("video_id", words)).where(F.size("words") > 0)
-    model = fit_topics(documents, topics)
-    model.save(nouns.sparkSession, model_path)
+    documents = _numbered(nouns.select("video_id", words)).where(F.size("words") > 0)
+    model = fit_topics(documents, topics, broadcast_words=broadcast_words)
+    model.save(model_path)
 
     mean_mix = F.array(*(F.avg(F.col("topic_mix")[topic]) for topic in range(topics)))
     leading = F.lit(model.leading_words(words_per_topic)).cast("array<array<string>>")
@@ -109,69 +190,46 @@ def discover_topics(
 def fit_topics(
     documents: DataFrame,
     topics: int,
-    vocabulary_size: int = 20_000,
     tolerance: float = 0.002,
-    max_passes: int = 50,
+    broadcast_words: int = BROADCAST_WORDS,
 ) -> TopicModel:
-    """Fit topics to rows with some ``words``, until a pass gains less than ``tolerance``.
+    """Fit topics to rows with some ``words``, until the gains shrink to less than ``tolerance``.
 
-    The commonest ``vocabulary_size`` words are told apart; all rarer ones count as the same word.
+    Every topic starts as the overall word counts, mildly distorted. Topics that begin so alike part
+    along the corpus's main differences, slowly at first, and seldom settle on the same subject.
     """
-    documents = documents.select("words")
-    counts = documents.select(F.explode("words").alias("word")).groupBy("word").count()
-    commonest = counts.orderBy(F.desc("count"), "word").limit(vocabulary_size).toArrow()
-    # Every topic starts as the overall word counts, distorted at random.
-    overall = np.r_[commonest["count"].to_numpy(), 0]
-    distortion = np.random.default_rng(0).exponential(size=(topics, len(overall)))
-    model = TopicModel(commonest["word"].to_pylist(), np.ones(topics), overall * distortion)
-    earlier = -np.inf
-    for _ in range(max_passes if model.vocabulary else 0):
-        model, log_likelihood = _refit(documents, model)
-        if log_likelihood - earlier <= tolerance * abs(log_likelihood):
+    documents = _numbered(documents)
+    uses = documents.select(F.explode("words").alias("word")).groupBy("word").count()
+    distortions = (1 + F.xxhash64("word", F.lit(topic)) / 2.0**64 for topic in range(topics))
+    start = uses.select("word", F.array(*(F.col("count") * d for d in distortions)).alias("counts"))
+    even = documents.sparkSession.range(1).select(F.lit(None), F.array_repeat(F.lit(1.0), topics))
+    start = start.union(even).withColumn("log_likelihood", F.lit(0.0))
+
+    model, likelihoods = TopicModel(checkpointed(start), broadcast_words), []
+    while model.vocabulary:
+        model = TopicModel(checkpointed(model.expected_counts(documents)), broadcast_words)
+        likelihoods.append(model.log_likelihood)
+        gains = np.diff(likelihoods)
+        if len(gains) > 1 and gains[-1] <= min(abs(gains[-2]), tolerance * abs(likelihoods[-1])):
             break
-        earlier = log_likelihood
     return model
 
 
-@dataclass(frozen=True)
-class _Explanation:
-    """Per word: its comment and its place in the vocabulary. Per comment: a column of ``mixes``."""
-
-    owners: np.ndarray
-    words: np.ndarray
-    mixes: np.ndarray
-    log_likelihood: float
-
-
-def _explain(
-    comments: pa.ListArray, vocabulary: pa.Array, log_topics: np.ndarray, log_words: np.ndarray
-) -> _Explanation:
-    owners = np.repeat(np.arange(len(comments)), comments.value_lengths().to_numpy())
-    places = pc.index_in(comments.flatten(), vocabulary).fill_null(len(vocabulary))
-    words = places.to_numpy().astype(np.intp)
-    logs = np.array([np.bincount(owners, topic[words], len(comments)) for topic in log_words])
-    logs += log_topics[:, None]
-    likeliest = logs.max(axis=0)
-    odds = np.exp(logs - likeliest)
-    totals = odds.sum(axis=0)
-    return _Explanation(owners, words, odds / totals, (likeliest + np.log(totals)).sum())
-
-
-def _refit(documents: DataFrame, model: TopicModel) -> tuple[TopicModel, float]:
-    """The counts that ``model`` expects in the documents, and their log-likelihood under it."""
-    shared, width = model.broadcast(documents.sparkSession), len(model.vocabulary) + 1
-
-    def expected_counts(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        found = _explain(batch["words"], *shared.value)
-        for topic, weights in enumerate(found.mixes):
-            word_counts = np.bincount(found.words, weights[found.owners], width)
-            yield topic, np.r_[found.log_likelihood, weights.sum(), word_counts]
-
-    _, totals = sum_vectors(documents, expected_counts)
-    shared.unpersist()
-    return TopicModel(model.vocabulary, totals[:, 1], totals[:, 2:]), totals[0, 0]
-
-
-def _shares(counts: np.ndarray) -> np.ndarray:
-    smoothed = counts + _SMOOTHING
-    return smoothed / smoothed.sum(axis=-1, keepdims=True)
+def _numbered(documents: DataFrame) -> DataFrame:
+    """The rows with a ``comment_no`` that stays the same however often they are read."""
+    if "comment_no" in documents.columns:
+        return documents
+    return checkpointed(documents.withColumn("comment_no", F.monotonically_increasing_id()))
+
+
+def _uses() -> Column:
+    return F.aggregate("counts", F.lit(0.0), lambda total, count: total + count)
+
+
+def _owners(comments: pa.ListArray) -> np.ndarray:
+    return np.repeat(np.arange(len(comments)), comments.value_lengths().to_numpy())
+
+
+def _sums(groups: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
+    """Add up the rows of a matrix in ``n`` numbered groups."""
+    return np.stack([np.bincount(groups, column, n) for column in rows.T], axis=1)

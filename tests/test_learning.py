@@ -7,7 +7,7 @@ from statistics import mode
 from echoreel.jobs.sentiment import SentimentModel, sentiment_by_video, train_sentiment_model
 from echoreel.jobs.topics import TopicModel, discover_topics
 from echoreel.plans import text as text_queries
-from tests.support import rows_of, tuples_of
+from tests.support import assert_same_rows, rows_of, tuples_of
 
 LABELLED = "video_id string, text_display string, sentiment string, fold string"
 CUES = {"positive": "最高😀", "neutral": "普通。", "negative": "残念…"}
@@ -75,6 +75,23 @@ def test_planted_topics_are_found_and_recognised_in_new_comments(spark, tmp_path
         assert row["topic_mix"][main[row["subject"]]["topic"]] > 0.99
 
 
+def test_a_topic_of_words_too_rare_to_broadcast_is_found_all_the_same(spark, tmp_path):
+    chance, sizes = random.Random(1), {"common": 400, "rare": 60}
+    rows = [
+        (subject, [f"{subject} {chance.randrange(10)}" for _ in range(5)])
+        for subject, comments in sizes.items()
+        for _ in range(comments)
+    ]
+    comments = spark.createDataFrame(rows, "video_id string, nouns array<string>")
+    joined, broadcast = (
+        discover_topics(comments, f"{tmp_path}/{words}", 2, 10, broadcast_words=words)
+        for words in (10, 100)
+    )
+    assert_same_rows(joined.drop("topic_words"), broadcast.drop("topic_words"))
+    (main,) = rows_of(joined.where("video_id = 'rare' AND share > 0.99"))
+    assert sorted(main["topic_words"]) == [f"rare {n}" for n in range(10)]
+
+
 def test_the_topic_shares_of_every_sample_video_add_up(spark, data_dir):
     totals = defaultdict(float)
     for row in rows_of(text_queries.discover_comment_topics(spark, data_dir)):
