@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from echoreel.functions.images import data_url
 from echoreel.functions.text import or_empty
 from echoreel.models import ImageModel
-from echoreel.operators.model_calls import generate_responses
+from echoreel.operators.model_calls import generate_responses, spread_calls
 
 TURN = ("chat_id", "turn_no")
 TURNS_PER_BLOCK = 64
@@ -29,18 +29,28 @@ def requests(turns: DataFrame) -> DataFrame:
 
 
 def conversation_history(asked: DataFrame, turns: DataFrame) -> DataFrame:
-    """Add to each request its whole ``history`` of (speaker, message), and ``history_turns``."""
-    chat = Window.partitionBy("chat_id").orderBy("block")
-    earlier = F.collect_list("said").over(chat.rowsBetween(Window.unboundedPreceding, -1))
-    blocks = _blocks(turns).select(*_BLOCK, "numbers", "said", F.flatten(earlier).alias("earlier"))
+    """Add to each request its whole ``history`` of (speaker, message), and ``history_turns``.
+
+    Every block is sent to itself and to the later blocks of its chat, where it is gathered. Only
+    the numbers of a chat's blocks ever meet in one task. The result is spread for model calls.
+    """
+    so_far = F.collect_list("block").over(Window.partitionBy("chat_id").orderBy("block"))
+    routes = turns.select("chat_id", _block().alias("block")).distinct()
+    routes = routes.select("chat_id", F.col("block").alias("target"), so_far.alias("blocks"))
+    routes = routes.select("chat_id", "target", F.explode("blocks").alias("block"))
+    # Broadcasting the blocks would put a chat's histories together in the task of its window.
+    sent = routes.join(_blocks(turns).hint("merge"), _BLOCK)
+    target = ["chat_id", "target"]
+    in_order = F.sort_array(F.collect_list(F.struct("block", "said")))
+    gathered = spread_calls(sent, *target).groupBy(*target).agg(
+        F.flatten(in_order["said"]).alias("said"), F.max_by("numbers", "block").alias("numbers")
+    )
     # Histories are much larger than the log that Spark estimates them from: never broadcast them.
-    placed = asked.withColumn("block", _block()).join(blocks.hint("merge"), _BLOCK)
+    placed = asked.withColumn("target", _block()).join(gathered.hint("merge"), target)
     position = F.array_position("numbers", F.col("turn_no")).cast("int")
-    return placed.select(
-        *asked.columns,
-        (F.size("earlier") + position - 1).alias("history_turns"),
-        F.concat("earlier", F.slice("said", 1, position - 1)).alias("history"),
-    )
+    before = F.size("said") - F.size("numbers") + position - 1
+    history = F.slice("said", 1, before).alias("history")
+    return placed.select(*asked.columns, before.alias("history_turns"), history)
 
 
 def chat_messages(context: Column, text: Column) -> Column:
@@ -91,7 +101,7 @@ def expand_query_with_image(
     The model is only called for requests with a picture. If it fails, the message goes on alone and
     ``image_error`` says why.
     """
-    described = generate_responses(asked, "image_url", describer, concurrency)
+    described = generate_responses(spread_calls(asked, *TURN), "image_url", describer, concurrency)
     return described.select(
         *asked.columns,
         F.col("image_url").isNotNull().alias("has_image"),

@@ -13,6 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def spread_calls(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows by their keys to at least as many tasks as the cluster has cores.
+
+    Requests are small and calls are slow: left to itself, Spark would give them all to one task.
+    """
+    spark = df.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(partitions, spark.sparkContext.defaultParallelism), *keys)
+
+
 def generate_responses(
     df: DataFrame, request: Column | str, model: Callable[[Any], str], concurrency: int = 1
 ) -> DataFrame:

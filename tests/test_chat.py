@@ -5,13 +5,14 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from echoreel.jobs.guides import answer_chat_turns, build_document_index
 from echoreel.models.encoders import HashingEncoder
 from echoreel.operators import chat
 from echoreel.plans import generation, text
 from echoreel.plans.inputs import guide_documents
-from tests.support import recorded, rows_of, table, tuples_of, write_file
+from tests.support import largest_share, plan_of, recorded, rows_of, table, tuples_of, write_file
 
 TURNS = (
     "chat_id long, turn_no int, speaker string, message string, guide_file string, "
@@ -37,6 +38,15 @@ def test_a_chat_of_many_blocks_keeps_its_whole_history_in_order(spark):
     assert tuples_of(chat.transcript_newest_first(turns)) == [(1, len(log), None, transcript)]
 
 
+def test_one_dominant_chat_is_shared_among_tasks_for_histories_and_model_calls(spark):
+    turns = table(spark, TURNS, [turn(n, "human", "?") for n in range(64 * 48)]).coalesce(1)
+    histories = chat.conversation_history(chat.requests(turns), turns)
+    assert histories.agg(F.sum(F.size("history"))).first()[0] == sum(range(64 * 48))
+    assert largest_share(histories) < 0.3
+    assert not any("said" in line for line in plan_of(histories).splitlines() if "Window" in line)
+    assert largest_share(chat.expand_query_with_image(chat.requests(turns), str)) < 0.3
+
+
 def test_the_model_gets_context_then_history_then_the_request(spark, tmp_path):
     write_file(tmp_path / "csv" / "town.csv", "item,bin\numbrella,metal\nbottle,glass\n")
     build_document_index(spark, f"{tmp_path}/csv", f"{tmp_path}/index")
