@@ -1,13 +1,16 @@
-"""An inverted-file index (Sivic and Zisserman, 2003) for approximate cosine search.
+"""A two-level inverted file (Sivic and Zisserman, 2003) for approximate cosine search.
 
-Vectors are stored together by k-means cell. A question is scored, exactly, against only its nearest
-cells. How many cells that takes depends on the data, so it is measured when the index is built.
+All vectors are clustered into cells, and every cell is split further into leaves of bounded size. A
+question goes to its nearest cells, from there to the nearest leaves, and is scored exactly against
+only those. The cells are a small model; the leaves are a table, which grows with the corpus. How
+many of each to open depends on the data, so it is measured when the index is built.
 """
 
 from __future__ import annotations
 
 import math
 import uuid
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,20 +24,55 @@ from echoreel.operators.clustering import (
     fit_clusters,
     squared_distances,
 )
-from echoreel.operators.embedding import filter_valid_vectors, pack_vectors, with_dimensions
-from echoreel.operators.matrices import from_matrix, sound_units, to_lists
+from echoreel.operators.embedding import normalize_vectors, pack_vectors, with_dimensions
+from echoreel.operators.joins import broadcast_if_few
+from echoreel.operators.matrices import from_matrix, sound_units, squared_norms, to_lists, to_packed
+from echoreel.operators.scoring import SquaredDistance
 from echoreel.operators.search import DEFAULT_K, nearest
-from echoreel.session import checkpointed
+from echoreel.session import checkpointed, materialized
 from echoreel.sources.versioned import load_model, load_snapshot, save_model, snapshot_table
 
-MAX_CELLS = 2_048
+# The first level branches this widely at most. Further growth goes into the second.
+BRANCHES = 2_048
+LEAF_VECTORS = 512
 
-# Cells only have to be roughly right, so they are learnt briefly and from a sample.
-_TRAINING_VECTORS_PER_CELL = 64
+# Cells only have to be roughly right.
 _TRAINING_TOLERANCE = 0.05
+# A cell with more values than this is split into leaves by several tasks.
+_VALUES_PER_TASK = 2**23
 _TRIAL_SEARCHES = 256
 # A question goes on to further cells until they hold this many vectors per hit it wants.
 _CANDIDATES_PER_HIT = 20
+# Up to this many leaves are named in a filter, which lets Parquet skip the pages of all others.
+_LEAVES_IN_FILTER = 10_000
+
+
+@dataclass(frozen=True)
+class _Levels:
+    """The cells, and the table of each ``leaf`` with its ``cell`` and its centre."""
+
+    cells: Clustering
+    leaves: DataFrame
+
+    def probe(self, asked: DataFrame, k: int, cells: int, leaves_per_cell: int) -> DataFrame:
+        """``question_id`` and ``leaf``: the leaves to open for questions of unit length."""
+        shared = asked.sparkSession.sparkContext.broadcast((self.cells.centres, self.cells.sizes))
+
+        @F.arrow_udf("array<int>")
+        def nearest_cells(embeddings: pa.Array) -> pa.Array:
+            centres, sizes = shared.value
+            order = squared_distances(sound_units(embeddings)[1], centres).argsort(axis=1)
+            held_before = sizes[order].cumsum(axis=1) - sizes[order]
+            wanted = (np.arange(len(sizes)) < cells) | (held_before < k * _CANDIDATES_PER_HIT)
+            return to_lists(order[wanted].astype(np.int32), wanted.nonzero()[0], len(order))
+
+        routed = checkpointed(asked.withColumn("cells", nearest_cells("embedding")))
+        wanted = F.greatest(F.size("cells") * leaves_per_cell, F.lit(k))
+        routed = routed.withColumn("cell", F.explode("cells"))
+        opened = nearest(
+            routed, self.leaves, wanted, SquaredDistance, corpus_keys=["leaf"], within="cell"
+        )
+        return opened.select("question_id", "leaf")
 
 
 def build_vector_index(
@@ -43,37 +81,31 @@ def build_vector_index(
     cells: int | None = None,
     recall: float = 0.97,
     dimensions: int = SENTENCE_DIMENSIONS,
+    leaf_vectors: int = LEAF_VECTORS,
 ) -> None:
-    """Index every row that has a valid ``embedding``, by default in about sqrt(n) cells.
+    """Index every row that has a valid ``embedding``, in leaves of at most ``leaf_vectors``.
 
-    Searches will open enough cells to find about the share ``recall`` of the true neighbours. They
+    Searches will open enough leaves to find about the share ``recall`` of the true neighbours. They
     go on using an earlier index at ``path`` until all parts of the new one are written.
     """
-    spark, corpus = corpus.sparkSession, with_dimensions(corpus, dimensions)
-    size = corpus.count()
-    cells = cells or max(1, min(math.isqrt(size), MAX_CELLS))
-    fraction = min(1.0, cells * _TRAINING_VECTORS_PER_CELL / max(size, 1))
-    sample = corpus.select("vector_id", "embedding").sample(fraction, seed=0)
-    # Copies would only find each other in the trial searches, and make them look too easy.
-    sample = sample.withColumn("content", F.xxhash64("embedding")).dropDuplicates(["content"])
-    sample = checkpointed(sample.drop("content"))
-    learnt = fit_clusters(sample, cells, _TRAINING_TOLERANCE)
-    if not len(learnt.sizes):
-        # So few vectors are valid that the sample has none of them.
-        learnt = fit_clusters(corpus, 1)
-
-    placed = learnt.assign(pack_vectors(corpus), corpus.columns)
-    placed = placed.select(*corpus.columns, F.col("cluster").alias("cell"))
-    # Rebalancing gathers small cells and splits large ones. Sorted by cell, the row groups that a
-    # search does not need are ruled out by their statistics.
-    by_cell = placed.hint("rebalance", "cell").sortWithinPartitions("cell")
-    build = f"build-{uuid.uuid4().hex}"
-    counts = snapshot_table(by_cell, f"{path}/{build}/vectors").groupBy("cell").count().toArrow()
-    sizes = np.zeros_like(learnt.sizes)
-    sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
-    Clustering(learnt.anchors, learnt.centres, sizes).save(spark, f"{path}/{build}/cells")
-    probes = _probes_needed(sample, learnt, recall)
-    settings = {"build": build, "dimensions": dimensions, "probes": probes}
+    spark, build = corpus.sparkSession, f"build-{uuid.uuid4().hex}"
+    corpus = materialized(pack_vectors(with_dimensions(corpus, dimensions)), "packed_vectors")
+    branches = cells or max(1, min(math.isqrt(corpus.count()), BRANCHES))
+    learnt = fit_clusters(corpus, branches, _TRAINING_TOLERANCE)
+    learnt.save(spark, f"{path}/{build}/cells")
+
+    vectors = snapshot_table(_in_leaves(corpus, learnt, leaf_vectors), f"{path}/{build}/vectors")
+    centres = vectors.select("cell", "leaf", F.col("centre").alias("embedding")).dropna()
+    levels = _Levels(learnt, snapshot_table(centres, f"{path}/{build}/leaves"))
+    most_leaves = levels.leaves.groupBy("cell").count().agg(F.max("count")).first()[0] or 1
+    probes, leaves_per_cell = _probes_needed(vectors, levels, most_leaves, recall)
+    settings = {
+        "build": build,
+        "dimensions": dimensions,
+        "probes": probes,
+        "leaves_per_cell": leaves_per_cell,
+        "most_leaves": most_leaves,
+    }
     save_model(spark, pa.Table.from_pylist([settings]), path)
 
 
@@ -82,48 +114,94 @@ def search_vector_index(
 ) -> DataFrame:
     """About the ``k`` most similar rows for each question with a valid vector, with true cosines.
 
-    ``probes`` overrides the least number of cells searched per question; all cells give the exact
+    ``probes`` asks for at least that many cells to be searched whole; all cells give the exact
     result. Every question gets ``k`` hits if the index has that many.
     """
     spark = questions.sparkSession
     (settings,) = load_model(spark, path).to_pylist()
-    build, least = settings["build"], probes or settings["probes"]
-    cells = Clustering.load(spark, f"{path}/{build}/cells")
-    vectors = load_snapshot(spark, f"{path}/{build}/vectors")
+    build = f"{path}/{settings['build']}"
+    cells = Clustering.load(spark, f"{build}/cells")
+    vectors = load_snapshot(spark, f"{build}/vectors").drop("cell", "centre")
     if not len(cells.sizes):
-        return nearest(questions, vectors.drop("cell"), k)
-    shared = spark.sparkContext.broadcast((cells.centres, cells.sizes))
-
-    @F.arrow_udf("array<int>")
-    def cells_to_probe(embeddings: pa.Array) -> pa.Array:
-        centres, sizes = shared.value
-        order = squared_distances(sound_units(embeddings)[1], centres).argsort(axis=1)
-        held_before = sizes[order].cumsum(axis=1) - sizes[order]
-        wanted = (np.arange(len(sizes)) < least) | (held_before < k * _CANDIDATES_PER_HIT)
-        return to_lists(order[wanted].astype(np.int32), wanted.nonzero()[0], len(order))
-
-    asked = filter_valid_vectors(questions, settings["dimensions"])
-    asked = asked.select("question_id", "embedding", cells_to_probe("embedding").alias("cells"))
-    probing = checkpointed(asked).withColumn("cell", F.explode("cells"))
-    probed = probing.agg(F.collect_set("cell")).first()[0]
-    return nearest(probing, vectors.where(F.col("cell").isin(probed)), k, within="cell")
-
-
-def _probes_needed(sample: DataFrame, cells: Clustering, recall: float) -> int:
-    """How many of their nearest cells hold that share of the true neighbours of trial vectors.
-
-    Real questions lie farther from the comments than these do, so the answer is never below twice
-    the square root of the number of cells.
+        return nearest(questions, vectors.drop("leaf"), k)
+
+    asked = normalize_vectors(questions.select("question_id", "embedding"), settings["dimensions"])
+    asked = asked.select("question_id", F.col("unit_vector").alias("embedding"))
+    levels = _Levels(cells, load_snapshot(spark, f"{build}/leaves"))
+    leaves_per_cell = settings["most_leaves" if probes else "leaves_per_cell"]
+    opened = levels.probe(asked, k, probes or settings["probes"], leaves_per_cell)
+    probing = checkpointed(opened.join(asked, "question_id"))
+    return nearest(probing, _within(vectors, probing.select("leaf").distinct()), k, within="leaf")
+
+
+def _within(vectors: DataFrame, leaves: DataFrame) -> DataFrame:
+    named = [row.leaf for row in leaves.take(_LEAVES_IN_FILTER + 1)]
+    if len(named) <= _LEAVES_IN_FILTER:
+        return vectors.where(F.col("leaf").isin(named))
+    return vectors.join(broadcast_if_few(leaves), "leaf", "left_semi")
+
+
+def _in_leaves(corpus: DataFrame, cells: Clustering, leaf_vectors: int) -> DataFrame:
+    """The sound rows, together by ``cell`` and ``leaf``. A leaf's first row has its ``centre``."""
+    parts = F.ceil(F.col("cluster_size") * cells.centres.shape[1] / _VALUES_PER_TASK)
+    placed = cells.assign(corpus, corpus.columns).select(
+        *corpus.columns,
+        F.col("cluster").alias("cell"),
+        F.pmod(F.xxhash64("vector_id"), parts).alias("part"),
+    )
+    n_cells = len(cells.sizes)
+
+    def split(rows: pa.Table) -> pa.Table:
+        units = sound_units(rows["embedding"])[1]
+        leaves = _halved(units, np.arange(len(units)), leaf_vectors)
+        numbers = np.repeat(np.arange(len(leaves)), list(map(len, leaves)))
+        centres = to_packed(np.array([units[leaf].mean(axis=0) for leaf in leaves]))
+        task = rows["part"][0].as_py() * n_cells + rows["cell"][0].as_py()
+        firsts = pa.array(numbers, mask=np.diff(numbers, prepend=-1) == 0)
+        rows = rows.take(np.concatenate(leaves)).drop_columns("part")
+        rows = rows.append_column("leaf", pa.array(task * _VALUES_PER_TASK + numbers))
+        return rows.append_column("centre", centres.take(firsts))
+
+    schema = f"{placed.drop('part').schema.toNullable().toDDL()}, leaf long, centre binary"
+    return placed.groupBy("part", "cell").applyInArrow(split, schema)
+
+
+def _halved(units: np.ndarray, rows: np.ndarray, most: int) -> list[np.ndarray]:
+    """Halve rows across their main direction of spread until no part has more than ``most``."""
+    if len(rows) <= most:
+        return [rows]
+    offsets = units[rows] - units[rows].mean(axis=0)
+    along = offsets @ offsets[squared_norms(offsets).argmax()]
+    for _ in range(3):
+        along = offsets @ (along @ offsets)
+    halves = np.array_split(rows[along.argsort()], 2)
+    return [leaf for half in halves for leaf in _halved(units, half, most)]
+
+
+def _probes_needed(
+    vectors: DataFrame, levels: _Levels, most_leaves: int, recall: float
+) -> tuple[int, int]:
+    """How many cells, and leaves for each, hold that share of trial vectors' true neighbours.
+
+    The neighbours come from an exact search of the whole index. Real questions lie farther from the
+    comments than the trials do, so at least twice the square root of the cells are opened.
     """
-    floor = math.ceil(2 * math.sqrt(len(cells.sizes)))
-    if floor >= len(cells.sizes):
-        return floor
-    trials = choose_directions(sample, _TRIAL_SEARCHES)
+    floor, share = math.ceil(2 * math.sqrt(len(levels.cells.sizes))), math.sqrt(recall)
+    trials = choose_directions(vectors, _TRIAL_SEARCHES)
+    if len(trials) < 2:
+        return floor, most_leaves
     asked = pa.table({"question_id": np.arange(len(trials)), "embedding": from_matrix(trials)})
-    placed = cells.assign(sample, sample.columns).select(*sample.columns, "cluster")
-    hits = nearest(sample.sparkSession.createDataFrame(asked), placed, DEFAULT_K + 1)
+    asked = vectors.sparkSession.createDataFrame(asked)
+    hits = nearest(asked, vectors.select("vector_id", "embedding", "cell", "leaf"), DEFAULT_K + 1)
     # A trial's first hit is the trial itself.
-    found = hits.where(F.col("hit_rank") > 1).toArrow()
-    cell_ranks = squared_distances(trials, cells.centres).argsort(axis=1).argsort(axis=1) + 1
-    needed = cell_ranks[found["question_id"].to_numpy(), found["cluster"].to_numpy()]
-    return max(floor, math.ceil(np.quantile(needed, recall)))
+    truth = checkpointed(hits.where(F.col("hit_rank") > 1))
+    found = truth.toArrow()
+    ranks = squared_distances(trials, levels.cells.centres).argsort(axis=1).argsort(axis=1) + 1
+    needed = ranks[found["question_id"].to_numpy(), found["cell"].to_numpy()]
+    cells, leaves_per_cell = max(floor, math.ceil(np.quantile(needed, share))), 1
+    while leaves_per_cell < most_leaves:
+        opened = levels.probe(asked, DEFAULT_K, cells, leaves_per_cell)
+        if truth.join(opened, ["question_id", "leaf"]).count() >= recall * len(found):
+            break
+        leaves_per_cell *= 2
+    return cells, leaves_per_cell

@@ -7,7 +7,6 @@ embeddings must have the same length; damaged ones are skipped.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -16,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from echoreel.operators.embedding import pack_vectors
 from echoreel.operators.frames import drop_blank_text, first_per_group, top_per_group
 from echoreel.operators.matrices import (
     from_matrix,
@@ -26,10 +26,9 @@ from echoreel.operators.matrices import (
     sum_vectors,
     to_matrix,
 )
+from echoreel.session import cached
 from echoreel.sources.versioned import load_model, save_model
 
-logger = logging.getLogger(__name__)
-
 # Seeds are chosen among this many different vectors per cluster, whatever the size of the corpus.
 _CANDIDATES_PER_SEED = 4
 # Unit vectors nearer than this differ only by rounding and count as one.
@@ -89,29 +88,30 @@ def squared_distances(units: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     return (1 + squared_norms(anchors) - 2 * (units @ anchors.T)).round(12)
 
 
-def fit_clusters(
-    vectors: DataFrame, k: int, tolerance: float = 0.005, max_passes: int = 100
-) -> Clustering:
+def fit_clusters(vectors: DataFrame, k: int, tolerance: float = 0.005) -> Clustering:
     """Divide embeddings into ``k`` non-empty clusters; fewer only if fewer vectors differ.
 
-    Lloyd's passes go on until moving every vector to its nearest centre would lower the sum of
-    squared distances by at most ``tolerance``. Each pass collects k sums and nothing else.
+    Lloyd's passes go on, however many it takes, until moving every vector to its nearest centre
+    would lower the sum of squared distances by at most ``tolerance``. Each pass reads the vectors
+    from a cache and collects k sums and nothing else.
     """
     vectors = vectors.select("embedding")
-    candidates = choose_directions(vectors, k * _CANDIDATES_PER_SEED)
-    if not len(candidates):
-        return Clustering(candidates, candidates, np.zeros(0, np.int64))
-    current, _ = _lloyd_pass(vectors, _spread_seeds(candidates, candidates[:1], k))
-    wanted = len(current.sizes)
-    for _ in range(max_passes):
-        following, moved_cost = _lloyd_pass(vectors, _spread_seeds(candidates, current.centres, k))
-        cost = (current.sizes * (1 - squared_norms(current.centres))).sum()
-        slack = _SAME_DIRECTION * current.sizes.sum()
-        if len(current.sizes) >= wanted and cost - moved_cost <= tolerance * cost + slack:
-            return current
-        current = following
-    logger.warning("The clusters had not settled after %d passes.", max_passes)
-    return current
+    if vectors.dtypes[0][1] == "array<float>":
+        vectors = pack_vectors(vectors)
+    with cached(vectors):
+        candidates = choose_directions(vectors, k * _CANDIDATES_PER_SEED)
+        if not len(candidates):
+            return Clustering(candidates, candidates, np.zeros(0, np.int64))
+        current, _ = _lloyd_pass(vectors, _spread_seeds(candidates, candidates[:1], k))
+        wanted = len(current.sizes)
+        while True:
+            anchors = _spread_seeds(candidates, current.centres, k)
+            following, moved_cost = _lloyd_pass(vectors, anchors)
+            cost = (current.sizes * (1 - squared_norms(current.centres))).sum()
+            slack = _SAME_DIRECTION * current.sizes.sum()
+            if len(current.sizes) >= wanted and cost - moved_cost <= tolerance * cost + slack:
+                return current
+            current = following
 
 
 def theme_examples(comments: DataFrame, themes: Clustering, n: int = 3) -> DataFrame:

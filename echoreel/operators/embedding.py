@@ -76,7 +76,7 @@ def pack_vectors(df: DataFrame) -> DataFrame:
     def pack(vectors: pa.Array) -> pa.Array:
         return to_packed(to_matrix(vectors))
 
-    return df.withColumn("embedding", pack("embedding"))
+    return with_layout(df, pack("embedding"))
 
 
 def unpack_vectors(df: DataFrame) -> DataFrame:
@@ -88,7 +88,13 @@ def unpack_vectors(df: DataFrame) -> DataFrame:
         vectors = [None if raw is None else np.frombuffer(raw, PACKED_VALUE) for raw in contents]
         return pa.array(vectors, pa.list_(pa.float32()))
 
-    return df.withColumn("embedding", unpack("embedding"))
+    return with_layout(df, unpack("embedding"))
+
+
+def with_layout(df: DataFrame, vectors: Column) -> DataFrame:
+    """Replace ``embedding`` by the same vectors in another form, keeping the column's metadata."""
+    metadata = df.schema["embedding"].metadata
+    return df.withColumn("embedding", vectors).withMetadata("embedding", metadata)
 
 
 def dimensions_of(df: DataFrame) -> Column:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from echoreel.functions.faqs import faq_limit, parse_faqs
 from echoreel.functions.templates import fill_template
-from echoreel.functions.vectors import SENTENCE_DIMENSIONS
 from echoreel.operators.frames import union_parts, with_costly_column
 from echoreel.operators.search import cosine_top_k, retrieve_similar
 
@@ -82,7 +81,7 @@ def render_prompts(
     questions: DataFrame,
     corpus: DataFrame,
     apps: Mapping[str, App] = APPS,
-    dimensions: int = SENTENCE_DIMENSIONS,
+    dimensions: int | None = None,
 ) -> DataFrame:
     """The request for every question of the given ``apps`` that has hits.
 

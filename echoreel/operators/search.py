@@ -16,7 +16,8 @@ from pyspark.sql.types import StructType
 from echoreel.functions.text import strip_space
 from echoreel.functions.vectors import SENTENCE_DIMENSIONS
 from echoreel.operators.embedding import dimensions_of, with_dimensions
-from echoreel.operators.frames import drop_blank_text, first_per_group
+from echoreel.operators.frames import drop_blank_text
+from echoreel.operators.joins import broadcast_if_few
 from echoreel.operators.scoring import (
     GROUP,
     BestHits,
@@ -26,10 +27,14 @@ from echoreel.operators.scoring import (
     Metric,
     SquaredDistance,
 )
-from echoreel.operators.tiling import SearchLimits, score_blocks
+from echoreel.operators.signatures import require_same_encoder, signed_dimensions
+from echoreel.operators.tiling import SearchLimits, count_blocks, meet_in_tiles, scan_in_blocks
+from echoreel.session import checkpointed
 
 DEFAULT_K = 5
 SNIPPET_LENGTH = 80
+# A stored table may say in this column which row represents each text.
+FIRST_OF_TEXT = "first_of_text"
 
 
 def nearest(
@@ -48,23 +53,34 @@ def nearest(
     given, that have the same value in that column. Vectors with a null, NaN or infinite value take
     no part, nor do zero vectors in a cosine search. ``k`` may be a column of the questions; below 1
     it gives no hits. The result has the question keys, ``hit_rank`` from 1, the other columns of
-    the corpus, and ``score``.
+    the corpus, and ``score``. Tables that were signed by different encoders are refused.
     """
-    asked = _grouped(questions, [*question_keys, F.lit(k).alias(K)], within)
-    described = [field for field in corpus.schema if field.name not in ("embedding", within)]
-    names = [field.name for field in described]
-    keys = [*question_keys, K]
-    candidates = score_blocks(
-        asked.where(F.col(K) > 0),
-        _grouped(corpus, names, within),
-        BestHits(metric, keys, corpus_keys),
-        StructType([*asked.select(*keys).schema, *described]).add("score", "double"),
-        limits,
-    )
-    best_first = F.desc("score") if metric.descending else F.asc("score")
-    rank = F.row_number().over(Window.partitionBy(*question_keys).orderBy(best_first, *corpus_keys))
-    hits = candidates.withColumn("hit_rank", rank).where(F.col("hit_rank") <= F.col(K))
-    return hits.select(*question_keys, "hit_rank", *names, "score")
+    require_same_encoder(questions, corpus)
+    asked = _grouped(questions, [*question_keys, F.lit(k).alias(K)], within).where(F.col(K) > 0)
+    described = [name for name in corpus.columns if name not in ("embedding", within)]
+    scorer = BestHits(metric, [*question_keys, K], corpus_keys)
+
+    def schema(carried: Sequence[str]) -> StructType:
+        fields = [*asked.select(*question_keys, K).schema, *corpus.select(*carried).schema]
+        return StructType(fields).add("score", "double")
+
+    def best(candidates: DataFrame) -> DataFrame:
+        best_first = F.desc("score") if metric.descending else F.asc("score")
+        in_order = Window.partitionBy(*question_keys).orderBy(best_first, *corpus_keys)
+        ranked = candidates.withColumn("hit_rank", F.row_number().over(in_order))
+        return ranked.where(F.col("hit_rank") <= F.col(K))
+
+    blocks = count_blocks(asked, limits)
+    if within and blocks > 1:
+        # Tiles are shuffled, so they carry only keys and vectors. The rest is joined to the hits.
+        bare = _grouped(corpus, corpus_keys, within)
+        hits = best(meet_in_tiles(asked, bare, scorer, schema(corpus_keys), limits))
+        if len(described) > len(corpus_keys):
+            hits = hits.join(corpus.select(*described), list(corpus_keys))
+    else:
+        rows = _grouped(corpus, described, within).coalesce(limits.scan_tasks)
+        hits = scan_in_blocks(asked, question_keys, blocks, rows, scorer, schema(described), best)
+    return hits.select(*question_keys, "hit_rank", *described, "score")
 
 
 def searchable(df: DataFrame, text: str, dimensions: int = SENTENCE_DIMENSIONS) -> DataFrame:
@@ -76,9 +92,14 @@ def cosine_top_k(
     questions: DataFrame,
     corpus: DataFrame,
     k: int | Column = DEFAULT_K,
-    dimensions: int = SENTENCE_DIMENSIONS,
+    dimensions: int | None = None,
 ) -> DataFrame:
-    """The comments most similar to each question. Blank texts and damaged vectors are left out."""
+    """The comments most similar to each question. Blank texts and damaged vectors are left out.
+
+    Vectors must have ``dimensions`` values: by default as many as the corpus's encoder gives, or
+    as the sentence model does if the corpus is not signed.
+    """
+    dimensions = dimensions or signed_dimensions(corpus) or SENTENCE_DIMENSIONS
     asked = searchable(questions, "question", dimensions)
     return nearest(asked, searchable(corpus, "comment_text", dimensions), k)
 
@@ -87,11 +108,15 @@ def retrieve_similar(questions: DataFrame, corpus: DataFrame, k: int | Column =
     """Like ``cosine_top_k``, for vectors of any length, and with each stripped text only once.
 
     A text is represented by its first row among the vectors of the question's length. If that
-    row's vector is damaged, the text is not found.
+    row's vector is damaged, the text is not found. A table that has a ``FIRST_OF_TEXT`` column is
+    searched where it lies. For any other, the repeats are first found from hashes of the texts.
     """
-    texts = _stripped(corpus).withColumn("dimensions", dimensions_of(corpus))
-    first_rows = first_per_group(texts, ["comment_text", "dimensions"], ["vector_id"])
-    return nearest(drop_blank_text(questions, "question"), first_rows.drop("dimensions"), k)
+    texts = _stripped(corpus)
+    if FIRST_OF_TEXT in corpus.columns:
+        first_rows = texts.where(FIRST_OF_TEXT).drop(FIRST_OF_TEXT)
+    else:
+        first_rows = texts.join(broadcast_if_few(_repeats(texts)), "vector_id", "left_anti")
+    return nearest(drop_blank_text(questions, "question"), first_rows, k)
 
 
 def nearest_by_distance(
@@ -134,12 +159,19 @@ def similarity_spread(
     searched = _grouped(searchable(corpus, "comment_text", dimensions), [])
     figures = "count double, mean double, squares double, lowest double, leading array<double>"
     schema = StructType([asked.schema["question_id"], *StructType.fromDDL(figures)])
-    parts = score_blocks(asked, searched, CosineSummary(["question_id"], k), schema, limits)
+    scorer, blocks = CosineSummary(["question_id"], k), count_blocks(asked, limits)
+    searched = searched.coalesce(limits.scan_tasks)
+    return scan_in_blocks(
+        asked, ["question_id"], blocks, searched, scorer, schema, lambda parts: _spread(parts, k)
+    )
+
 
+def _spread(parts: DataFrame, k: int) -> DataFrame:
+    """Merge the summaries that the tasks made of each question's cosines."""
     count, mean, overall = F.col("count"), F.col("mean"), F.col("overall_mean")
     question = Window.partitionBy("question_id")
     overall_mean = F.sum(count * mean).over(question) / F.sum(count).over(question)
-    # The list holds k scores for each task or tile that the question met.
+    # The list holds k scores for each task that the question met.
     leading = F.array_remove(F.flatten(F.collect_list("leading")), -math.inf)
     best = F.slice(F.sort_array(leading, asc=False), 1, k)
     squares = F.sum(F.col("squares") + count * (mean - overall) ** 2)
@@ -157,6 +189,14 @@ def similarity_spread(
     )
 
 
+def _repeats(texts: DataFrame) -> DataFrame:
+    """The ids of the rows that have the text and the vector length of an earlier one."""
+    digest = F.unhex(F.md5("comment_text")).alias("digest")
+    keys = checkpointed(texts.select("vector_id", digest, dimensions_of(texts).alias("dimensions")))
+    firsts = keys.groupBy("digest", "dimensions").agg(F.min("vector_id").alias("vector_id"))
+    return checkpointed(keys.select("vector_id").join(firsts, "vector_id", "left_anti"))
+
+
 def _stripped(corpus: DataFrame) -> DataFrame:
     with_text = drop_blank_text(corpus, "comment_text")
     return with_text.withColumn("comment_text", strip_space(F.col("comment_text")))

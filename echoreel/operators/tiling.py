@@ -1,15 +1,17 @@
 """Bringing questions and corpus rows together in tasks, without ever making rows of their pairs.
 
-Few questions are broadcast, and the corpus is then read once and never shuffled. Many questions
-meet the corpus in tiles of bounded size instead.
+The corpus stays where it is, and blocks of questions of bounded size pass over it. Where many
+questions each concern only one group of the corpus, the two can meet in tiles instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,6 +19,7 @@ from pyspark.sql.types import StructType
 from echoreel.operators.embedding import dimensions_of
 from echoreel.operators.frames import no_rows
 from echoreel.operators.scoring import GROUP, K
+from echoreel.session import materialized, new_workspace
 
 BlockScorer = Callable[[pa.Table, Iterable[pa.RecordBatch]], pa.Table | None]
 
@@ -28,8 +31,8 @@ class SearchLimits:
     """Bounds on the memory of a search task. They never change the result.
 
     Attributes:
-        broadcast_values: The most vector values, over all questions, that are broadcast.
-        broadcast_hits: The most hits, over all questions, that a task keeps for broadcast ones.
+        broadcast_values: About the most vector values in one block of questions.
+        broadcast_hits: About the most hits that a task keeps for one block of questions.
         scan_tasks: The most tasks whose hits are merged for a broadcast question.
         tile_questions: Questions per tile, on average.
         tile_vectors: Corpus rows per tile, on average.
@@ -44,36 +47,51 @@ class SearchLimits:
     slots: int = 65_536
 
 
-def score_blocks(
+def count_blocks(questions: DataFrame, limits: SearchLimits) -> int:
+    """Into how many blocks the questions must be dealt for each to be broadcast; 0 for none."""
+    values, hits = questions.agg(F.sum(dimensions_of(questions)), F.sum(K)).first()
+    if not values:
+        return 0
+    return math.ceil(max(values / limits.broadcast_values, hits / limits.broadcast_hits))
+
+
+def scan_in_blocks(
     questions: DataFrame,
+    keys: Sequence[str],
+    blocks: int,
     corpus: DataFrame,
     scorer: BlockScorer,
     schema: StructType,
-    limits: SearchLimits,
+    merge: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Run ``scorer`` so that every question meets every corpus row of its group exactly once."""
-    schema = schema.toNullable()
-    values, hits = questions.agg(F.sum(dimensions_of(questions)), F.sum(K)).first()
-    if not values:
-        return no_rows(questions.sparkSession, schema)
-    if values <= limits.broadcast_values and hits <= limits.broadcast_hits:
-        return _broadcast_questions(questions, corpus.coalesce(limits.scan_tasks), scorer, schema)
-    return _meet_in_tiles(questions, corpus, scorer, schema, limits)
+    """Run ``scorer`` over the corpus for each block, and ``merge`` what the tasks found.
 
+    Questions are dealt by their ``keys``. Each block's merged result is stored before the next one
+    is broadcast, so memory holds only one at a time.
+    """
+    spark, schema = questions.sparkSession, schema.toNullable()
 
-def _broadcast_questions(
-    questions: DataFrame, corpus: DataFrame, scorer: BlockScorer, schema: StructType
-) -> DataFrame:
-    shared = corpus.sparkSession.sparkContext.broadcast(questions.toArrow())
+    def scanned(shared: Broadcast) -> DataFrame:
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if scored := scorer(shared.value, batches):
+                yield from scored.to_batches()
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if scored := scorer(shared.value, batches):
-            yield from scored.to_batches()
+        return merge(corpus.mapInArrow(scan, schema))
 
-    return corpus.mapInArrow(scan, schema)
+    if blocks == 0:
+        return merge(no_rows(spark, schema))
+    if blocks == 1:
+        return scanned(spark.sparkContext.broadcast(questions.toArrow()))
+    questions, folder = materialized(questions, "questions"), new_workspace(spark, "hits")
+    for number in range(blocks):
+        block = questions.where(F.pmod(F.xxhash64(*keys), F.lit(blocks)) == number)
+        shared = spark.sparkContext.broadcast(block.toArrow())
+        scanned(shared).write.parquet(f"{folder}/{number}")
+        shared.destroy()
+    return spark.read.parquet(folder, recursiveFileLookup=True)
 
 
-def _meet_in_tiles(
+def meet_in_tiles(
     questions: DataFrame,
     corpus: DataFrame,
     scorer: BlockScorer,
@@ -109,4 +127,4 @@ def _meet_in_tiles(
         return scored or pa.table({})
 
     tiles = tiled(questions, "band", "stripe").cogroup(tiled(corpus, "stripe", "band"))
-    return tiles.applyInArrow(score_tile, schema)
+    return tiles.applyInArrow(score_tile, schema.toNullable())

@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from echoreel.jobs.vector_index import build_vector_index, search_vector_index
+from echoreel.operators import search
 from echoreel.operators.clustering import Clustering
 from echoreel.operators.scoring import Cosine, SquaredDistance
 from echoreel.operators.search import nearest, retrieve_similar, similarity_spread
 from echoreel.operators.tiling import SearchLimits
 from echoreel.plans import vectors as vector_queries
 from echoreel.plans.vectors_sql import COSINE_RANKING
+from echoreel.sources.versioned import load_snapshot
 from tests.support import (
     DAMAGED_VECTORS,
     MISFIT_VECTORS,
@@ -24,7 +26,7 @@ from tests.support import (
 
 LIMITS = {
     "broadcast": SearchLimits(),
-    "tiled": SearchLimits(broadcast_values=0, tile_questions=7, tile_vectors=900, slots=2),
+    "divided": SearchLimits(broadcast_hits=40, tile_questions=7, tile_vectors=900, slots=2),
 }
 both_ways = pytest.mark.parametrize("limits", LIMITS.values(), ids=LIMITS)
 
@@ -72,6 +74,26 @@ def test_a_question_meets_only_its_own_group_and_vector_length(spark, limits):
     assert tuples_of(hits) == [(0, 1, 0, 1.0), (0, 2, 4, -1.0), (1, 1, 1, 1.0), (2, 1, 2, 1.0)]
 
 
+def test_blocks_of_questions_pass_over_a_corpus_that_is_never_copied(spark, monkeypatch):
+    monkeypatch.setattr(search, "meet_in_tiles", None)
+    asked = vector_table(spark, random_vectors(30, seed=1), "question_id")
+    corpus = vector_table(spark, random_vectors(500))
+    in_blocks = nearest(asked, corpus, 3, limits=LIMITS["divided"])
+    assert tuples_of(in_blocks) == tuples_of(nearest(asked, corpus, 3))
+
+
+def test_tiles_of_a_large_group_carry_no_text_and_keep_ties_exact(spark):
+    vectors = random_vectors(3_000)
+    vectors[::3] = vectors[0]
+    columns = {"shelf": F.lit("hot"), "title": F.md5(F.col("embedding").cast("string"))}
+    corpus = vector_table(spark, vectors).withColumns(columns)
+    asked = vector_table(spark, vectors[:20], "question_id").withColumns(columns)
+    whole, tiled = (nearest(asked, corpus, 4, within="shelf", limits=x) for x in LIMITS.values())
+    (tiles,) = (line for line in plan_of(tiled).splitlines() if "CoGroups" in line)
+    assert "title" not in tiles
+    assert tuples_of(tiled) == tuples_of(whole)
+
+
 def test_zero_vectors_have_a_distance_but_no_cosine(spark):
     vectors = [[0.0, 0.0], [3.0, 4.0]]
     asked, corpus = vector_table(spark, vectors, "question_id"), vector_table(spark, vectors)
@@ -128,12 +150,27 @@ def test_the_index_opens_more_cells_when_vectors_do_not_cluster(spark, tmp_path)
 
     def recall(probes):
         hits = search_vector_index(asked, str(tmp_path), probes=probes)
-        assert "PushedFilters: [In(cell" in plan_of(hits)
+        assert "PushedFilters: [In(leaf" in plan_of(hits)
         return len(exact.intersection(tuples_of(hits, "question_id", "vector_id"))) / len(exact)
 
     assert recall(probes=8) < 0.9 <= recall(probes=None) <= recall(probes=1_000) == 1
 
 
+def test_large_cells_are_split_into_bounded_leaves_of_which_few_are_read(spark, tmp_path):
+    vectors = random_vectors(3_000, 4)
+    vectors[::3] = vectors[0]
+    corpus = vector_table(spark, vectors)
+    build_vector_index(corpus, str(tmp_path), cells=4, dimensions=4, leaf_vectors=20)
+    (build,) = tmp_path.glob("build-*")
+    leaves = load_snapshot(spark, f"{build}/vectors").groupBy("leaf").count()
+    assert leaves.agg(F.sum("count"), F.max("count") <= 20).first() == (3_000, True)
+
+    asked = vector_table(spark, random_vectors(50, 4, seed=1), "question_id")
+    exact = set(tuples_of(nearest(asked, corpus, 5), "question_id", "vector_id"))
+    found = tuples_of(search_vector_index(asked, str(tmp_path)), "question_id", "vector_id")
+    assert len(exact.intersection(found)) >= 0.9 * len(exact)
+
+
 def test_a_stopped_rebuild_leaves_the_earlier_index_in_use(spark, tmp_path, monkeypatch):
     def stop(*_):
         raise KeyboardInterrupt
