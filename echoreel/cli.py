@@ -11,24 +11,26 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
-from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from echoreel.datasets import COMMENT, VIDEO
-from echoreel.functions.vectors import SENTENCE_DIMENSIONS, WAREHOUSE_DIMENSIONS
+from echoreel.datasets import COMMENT, DATASETS, VIDEO
+from echoreel.functions.vectors import WAREHOUSE_DIMENSIONS
 from echoreel.jobs import answers, corpus, guides
 from echoreel.jobs.curate import curate_run, curated_store
 from echoreel.jobs.current import current_table, merge_runs
 from echoreel.jobs.deliveries import curate_landed_files
 from echoreel.jobs.engagement import engagement_report
 from echoreel.jobs.ingest import ingest_run, summarize_landed
+from echoreel.jobs.mart import load_video_mart
 from echoreel.jobs.warehouse import build_warehouse_embeddings
 from echoreel.jobs.weekly import weekly_refresh
 from echoreel.jobs.words import comment_word_report
-from echoreel.models import ChatModel, Encoder, ImageModel, TextModel
+from echoreel.models import ChatModel, Encoder, ImageModel, TextModel, named_model
 from echoreel.models.encoders import HashingEncoder
 from echoreel.operators.quality import DEFAULT_RULES, RuleSets, rules_from_json
+from echoreel.operators.search import DEFAULT_K
 from echoreel.plans import named_queries
 from echoreel.session import build_session
 from echoreel.streaming.arrivals import curate_on_arrival
@@ -36,7 +38,7 @@ from echoreel.streaming.arrivals import curate_on_arrival
 _PARSERS = {
     "int": int,
     "RuleSets": lambda path: rules_from_json(Path(path).read_text(encoding="utf-8")),
-    **dict.fromkeys(["Encoder", "TextModel", "ChatModel", "ImageModel"], resolve_name),
+    **dict.fromkeys(["Encoder", "TextModel", "ChatModel", "ImageModel"], named_model),
 }
 
 
@@ -113,6 +115,16 @@ def merge(
         merge_runs(rows, f"{current_root}/{dataset.name}", dataset)
 
 
+def load_mart(
+    spark: SparkSession, curated_root: str, mart_root: str, database: str, run_id: str | None = None
+) -> None:
+    """Load one curated run, or all, into the mart that keeps every version of each video."""
+    stores = {dataset: curated_store(spark, curated_root, dataset) for dataset in DATASETS}
+    stored = sorted({run for store in stores.values() for run in store.run_ids()})
+    tables = {dataset.name: store.read(dataset.curated_schema) for dataset, store in stores.items()}
+    load_video_mart(tables, stored if run_id is None else [run_id], mart_root, database)
+
+
 def report_engagement(spark: SparkSession, curated_root: str, analysis_path: str) -> DataFrame:
     """Save every run's videos joined with their comments, and show the headline figures."""
     return engagement_report(spark, curated_root, analysis_path)
@@ -147,11 +159,45 @@ def load_warehouse(
     wide_table: str,
     array_table: str,
     encoder: Encoder = HashingEncoder(WAREHOUSE_DIMENSIONS),
-    dimensions: int = WAREHOUSE_DIMENSIONS,
 ) -> None:
     """Embed all current comments and replace the warehouse's two vector tables."""
     tables = _current(spark, current_root)
-    build_warehouse_embeddings(*tables, wide_table, array_table, encoder, dimensions)
+    build_warehouse_embeddings(*tables, wide_table, array_table, encoder)
+
+
+def search(
+    spark: SparkSession,
+    corpus_path: str,
+    text: str | None = None,
+    questions: str | None = None,
+    hits: int = DEFAULT_K,
+    encoder: Encoder = HashingEncoder(),
+    output: str | None = None,
+) -> DataFrame:
+    """Show, and optionally save, the comments most similar to a text or a table of questions."""
+    if (text is None) == (questions is None):
+        raise SystemExit("Give either --text or --questions.")
+    typed = spark.range(1).select(F.col("id").alias("question_id"), F.lit(text).alias("question"))
+    asked = spark.read.parquet(questions) if questions else typed
+    found = corpus.search_corpus(asked, corpus_path, encoder, hits)
+    similarity = F.round("score", 4).alias("similarity")
+    shown = found.select("question_id", "hit_rank", similarity, "title", "clean_text", "comment_id")
+    return _saved(shown, output).orderBy("question_id", "hit_rank")
+
+
+def summarize(
+    spark: SparkSession,
+    questions: str,
+    array_table: str,
+    output_path: str,
+    model: TextModel,
+    encoder: Encoder = HashingEncoder(WAREHOUSE_DIMENSIONS),
+    concurrency: int = 1,
+) -> None:
+    """Store summaries of the comments in the warehouse that are most similar to typed questions."""
+    asked = corpus.embed_questions(spark.read.parquet(questions), encoder)
+    assistant = answers.Assistant(model, concurrency)
+    answers.summarize_similar_comments(asked, array_table, assistant, output_path)
 
 
 def answer(
@@ -161,14 +207,13 @@ def answer(
     output_root: str,
     model: TextModel,
     encoder: Encoder = HashingEncoder(),
-    dimensions: int = SENTENCE_DIMENSIONS,
     concurrency: int = 1,
 ) -> None:
     """Store answers, FAQs, suggestions and summaries for a table of typed questions."""
     asked = corpus.embed_questions(spark.read.parquet(questions), encoder)
     vectors = corpus.load_vector_table(spark, corpus_path)
     vectors.createOrReplaceTempView("corpus")
-    assistant = answers.Assistant(model, concurrency, dimensions=dimensions)
+    assistant = answers.Assistant(model, concurrency)
     answers.answer_questions(asked, vectors, assistant, f"{output_root}/answers")
     answers.generate_faqs(asked, vectors, assistant, f"{output_root}/faqs")
     answers.suggest_improvements(asked, vectors, assistant, f"{output_root}/suggestions")
@@ -206,11 +251,7 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None = No
     queries = named_queries()
     if name not in queries:
         raise SystemExit(f"There is no query {name!r}. Choose from: {', '.join(sorted(queries))}")
-    result = queries[name](spark, data_dir)
-    if output is None:
-        return result
-    result.write.parquet(output)
-    return spark.read.parquet(output)
+    return _saved(queries[name](spark, data_dir), output)
 
 
 COMMANDS = (
@@ -220,11 +261,14 @@ COMMANDS = (
     curate_deliveries,
     watch_deliveries,
     merge,
+    load_mart,
     report_engagement,
     report_words,
     build_corpus,
     refresh_corpus,
     load_warehouse,
+    search,
+    summarize,
     answer,
     index_guides,
     answer_chats,
@@ -265,6 +309,13 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
             )
 
 
+def _saved(result: DataFrame, output: str | None) -> DataFrame:
+    if output is None:
+        return result
+    result.write.parquet(output)
+    return result.sparkSession.read.parquet(output)
+
+
 def _current(spark: SparkSession, current_root: str) -> list[DataFrame]:
     """The stored current videos and comments."""
     return [current_table(spark, f"{current_root}/{d.name}", d).read() for d in (VIDEO, COMMENT)]

@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 
 from echoreel.functions.faqs import parse_faqs
 from echoreel.functions.text import strip_space
-from echoreel.functions.vectors import SENTENCE_DIMENSIONS
 from echoreel.models import TextModel
 from echoreel.operators.embedding import dimensions_of
 from echoreel.operators.frames import with_costly_column
-from echoreel.operators.model_calls import generate_responses
+from echoreel.operators.model_calls import generate_responses, spread_calls
 from echoreel.operators.prompts import APPS, App, render_prompts
-from echoreel.operators.search import snippet
+from echoreel.operators.search import FIRST_OF_TEXT, snippet
 from echoreel.sources.catalog import scan_table_sql
 from echoreel.sources.versioned import snapshot_table
 
@@ -36,21 +35,19 @@ class Assistant:
         model: Turns a prompt into a reply.
         concurrency: How many calls each task keeps in flight.
         apps: The prompt templates and default numbers of hits.
-        dimensions: The length of the vectors of questions and comments.
+        dimensions: The length of the vectors, if it is not the one that ``cosine_top_k`` assumes.
     """
 
     model: TextModel
     concurrency: int = 1
     apps: Mapping[str, App] = field(default_factory=lambda: APPS)
-    dimensions: int = SENTENCE_DIMENSIONS
+    dimensions: int | None = None
 
     def ask(self, questions: DataFrame, corpus: DataFrame, *apps: str) -> DataFrame:
         """The requests of the named apps, with ``evidence_ids``, ``reply`` and ``error``."""
         chosen = {name: self.apps[name] for name in apps}
         prompts = render_prompts(questions, corpus, chosen, self.dimensions)
-        # Prompts are small and calls are slow: left to itself, Spark would give all to one task.
-        cores = questions.sparkSession.sparkContext.defaultParallelism
-        spread = prompts.repartition(cores, "question_id")
+        spread = spread_calls(prompts, "question_id")
         replies = generate_responses(spread, "prompt", self.model, self.concurrency)
         return replies.withColumn("evidence_ids", F.col("hits.vector_id"))
 
@@ -92,12 +89,16 @@ def suggest_improvements(
 def summarize_similar_comments(
     questions: DataFrame, table: str, assistant: Assistant, path: str, limit: int | None = None
 ) -> DataFrame:
-    """Summarise, for the ``summary`` app, distinct similar comments from a named vector table."""
+    """Summarise, for the ``summary`` app, distinct similar comments from a named vector table.
+
+    That may be an archive of embedded comments or the warehouse's own array table.
+    """
     corpus = candidates_from_table(questions.where(F.col("app") == "summary"), table, limit)
     replies = assistant.ask(questions, corpus, "summary")
     summaries = replies.withColumn("reply", strip_space(F.col("reply"))).select(
         "question_id",
         "evidence_ids",
+        F.transform("hits.score", lambda score: F.round(score, 6)).alias("scores"),
         F.transform("hits.comment_text", snippet).alias("snippets"),
         *_EXCHANGE,
     )
@@ -107,7 +108,8 @@ def summarize_similar_comments(
 def candidates_from_table(questions: DataFrame, table: str, limit: int | None = None) -> DataFrame:
     """The texts and vectors of a named table that are as long as some question's vector."""
     lengths = questions.agg(F.collect_set(dimensions_of(questions))).first()[0]
-    return _texts(scan_table_sql(questions.sparkSession, table, lengths, limit))
+    rows = scan_table_sql(questions.sparkSession, table, lengths, limit)
+    return _texts(rows, *({FIRST_OF_TEXT} & set(rows.columns)))
 
 
 def _texts(corpus: DataFrame, *more: str) -> DataFrame:

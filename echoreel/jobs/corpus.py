@@ -15,7 +15,9 @@ from echoreel.operators.engagement import with_video
 from echoreel.operators.frames import drop_blank_text, with_costly_column
 from echoreel.operators.joins import broadcast_if_few
 from echoreel.operators.search import DEFAULT_K, nearest
+from echoreel.operators.signatures import require_same_encoder, signed
 from echoreel.session import checkpointed
+from echoreel.sources.catalog import as_vector_table
 from echoreel.sources.versioned import KeyedTable
 
 Cleaner = Callable[[Column], Column]
@@ -24,10 +26,13 @@ _DESCRIPTION = ("video_id", "title", "clean_text")
 
 
 def corpus_texts(
-    videos: DataFrame, comments: DataFrame, cleaner: Cleaner = clean_text_strict
+    videos: DataFrame,
+    comments: DataFrame,
+    cleaner: Cleaner = clean_text_strict,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """The comments of known videos that have text left after cleaning."""
-    joined = with_video(comments, videos, "title")
+    joined = with_video(comments, videos, "title", counts=counts)
     cleaned = with_costly_column(joined, "clean_text", cleaner(F.col("text_display")))
     return cleaned.where(F.col("clean_text") != "").select("comment_id", *_DESCRIPTION)
 
@@ -39,10 +44,13 @@ def build_comment_corpus(
     encoder: Encoder = HashingEncoder(),
     cleaner: Cleaner = clean_text_strict,
     batch_size: int = LOCAL_BATCH,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Clean and embed the current comments, and save them in place of any earlier corpus."""
-    table, texts = _table(comments.sparkSession, path), corpus_texts(videos, comments, cleaner)
-    table.replace(embed_text(texts, "clean_text", encoder, batch_size, packed=True))
+    table = _table(comments.sparkSession, path)
+    texts = corpus_texts(videos, comments, cleaner, counts)
+    embedded = embed_text(texts, "clean_text", encoder, batch_size, packed=True)
+    table.replace(signed(embedded, encoder))
     return unpack_vectors(table.read())
 
 
@@ -62,10 +70,12 @@ def refresh_corpus(
     """Make a saved corpus equal to a rebuild, while encoding and writing only what changed.
 
     Returns the ``action`` taken for each ``comment_id``: insert, delete, reembed (the text
-    changed), update (only the video or title did) or keep. Use the encoder that built the corpus.
+    changed), update (only the video or title did) or keep. An encoder other than the one that built
+    the corpus is refused.
     """
     table = _table(comments.sparkSession, path)
     saved = table.read()
+    require_same_encoder(signed(saved, encoder), saved)
     old, new, action = F.col("old"), F.col("new"), F.col("action")
     needed = (
         F.when(old.isNull(), "insert")
@@ -98,13 +108,13 @@ def refresh_corpus(
 
 def embed_questions(questions: DataFrame, encoder: Encoder = HashingEncoder()) -> DataFrame:
     """Add the ``embedding`` of each typed ``question``, once; blank questions are dropped."""
-    return checkpointed(embed_text(drop_blank_text(questions, "question"), "question", encoder))
+    embedded = embed_text(drop_blank_text(questions, "question"), "question", encoder)
+    return signed(checkpointed(embedded), encoder)
 
 
 def load_vector_table(spark: SparkSession, path: str) -> DataFrame:
     """A saved corpus, still packed, under the column names that the answering jobs expect."""
-    names = {"comment_id": "vector_id", "clean_text": "comment_text"}
-    return _table(spark, path).read().withColumnsRenamed(names)
+    return as_vector_table(_table(spark, path).read())
 
 
 def search_corpus(
@@ -112,13 +122,22 @@ def search_corpus(
     path: str,
     encoder: Encoder = HashingEncoder(),
     k: int | Column = DEFAULT_K,
+    with_vectors: bool = False,
 ) -> DataFrame:
-    """The ``k`` comments of a saved corpus most similar to each typed question.
+    """The ``k`` comments of a saved corpus most similar to each typed question, with their title.
 
-    Use the encoder that built the corpus. With a sentence model, comments match by meaning.
+    Only the questions are encoded, and no text model is needed. With a sentence model, comments
+    match by meaning. ``with_vectors`` adds the ``question_vector`` and each hit's ``embedding``.
+    A missing corpus, or an encoder other than the one that built it, is an error.
     """
     corpus = _table(questions.sparkSession, path).read()
-    return nearest(embed_questions(questions, encoder), corpus, k, corpus_keys=["comment_id"])
+    asked = embed_questions(questions, encoder)
+    if not with_vectors:
+        return nearest(asked, corpus, k, corpus_keys=["comment_id"])
+    carrying = corpus.withColumn("saved", F.col("embedding"))
+    hits = nearest(asked, carrying, k, corpus_keys=["comment_id"])
+    vectors = asked.select("question_id", F.col("embedding").alias("question_vector"))
+    return unpack_vectors(hits.join(vectors, "question_id").withColumnRenamed("saved", "embedding"))
 
 
 def _table(spark: SparkSession, path: str) -> KeyedTable:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echoreel.datasets import COMMENT, VIDEO
-from echoreel.functions.numbers import log_metric, pearson
+from echoreel.functions.numbers import log_metric, or_zero, pearson
 from echoreel.jobs.curate import curated_store
-from echoreel.operators.engagement import HIT_LIKES, join_video_comments, with_comment_counts
+from echoreel.operators.engagement import HIT_LIKES, join_video_comments
+from echoreel.session import checkpointed
 from echoreel.sources.runs import RunStore
 from echoreel.sources.tables import confirm_row_counts
 
@@ -28,13 +29,16 @@ def engagement_report(
     comments = curated_store(spark, curated_root, COMMENT).read(COMMENT.curated_schema)
     confirm_row_counts(comments)
 
-    joined = join_video_comments(videos, comments, _VIDEO_OF_RUN).dropna(subset="text_display")
+    counts = checkpointed(comments.groupBy(*_VIDEO_OF_RUN).count())
+    joined = join_video_comments(videos, comments, _VIDEO_OF_RUN, counts)
     analysis = RunStore(spark, analysis_path)
-    analysis.replace(joined, video_store.run_ids())
+    # Without rebalancing, every task would write a file for every run.
+    by_run = joined.dropna(subset="text_display").hint("rebalance", "run_id")
+    analysis.replace(by_run, video_store.run_ids())
 
-    collected = F.col("collected_comments")
+    collected = or_zero("count")
     coverage = (
-        with_comment_counts(videos, comments, _VIDEO_OF_RUN)
+        videos.join(counts, list(_VIDEO_OF_RUN), "left")
         .groupBy("run_id")
         .agg(
             F.count("*").alias("videos"),

@@ -21,6 +21,7 @@ from echoreel.operators.model_calls import generate_responses
 from echoreel.operators.prompts import build_context
 from echoreel.operators.scoring import SquaredDistance
 from echoreel.operators.search import nearest
+from echoreel.operators.signatures import signed
 from echoreel.session import checkpointed
 from echoreel.sources.guides import scan_csv_documents
 from echoreel.sources.versioned import load_snapshot, snapshot_table
@@ -52,7 +53,7 @@ def index_documents(
     chunks = chunk_at_boundaries(documents, "document", size, overlap)
     chunks = chunks.select("row_id", "chunk_no", "guide_file", "chunk_text")
     embedded = embed_text(chunks, "chunk_text", encoder, packed=True)
-    return unpack_vectors(snapshot_table(embedded, index_path))
+    return unpack_vectors(snapshot_table(signed(embedded, encoder), index_path))
 
 
 def embed_requests(
@@ -63,7 +64,7 @@ def embed_requests(
 ) -> DataFrame:
     """Every human turn with its ``query_text`` and that text's ``embedding``, computed once."""
     expanded = expand_query_with_image(requests(turns), describer, concurrency)
-    return checkpointed(embed_text(expanded, "query_text", encoder))
+    return signed(checkpointed(embed_text(expanded, "query_text", encoder)), encoder)
 
 
 def retrieve_chunks(asked: DataFrame, index_path: str, k: int = CHUNKS_PER_ANSWER) -> DataFrame:
@@ -92,7 +93,7 @@ def answer_chat_turns(
 
     A picture is described, and the description joins the message in the search for chunks. The
     model gets those chunks, then the logged history, then the message and picture. Descriptions
-    never enter the history. Use the encoder that built the index.
+    never enter the history. An encoder other than the one that built the index is refused.
     """
     asked = embed_requests(turns, encoder, describer, concurrency)
     hits = retrieve_chunks(asked, index_path)

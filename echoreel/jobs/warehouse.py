@@ -18,9 +18,12 @@ from echoreel.operators.embedding import (
     columns_to_vector,
     embed_text,
     vector_to_columns,
+    with_layout,
 )
 from echoreel.operators.engagement import with_video
 from echoreel.operators.frames import drop_blank_text
+from echoreel.operators.search import FIRST_OF_TEXT
+from echoreel.operators.signatures import signed, signed_dimensions
 from echoreel.session import cached
 from echoreel.sources.catalog import sink_table_replace
 
@@ -54,13 +57,15 @@ def build_warehouse_embeddings(
     wide_table: str,
     array_table: str,
     encoder: Encoder = HashingEncoder(WAREHOUSE_DIMENSIONS),
-    dimensions: int = WAREHOUSE_DIMENSIONS,
+    dimensions: int | None = None,
     cleaner: Cleaner = clean_text_light,
     batch_size: int = SERVICE_BATCH,
 ) -> WarehouseLoad:
     """Lightly clean and embed the comments of known videos, and replace both vector tables.
 
-    The wide table is filled from the stored array table, so every text is encoded only once.
+    The wide table is filled from the stored array table, so every text is encoded only once. The
+    encoder may be of any width; ``dimensions`` insists on one. The array table also records its
+    encoder and marks the first row of each text, so that searches need not look for repeats.
     """
     text = F.col("text_display")
     texts = with_video(comments, videos).select(
@@ -68,23 +73,31 @@ def build_warehouse_embeddings(
     )
     with cached(texts):
         before, kept = _text_counts(texts), drop_blank_text(texts, "clean_text")
-        vectors = _checked(embed_text(kept, "clean_text", encoder, batch_size), dimensions)
-        table = sink_table_replace(_with_values_as(vectors, "double"), array_table)
+        vectors = signed(embed_text(_marked(kept), "clean_text", encoder, batch_size), encoder)
+        dimensions = dimensions or signed_dimensions(vectors)
+        stored = _with_values_as(_checked(vectors, dimensions), "double")
+        table = sink_table_replace(stored, array_table).drop(FIRST_OF_TEXT)
     sink_table_replace(vector_to_columns(_with_values_as(table, "float"), dimensions), wide_table)
     load = WarehouseLoad(table, before, _text_counts(table))
     logger.info("Texts before dropping blank ones: %s; after: %s", load.before, load.after)
     return load
 
 
+def _marked(texts: DataFrame) -> DataFrame:
+    firsts = texts.groupBy("clean_text").agg(F.min("comment_id").alias("comment_id"))
+    marks = firsts.select("comment_id", F.lit(True).alias(FIRST_OF_TEXT))
+    return texts.join(marks, "comment_id", "left").fillna(False)
+
+
 def _checked(vectors: DataFrame, dimensions: int) -> DataFrame:
     vector = F.col("embedding")
     complaint = F.raise_error(f"Expected vectors of {dimensions} values.")
     checked = F.when(vector_length(vector) == dimensions, vector).otherwise(complaint)
-    return vectors.withColumn("embedding", checked)
+    return with_layout(vectors, checked)
 
 
 def _with_values_as(vectors: DataFrame, kind: str) -> DataFrame:
-    return vectors.withColumn("embedding", F.col("embedding").cast(f"array<{kind}>"))
+    return with_layout(vectors, F.col("embedding").cast(f"array<{kind}>"))
 
 
 def _text_counts(texts: DataFrame) -> dict[str, int]:

@@ -5,6 +5,7 @@ up should do so on its first call, which happens on an executor.
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from pkgutil import resolve_name
 
 from numpy.typing import ArrayLike
 
@@ -18,3 +19,9 @@ TextModel = Callable[[str], str]
 ChatModel = Callable[[Sequence[Mapping[str, str | None]]], str]
 # A picture, as a data URL, to a description.
 ImageModel = Callable[[str], str]
+
+
+def named_model(name: str) -> Callable:
+    """The model called ``package.module:name``. A class is made into one without arguments."""
+    model = resolve_name(name)
+    return model() if isinstance(model, type) else model

@@ -2,6 +2,7 @@
 
 The inputs are curated or current tables, with one row per key. One video may hold a large part of
 all comments, so comments are either counted per video before a join or joined with salted keys.
+Comments that are costly to compute should come with ``counts`` for ``salted_join``.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from echoreel.functions.numbers import or_zero, total
 from echoreel.functions.times import duration_seconds, utc_month
 from echoreel.operators.frames import top_per_group, top_rows
-from echoreel.operators.joins import salted_join
+from echoreel.operators.joins import are_few, salted_join
+from echoreel.session import checkpointed
 
 VIDEO_METRICS = ("view_count", "like_count", "comment_count", "total_seconds")
 # The likes from which a video counts as a hit.
@@ -26,13 +28,21 @@ _VIDEO = ("video_id",)
 _SHARED_COLUMNS = ("published_at", "like_count")
 
 
-def with_video(comments: DataFrame, videos: DataFrame, *columns: str) -> DataFrame:
+def with_video(
+    comments: DataFrame, videos: DataFrame, *columns: str, counts: DataFrame | None = None
+) -> DataFrame:
     """Add the given columns of each comment's video; comments without a video drop out."""
-    return salted_join(comments, videos.select("video_id", *columns), _VIDEO, ["comment_id"])
+    lookup = videos.select("video_id", *columns)
+    if not columns and are_few(lookup := checkpointed(lookup)):
+        return comments.join(F.broadcast(lookup), "video_id", "left_semi")
+    return salted_join(comments, lookup, _VIDEO, ["comment_id"], counts=counts)
 
 
 def join_video_comments(
-    videos: DataFrame, comments: DataFrame, keys: Sequence[str] = _VIDEO
+    videos: DataFrame,
+    comments: DataFrame,
+    keys: Sequence[str] = _VIDEO,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """The analysis table: every video with each of its comments, or once if it has none.
 
@@ -44,7 +54,8 @@ def join_video_comments(
     comments = comments.withColumnsRenamed({name: f"{name}_y" for name in _SHARED_COLUMNS})
     ids = [*keys, "comment_id", *({"channel_id"} & set(videos.columns))]
     rest = [name for name in (*videos.columns, *comments.columns) if name not in ids]
-    return salted_join(comments, videos, keys, ["comment_id"], "right").select(*ids, *rest)
+    joined = salted_join(comments, videos, keys, ["comment_id"], "right", counts=counts)
+    return joined.select(*ids, *rest)
 
 
 def with_comment_counts(
@@ -88,15 +99,19 @@ def top_videos_overview(videos: DataFrame, comments: DataFrame, n: int = 100) ->
 
 
 def hit_video_comments(
-    videos: DataFrame, comments: DataFrame, min_likes: int = HIT_LIKES
+    videos: DataFrame,
+    comments: DataFrame,
+    min_likes: int = HIT_LIKES,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """The comments, with text, of the videos that have at least ``min_likes`` likes."""
     hits = videos.where(F.col("like_count") >= min_likes)
+    hits = hits.withColumnRenamed("like_count", "video_likes")
     texts = comments.where(F.col("text_display").isNotNull()).select(
         "comment_id", "video_id", "text_display", F.col("like_count").alias("comment_likes")
     )
     described = ("title", "view_count", "video_likes")
-    joined = with_video(texts, hits.withColumnRenamed("like_count", "video_likes"), *described)
+    joined = with_video(texts, hits, *described, counts=counts)
     return joined.select("comment_id", "video_id", *described, "text_display", "comment_likes")
 
 
@@ -165,11 +180,13 @@ def comment_distribution(comments: DataFrame) -> DataFrame:
     return people.join(lengths, "video_id")
 
 
-def monthly_comment_activity(videos: DataFrame, comments: DataFrame) -> DataFrame:
+def monthly_comment_activity(
+    videos: DataFrame, comments: DataFrame, counts: DataFrame | None = None
+) -> DataFrame:
     """Per channel and UTC month: comments, commented videos, authors, likes and a running total."""
     owned = videos.where(F.col("channel_id").isNotNull())
     months = (
-        with_video(comments, owned, "channel_id")
+        with_video(comments, owned, "channel_id", counts=counts)
         .groupBy("channel_id", utc_month(F.col("published_at")).alias("month_start"))
         .agg(
             F.count("*").alias("comments"),

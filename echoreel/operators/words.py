@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from echoreel.functions.numbers import or_zero
-from echoreel.functions.text import STOP_WORDS, distinct_words, has_text
+from echoreel.functions.text import STOP_WORDS, distinct_words, has_text, remove_stopwords
 from echoreel.functions.times import utc_month
 from echoreel.operators.frames import text_values, top_per_group, top_rows
 from echoreel.session import checkpointed
@@ -16,8 +16,7 @@ from echoreel.session import checkpointed
 
 def word_occurrences(df: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
     """One ``word`` row for each element of ``nouns`` that is no stop word."""
-    words = df.select(F.explode("nouns").alias("word"))
-    return words.where(~F.col("word").isin(list(stop_words)))
+    return df.select(F.explode(remove_stopwords(F.col("nouns"), stop_words)).alias("word"))
 
 
 def term_frequency(df: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:

@@ -5,22 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from echoreel.datasets import COMMENT, VIDEO, Dataset
+from echoreel.datasets import COMMENT, DATASETS, VIDEO, Dataset
 from echoreel.jobs import engagement as report
 from echoreel.jobs import likes
 from echoreel.jobs.curate import curated_store
-from echoreel.operators import engagement, statistics
+from echoreel.jobs.mart import load_video_mart
+from echoreel.operators import engagement, statistics, tags
 from echoreel.operators.engagement import VIDEO_METRICS
 from echoreel.operators.sketches import approx_quartiles
-from echoreel.plans.inputs import curated, current, videos_and_comments
+from echoreel.plans.inputs import comment_counts, curated, current, videos_and_comments
 from echoreel.session import in_parallel, new_workspace
+from echoreel.sources.catalog import new_database
 from echoreel.sources.runs import list_runs
 from echoreel.sources.tables import load_raw
 
 
 def join_video_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysis table: every current video with each of its comments."""
-    return engagement.join_video_comments(*videos_and_comments(spark, data_dir))
+    counts = comment_counts(spark, data_dir)
+    return engagement.join_video_comments(*videos_and_comments(spark, data_dir), counts=counts)
 
 
 def videos_without_comments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +48,8 @@ def top_videos_per_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hit_video_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comments of videos with at least 400,000 likes."""
-    return engagement.hit_video_comments(*videos_and_comments(spark, data_dir))
+    counts = comment_counts(spark, data_dir)
+    return engagement.hit_video_comments(*videos_and_comments(spark, data_dir), counts=counts)
 
 
 def summary_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +78,8 @@ def comment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_comment_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's comment volume and audience, month by month."""
-    return engagement.monthly_comment_activity(*videos_and_comments(spark, data_dir))
+    counts = comment_counts(spark, data_dir)
+    return engagement.monthly_comment_activity(*videos_and_comments(spark, data_dir), counts=counts)
 
 
 def describe_video_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +129,20 @@ def engagement_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.engagement_report(spark, root, f"{root}/analysis")
 
 
+def tag_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of each channel's tags go with more views than its typical video."""
+    return tags.tag_engagement(current(spark, data_dir, VIDEO))
+
+
+def build_video_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the earlier runs into the video mart, then the newest, and give all versions."""
+    root, database = new_workspace(spark, "mart"), new_database(spark, "mart")
+    run_ids = list_runs(*(load_raw(spark, data_dir, dataset) for dataset in DATASETS))
+    tables = {dataset.name: curated(spark, data_dir, dataset) for dataset in DATASETS}
+    load_video_mart(tables, run_ids[:-1], root, database)
+    return load_video_mart(tables, run_ids[-1:], root, database)
+
+
 def _commented(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.commented_videos(*videos_and_comments(spark, data_dir))
 

@@ -1,12 +1,14 @@
 """The results of the engagement queries, stated in DuckDB SQL."""
 
 from echoreel.plans.curation_sql import (
+    CURATED_CHANNELS,
     CURATED_COMMENTS,
     CURATED_VIDEOS,
     CURRENT_COMMENTS,
     CURRENT_VIDEOS,
     STRICT_SECONDS,
 )
+from echoreel.plans.text_sql import stripped
 
 _TABLES = f"""
     v AS ({CURRENT_VIDEOS}),
@@ -167,3 +169,43 @@ RUN_HEADLINES = f"""
            CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END
                AS views_likes_correlation
     FROM joined GROUP BY run_id"""
+
+TAG_FIGURES = f"""
+    WITH v AS ({CURRENT_VIDEOS}),
+    tagged AS (
+        SELECT DISTINCT video_id, {stripped("piece")} AS tag
+        FROM (SELECT video_id, unnest(string_split(tags, ',')) AS piece FROM v)),
+    typical AS (SELECT channel_id, median(view_count) AS channel_median_views FROM v GROUP BY ALL)
+    SELECT channel_id, tag, count(*) AS videos, coalesce(sum(view_count), 0)::BIGINT AS views,
+           coalesce(sum(like_count), 0)::BIGINT AS likes,
+           coalesce(sum(comment_count), 0)::BIGINT AS comments,
+           median(view_count) AS median_views, channel_median_views,
+           if(channel_median_views > 0, median_views / channel_median_views, NULL) AS view_lift
+    FROM v JOIN tagged USING (video_id) JOIN typical USING (channel_id)
+    WHERE tag <> ''
+    GROUP BY channel_id, tag, channel_median_views"""
+
+VIDEO_VERSIONS = f"""
+    WITH v AS ({CURATED_VIDEOS}), ch AS ({CURATED_CHANNELS}), c AS ({CURATED_COMMENTS}),
+    starts AS (
+        SELECT video_id, run_id AS valid_from,
+               to_json([title, tags, total_seconds::VARCHAR, channel_id])::VARCHAR AS description
+        FROM v
+        QUALIFY description IS DISTINCT FROM
+            lag(description) OVER (PARTITION BY video_id ORDER BY run_id)),
+    spans AS (
+        SELECT video_id, (row_number() OVER later)::INT AS version_no, valid_from,
+               lead(valid_from) OVER later AS valid_to
+        FROM starts WINDOW later AS (PARTITION BY video_id ORDER BY valid_from)),
+    ends AS (
+        FROM spans JOIN v USING (video_id)
+        WHERE run_id < valid_to OR valid_to IS NULL
+        QUALIFY row_number() OVER (PARTITION BY video_id, version_no ORDER BY run_id DESC) = 1)
+    SELECT video_id, version_no, valid_from, valid_to, title, tags, total_seconds, channel_id,
+           (SELECT arg_max_null(channel_name, ch.run_id) FROM ch
+            WHERE ch.channel_id = ends.channel_id AND ch.run_id <= ends.run_id) AS channel_name,
+           view_count, like_count,
+           (SELECT count(DISTINCT comment_id) FROM c
+            WHERE c.video_id = ends.video_id AND c.run_id >= valid_from
+                  AND (c.run_id < valid_to OR valid_to IS NULL)) AS comments
+    FROM ends"""

@@ -5,16 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from echoreel.functions.vectors import WAREHOUSE_DIMENSIONS
 from echoreel.jobs import answers, corpus, guides
+from echoreel.jobs.warehouse import build_warehouse_embeddings
+from echoreel.models.encoders import HashingEncoder
 from echoreel.models.stand_ins import fingerprint_image, quote_lines_as_faqs, quote_longest_line
 from echoreel.operators import chat, prompts
+from echoreel.operators.evidence import verify_evidence
 from echoreel.plans.inputs import (
+    comment_counts,
     guide_documents,
     questions_and_vectors,
+    saved_corpus,
     sentence_encoder,
     typed_questions,
     vector_table_name,
     videos_and_comments,
+    warehouse_tables,
 )
 from echoreel.session import new_workspace
 from echoreel.sources.tables import load_spread, load_table
@@ -38,12 +45,10 @@ def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_typed_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like ``answer_questions``, but from text alone: comments and questions are embedded first."""
-    root, encoder = new_workspace(spark, "typed_answers"), sentence_encoder(spark)
-    videos, comments = videos_and_comments(spark, data_dir)
-    corpus.build_comment_corpus(videos, comments, f"{root}/corpus", encoder)
+    encoder = sentence_encoder(spark)
+    vectors = corpus.load_vector_table(spark, saved_corpus(spark, data_dir, encoder))
     asked = corpus.embed_questions(typed_questions(spark, data_dir), encoder)
-    vectors = corpus.load_vector_table(spark, f"{root}/corpus")
-    return answers.answer_questions(asked, vectors, _WRITER, f"{root}/answers")
+    return answers.answer_questions(asked, vectors, _WRITER, new_workspace(spark, "answers"))
 
 
 def generate_faqs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +68,18 @@ def summarize_similar_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of the distinct comments most similar to each question."""
     questions = load_table(spark, data_dir, "search_questions")
     table, path = vector_table_name(spark, data_dir), new_workspace(spark, "summaries")
-    return answers.summarize_similar_comments(questions, table, _WRITER, path)
+    return answers.summarize_similar_comments(questions, table, _WRITER, path).drop("scores")
+
+
+def summarize_from_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embed the comments into the warehouse, and summarise typed questions from its array table."""
+    encoder, (wide, table) = HashingEncoder(WAREHOUSE_DIMENSIONS), warehouse_tables(spark)
+    build_warehouse_embeddings(*videos_and_comments(spark, data_dir), wide, table, encoder)
+    typed = typed_questions(spark, data_dir).where(F.col("app") == "summary")
+    asked, path = corpus.embed_questions(typed, encoder), new_workspace(spark, "summaries")
+    vector = F.col("embedding").cast("array<double>").alias("question_vector")
+    summaries = answers.summarize_similar_comments(asked, table, _WRITER, path)
+    return asked.select("question_id", vector).join(summaries, "question_id")
 
 
 def extract_faqs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +87,13 @@ def extract_faqs(spark: SparkSession, data_dir: str) -> DataFrame:
     return prompts.extract_faqs(load_spread(spark, data_dir, "faq_replies", "reply_id"))
 
 
+def verify_faq_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each comment that a stored FAQ quotes, and whether any collected comment really says it."""
+    counts = comment_counts(spark, data_dir)
+    texts = corpus.corpus_texts(*videos_and_comments(spark, data_dir), counts=counts)
+    return verify_evidence(extract_faqs(spark, data_dir), texts)
+
+
 def conversation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each human chat turn with all earlier turns of its chat."""
     turns = _turns(spark, data_dir)

@@ -1,6 +1,7 @@
 """The results of the generation queries, stated in DuckDB SQL, apart from prompts and replies."""
 
-from echoreel.plans.vectors_sql import COSINE_RANKING, DISTINCT_TEXT_RANKING
+from echoreel.plans.text_sql import STRICT_TEXT
+from echoreel.plans.vectors_sql import CORPUS_TEXTS, COSINE_RANKING, DISTINCT_TEXT_RANKING
 
 _CONTEXTS = f"""
     SELECT *, if(app = 'summary', whole, left(whole, 12000)) AS context
@@ -57,6 +58,21 @@ FAQ_ENTRIES = """
     SELECT reply_id, 0, parsed, NULL, NULL, NULL, if(parsed, NULL, reply_text)
     FROM replies WHERE kept <= 0"""
 
+QUOTE_SOURCES = f"""
+    WITH quotes AS MATERIALIZED (
+        SELECT reply_id, faq_no, evidence_no, {STRICT_TEXT} AS quote
+        FROM (SELECT reply_id, faq_no, generate_subscripts(evidence, 1)::INT AS evidence_no,
+                     unnest(evidence) AS text_display
+              FROM ({FAQ_ENTRIES}))),
+    corpus AS MATERIALIZED ({CORPUS_TEXTS})
+    SELECT reply_id, faq_no, evidence_no, quote,
+           CASE WHEN quote = '' THEN 'empty' WHEN bool_or(clean_text = quote) THEN 'whole'
+                WHEN count(comment_id) > 0 THEN 'excerpt' ELSE 'not_found' END AS status,
+           count(comment_id) AS matching_comments, min(comment_id) AS comment_id,
+           arg_min(video_id, comment_id) AS video_id
+    FROM quotes LEFT JOIN corpus ON quote <> '' AND contains(clean_text, quote)
+    GROUP BY reply_id, faq_no, evidence_no, quote"""
+
 # Each turn once, with its upload as a data URL if that is an acceptable picture.
 TURNS = r"""
     SELECT DISTINCT * REPLACE (coalesce(message, '') AS message),

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import logging
-from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
 from echoreel.datasets import COMMENT, VIDEO, Dataset
-from echoreel.models import Analyzer, Encoder
+from echoreel.jobs.corpus import build_comment_corpus
+from echoreel.models import Analyzer, Encoder, named_model
 from echoreel.models.analyzers import analyze_by_script
 from echoreel.models.encoders import HashingEncoder, OnnxSentenceEncoder
 from echoreel.operators.curation import curate, current_rows
+from echoreel.session import new_workspace
+from echoreel.sources.catalog import new_database
 from echoreel.sources.guides import rows_as_documents
 from echoreel.sources.tables import load_raw, load_spread, load_table
 
@@ -38,6 +40,24 @@ def videos_and_comments(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return current(spark, data_dir, VIDEO), current(spark, data_dir, COMMENT)
 
 
+def comment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw comments of each video. One column shows the viral ones, with nothing curated."""
+    return load_raw(spark, data_dir, COMMENT).groupBy("video_id").count()
+
+
+def saved_corpus(spark: SparkSession, data_dir: str, encoder: Encoder) -> str:
+    """Save the search corpus of the current comments in a new workspace, and return its path."""
+    path, counts = new_workspace(spark, "corpus"), comment_counts(spark, data_dir)
+    build_comment_corpus(*videos_and_comments(spark, data_dir), path, encoder, counts=counts)
+    return path
+
+
+def warehouse_tables(spark: SparkSession) -> tuple[str, str]:
+    """Names for the wide and the array vector table, in a new database."""
+    database = new_database(spark, "warehouse")
+    return f"{database}.vectors_wide", f"{database}.vectors"
+
+
 def guide_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of every guide as a text document."""
     return rows_as_documents(load_spread(spark, data_dir, "guide_rows", "row_id"))
@@ -72,6 +92,6 @@ def sentence_encoder(spark: SparkSession) -> Encoder:
 def word_analyzer(spark: SparkSession) -> Analyzer:
     """The analyser that the session names, or else the one that needs no dictionary."""
     if name := spark.conf.get(ANALYZER_SETTING, None):
-        return resolve_name(name)
+        return named_model(name)
     logger.warning("%s is not set; words end where the script changes.", ANALYZER_SETTING)
     return analyze_by_script

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echoreel.datasets import COMMENT, VIDEO
@@ -15,13 +15,14 @@ from echoreel.operators.clustering import Clustering, fit_clusters, theme_exampl
 from echoreel.operators.curation import current_rows
 from echoreel.plans.inputs import (
     questions_and_vectors,
+    saved_corpus,
     sentence_encoder,
     typed_questions,
     vector_table_name,
     videos_and_comments,
+    warehouse_tables,
 )
 from echoreel.session import new_workspace
-from echoreel.sources.catalog import new_database
 from echoreel.sources.runs import list_runs
 from echoreel.sources.tables import load_raw, load_table
 from echoreel.sources.versioned import snapshot_table
@@ -29,8 +30,7 @@ from echoreel.sources.versioned import snapshot_table
 
 def build_comment_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned and embedded search corpus of the current comments, as saved."""
-    videos, comments = videos_and_comments(spark, data_dir)
-    return corpus.build_comment_corpus(videos, comments, new_workspace(spark, "corpus"))
+    return corpus.load_corpus(spark, saved_corpus(spark, data_dir, HashingEncoder()))
 
 
 def refresh_corpus_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,13 +48,13 @@ def refresh_corpus_incrementally(spark: SparkSession, data_dir: str) -> DataFram
 def build_warehouse_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embed the lightly cleaned comments into both warehouse tables, and give the array table."""
     videos, comments = videos_and_comments(spark, data_dir)
-    return warehouse.build_warehouse_embeddings(videos, comments, *_warehouse_tables(spark)).table
+    return warehouse.build_warehouse_embeddings(videos, comments, *warehouse_tables(spark)).table
 
 
 def wide_vector_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archived vectors with one column per dimension, and from there as arrays again."""
     vectors = _sentence_vectors(spark, data_dir).select("vector_id", "comment_text", "embedding")
-    return warehouse.replace_vector_tables(vectors, SENTENCE_DIMENSIONS, *_warehouse_tables(spark))
+    return warehouse.replace_vector_tables(vectors, SENTENCE_DIMENSIONS, *warehouse_tables(spark))
 
 
 def dedup_corpus_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,14 +116,23 @@ def semantic_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``matched_by`` tells whether a sentence model was set up, or only shared wording counted.
     """
-    path, encoder = new_workspace(spark, "corpus"), sentence_encoder(spark)
-    corpus.build_comment_corpus(*videos_and_comments(spark, data_dir), path, encoder)
-    k = F.coalesce("top_k", F.lit(search.DEFAULT_K))
-    hits = corpus.search_corpus(typed_questions(spark, data_dir), path, encoder, k)
+    encoder = sentence_encoder(spark)
+    path = saved_corpus(spark, data_dir, encoder)
+    hits = corpus.search_corpus(typed_questions(spark, data_dir), path, encoder, _wanted_hits())
     matched_by = F.lit("wording" if isinstance(encoder, HashingEncoder) else "meaning")
     return hits.withColumnRenamed("score", "similarity").withColumn("matched_by", matched_by)
 
 
+def search_saved_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the corpus, and show each typed question's hits in it with the vectors behind them."""
+    encoder, questions = sentence_encoder(spark), typed_questions(spark, data_dir)
+    path = saved_corpus(spark, data_dir, encoder)
+    hits = corpus.search_corpus(questions, path, encoder, _wanted_hits(), with_vectors=True)
+    similarity = F.round("score", 4).alias("similarity")
+    shown = ("comment_id", "video_id", "title", "clean_text", "question_vector", "embedding")
+    return hits.select("question_id", "hit_rank", similarity, *shown)
+
+
 def embedding_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Damage among the archived vectors, and how far they have collapsed into one direction."""
     return geometry.embedding_health(_vectors(spark, data_dir))
@@ -152,14 +161,13 @@ def comment_theme_examples(spark: SparkSession, data_dir: str, clusters: int = 2
     return theme_examples(vectors, fit_clusters(vectors, clusters))
 
 
+def _wanted_hits() -> Column:
+    return F.coalesce("top_k", F.lit(search.DEFAULT_K))
+
+
 def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "comment_vectors")
 
 
 def _sentence_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding.with_dimensions(_vectors(spark, data_dir), SENTENCE_DIMENSIONS)
-
-
-def _warehouse_tables(spark: SparkSession) -> tuple[str, str]:
-    database = new_database(spark, "warehouse")
-    return f"{database}.vectors_wide", f"{database}.vectors"

@@ -51,6 +51,12 @@ def sink_table_replace(df: DataFrame, table: str) -> DataFrame:
     return df.sparkSession.table(table)
 
 
+def as_vector_table(rows: DataFrame) -> DataFrame:
+    """Embedded comments under the names that searches expect: ``vector_id``, ``comment_text``."""
+    names = {"comment_id": "vector_id", "clean_text": "comment_text"}
+    return rows.withColumnsRenamed({a: b for a, b in names.items() if b not in rows.columns})
+
+
 def scan_table_sql(
     spark: SparkSession, table: str, lengths: Sequence[int], limit: int | None = None
 ) -> DataFrame:
@@ -59,7 +65,7 @@ def scan_table_sql(
     ``limit`` keeps only that many rows of each length, those with the lowest ``vector_id``. It
     trades completeness for time and is off by default.
     """
-    rows = spark.sql("SELECT * FROM IDENTIFIER(:table)", args={"table": table})
+    rows = as_vector_table(spark.sql("SELECT * FROM IDENTIFIER(:table)", args={"table": table}))
     if limit is None or not lengths:
         return rows.where(dimensions_of(rows).isin(list(lengths)))
     return union_parts(with_dimensions(rows, n).orderBy("vector_id").limit(limit) for n in lengths)

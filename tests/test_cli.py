@@ -42,9 +42,17 @@ def test_from_stored_responses_to_answers(spark, tmp_path, capsys):
     run(f"refresh-corpus {current} {corpus}")
     model = f"--model {STAND_INS}:quote_lines_as_faqs --concurrency 2"
     run(f"answer --questions {root}/questions {corpus} --output-root {root}/replies {model}")
+    run(f"search {corpus} --text おすすめは？ --hits 2 --output {root}/hits")
+    run(f"load-mart --curated-root {root}/curated --mart-root {root}/mart --database {database}")
+    warehouse = f"--array-table {database}.arrays --encoder echoreel.models.encoders:HashingEncoder"
+    run(f"load-warehouse {current} --wide-table {database}.wide {warehouse}")
+    run(f"summarize --questions {root}/questions {warehouse} --output-path {root}/gist {model}")
 
     shown = capsys.readouterr().out
-    assert all(word in shown for word in ("top_title", "word_rank", "keep"))
+    assert all(word in shown for word in ("top_title", "word_rank", "keep", "similarity"))
+    assert spark.read.parquet(f"{root}/hits").count() == 2
+    assert not spark.table(f"{database}.video_versions").isEmpty()
+    assert tuples_of(load_snapshot(spark, f"{root}/gist"), "question_id", "error") == [(3, None)]
     assert not spark.table(f"{database}.comment").isEmpty()
     for number, kind in enumerate(["answers", "faqs", "suggestions", "summaries"]):
         replies = load_snapshot(spark, f"{root}/replies/{kind}")

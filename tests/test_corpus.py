@@ -6,15 +6,30 @@ import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
-from echoreel.jobs.corpus import build_comment_corpus, load_corpus, refresh_corpus, search_corpus
+from echoreel.jobs.answers import (
+    Assistant,
+    answer_questions,
+    candidates_from_table,
+    summarize_similar_comments,
+)
+from echoreel.jobs.corpus import (
+    build_comment_corpus,
+    embed_questions,
+    load_corpus,
+    load_vector_table,
+    refresh_corpus,
+    search_corpus,
+)
 from echoreel.jobs.warehouse import build_warehouse_embeddings
 from echoreel.models.encoders import HashingEncoder
 from echoreel.operators.embedding import columns_to_vector, embed_text
+from echoreel.operators.search import retrieve_similar
+from echoreel.operators.signatures import PROBE_TEXT, EncoderMismatch
 from echoreel.plans import generation, vectors
 from echoreel.plans.inputs import typed_questions
-from echoreel.plans.vectors_sql import CORPUS_TEXTS
+from echoreel.plans.vectors_sql import CORPUS_TEXTS, WAREHOUSE_TEXTS
 from echoreel.sources.catalog import new_database
-from tests.support import assert_same_rows, recorded, rows_of, tuples_of
+from tests.support import assert_same_rows, plan_of, recorded, rows_of, tuples_of
 
 
 def tables(spark, titles: dict, comments: dict):
@@ -48,7 +63,7 @@ def test_a_refresh_equals_a_rebuild_but_encodes_only_new_text(spark, tmp_path):
     assert set(tuples_of(refresh_corpus(*current, path, encoder), "action")) == {("keep",)}
     rebuilt = build_comment_corpus(*current, f"{tmp_path}/rebuilt")
     assert_same_rows(load_corpus(spark, path), rebuilt)
-    assert sorted(text for call in calls() for text in call) == ["edited", "new"]
+    assert sorted(text for call in calls() for text in call) == ["edited", "new", *[PROBE_TEXT] * 2]
 
 
 def test_a_corpus_is_whole_although_a_worker_dies_while_it_is_built(spark, tmp_path):
@@ -74,6 +89,66 @@ def test_typed_questions_find_comments_with_their_wording(spark, tmp_path):
     assert tuples_of(hits, "question_id", "comment_id") == [(1, "song"), (2, "live")]
 
 
+def test_a_corpus_of_any_width_answers_questions_but_only_those_of_its_own_encoder(spark, tmp_path):
+    path, wide = f"{tmp_path}/corpus", HashingEncoder(768)
+    asked = spark.sql("SELECT 1L AS question_id, 'answer' AS app, '冬の曲は？' AS question")
+    with pytest.raises(FileNotFoundError):
+        search_corpus(asked, path, wide)
+    build_comment_corpus(*tables(spark, {"v": None}, {"old": ("v", "夏")}), path, wide)
+    current = tables(spark, {"v": None}, {"song": ("v", "冬の曲")})
+    refresh_corpus(*current, path, wide)
+
+    def answer(encoder):
+        embedded, corpus = embed_questions(asked, encoder), load_vector_table(spark, path)
+        return answer_questions(embedded, corpus, Assistant(str), f"{tmp_path}/answers")
+
+    assert tuples_of(answer(wide), "evidence_ids") == [(["song"],)]
+    with pytest.raises(EncoderMismatch, match="384 values, but 768"):
+        answer(HashingEncoder())
+    with pytest.raises(EncoderMismatch, match="another encoder"):
+        search_corpus(asked, path, HashingEncoder(768, longest_gram=2))
+    with pytest.raises(EncoderMismatch):
+        refresh_corpus(*current, path)
+
+
+def test_the_warehouse_table_is_searched_by_name_without_shuffling_it(spark, tmp_path):
+    database, encoder = new_database(spark, "test"), HashingEncoder(50)
+    comments = {"b": ("v", "冬の曲"), "a": ("v", "冬の曲"), "c": ("v", "夏の曲")}
+    names = f"{database}.wide", f"{database}.arrays"
+    build_warehouse_embeddings(*tables(spark, {"v": None}, comments), *names, encoder)
+    typed = spark.sql("SELECT 1L AS question_id, 'summary' AS app, '冬の曲' AS question")
+    asked = embed_questions(typed, encoder)
+    hits = retrieve_similar(asked, candidates_from_table(asked, names[1]))
+    assert "Exchange" not in plan_of(hits).split("MapInArrow")[1]
+    assert tuples_of(hits, "hit_rank", "vector_id") == [(1, "a"), (2, "c")]
+    with pytest.raises(EncoderMismatch):
+        summarize_similar_comments(embed_questions(typed), names[1], Assistant(str), str(tmp_path))
+
+
+def test_warehouse_summaries_rest_on_the_most_similar_distinct_texts(spark, data_dir, sql):
+    firsts = sql(f"SELECT min(comment_id), clean_text FROM ({WAREHOUSE_TEXTS}) GROUP BY ALL")
+    ids, texts = firsts.to_pydict().values()
+    corpus = HashingEncoder(768)(texts).astype(float)
+    questions = {row["question_id"]: row for row in rows_of(typed_questions(spark, data_dir))}
+    summaries = rows_of(generation.summarize_from_warehouse(spark, data_dir))
+    assert summaries
+    for row in summaries:
+        asked = questions[row["question_id"]]
+        assert row["question_vector"] == HashingEncoder(768)([asked["question"]])[0].tolist()
+        scores = corpus @ row["question_vector"]
+        best = pytest.approx(np.sort(scores)[::-1][: asked["top_k"] or 8], abs=2e-6)
+        assert row["scores"] == best == [scores[ids.index(i)] for i in row["evidence_ids"]]
+
+
+def test_hits_in_the_saved_corpus_come_with_the_vectors_that_explain_them(spark, data_dir):
+    hits = rows_of(vectors.search_saved_corpus(spark, data_dir))
+    assert len({(hit["question_id"], hit["hit_rank"]) for hit in hits}) == len(hits) > 0
+    for hit in hits:
+        assert hit["embedding"] == HashingEncoder()([hit["clean_text"]])[0].tolist()
+        cosine = np.dot(hit["question_vector"], hit["embedding"])
+        assert hit["similarity"] == pytest.approx(cosine, abs=6e-5)
+
+
 def test_search_from_raw_text_agrees_with_scoring_every_comment(spark, data_dir, sql):
     encoder = HashingEncoder()
     corpus = encoder(sql(CORPUS_TEXTS)["clean_text"].to_pylist()).astype(float)
@@ -103,6 +178,6 @@ def test_both_warehouse_tables_are_replaced_with_the_same_numbers(spark, tmp_pat
     assert load.after == {"rows": 1, "null_texts": 0, "blank_texts": 0}
     assert tuples_of(load.table) == [("a", "hi!", HashingEncoder(4)(["hi!"])[0].tolist())]
     assert_same_rows(columns_to_vector(spark.table(names[0])), load.table)
-    assert calls() == [["hi!"], ["hi!"]]
+    assert sorted(calls()) == [["hi!"], ["hi!"], [PROBE_TEXT], [PROBE_TEXT]]
     with pytest.raises(PySparkException, match="Expected vectors of 5 values"):
         build_warehouse_embeddings(*current, *names, encoder, dimensions=5)

@@ -1,4 +1,4 @@
-"""The hashing encoder, and the sentence encoder with a made-up model of three words."""
+"""The hashing encoder, and the sentence encoder with made-up models of a few words."""
 
 import pickle
 
@@ -8,7 +8,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark import cloudpickle
 
+from echoreel.datasets import COMMENT, VIDEO
+from echoreel.models.analyzers import JanomeAnalyzer
 from echoreel.models.encoders import HashingEncoder, OnnxSentenceEncoder
+from echoreel.plans.inputs import ANALYZER_SETTING, SENTENCE_MODEL_SETTING, word_analyzer
+from echoreel.plans.vectors import semantic_text_search
+from echoreel.session import session_settings
+from tests.support import table, tuples_of
 
 
 @given(st.lists(st.text(), min_size=1, max_size=8))
@@ -47,22 +53,50 @@ def lookup_model(token_vectors: np.ndarray) -> bytes:
         return protobuf((1, name), (2, protobuf((1, protobuf((1, kind))))))
 
     shape = [(1, size) for size in token_vectors.shape]
-    table = protobuf(*shape, (2, float32), (8, "table"), (9, token_vectors.astype("<f4").tobytes()))
+    weights = protobuf(
+        *shape, (2, float32), (8, "table"), (9, token_vectors.astype("<f4").tobytes())
+    )
     step = protobuf((1, "table"), (1, "input_ids"), (2, "tokens"), (4, "Gather"))
     ends = [(11, tensor("input_ids", int64)), (12, tensor("tokens", float32))]
-    graph = protobuf((1, step), (2, "lookup"), (5, table), *ends)
+    graph = protobuf((1, step), (2, "lookup"), (5, weights), *ends)
     return protobuf((1, 8), (7, graph), (8, protobuf((2, 13))))
 
 
-def test_the_sentence_encoder_averages_all_tokens_of_a_long_text(tmp_path):
+def save_sentence_model(folder, words: list[str], vectors: np.ndarray) -> None:
     pytest.importorskip("onnxruntime")
     tokenizers = pytest.importorskip("tokenizers")
-    tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel({"?": 0, "a": 1, "b": 2}, "?"))
+    vocabulary = {word: number for number, word in enumerate(words)}
+    tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel(vocabulary, words[0]))
     tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
-    tokenizer.save(str(tmp_path / "tokenizer.json"))
-    (tmp_path / "model.onnx").write_bytes(lookup_model(np.eye(3)))
+    tokenizer.save(str(folder / "tokenizer.json"))
+    (folder / "model.onnx").write_bytes(lookup_model(vectors))
+
 
+def test_the_sentence_encoder_averages_all_tokens_of_a_long_text(tmp_path):
+    save_sentence_model(tmp_path, ["?", "a", "b"], np.eye(3))
     encoder = OnnxSentenceEncoder(str(tmp_path), window=2, windows_per_call=3)
     texts, expected = ["a a a b b b b", "b", "new"], np.array([[0, 0.6, 0.8], [0, 0, 1], [1, 0, 0]])
     assert encoder(texts) == pytest.approx(expected)
     assert pickle.loads(cloudpickle.dumps(encoder))(texts) == pytest.approx(expected)
+
+
+def test_with_a_sentence_model_search_finds_synonyms_that_share_no_character(spark, tmp_path):
+    save_sentence_model(tmp_path, ["?", "歌", "うた", "車", "くるま"], np.eye(3)[[0, 1, 1, 2, 2]])
+    record = {"run_id": "r", "video_id": "v", "published_at": "2024-01-01T00:00:00Z"}
+    comments = [{**record, "comment_id": text, "text_display": text} for text in ("歌", "車", "うたた")]
+    questions = [{"question_id": 1, "question": "うた"}, {"question_id": 2, "question": "くるま"}]
+    for name, schema, rows in [
+        ("raw_videos", VIDEO.run_schema, [record]),
+        ("raw_comments", COMMENT.run_schema, comments),
+        ("search_questions", "question_id long, question string, top_k int", questions),
+    ]:
+        table(spark, schema, rows).write.parquet(f"{tmp_path}/{name}.parquet")
+    with session_settings(spark, {SENTENCE_MODEL_SETTING: str(tmp_path)}):
+        best = semantic_text_search(spark, str(tmp_path)).where("hit_rank = 1")
+    found = tuples_of(best, "question_id", "clean_text", "similarity", "matched_by")
+    assert found == [(1, "歌", 1.0, "meaning"), (2, "車", 1.0, "meaning")]
+
+
+def test_a_class_that_a_setting_names_is_instantiated(spark):
+    with session_settings(spark, {ANALYZER_SETTING: "echoreel.models.analyzers:JanomeAnalyzer"}):
+        assert isinstance(word_analyzer(spark), JanomeAnalyzer)

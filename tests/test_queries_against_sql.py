@@ -85,6 +85,9 @@ WHOLE_RESULTS = [
     (generation.extract_faqs, generation_sql.FAQ_ENTRIES),
     (generation.conversation_history, generation_sql.CONVERSATION_HISTORIES),
     (generation.transcript_newest_first, generation_sql.TRANSCRIPTS),
+    (engagement.tag_engagement, engagement_sql.TAG_FIGURES),
+    (engagement.build_video_mart, engagement_sql.VIDEO_VERSIONS),
+    (generation.verify_faq_evidence, generation_sql.QUOTE_SOURCES),
     (generation.build_chat_messages, generation_sql.CHAT_MESSAGES),
 ]
 
