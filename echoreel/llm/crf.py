@@ -7,7 +7,7 @@ neighbours. Chains lie end to end in one array, and ``follows`` says which token
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -25,9 +25,11 @@ class Posterior(NamedTuple):
     log_normaliser: float
 
 
-class Observations(NamedTuple):
-    """Which numbered feature fires on which token, as two arrays of one length."""
+class Examples(NamedTuple):
+    """Some chains with their true ``tags``, and which numbered feature fires on which token."""
 
+    follows: np.ndarray
+    tags: np.ndarray
     tokens: np.ndarray
     features: np.ndarray
 
@@ -54,26 +56,32 @@ def forward_backward(evidence: np.ndarray, bond: float, follows: np.ndarray) ->
     return Posterior(marginals, marginals @ (pulled / (1 + pulled)), np.log1p(forward).sum())
 
 
-def fit_chain(
-    seen: Observations, n_features: int, follows: np.ndarray, tags: np.ndarray, penalty: float
-) -> ChainWeights:
-    """The weights that make the true ``tags`` likeliest, under a squared ``penalty`` on each."""
+def fit_chain(parts: Sequence[Examples], n_features: int, penalty: float) -> ChainWeights:
+    """The weights that make the true tags likeliest, under a squared ``penalty`` on each.
 
-    def counts(tagged: np.ndarray, bonds: float) -> np.ndarray:
-        fired = np.bincount(seen.features, tagged[seen.tokens], n_features)
-        return np.append(fired, [tagged.sum(), bonds])
+    The examples come in parts, and working memory is only that of one.
+    """
 
-    observed = counts(tags.astype(float), np.count_nonzero(tags & np.roll(tags, 1) & follows))
+    def counts(part: Examples, tagged: np.ndarray, bonds: float) -> np.ndarray:
+        fired = np.bincount(part.features, tagged.take(part.tokens), n_features)
+        return np.append(fired, [tagged.sum(), bonds])
 
     def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        evidence = np.bincount(seen.tokens, weights[seen.features], len(tags)) + weights[-2]
-        posterior = forward_backward(evidence, weights[-1], follows)
-        expected = counts(posterior.marginals, posterior.bonds)
-        value = posterior.log_normaliser - weights @ observed + penalty * (weights @ weights) / 2
-        return value, expected - observed + penalty * weights
-
+        value = weights @ (penalty * weights / 2 - observed)
+        gradient = penalty * weights - observed
+        for part in parts:
+            evidence = np.bincount(part.tokens, weights.take(part.features), len(part.tags))
+            posterior = forward_backward(evidence + weights[-2], weights[-1], part.follows)
+            value += posterior.log_normaliser
+            gradient += counts(part, posterior.marginals, posterior.bonds)
+        return value, gradient
+
+    observed = sum(
+        counts(part, part.tags, np.count_nonzero(part.tags & np.roll(part.tags, 1) & part.follows))
+        for part in parts
+    )
     start = np.zeros(n_features + 2)
-    start[-2] = np.log((tags.sum() + 0.5) / (len(tags) + 1))
+    start[-2] = np.log((observed[-2] + 0.5) / (sum(len(part.tags) for part in parts) + 1))
     weights = _minimise(loss, start, scale=1 / (observed + 1))
     return ChainWeights(weights[:-2], float(weights[-2]), float(weights[-1]))
 

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from echoreel.llm.arrays import IntegerMap, as_lists, as_structs, hash_stretches, mix, unroll
-from echoreel.llm.crf import ChainWeights, Observations, fit_chain, forward_backward
+from echoreel.llm.crf import ChainWeights, Examples, fit_chain, forward_backward
 from echoreel.llm.tables import with_fields
-from echoreel.llm.texts import Texts, text_function
+from echoreel.llm.texts import Texts, bounded_slices, text_function
 from echoreel.operators.frames import union_parts
 
 # The most that is read for fitting, of the toxic documents and of the clean ones.
@@ -121,8 +121,12 @@ def fit_from_labels(
     examples of both classes the model finds nothing toxic.
     """
     sample = _sample(docs, labels, sample_documents, sample_bytes)
-    tokens = _Tokens(Texts.of(sample["text"].combine_chunks()))
-    return _fit(tokens, _blamed(tokens, sample["toxic"].to_numpy()[tokens.rows]))
+    texts, toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy()
+    slices = list(bounded_slices(texts))
+    parts = [_Tokens(Texts.of(texts[rows])) for rows in slices]
+    in_toxic = np.concatenate([toxic[rows][part.rows] for rows, part in zip(slices, parts)])
+    ends = np.cumsum([len(part.rows) for part in parts])
+    return _fit(parts, np.split(_blamed(parts, in_toxic), ends[:-1]))
 
 
 def fit_from_spans(
@@ -136,7 +140,7 @@ def fit_from_spans(
     for first, last, marked in zip(tokens.bounds, tokens.bounds[1:], spans):
         for start, end in marked:
             tags[first:last] |= (start <= starts[first:last]) & (starts[first:last] < end)
-    return _fit(tokens, tags)
+    return _fit([tokens], [tags])
 
 
 def _assessment(model: ToxicityModel) -> Column:
@@ -175,19 +179,19 @@ def _sample(docs: DataFrame, labels: DataFrame, most_documents: int, most_bytes:
     )
 
 
-def _blamed(tokens: _Tokens, in_toxic: np.ndarray) -> np.ndarray:
+def _blamed(parts: Sequence[_Tokens], in_toxic: np.ndarray) -> np.ndarray:
     """Which tokens of the toxic documents carry a cue."""
     tags = np.zeros(len(in_toxic), bool)
     if in_toxic.all() or not in_toxic.any():
         return tags
     # A token counts once between the same neighbours, or every word of a much copied text would.
-    whole = tokens.forms[0]
     settings = in_toxic.astype(np.uint64)
     for side in (-1, 0, 1):
-        settings = mix(settings) + tokens.beside(side, whole, 0)
+        settings = mix(settings) + np.concatenate([p.beside(side, p.forms[0], 0) for p in parts])
     counted = np.unique(settings, return_index=True)[1]
-    for hashes in tokens.forms[:-1]:
-        forms = np.unique(hashes, return_inverse=True)[1][tokens.spellings]
+    for kind in range(1 + len(_BEGINNINGS)):
+        hashes = np.concatenate([part.forms[kind][part.spellings] for part in parts])
+        forms = pa.array(hashes).dictionary_encode().indices.to_numpy()
         total = np.bincount(forms[counted])
         toxic = np.bincount(forms[counted], in_toxic[counted])
         tags |= _are_cues(toxic, total - toxic)[forms]
@@ -206,19 +210,23 @@ def _are_cues(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
     return (surprise > np.log(rivals) + 2) & (toxic * (1 - share) >= _CUE_RATIO * clean * share)
 
 
-def _fit(tokens: _Tokens, tags: np.ndarray) -> ToxicityModel:
-    if not tags.any():
-        return ToxicityModel(IntegerMap({}, -1), ChainWeights(np.zeros(0), -np.inf, 0.0))
-    on_toxic = [tokens.beside(side, keys, -1)[tags] for side, keys in tokens.features()]
+def _fit(parts: Sequence[_Tokens], tags: Sequence[np.ndarray]) -> ToxicityModel:
+    on_toxic = [
+        tokens.beside(side, keys, -1)[tagged]
+        for tokens, tagged in zip(parts, tags)
+        for side, keys in tokens.features()
+    ]
     known = np.setdiff1d(np.concatenate(on_toxic), -1).tolist()
     numbers = IntegerMap({key: number for number, key in enumerate(known)}, -1)
-    places, features = [], []
-    for side, keys in tokens.features():
-        fired = tokens.beside(side, numbers[keys], -1)
-        places.append(np.flatnonzero(fired >= 0))
-        features.append(fired[places[-1]])
-    seen = Observations(np.concatenate(places), np.concatenate(features))
-    return ToxicityModel(numbers, fit_chain(seen, len(known), tokens.follows, tags, _PENALTY))
+    if not known:
+        return ToxicityModel(numbers, ChainWeights(np.zeros(0), -np.inf, 0.0))
+
+    def examples(tokens: _Tokens, tagged: np.ndarray) -> Examples:
+        fired = np.stack([tokens.beside(s, numbers[keys], -1) for s, keys in tokens.features()]).T
+        places, features = np.nonzero(fired >= 0)[0], fired[fired >= 0]
+        return Examples(tokens.follows, tagged, places.astype(np.int32), features.astype(np.int32))
+
+    return ToxicityModel(numbers, fit_chain(list(map(examples, parts, tags)), len(known), _PENALTY))
 
 
 def _spans(texts: Texts, tokens: _Tokens, tagged: np.ndarray) -> pa.ListArray:
