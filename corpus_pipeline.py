@@ -32,7 +32,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     removed = free_name(docs, "removed_lines")
     cleaned = dedup_lines(docs, removed_column=removed)
     survives = (F.size(removed) == 0) | F.col("text").rlike(WORD_PATTERN)
-    return _recounted(cleaned.where(survives), docs.columns)
+    return _recounted(cleaned.where(survives), docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A row for each time the mix reads a document, with the blocks of its text that it takes."""
-    return _recounted(standard_mix(docs).documents(), docs.columns)
+    return _recounted(standard_mix(docs).documents(), docs)
 
 
 def encode_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,8 +67,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _recounted(docs: DataFrame, columns: list[str]) -> DataFrame:
-    return docs.withColumn("n_chars", F.length("text").cast("long")).select(*columns)
+def _recounted(changed: DataFrame, docs: DataFrame) -> DataFrame:
+    """Changed documents with just the columns of ``docs``, and ``n_chars`` brought up to date."""
+    return changed.withColumn("n_chars", F.length("text")).to(docs.schema.toNullable())
 
 
 if __name__ == "__main__":
