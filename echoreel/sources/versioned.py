@@ -125,7 +125,7 @@ class KeyedTable:
         if first == 0:
             self.replace(self.read())
         elif first:
-            _commit(self._last_changes(versions[first:]), self.path, _CHANGES, versions[first])
+            _commit(self._last_changes(versions[first:]), self.path, _CHANGES, versions[first - 1])
 
     def _last_changes(self, changes: Sequence[str]) -> DataFrame:
         log = _read(self.spark, *changes)
@@ -136,14 +136,14 @@ class KeyedTable:
         return log.groupBy(*self.keys).agg(last).select("last.*")
 
 
-def _commit(rows: DataFrame, path: str, kind: str, replacing_from: str = "") -> str:
-    """Write a version. Merged changes name, in their marker, the oldest version they replace."""
+def _commit(rows: DataFrame, path: str, kind: str, follows: str = "") -> str:
+    """Write a version. Merged changes name the one they follow, and so replace those between."""
     taken = _version_names(rows.sparkSession, path)
     number = int(taken[-1].split("-")[0]) + 1 if taken else 1
     folder = Folder(rows.sparkSession, f"{path}/{number:010d}-{kind}")
     rows.write.parquet(folder.path)
     folder.write(_SCHEMA, rows.schema.json())
-    folder.write(_COMMITTED, replacing_from.rpartition("/")[2])
+    folder.write(_COMMITTED, follows.rpartition("/")[2])
     return folder.path
 
 
@@ -158,12 +158,12 @@ def _version_names(spark: SparkSession, path: str) -> list[str]:
 
 def _live_versions(spark: SparkSession, path: str) -> list[str]:
     """The paths of the last committed snapshot and of the committed changes after it."""
-    root, live, replaced_from = Folder(spark, path), [], None
+    root, live, newest = Folder(spark, path), [], None
     for name in reversed(_version_names(spark, path)):
         marker = f"{name}/{_COMMITTED}"
-        if (replaced_from is None or name < replaced_from) and root.has(marker):
+        if (newest is None or name <= newest) and root.has(marker):
             live.insert(0, f"{path}/{name}")
-            replaced_from = root.read(marker) or name
+            newest = root.read(marker) or name
             if name.endswith(_SNAPSHOT):
                 return live
     return []
