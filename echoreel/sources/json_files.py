@@ -37,6 +37,7 @@ WHOLE_FILE_BYTES = 16 * 2**20
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 _OPENS_ARRAY = r"\A\p{IsWhite_Space}*+\["
+_COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)\z"
 _NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
 
@@ -50,8 +51,9 @@ def scan_jsonl(spark: SparkSession, path: str | list[str], schema: StructType) -
 
 def scan_json_array(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
     """Files that hold one array of objects: a row per object, or one corrupt row for the file."""
-    entries = F.inline(_array_entries(F.col("content").cast("string"), schema))
-    return _records(_binary_files(spark.read, path).select(_source_file(), entries), schema)
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    entries = F.inline(_array_entries(F.col("value"), schema))
+    return _records(files.select(_source_file(), entries), schema)
 
 
 def delivered_files(
@@ -62,11 +64,12 @@ def delivered_files(
     """A row per file under a folder that is not empty, as a batch or as a stream.
 
     The rows have ``source_file``, whether the file ``is_large``, and if it is not, its ``text``.
-    Any name will do, except that a leading ``_`` or ``.`` marks a file as not delivered yet.
+    A compressed file counts as large. Any name will do, except that a leading ``_`` or ``.`` marks
+    a file as not delivered yet.
     """
-    files = _binary_files(reader, path)
+    files = reader.format("binaryFile").schema(_BINARY_FILE).load(path, recursiveFileLookup=True)
     # The length is checked before a file is opened, so neither half loads a large file.
-    is_small = F.col("length") <= whole_file_bytes
+    is_small = (F.col("length") <= whole_file_bytes) & ~F.col("path").rlike(_COMPRESSED)
     text = F.col("content").cast("string").alias("text")
     small = files.where(is_small).select(_source_file(), F.lit(False).alias("is_large"), text)
     large = files.where(~is_small).select(_source_file(), F.lit(True).alias("is_large"))
@@ -95,11 +98,6 @@ def many_small_files(spark: SparkSession) -> AbstractContextManager:
     return session_settings(spark, {"spark.sql.files.openCostInBytes": "256k"})
 
 
-def _binary_files(reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
-    reader = reader.format("binaryFile").schema(_BINARY_FILE)
-    return reader.option("recursiveFileLookup", True).load(path)
-
-
 def _array_files(spark: SparkSession, uris: Iterable[str]) -> set[str]:
     """Those of the files whose first line with any text opens an array."""
     line = F.col("value")

@@ -1,6 +1,7 @@
 """Reading JSON, CSV, Parquet and picture files. The files are made up, some broken on purpose."""
 
 import base64
+import gzip
 import json
 
 import pytest
@@ -89,6 +90,13 @@ def test_large_files_give_the_same_records_as_small_ones(spark, tmp_path):
     assert_same_rows(split, whole)
 
 
+def test_compressed_files_of_either_layout_are_read(spark, tmp_path):
+    write_file(tmp_path / "lines.json.gz", gzip.compress(b'{"count": 1}\n{"count": 2}'))
+    write_file(tmp_path / "array.json.gz", gzip.compress(b'[\n{"count": 3}\n]'))
+    records = parse_json_files(delivered_files(spark.read, str(tmp_path)), SCHEMA)
+    assert tuples_of(records, "count") == [(1,), (2,), (3,)]
+
+
 def test_one_large_file_of_lines_is_read_by_many_tasks(spark, tmp_path):
     write_file(tmp_path / "big.json", "\n".join(json.dumps({"count": n}) for n in range(5_000)))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
