@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 
 # Keeps odds, and products of a few of them, within double precision.
-_LOG_ODDS_LIMIT = 60.0
+_LOG_LIMIT = 60.0
 
 
 class Posterior(NamedTuple):
@@ -45,15 +45,18 @@ class ChainWeights:
 
 def forward_backward(evidence: np.ndarray, bond: float, follows: np.ndarray) -> Posterior:
     """Sum over all taggings exactly."""
-    odds = np.exp(np.clip(evidence, -_LOG_ODDS_LIMIT, _LOG_ODDS_LIMIT))
-    pull = np.where(follows, np.exp(np.clip(bond, -_LOG_ODDS_LIMIT, _LOG_ODDS_LIMIT)), 1.0)
+    odds = np.exp(np.clip(evidence, -_LOG_LIMIT, _LOG_LIMIT))
+    pull = np.where(follows, np.exp(np.clip(bond, -_LOG_LIMIT, _LOG_LIMIT)), 1.0)
     ones = np.ones(len(odds))
     forward = _recurrence(odds * pull, odds, ones)
     backward = _recurrence((odds * np.roll(pull, -1))[::-1], odds[::-1], ones)[::-1]
     both = forward * backward / odds
     marginals = both / (1 + both)
     pulled = np.roll(forward, 1) * pull * follows
-    return Posterior(marginals, marginals @ (pulled / (1 + pulled)), np.log1p(forward).sum())
+    bonds = marginals @ (pulled / (1 + pulled))
+    # What the limit cut off still counts, or overshooting it would look like a better fit.
+    excess = marginals @ (evidence - _LOG_LIMIT).clip(0) + bonds * max(bond - _LOG_LIMIT, 0)
+    return Posterior(marginals, bonds, np.log1p(forward).sum() + excess)
 
 
 def fit_chain(parts: Sequence[Examples], n_features: int, penalty: float) -> ChainWeights:

@@ -49,6 +49,12 @@ def test_forward_backward_equals_the_sum_over_all_taggings():
     assert posterior.log_normaliser == pytest.approx(np.log(weights.sum()))
 
 
+def test_overwhelming_evidence_neither_overflows_nor_shrinks_the_normaliser():
+    posterior = forward_backward(np.array([900.0, 800.0, -900.0]), 2.0, np.arange(3) > 0)
+    assert posterior.marginals == pytest.approx([1, 1, 0])
+    assert posterior.log_normaliser == pytest.approx(1_702)
+
+
 def test_held_out_documents_are_told_apart(spark, model):
     texts, labels = labelled_texts(200, seed=2)
     scores = by_id(score_toxicity(corpus(spark, texts), model))
