@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from echoreel.llm.tables import one_row_per_id, with_offsets
+from echoreel.operators.frames import with_costly_column
 from echoreel.session import materialized
 
 BITS = 6
@@ -80,6 +81,8 @@ def with_hilbert_index(cells: DataFrame, axes: Sequence[str], bits: int) -> Data
     is a projection of its own, so that the expressions do not grow exponentially.
     """
     first = F.col(axes[0])
+    # A constant would be copied through all the steps before it is folded.
+    cells = with_costly_column(cells, axes[0], first)
     for level in range(bits - 1, 0, -1):
         finer = 2**level - 1
         for axis in axes:

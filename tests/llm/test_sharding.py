@@ -58,4 +58,4 @@ def test_with_few_rows_or_none_some_shards_stay_empty(spark):
     docs = corpus(spark, ["b", "a"])
     found = by_id(assign_shards(docs, ["text"], 16))
     assert [(found[n]["shard"], found[n]["slot"]) for n in (1, 0)] == [(0, 0), (8, 0)]
-    assert assign_shards(docs.limit(0), ["text"], 16).count() == 0
+    assert assign_shards(docs.limit(0), ["text", "doc_id", "text"], 16).count() == 0
