@@ -31,6 +31,8 @@ _BEGINNINGS, _ENDING = (3, 4, 5, 6, 7), 3
 # A form is a cue if toxic text has it at least this many times as often as clean text does.
 _CUE_RATIO = 25
 _PENALTY = 0.1
+# A class's sample is drawn in this many lanes, which share its bytes equally.
+_LANES = 50
 
 
 class _Tokens:
@@ -166,16 +168,16 @@ def _sample(docs: DataFrame, labels: DataFrame, most_documents: int, most_bytes:
         verdicts.where(F.col("toxic") == toxic).orderBy("turn").limit(most_documents)
         for toxic in (False, True)
     )
-    size = F.octet_length("text")
-    in_turn = Window.partitionBy("toxic").orderBy("turn", "text")
+    size, lane = F.octet_length("text"), F.pmod("turn", F.lit(_LANES))
+    in_turn = Window.partitionBy("toxic", lane).orderBy("turn", "text")
     return (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
-        .where(size <= most_bytes / 50)
+        .where(size <= most_bytes / _LANES)
         .withColumn("bytes_so_far", F.sum(size).over(in_turn))
-        .where(F.col("bytes_so_far") <= most_bytes)
+        .where(F.col("bytes_so_far") <= most_bytes / _LANES)
         .toArrow()
-        .sort_by([("toxic", "ascending"), ("bytes_so_far", "ascending")])
+        .sort_by([("turn", "ascending"), ("bytes_so_far", "ascending")])
     )
 
 
