@@ -182,7 +182,11 @@ def _sample(docs: DataFrame, labels: DataFrame, most_documents: int, most_bytes:
 
 
 def _blamed(parts: Sequence[_Tokens], in_toxic: np.ndarray) -> np.ndarray:
-    """Which tokens of the toxic documents carry a cue."""
+    """Which tokens of the toxic documents carry a cue.
+
+    Whole spellings are tried first and then ever shorter beginnings, each on the tokens that are
+    still unexplained. So one toxic word casts no blame on harmless ones that begin like it.
+    """
     tags = np.zeros(len(in_toxic), bool)
     if in_toxic.all() or not in_toxic.any():
         return tags
@@ -191,19 +195,19 @@ def _blamed(parts: Sequence[_Tokens], in_toxic: np.ndarray) -> np.ndarray:
     for side in (-1, 0, 1):
         settings = mix(settings) + np.concatenate([p.beside(side, p.forms[0], 0) for p in parts])
     counted = np.unique(settings, return_index=True)[1]
-    for kind in range(1 + len(_BEGINNINGS)):
+    for kind in (0, *range(len(_BEGINNINGS), 0, -1)):
         hashes = np.concatenate([part.forms[kind][part.spellings] for part in parts])
         forms = pa.array(hashes).dictionary_encode().indices.to_numpy()
-        total = np.bincount(forms[counted])
-        toxic = np.bincount(forms[counted], in_toxic[counted])
-        tags |= _are_cues(toxic, total - toxic)[forms]
+        unexplained = counted[~tags[counted]]
+        total = np.bincount(forms[unexplained], minlength=forms.max() + 1)
+        toxic = np.bincount(forms[unexplained], in_toxic[unexplained], len(total))
+        tags |= _are_cues(toxic, total - toxic, in_toxic[counted].mean())[forms]
     return tags & in_toxic
 
 
-def _are_cues(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
-    """A likelihood-ratio test for each form, corrected for the number of forms as frequent."""
-    total = toxic + clean
-    share = toxic.sum() / total.sum()
+def _are_cues(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
+    """Test each form against the overall toxic ``share``, allowing for all forms as frequent."""
+    total = np.maximum(toxic + clean, 1)
     surprise = sum(
         count * np.log(np.maximum(count, 1) / (total * expected))
         for count, expected in ((toxic, share), (clean, 1 - share))

@@ -61,6 +61,14 @@ def test_held_out_documents_are_told_apart(spark, model):
     assert [int(scores[number]["score"] >= 0.5) for number in range(200)] == labels
 
 
+def test_a_harmless_word_is_not_blamed_for_beginning_like_an_insult(spark):
+    texts, labels = labelled_texts(300, seed=1)
+    for number in (0, 4):
+        texts[number] += " zyxel"
+    model = fit_from_labels(corpus(spark, texts), labels_of(spark, labels))
+    assert score_toxicity(corpus(spark, ["ba zyxel"]), model).first().score < 0.5
+
+
 def test_spans_are_in_code_points_and_found_at_the_end_of_a_long_text(spark, model):
     clean = "é🙂 " + prose(random.Random(3), 200_000)
     rows = by_id(score_toxicity(corpus(spark, [clean, f"{clean} Zyxwock, ba."]), model))
