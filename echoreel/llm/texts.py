@@ -9,10 +9,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from echoreel.llm.arrays import bounds_of, run_starts
+from echoreel.session import apply_defaults
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -21,6 +22,8 @@ WORD_BYTES = bytes(chr(byte) not in WHITE_SPACE for byte in range(256))
 
 # The arrays made from this much text take some tens of megabytes.
 SLICE_BYTES = 2**20
+# The JVM and every Python worker keep the memory that their largest batch took.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 class Words(NamedTuple):
@@ -83,8 +86,10 @@ def bounded_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]
 def text_function(compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """A column function that hands ``compute`` a bounded slice of its text argument at a time.
 
-    ``compute`` takes the ``Texts`` and the same rows of any further arguments.
+    ``compute`` takes the ``Texts`` and the same rows of any further arguments. Unless the session
+    has chosen a size for Arrow batches, they are from now on kept to a few megabytes.
     """
+    apply_defaults(SparkSession.active(), _SMALL_BATCHES)
 
     def over_slices(*columns: pa.Array) -> pa.Array:
         text, *others = columns
