@@ -82,9 +82,17 @@ def _outlines(docs: DataFrame) -> DataFrame:
 
 def _overlapping_pairs(outlines: DataFrame, rare_holders: int, passage_bytes: int) -> DataFrame:
     """Each ``doc_id`` with every ``earlier_id`` that it is to be aligned with."""
-    written = F.array_distinct(F.filter("lines", lambda line: line["bytes"] > 0))
-    lines = outlines.select("doc_id", written.alias("lines"))
-    lines = lines.select("doc_id", F.size("lines").alias("n_lines"), F.inline("lines"))
+
+    # ``array_distinct`` would compare every two structs.
+    def distinct(ordered: Column) -> Column:
+        return F.filter(ordered, lambda line, place: ~line.eqNullSafe(F.get(ordered, place - 1)))
+
+    written = F.sort_array(F.filter("lines", lambda line: line["bytes"] > 0))
+    lines = (
+        outlines.withColumn("lines", evaluate_once(written, distinct))
+        .withColumn("n_lines", F.size("lines"))
+        .select("doc_id", "n_lines", F.inline("lines"))
+    )
     holders = lines.groupBy("hash").agg(
         F.count("*").alias("count"), F.min("doc_id").alias("earlier_id")
     )
