@@ -90,6 +90,12 @@ def test_the_schedule_is_not_broadcast_although_it_grows_from_few_rows(mix):
     assert "SortMergeJoin [source_no" in plan_of(mix.spans)
 
 
+def test_one_whole_epoch_gives_back_very_long_and_odd_texts_unchanged(spark):
+    texts = ["\t é語 \r\n".join(map(str, range(200_000))), " \n padded \n", *ODD_TEXTS[3:]]
+    docs = corpus(spark, texts, source=["hot"] * len(texts))
+    assert by_id(mix_sources(docs, WEIGHTS).documents()) == by_id(docs)
+
+
 def test_no_documents_make_an_empty_mix(docs):
     empty = mix_sources(docs.limit(0), WEIGHTS)
     assert empty.report().count() == empty.documents().count() == 0
