@@ -2,6 +2,8 @@
 
 Overlapping documents are found through the hashes of their lines, and each pair is aligned with
 patience diff. Only hashes are joined; the texts are read once to hash them and once to cut them.
+The shorter document of a pair, its *guest*, is sent to the longer, its *host*, so a long document
+with many partners is neither shuffled nor read once for each of them.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from echoreel.functions.json_values import evaluate_once
-from echoreel.llm.patience import common_blocks
+from echoreel.llm.patience import Indexed, common_blocks
 from echoreel.llm.tables import one_row_per_id, skew_safe_join
 from echoreel.llm.texts import WHITE_SPACE
 from echoreel.session import materialized
@@ -22,6 +24,9 @@ RARE_HOLDERS = 20
 BLOCK_BYTES = 32
 PASSAGE_BYTES = 200
 
+# A host meets its guests in parties of about this many lines, or of its own length if that is more.
+_PARTY_LINES = 2_000
+
 
 def dedup_lines(
     docs: DataFrame,
@@ -50,7 +55,7 @@ def dedup_lines(
     docs = one_row_per_id(docs).drop(removed_column)
     outlines = materialized(_outlines(docs), "line_hashes")
     pairs = _overlapping_pairs(outlines, rare_holders, passage_bytes)
-    cuts = _repeated_lines(materialized(pairs, "overlaps"), outlines, block_bytes)
+    cuts = _repeated_lines(_meetings(materialized(pairs, "overlaps"), outlines), block_bytes)
     cuts = materialized(cuts, "repeated_lines").toDF("doc_id", removed_column)
 
     def remaining(lines: Column) -> Column:
@@ -81,7 +86,7 @@ def _outlines(docs: DataFrame) -> DataFrame:
 
 
 def _overlapping_pairs(outlines: DataFrame, rare_holders: int, passage_bytes: int) -> DataFrame:
-    """Each ``doc_id`` with every ``earlier_id`` that it is to be aligned with."""
+    """The pairs to align, as ``host_id`` and ``guest_id``, with the length of each in lines."""
 
     # ``array_distinct`` would compare every two structs.
     def distinct(ordered: Column) -> Column:
@@ -89,12 +94,14 @@ def _overlapping_pairs(outlines: DataFrame, rare_holders: int, passage_bytes: in
 
     written = F.sort_array(F.filter("lines", lambda line: line["bytes"] > 0))
     lines = (
-        outlines.withColumn("lines", evaluate_once(written, distinct))
+        outlines.withColumns({"length": F.size("lines"), "lines": evaluate_once(written, distinct)})
         .withColumn("n_lines", F.size("lines"))
-        .select("doc_id", "n_lines", F.inline("lines"))
+        .select("doc_id", "length", "n_lines", F.inline("lines"))
     )
     holders = lines.groupBy("hash").agg(
-        F.count("*").alias("count"), F.min("doc_id").alias("earlier_id")
+        F.count("*").alias("count"),
+        F.min("doc_id").alias("earlier_id"),
+        F.min_by("length", "doc_id").alias("earlier_length"),
     )
     holders = materialized(holders.where("count > 1"), "line_holders")
     shared = skew_safe_join(lines, holders, ["hash"], ["doc_id"], counts=holders)
@@ -103,32 +110,76 @@ def _overlapping_pairs(outlines: DataFrame, rare_holders: int, passage_bytes: in
         | (F.sum("bytes") >= passage_bytes)
         | (F.count("*") == F.first("n_lines"))
     )
-    pairs = shared.where("earlier_id < doc_id").groupBy("doc_id", "earlier_id")
-    return pairs.agg(overlap.alias("overlap")).where("overlap").drop("overlap")
+    earlier, later = ("earlier_id", "earlier_length"), ("doc_id", "length")
+    pairs = shared.where("earlier_id < doc_id").groupBy(*earlier, *later)
+    pairs = pairs.agg(overlap.alias("overlap")).where("overlap")
+
+    def roles(*columns: str) -> Column:
+        names = ("host_id", "host_length", "guest_id", "guest_length")
+        return F.struct(*(F.col(column).alias(name) for column, name in zip(columns, names)))
+
+    later_hosts = F.when(F.col("length") > F.col("earlier_length"), roles(*later, *earlier))
+    pair = later_hosts.otherwise(roles(*earlier, *later))
+    return pairs.select(pair.alias("pair")).select("pair.*")
+
+
+def _meetings(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Each ``host`` with a party of its ``guests``, all as ``doc_id``, ``hash`` and ``bytes``."""
+    party_lines = F.greatest(F.max("host_length"), F.lit(_PARTY_LINES))
+    hosts = pairs.groupBy("host_id").agg(
+        F.count("*").alias("count"), F.ceil(F.sum("guest_length") / party_lines).alias("parties")
+    )
+    visits = skew_safe_join(pairs, hosts, ["host_id"], ["guest_id"], counts=hosts).select(
+        "host_id", "guest_id", F.pmod(F.xxhash64("guest_id"), "parties").alias("party")
+    )
+    described = outlines.select("doc_id", "lines.hash", "lines.bytes")
+    described = described.select("doc_id", F.struct(*described.columns))
+    guests, trips = described.toDF("guest_id", "guest"), pairs.groupBy("guest_id").count()
+    parties = (
+        skew_safe_join(visits, guests, ["guest_id"], ["host_id"], counts=trips)
+        .groupBy("host_id", "party")
+        .agg(F.collect_list("guest").alias("guests"))
+    )
+    return (
+        hosts.join(described.toDF("host_id", "host"), "host_id")
+        .withColumn("party", F.explode(F.sequence(F.lit(0), F.col("parties") - 1)))
+        .join(parties.hint("merge"), ["host_id", "party"])
+        .select("host", "guests")
+    )
 
 
-def _repeated_lines(pairs: DataFrame, outlines: DataFrame, block_bytes: int) -> DataFrame:
+def _repeated_lines(meetings: DataFrame, block_bytes: int) -> DataFrame:
     """``doc_id`` and its sorted ``removed_lines``, for the documents that have any."""
+    schema = pa.schema({"doc_id": pa.int64(), "numbers": pa.list_(pa.int32())})
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for row in zip(batch["earlier"], batch["hash"], batch["bytes"]):
-                earlier, later, sizes = (cell.values.to_numpy().tolist() for cell in row)
-                blocks = common_blocks(earlier, later)
-                long_enough = (b for b in blocks if sum(sizes[b.start : b.stop]) >= block_bytes)
-                found.append([number for block in long_enough for number in block])
-            numbers = pa.array(found, pa.list_(pa.int32()))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "numbers": numbers})
-
-    earlier = outlines.select("doc_id", "lines.hash").toDF("earlier_id", "earlier")
-    copies = pairs.groupBy("earlier_id").count()
-    later = pairs.join(outlines.select("doc_id", "lines.hash", "lines.bytes"), "doc_id")
-    # A much copied document is joined last, so that it is not shuffled once for every copy.
+            met = zip(batch["host"], batch["guests"])
+            found = [cut for host, guests in met for cut in _cuts(host, guests, block_bytes)]
+            yield pa.RecordBatch.from_pylist(found, schema)
+
     return (
-        skew_safe_join(later, earlier, ["earlier_id"], ["doc_id"], counts=copies)
-        .mapInArrow(align, "doc_id long, numbers array<int>")
+        meetings.mapInArrow(align, "doc_id long, numbers array<int>")
         .select("doc_id", F.explode("numbers").alias("number"))
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_set("number")).alias("removed_lines"))
     )
+
+
+class _Outline(Indexed):
+    """The line hashes of one document, with its ``doc_id`` and the ``sizes`` of its lines."""
+
+    def __init__(self, described: pa.StructScalar):
+        super().__init__(described["hash"].values.to_numpy().tolist())
+        self.doc_id = described["doc_id"].as_py()
+        self.sizes = described["bytes"].values.to_numpy().tolist()
+
+
+def _cuts(host: pa.StructScalar, guests: pa.ListScalar, block_bytes: int) -> Iterator[dict]:
+    """For a host and each of its guests, the later ``doc_id`` and the line ``numbers`` it loses."""
+    own = _Outline(host)
+    for other in map(_Outline, guests):
+        earlier, later = (own, other) if own.doc_id < other.doc_id else (other, own)
+        blocks = common_blocks(earlier, later)
+        long_enough = (b for b in blocks if sum(later.sizes[b.start : b.stop]) >= block_bytes)
+        yield {"doc_id": later.doc_id, "numbers": [n for block in long_enough for n in block]}

@@ -7,7 +7,23 @@ from collections.abc import Hashable, Sequence
 from itertools import groupby
 
 
-def common_blocks(earlier: Sequence[Hashable], later: Sequence[Hashable]) -> list[range]:
+class Indexed:
+    """A sequence with the places of each item, so that aligning it takes no pass over all of it."""
+
+    def __init__(self, items: Sequence[Hashable]):
+        self.items = items
+        self._places: dict[Hashable, list[int]] = {}
+        for place, item in enumerate(items):
+            self._places.setdefault(item, []).append(place)
+
+    def only_place(self, item: Hashable, within: range) -> int | None:
+        """Where an item is, if it occurs exactly once ``within`` some places."""
+        places = self._places.get(item, ())
+        first = bisect_left(places, within.start)
+        return places[first] if bisect_left(places, within.stop) == first + 1 else None
+
+
+def common_blocks(earlier: Indexed, later: Indexed) -> list[range]:
     """The stretches of ``later`` that are aligned with an equal, unbroken one of ``earlier``."""
     blocks = []
     steps = enumerate(aligned_pairs(earlier, later))
@@ -17,24 +33,21 @@ def common_blocks(earlier: Sequence[Hashable], later: Sequence[Hashable]) -> lis
     return blocks
 
 
-def aligned_pairs(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[tuple[int, int]]:
+def aligned_pairs(a: Indexed, b: Indexed) -> list[tuple[int, int]]:
     """Places in ``a`` and ``b`` that hold equal items, rising on both sides.
 
     Equal beginnings and endings are paired first. Between them, the longest chain of items that
     are unique on both sides is paired, and the gaps in that chain are aligned in the same way.
+    The work follows the length of the shorter side.
     """
-    pairs, gaps = [], [(range(len(a)), range(len(b)))]
+    pairs, gaps = [], [(range(len(a.items)), range(len(b.items)))]
     while gaps:
         left, right = gaps.pop()
         for end, rest in ((0, slice(1, None)), (-1, slice(-1))):
-            while left and right and a[left[end]] == b[right[end]]:
+            while left and right and a.items[left[end]] == b.items[right[end]]:
                 pairs.append((left[end], right[end]))
                 left, right = left[rest], right[rest]
-        if not (left and right):
-            continue
-        in_a, in_b = _unique_places(a, left), _unique_places(b, right)
-        chain = _longest_chain([(i, in_b[item]) for item, i in in_a.items() if item in in_b])
-        if chain:
+        if chain := _longest_chain(_anchors(a, left, b, right)):
             pairs += chain
             posts = [(left.start - 1, right.start - 1), *chain, (left.stop, right.stop)]
             for (i, j), (next_i, next_j) in zip(posts, posts[1:]):
@@ -42,12 +55,12 @@ def aligned_pairs(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[tuple[in
     return sorted(pairs)
 
 
-def _unique_places(items: Sequence[Hashable], places: range) -> dict[Hashable, int]:
-    """The items that occur once among the places, in order, each with its place."""
-    found: dict[Hashable, int | None] = {}
-    for place in places:
-        found[items[place]] = None if items[place] in found else place
-    return {item: place for item, place in found.items() if place is not None}
+def _anchors(a: Indexed, left: range, b: Indexed, right: range) -> list[tuple[int, int]]:
+    """Both places of each item that occurs once on either side, in the order of the left one."""
+    shorter, places = (a, left) if len(left) < len(right) else (b, right)
+    items = shorter.items[places.start : places.stop]
+    found = ((a.only_place(item, left), b.only_place(item, right)) for item in items)
+    return sorted(pair for pair in found if None not in pair)
 
 
 def _longest_chain(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:

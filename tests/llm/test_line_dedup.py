@@ -6,7 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from echoreel.llm.line_dedup import dedup_lines
-from echoreel.llm.patience import aligned_pairs, common_blocks
+from echoreel.llm.patience import Indexed, aligned_pairs, common_blocks
 from tests.llm.support import ODD_TEXTS, by_id, corpus, prose, with_clashing_columns
 
 
@@ -21,19 +21,20 @@ def longest_common_length(a, b):
 
 @given(st.text("abcdefg", max_size=14), st.text("abcdefg", max_size=14))
 def test_an_alignment_pairs_equal_items_in_order(a, b):
-    pairs = aligned_pairs(a, b)
+    pairs = aligned_pairs(Indexed(a), Indexed(b))
     assert all(a[i] == b[j] for i, j in pairs)
     assert all(i < k and j < m for (i, j), (k, m) in zip(pairs, pairs[1:]))
 
 
 @given(st.lists(st.integers(0, 15), unique=True), st.lists(st.integers(0, 15), unique=True))
 def test_without_repeats_it_is_a_longest_common_subsequence(a, b):
-    assert len(aligned_pairs(a, b)) == longest_common_length(a, b)
+    assert len(aligned_pairs(Indexed(a), Indexed(b))) == longest_common_length(a, b)
 
 
 def test_unique_lines_anchor_the_blocks_and_repeated_ones_extend_them():
-    assert common_blocks("x.AB.y.C", "z..AB..wC") == [range(2, 6), range(6, 7), range(8, 9)]
-    assert common_blocks("x...A", "A...y") == [range(0, 1)]
+    blocks = common_blocks(Indexed("x.AB.y.C"), Indexed("z..AB..wC"))
+    assert blocks == [range(2, 6), range(6, 7), range(8, 9)]
+    assert common_blocks(Indexed("x...A"), Indexed("A...y")) == [range(0, 1)]
 
 
 def test_blocks_go_from_the_later_document_and_clean_ones_are_left_alone(spark):
@@ -70,3 +71,19 @@ def test_odd_rows_and_very_long_documents(spark):
     assert [found[number]["text"] for number in range(11)] == texts[:11]
     assert found[11]["text"] == "\n".join(edited[::1_000])
     assert dedup_lines(docs.limit(0)).count() == 0
+
+
+def test_a_long_document_with_thousands_of_partners_on_either_side(spark):
+    rng = random.Random(3)
+    quoted, own = ([prose(rng, 8) for _ in range(5_000)] for _ in range(2))
+    digest = "\n".join(line for pair in zip(quoted, own) for line in pair)
+    found = by_id(dedup_lines(corpus(spark, [*quoted, digest, *(f"So:\n{line}" for line in own)])))
+    wanted = [*quoted, "\n".join(own), *["So:"] * len(own)]
+    assert [found[number]["text"] for number in range(len(wanted))] == wanted
+
+
+def test_copies_that_fill_several_parties_are_all_emptied(spark):
+    rng = random.Random(4)
+    page = "\n".join(prose(rng, 8) for _ in range(20))
+    found = by_id(dedup_lines(corpus(spark, [page] * 1_000)))
+    assert [found[number]["text"] for number in range(1_000)] == [page, *[""] * 999]
