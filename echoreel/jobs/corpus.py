@@ -66,12 +66,13 @@ def refresh_corpus(
     encoder: Encoder = HashingEncoder(),
     cleaner: Cleaner = clean_text_strict,
     batch_size: int = LOCAL_BATCH,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Make a saved corpus equal to a rebuild, while encoding and writing only what changed.
 
     Returns the ``action`` taken for each ``comment_id``: insert, delete, reembed (the text
     changed), update (only the video or title did) or keep. An encoder other than the one that built
-    the corpus is refused.
+    the corpus is refused. Rough ``counts`` of each video's comments spare a second pass over them.
     """
     table = _table(comments.sparkSession, path)
     saved = table.read()
@@ -85,7 +86,8 @@ def refresh_corpus(
         .otherwise("keep")
     )
     description = F.struct(*_DESCRIPTION)
-    wanted = corpus_texts(videos, comments, cleaner).select("comment_id", description.alias("new"))
+    texts = corpus_texts(videos, comments, cleaner, counts)
+    wanted = texts.select("comment_id", description.alias("new"))
     changes = checkpointed(
         saved.select("comment_id", description.alias("old"))
         .join(wanted, "comment_id", "full")

@@ -14,6 +14,7 @@ from echoreel.operators import embedding, geometry, search
 from echoreel.operators.clustering import Clustering, fit_clusters, theme_examples
 from echoreel.operators.curation import current_rows
 from echoreel.plans.inputs import (
+    comment_counts,
     questions_and_vectors,
     saved_corpus,
     sentence_encoder,
@@ -40,8 +41,9 @@ def refresh_corpus_incrementally(spark: SparkSession, data_dir: str) -> DataFram
     is_earlier = ~F.col("run_id").isin(list_runs(raw_videos, raw_comments)[-1:])
     earlier_videos = current_rows(raw_videos.where(is_earlier), VIDEO)
     earlier_comments = current_rows(raw_comments.where(is_earlier), COMMENT)
-    corpus.build_comment_corpus(earlier_videos, earlier_comments, path)
-    actions = corpus.refresh_corpus(*videos_and_comments(spark, data_dir), path)
+    counts = comment_counts(spark, data_dir)
+    corpus.build_comment_corpus(earlier_videos, earlier_comments, path, counts=counts)
+    actions = corpus.refresh_corpus(*videos_and_comments(spark, data_dir), path, counts=counts)
     return actions.join(corpus.load_corpus(spark, path).drop("embedding"), "comment_id", "left")
 
 
