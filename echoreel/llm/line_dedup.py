@@ -1,7 +1,8 @@
 """Deleting the blocks of lines that a document repeats from an earlier one.
 
-Overlapping documents are found through the hashes of their lines, and each pair is aligned with
-patience diff. Only hashes are joined; the texts are read once to hash them and once to cut them.
+Overlapping documents are found through the hashes of their lines, short lines being taken together
+with their neighbours as *seeds*, and each pair is aligned with patience diff. Only hashes are
+joined; the texts are read once to hash them and once to cut them.
 The shorter document of a pair, its *guest*, is sent to the longer, its *host*, so a long document
 with many partners is neither shuffled nor read once for each of them.
 """
@@ -10,43 +11,35 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from echoreel.functions.json_values import evaluate_once
+from echoreel.llm.line_runs import LineRuns
 from echoreel.llm.patience import Indexed, common_blocks
 from echoreel.llm.tables import one_row_per_id, skew_safe_join
 from echoreel.llm.texts import WHITE_SPACE
 from echoreel.session import materialized
 
-RARE_HOLDERS = 20
 BLOCK_BYTES = 32
-PASSAGE_BYTES = 200
 
 # A host meets its guests in parties of about this many lines, or of its own length if that is more.
 _PARTY_LINES = 2_000
 
 
 def dedup_lines(
-    docs: DataFrame,
-    rare_holders: int = RARE_HOLDERS,
-    block_bytes: int = BLOCK_BYTES,
-    passage_bytes: int = PASSAGE_BYTES,
-    removed_column: str = "removed_lines",
+    docs: DataFrame, *, block_bytes: int = BLOCK_BYTES, removed_column: str = "removed_lines"
 ) -> DataFrame:
     """The documents without their repeated blocks, and a list of the lines removed, counted from 0.
 
     Lines end at line feeds and are compared without the white space around them. A smaller
-    ``doc_id`` is earlier, and a document is aligned with the earliest holder of
+    ``doc_id`` is earlier, and a document is aligned with the earliest holder of each of its seeds,
+    however many hold it. Aligned blocks of at least ``block_bytes`` are deleted.
 
-    - each of its rare lines, which at most ``rare_holders`` documents have, and
-    - its commoner lines, if those of one holder add up to ``passage_bytes`` or are all its lines.
-
-    The second rule catches passages and pages that were copied any number of times, at one pair
-    for each copy, while a lone stock phrase is no sign of overlap. Aligned blocks of at least
-    ``block_bytes`` are deleted. The earliest holder of a line never loses it, so every line stays
-    somewhere in the corpus. Repeats within one document are kept.
+    Later documents never change an earlier one's result. The earliest holder of a line never loses
+    it, so every line stays somewhere in the corpus. Repeats within one document alone are kept.
 
     Texts of any length are aligned whole; null and blank ones stay as they are, and a complete copy
     becomes empty. Rows without an id are left out, and of rows that share one the greatest text
@@ -54,7 +47,7 @@ def dedup_lines(
     """
     docs = one_row_per_id(docs).drop(removed_column)
     outlines = materialized(_outlines(docs), "line_hashes")
-    pairs = _overlapping_pairs(outlines, rare_holders, passage_bytes)
+    pairs = _overlapping_pairs(outlines, block_bytes)
     cuts = _repeated_lines(_meetings(materialized(pairs, "overlaps"), outlines), block_bytes)
     cuts = materialized(cuts, "repeated_lines").toDF("doc_id", removed_column)
 
@@ -85,34 +78,40 @@ def _outlines(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.transform(trimmed, outline).alias("lines"))
 
 
-def _overlapping_pairs(outlines: DataFrame, rare_holders: int, passage_bytes: int) -> DataFrame:
-    """The pairs to align, as ``host_id`` and ``guest_id``, with the length of each in lines."""
-
-    # ``array_distinct`` would compare every two structs.
-    def distinct(ordered: Column) -> Column:
-        return F.filter(ordered, lambda line, place: ~line.eqNullSafe(F.get(ordered, place - 1)))
+def _held_runs(outlines: DataFrame, block_bytes: int) -> DataFrame:
+    """Each ``doc_id`` and its ``length`` in lines, once with the ``hash`` of each of its seeds."""
 
-    written = F.sort_array(F.filter("lines", lambda line: line["bytes"] > 0))
-    lines = (
-        outlines.withColumns({"length": F.size("lines"), "lines": evaluate_once(written, distinct)})
-        .withColumn("n_lines", F.size("lines"))
-        .select("doc_id", "length", "n_lines", F.inline("lines"))
-    )
-    holders = lines.groupBy("hash").agg(
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, lengths = batch["doc_id"].to_numpy(), batch["hash"].value_lengths().to_numpy()
+            hashes, sizes = (batch[name].flatten().to_numpy() for name in ("hash", "bytes"))
+            runs = LineRuns(hashes, sizes, lengths)
+            starts, stops = runs.seeds(block_bytes)
+            owners = runs.owners[starts]
+            held = {
+                "doc_id": ids[owners],
+                "length": lengths[owners].astype(np.int32),
+                "hash": runs.hashes(starts, stops),
+            }
+            distinct = pa.table(held).group_by(list(held), use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
+    described = outlines.where("lines is not null").select("doc_id", "lines.hash", "lines.bytes")
+    return described.mapInArrow(listed, "doc_id long, length int, hash long")
+
+
+def _overlapping_pairs(outlines: DataFrame, block_bytes: int) -> DataFrame:
+    """The pairs to align, as ``host_id`` and ``guest_id``, with the length of each in lines."""
+    runs = materialized(_held_runs(outlines, block_bytes), "line_runs")
+    holders = runs.groupBy("hash").agg(
         F.count("*").alias("count"),
         F.min("doc_id").alias("earlier_id"),
         F.min_by("length", "doc_id").alias("earlier_length"),
     )
     holders = materialized(holders.where("count > 1"), "line_holders")
-    shared = skew_safe_join(lines, holders, ["hash"], ["doc_id"], counts=holders)
-    overlap = (
-        (F.min("count") <= rare_holders)
-        | (F.sum("bytes") >= passage_bytes)
-        | (F.count("*") == F.first("n_lines"))
-    )
+    shared = skew_safe_join(runs, holders, ["hash"], ["doc_id"], counts=holders)
     earlier, later = ("earlier_id", "earlier_length"), ("doc_id", "length")
-    pairs = shared.where("earlier_id < doc_id").groupBy(*earlier, *later)
-    pairs = pairs.agg(overlap.alias("overlap")).where("overlap")
+    pairs = shared.where("earlier_id < doc_id").select(*earlier, *later).distinct()
 
     def roles(*columns: str) -> Column:
         names = ("host_id", "host_length", "guest_id", "guest_length")

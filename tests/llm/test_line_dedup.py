@@ -52,7 +52,8 @@ def test_blocks_go_from_the_later_document_and_clean_ones_are_left_alone(spark):
         *([stock] for _ in range(2)),
     ]
     found = by_id(dedup_lines(corpus(spark, ["\n".join(doc) for doc in lines]).repartition(5)))
-    wanted = [[], [1, 2, 3, 5], list(range(6)), [], [0, 1], *[[]] * 31, *[[1]] * 299, [0], [0]]
+    wanted = [[], [1, 2, 3, 5], list(range(6)), [], [0, 1]]
+    wanted += [[], *[[1]] * 29, [], *[[1]] * 299, [0], [0]]
     assert [found[number]["removed_lines"] for number in range(len(lines))] == wanted
     for number, (doc, removed) in enumerate(zip(lines, wanted)):
         kept = [line for place, line in enumerate(doc) if place not in removed]
@@ -87,3 +88,18 @@ def test_copies_that_fill_several_parties_are_all_emptied(spark):
     page = "\n".join(prose(rng, 8) for _ in range(20))
     found = by_id(dedup_lines(corpus(spark, [page] * 1_000)))
     assert [found[number]["text"] for number in range(1_000)] == [page, *[""] * 999]
+
+
+def removed_from(spark, lines):
+    found = by_id(dedup_lines(corpus(spark, ["\n".join(doc) for doc in lines])))
+    return [found[number]["removed_lines"] for number in range(len(lines))]
+
+
+def test_later_documents_never_change_an_earlier_result(spark):
+    rng = random.Random(5)
+    halves = ["the first short half", "and the second half"]
+    lines = [[half, prose(rng, 8)] for half in halves]
+    lines += [[prose(rng, 8), *halves, prose(rng, 8), "x" * 32] for _ in range(40)]
+    whole = removed_from(spark, lines)
+    assert removed_from(spark, lines[:10]) == whole[:10]
+    assert whole == [[], [], [], *[[1, 2, 4]] * 39]
