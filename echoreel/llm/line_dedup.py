@@ -10,6 +10,7 @@ with many partners is neither shuffled nor read once for each of them.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,8 @@ def dedup_lines(
 
     Lines end at line feeds and are compared without the white space around them. A smaller
     ``doc_id`` is earlier, and a document is aligned with the earliest holder of each of its seeds,
-    however many hold it. Aligned blocks of at least ``block_bytes`` are deleted.
+    however many hold it. It loses every block of at least ``block_bytes`` that any earlier document
+    has, in whatever order and however often either of them has it.
 
     Later documents never change an earlier one's result. The earliest holder of a line never loses
     it, so every line stays somewhere in the corpus. Repeats within one document alone are kept.
@@ -168,17 +170,46 @@ def _repeated_lines(meetings: DataFrame, block_bytes: int) -> DataFrame:
 class _Outline(Indexed):
     """The line hashes of one document, with its ``doc_id`` and the ``sizes`` of its lines."""
 
-    def __init__(self, described: pa.StructScalar):
+    def __init__(self, described: pa.StructScalar, block_bytes: int):
         super().__init__(described["hash"].values.to_numpy().tolist())
         self.doc_id = described["doc_id"].as_py()
         self.sizes = described["bytes"].values.to_numpy().tolist()
+        self._block_bytes = block_bytes
+        self._lost_seeds: set[int] = set()
+
+    def lines_lost_to(self, earlier: _Outline) -> list[int]:
+        """The lines in blocks that ``earlier`` has too. Those lost before may be left out."""
+        blocks = common_blocks(earlier, self)
+        long_enough = (b for b in blocks if sum(self.sizes[b.start : b.stop]) >= self._block_bytes)
+        numbers = [number for block in long_enough for number in block]
+        if len(numbers) == self.count_shared(earlier):
+            return numbers
+        # An alignment passes over blocks that cross others, recur, or have no unique line.
+        return list({*numbers, *self._lines_in_seeds_of(earlier)})
+
+    def _lines_in_seeds_of(self, earlier: _Outline) -> Iterator[int]:
+        shared = (self._seeds.keys() & earlier._seeds.keys()) - self._lost_seeds
+        self._lost_seeds |= shared
+        reached = 0
+        for start, stop in sorted(run for seed in shared for run in self._seeds[seed]):
+            yield from range(max(start, reached), stop)
+            reached = max(reached, stop)
+
+    @cached_property
+    def _seeds(self) -> dict[int, list[tuple[int, int]]]:
+        """Where each seed starts and stops, by its hash."""
+        runs = LineRuns(np.array(self.items), np.array(self.sizes), np.array([len(self.items)]))
+        starts, stops = runs.seeds(self._block_bytes)
+        places: dict[int, list[tuple[int, int]]] = {}
+        for seed, start, stop in np.c_[runs.hashes(starts, stops), starts, stops].tolist():
+            places.setdefault(seed, []).append((start, stop))
+        return places
 
 
 def _cuts(host: pa.StructScalar, guests: pa.ListScalar, block_bytes: int) -> Iterator[dict]:
     """For a host and each of its guests, the later ``doc_id`` and the line ``numbers`` it loses."""
-    own = _Outline(host)
-    for other in map(_Outline, guests):
+    own = _Outline(host, block_bytes)
+    for guest in guests:
+        other = _Outline(guest, block_bytes)
         earlier, later = (own, other) if own.doc_id < other.doc_id else (other, own)
-        blocks = common_blocks(earlier, later)
-        long_enough = (b for b in blocks if sum(later.sizes[b.start : b.stop]) >= block_bytes)
-        yield {"doc_id": later.doc_id, "numbers": [n for block in long_enough for n in block]}
+        yield {"doc_id": later.doc_id, "numbers": later.lines_lost_to(earlier)}

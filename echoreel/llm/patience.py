@@ -16,6 +16,10 @@ class Indexed:
         for place, item in enumerate(items):
             self._places.setdefault(item, []).append(place)
 
+    def count_shared(self, other: Indexed) -> int:
+        """How many places hold an item that ``other`` has too. It takes a pass over the smaller."""
+        return sum(len(self._places[item]) for item in self._places.keys() & other._places.keys())
+
     def only_place(self, item: Hashable, within: range) -> int | None:
         """Where an item is, if it occurs exactly once ``within`` some places."""
         places = self._places.get(item, ())

@@ -103,3 +103,30 @@ def test_later_documents_never_change_an_earlier_result(spark):
     whole = removed_from(spark, lines)
     assert removed_from(spark, lines[:10]) == whole[:10]
     assert whole == [[], [], [], *[[1, 2, 4]] * 39]
+
+
+def test_swapped_passages_both_go(spark):
+    rng = random.Random(6)
+    a, b, c, d = (prose(rng, 8) for _ in range(4))
+    lines = [[a, b, c, d], [c, d, a, b], [prose(rng, 8), c, d, a, b]]
+    assert removed_from(spark, lines) == [[], [0, 1, 2, 3], [1, 2, 3, 4]]
+
+
+def test_a_passage_goes_although_either_document_has_it_twice(spark):
+    rng = random.Random(7)
+    passage = [prose(rng, 8), prose(rng, 8)]
+    lines = [["a", *passage, "b", *passage, "c"], ["d", *passage, "e"], [*passage, "f", *passage]]
+    assert removed_from(spark, lines) == [[], [1, 2], [0, 1, 3, 4]]
+
+
+def test_the_result_equals_a_search_of_all_earlier_blocks(spark):
+    rng = random.Random(8)
+    stock = ["", "", *(letter * rng.choice([3, 9, 16, 31, 32]) for letter in "abcdefghijkl")]
+    lines = [rng.choices(stock, k=rng.randint(1, 14)) for _ in range(600)]
+    seen, wanted = set(), []
+    for doc in lines:
+        blocks = {range(i, j): tuple(doc[i:j]) for j in range(len(doc) + 1) for i in range(j)}
+        cut = [run for run, block in blocks.items() if block in seen and len("".join(block)) >= 32]
+        wanted.append(sorted({number for run in cut for number in run}))
+        seen.update(blocks.values())
+    assert removed_from(spark, lines) == wanted
