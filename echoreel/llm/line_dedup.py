@@ -38,7 +38,8 @@ def dedup_lines(
     Lines end at line feeds and are compared without the white space around them. A smaller
     ``doc_id`` is earlier, and a document is aligned with the earliest holder of each of its seeds,
     however many hold it. It loses every block of at least ``block_bytes`` that any earlier document
-    has, in whatever order and however often either of them has it.
+    has, in whatever order and however often either of them has it. A block that is the whole
+    document goes at any size.
 
     Later documents never change an earlier one's result. The earliest holder of a line never loses
     it, so every line stays somewhere in the corpus. Repeats within one document alone are kept.
@@ -81,25 +82,34 @@ def _outlines(docs: DataFrame) -> DataFrame:
 
 
 def _held_runs(outlines: DataFrame, block_bytes: int) -> DataFrame:
-    """Each ``doc_id`` and its ``length`` in lines, once with the ``hash`` of each of its seeds."""
+    """Each ``doc_id`` and its ``length`` in lines, once with the ``hash`` of each run that counts.
+
+    Seeds and whole short documents are ``sought`` in earlier documents. Other short runs are only
+    listed so that a short document with as many lines can find them.
+    """
+    described = outlines.where("lines is not null").select("doc_id", "lines.hash", "lines.bytes")
+    size = F.aggregate("bytes", F.lit(0).cast("long"), lambda total, line: total + line)
+    short = described.where(size.between(1, block_bytes - 1)).select(F.size("bytes")).distinct()
+    short_lengths = [length for (length,) in short.collect()]
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, lengths = batch["doc_id"].to_numpy(), batch["hash"].value_lengths().to_numpy()
             hashes, sizes = (batch[name].flatten().to_numpy() for name in ("hash", "bytes"))
             runs = LineRuns(hashes, sizes, lengths)
-            starts, stops = runs.seeds(block_bytes)
-            owners = runs.owners[starts]
+            seeds = runs.seeds(block_bytes)
+            starts, stops = np.hstack([seeds, *runs.short_runs(block_bytes, short_lengths)])
+            owners, is_seed = runs.owners[starts], np.arange(len(starts)) < len(seeds[0])
             held = {
                 "doc_id": ids[owners],
                 "length": lengths[owners].astype(np.int32),
                 "hash": runs.hashes(starts, stops),
+                "sought": is_seed | (stops - starts == lengths[owners]),
             }
             distinct = pa.table(held).group_by(list(held), use_threads=False).aggregate([])
             yield from distinct.to_batches()
 
-    described = outlines.where("lines is not null").select("doc_id", "lines.hash", "lines.bytes")
-    return described.mapInArrow(listed, "doc_id long, length int, hash long")
+    return described.mapInArrow(listed, "doc_id long, length int, hash long, sought boolean")
 
 
 def _overlapping_pairs(outlines: DataFrame, block_bytes: int) -> DataFrame:
@@ -111,7 +121,7 @@ def _overlapping_pairs(outlines: DataFrame, block_bytes: int) -> DataFrame:
         F.min_by("length", "doc_id").alias("earlier_length"),
     )
     holders = materialized(holders.where("count > 1"), "line_holders")
-    shared = skew_safe_join(runs, holders, ["hash"], ["doc_id"], counts=holders)
+    shared = skew_safe_join(runs.where("sought"), holders, ["hash"], ["doc_id"], counts=holders)
     earlier, later = ("earlier_id", "earlier_length"), ("doc_id", "length")
     pairs = shared.where("earlier_id < doc_id").select(*earlier, *later).distinct()
 
@@ -174,11 +184,14 @@ class _Outline(Indexed):
         super().__init__(described["hash"].values.to_numpy().tolist())
         self.doc_id = described["doc_id"].as_py()
         self.sizes = described["bytes"].values.to_numpy().tolist()
-        self._block_bytes = block_bytes
+        self._block_bytes, self._is_short = block_bytes, sum(self.sizes) < block_bytes
         self._lost_seeds: set[int] = set()
 
     def lines_lost_to(self, earlier: _Outline) -> list[int]:
         """The lines in blocks that ``earlier`` has too. Those lost before may be left out."""
+        if self._is_short:
+            # A document without seeds is only ever paired with one that holds all of it.
+            return list(range(len(self.items)))
         blocks = common_blocks(earlier, self)
         long_enough = (b for b in blocks if sum(self.sizes[b.start : b.stop]) >= self._block_bytes)
         numbers = [number for block in long_enough for number in block]

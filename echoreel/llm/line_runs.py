@@ -7,6 +7,8 @@ seeds within it, so documents share such a block exactly where they share seeds.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 
 from echoreel.llm.arrays import bounds_of, unroll
@@ -37,3 +39,15 @@ class LineRuns:
         onwards = stops <= self._bounds[self.owners + 1]
         backwards = (starts >= self._bounds[self.owners]) & (stops[starts] != lines + 1)
         return np.r_[lines[onwards], starts[backwards]], np.r_[stops[onwards], lines[backwards] + 1]
+
+    def short_runs(
+        self, block_bytes: int, lengths: Iterable[int]
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length in lines, the runs that are not blank, yet too short to hold a seed."""
+        starts = np.arange(len(self.owners))
+        for length in sorted(lengths):
+            starts = starts[starts + length <= self._bounds[self.owners[starts] + 1]]
+            sizes = self._offsets[starts + length] - self._offsets[starts]
+            written = starts[(sizes > 0) & (sizes < block_bytes)]
+            yield written, written + length
+            starts = starts[sizes < block_bytes]

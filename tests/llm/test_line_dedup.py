@@ -69,7 +69,7 @@ def test_odd_rows_and_very_long_documents(spark):
     cleaned = dedup_lines(docs)
     found = by_id(cleaned)
     assert cleaned.columns == [*docs.columns, "removed_lines"] and len(found) == 12
-    assert [found[number]["text"] for number in range(11)] == texts[:11]
+    assert [found[number]["text"] for number in range(11)] == [*texts[:8], "", "", texts[10]]
     assert found[11]["text"] == "\n".join(edited[::1_000])
     assert dedup_lines(docs.limit(0)).count() == 0
 
@@ -127,6 +127,13 @@ def test_the_result_equals_a_search_of_all_earlier_blocks(spark):
     for doc in lines:
         blocks = {range(i, j): tuple(doc[i:j]) for j in range(len(doc) + 1) for i in range(j)}
         cut = [run for run, block in blocks.items() if block in seen and len("".join(block)) >= 32]
+        if any(doc) and tuple(doc) in seen:
+            cut.append(range(len(doc)))
         wanted.append(sorted({number for run in cut for number in run}))
         seen.update(blocks.values())
     assert removed_from(spark, lines) == wanted
+
+
+def test_a_short_document_goes_only_if_all_of_it_is_one_earlier_block(spark):
+    lines = [["b"], ["a", "b", "c"], ["b"], ["a", "b", "c"], ["b", "c"], ["a", "c"], [""], [""]]
+    assert removed_from(spark, lines) == [[], [], [0], [0, 1, 2], [0, 1], [], [], []]
