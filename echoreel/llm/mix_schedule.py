@@ -35,14 +35,21 @@ def draw_counts(quotas: np.ndarray, slots: int, random: np.random.Generator) ->
     The odds follow what is left of each quota, and draws beyond a quota are drawn again. So each
     row is a random mix, and yet all rows together meet the quotas exactly.
     """
+    return np.array(list(_drawn_rows(quotas, slots, random)), np.int64)
+
+
+def _drawn_rows(
+    quotas: np.ndarray, slots: int, random: np.random.Generator
+) -> Iterator[np.ndarray]:
+    """The rows of ``draw_counts`` one by one, since each is as long as the list of sources."""
     left = quotas.copy()
-    rows = np.zeros((-(-left.sum() // slots), len(left)), np.int64)
-    for row in rows:
+    while left.any():
+        row = np.zeros(len(left), np.int64)
         while missing := min(slots - row.sum(), left.sum()):
             drawn = np.minimum(random.multinomial(missing, left / left.sum()), left)
             row += drawn
             left -= drawn
-    return rows
+        yield row
 
 
 def permuted(indices: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -82,11 +89,11 @@ def schedule(
     epochs, rest = np.divmod(targets, np.maximum(sizes, 1))
     quotas = (epochs * blocks + np.rint(rest / block_words)).astype(np.int64)
     run_shards = max(math.ceil(quotas.sum() / shard_blocks / _RUNS), 1)
-    run_quotas = draw_counts(quotas, run_shards * shard_blocks, np.random.default_rng([seed, 0]))
+    run_slots = run_shards * shard_blocks
 
-    def slots_of(run: int) -> Iterator[pa.RecordBatch]:
-        random, drawn = np.random.default_rng([seed, run + 1]), run_quotas[:run].sum(axis=0)
-        counts = draw_counts(run_quotas[run], shard_blocks, random)
+    def slots_of(run: int, run_quotas: np.ndarray, drawn: np.ndarray) -> Iterator[pa.RecordBatch]:
+        random = np.random.default_rng([seed, run + 1])
+        counts = _drawn_rows(run_quotas, shard_blocks, random)
         for shard, row in enumerate(counts, run * run_shards):
             sources, turns = unroll(row)
             epoch, index = np.divmod(drawn[sources] + turns, blocks[sources])
@@ -103,9 +110,14 @@ def schedule(
             )
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for run in batch["id"].to_pylist():
-                yield from slots_of(run)
+        # Each task repeats the draws up to its last run, so no table of runs by sources is held.
+        own = {run for batch in batches for run in batch["id"].to_pylist()}
+        rows = _drawn_rows(quotas, run_slots, np.random.default_rng([seed, 0]))
+        drawn = np.zeros_like(quotas)
+        for run, run_quotas in zip(range(max(own, default=-1) + 1), rows):
+            if run in own:
+                yield from slots_of(run, run_quotas, drawn.copy())
+            drawn += run_quotas
 
     columns = "shard long, slot long, source_no long, epoch long, block long"
-    return spark.range(len(run_quotas)).mapInArrow(fill, columns)
+    return spark.range(-(-int(quotas.sum()) // run_slots)).mapInArrow(fill, columns)

@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from echoreel.functions.json_values import evaluate_once
 from echoreel.llm.arrays import bounds_of
 from echoreel.llm.mix_schedule import capped_shares, schedule
-from echoreel.llm.tables import free_name, one_row_per_id, with_offsets
+from echoreel.llm.tables import free_name, one_row_per_id, skew_safe_join, with_offsets
 from echoreel.llm.texts import WHITE_SPACE, WORD_PATTERN
 from echoreel.session import materialized
 
 BLOCK_WORDS = 128
 SHARD_BLOCKS = 8_192
-MOST_SOURCES = 10_000
+# A longer list of sources is joined in slices instead.
+BROADCAST_SOURCES = 10_000
 
 # By source, or a function from all the sources, sorted with null last, to their weights.
 Weights = Mapping[str | None, float] | Callable[[list[str | None]], Sequence[float]]
@@ -98,7 +99,8 @@ def mix_sources(
 
     No source is read more than ``most_epochs`` times; what it cannot supply goes to the others by
     weight. A source that ``weights`` does not name is not read. The plan depends only on the rows
-    and the ``seed``, not on their order or partitions. More than ``MOST_SOURCES`` is an error.
+    and the ``seed``, not on their order or partitions. Sources are not limited in number, but
+    their names and totals are held in memory, where ``weights`` is applied to them.
 
     A null ``source`` is a source of its own. A null or blank text has size 0 and is never taken,
     and a long one spans many blocks. Rows without an id are left out, and of rows that share one
@@ -109,8 +111,7 @@ def mix_sources(
     sized = docs.select("doc_id", F.col("source").cast("string"), size.alias("size"))
     sized = materialized(sized, "word_counts")
     sources = _sources(sized, weights, total_ratio, most_epochs)
-    listed = F.broadcast(docs.sparkSession.createDataFrame(sources))
-    sized = sized.join(listed, F.col("source").eqNullSafe(F.col("name")))
+    sized = _with_sources(sized, sources)
 
     amounts = sources["source_size"].to_numpy(), sources["target"].to_numpy()
     slots = schedule(docs.sparkSession, *amounts, block_words, shard_blocks, seed)
@@ -126,9 +127,7 @@ def mix_sources(
 def _sources(sized: DataFrame, weights: Weights, total_ratio: float, most_epochs: int) -> pa.Table:
     """Each source's ``name``, number, size and target, and the words of the sources before it."""
     totals = sized.groupBy("source").agg(F.sum("size").alias("size"))
-    totals = totals.orderBy(F.asc_nulls_last("source")).limit(MOST_SOURCES + 1).toArrow()
-    if len(totals) > MOST_SOURCES:
-        raise ValueError(f"A mix can have at most {MOST_SOURCES} sources; group them first.")
+    totals = totals.toArrow().sort_by("source")
     names, sizes = totals["source"].to_pylist(), totals["size"].to_numpy()
     shares = weights(names) if callable(weights) else [weights.get(name, 0) for name in names]
     return pa.table(
@@ -142,6 +141,17 @@ def _sources(sized: DataFrame, weights: Weights, total_ratio: float, most_epochs
     )
 
 
+def _with_sources(sized: DataFrame, sources: pa.Table) -> DataFrame:
+    """Each document beside the row of its source."""
+    listed = sized.sparkSession.createDataFrame(sources)
+    if len(sources) <= BROADCAST_SOURCES:
+        return sized.join(F.broadcast(listed), F.col("source").eqNullSafe(F.col("name")))
+    # Within an array, null is equal to null.
+    listed = materialized(listed, "sources").withColumn("key", F.array("name"))
+    joined = skew_safe_join(sized.withColumn("key", F.array("source")), listed, ["key"], ["doc_id"])
+    return materialized(joined.drop("key"), "sourced_counts")
+
+
 def _packed(sized: DataFrame, block_words: int, seed: int) -> DataFrame:
     """The span that each document has in each ``block`` of its source."""
     shuffled = sized.where("size > 0").withColumn("turn", F.xxhash64(F.lit(seed), "doc_id"))

@@ -99,3 +99,14 @@ def test_one_whole_epoch_gives_back_very_long_and_odd_texts_unchanged(spark):
 def test_no_documents_make_an_empty_mix(docs):
     empty = mix_sources(docs.limit(0), WEIGHTS)
     assert empty.report().count() == empty.documents().count() == 0
+
+
+def test_a_source_for_each_of_many_domains(spark):
+    sources = [f"site{n}.example" for n in range(12_000)] + [None] * 600
+    docs = corpus(spark, ["two words"] * len(sources), source=sources)
+    mix = mix_sources(docs, dict.fromkeys(sources[1:], 1), total_ratio=3, most_epochs=2)
+    assert tuples_of(mix.report(), "doc_id", "source_size", "target", "taken") == [
+        (0, 2, 0, 0),
+        *((n, 2, 4, 4) for n in range(1, 12_000)),
+        *((n, 1_200, 2_400, 4) for n in range(12_000, 12_600)),
+    ]
