@@ -14,18 +14,37 @@ from echoreel.session import materialized
 
 # Settling this many links takes a task about 100 MB.
 LINKS_PER_TASK = 1_000_000
+# The last task works alone, so it gets only this share of that.
+_LAST_SHARE = 0.1
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """``node`` and its ``component``, the smallest node it reaches, for links ``a`` to ``b``.
 
-    Nodes that are linked to no other are not listed. The graph is contracted by random mating: a
-    coin makes each node a head or a tail, and tails merge into a neighbouring head. Each pass takes
-    away a quarter of the nodes or more on average, whatever the shape of the graph, until the links
-    that are left fit in one task.
+    Nodes that are linked to no other are not listed. Tasks first settle a range of about
+    ``links_per_task`` links at most each, which leaves only the links between their findings.
+    """
+    links = _simplified(links)
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    ranges = links.repartitionByRange(max(cores, -(-links.count() // links_per_task)), "a", "b")
+    parts = materialized(ranges.mapInArrow(_settle, "node long, component long"), "parts")
+    lowest = parts.groupBy("node").agg(F.min("component").alias("component"))
+    lowest = materialized(lowest, "lowest_parts")
+    # A node has at most one row for each range, so no key of this join is heavy.
+    bridges = parts.toDF("node", "a").join(lowest.toDF("node", "b"), "node")
+    joined = _contracted(bridges, int(links_per_task * _LAST_SHARE))
+    return materialized(_renamed(lowest, "component", joined), "components")
+
+
+def _contracted(links: DataFrame, last_links: int) -> DataFrame:
+    """Like ``connected_components``, by random mating.
+
+    A coin makes each node a head or a tail, and tails merge into a neighbouring head. Each pass
+    takes away a quarter of the nodes or more on average, whatever the shape of the graph, until at
+    most ``last_links`` are left for one task.
     """
     links, merges = _simplified(links), []
-    while links.count() > links_per_task:
+    while links.count() > last_links:
         merges.append(_mates(links, toss=len(merges)))
         links = _simplified(_renamed(_renamed(links, "a", merges[-1]), "b", merges[-1]))
     found = links.coalesce(1).mapInArrow(_settle, "node long, component long")

@@ -10,6 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from echoreel.llm import components
 from echoreel.llm.arrays import IntegerMap, hash_stretches
 from echoreel.llm.components import connected_components
 from echoreel.llm.tables import one_row_per_id, with_offsets
@@ -78,3 +79,19 @@ def test_a_graph_too_large_for_one_task_is_contracted_first(spark):
     wanted = sorted(smallest_reachable(nodes, links).items())
     assert tuples_of(connected_components(graph, links_per_task=30)) == wanted
     assert tuples_of(connected_components(graph)) == wanted
+
+
+def test_no_task_gets_all_the_links_of_a_small_graph(spark, monkeypatch, tmp_path):
+    settle = components._settle
+
+    def counted(batches):
+        batches = list(batches)
+        (tmp_path / str(sum(map(len, batches)))).touch()
+        return settle(batches)
+
+    monkeypatch.setattr(components, "_settle", counted)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    links = [pair for first in range(10) for pair in combinations(range(first, 300, 10), 2)]
+    found = connected_components(spark.createDataFrame(links, "a long, b long"))
+    assert tuples_of(found) == [(node, node % 10) for node in range(300)]
+    assert max(int(file.name) for file in tmp_path.iterdir()) < len(links) / 4
