@@ -15,6 +15,12 @@ _SCRIPT_RUNS = re.compile(
     rf"(?P<other>[{_HIRAGANA}][{_HIRAGANA}ー]*|\d+)"
     rf"|(?P<noun>[{_KANJI}]+|[{_KATAKANA}]+|[^\W\d_{_KANJI}{_KATAKANA}{_HIRAGANA}]+)"
 )
+# The same runs for Spark's regular expressions. Group 1 is empty unless the run is a noun.
+SCRIPT_RUN_PATTERN = (
+    rf"[{_HIRAGANA}][{_HIRAGANA}ー]*+|\p{{Nd}}++"
+    rf"|([{_KANJI}]++|[{_KATAKANA}]++"
+    rf"|[\p{{L}}\p{{Nl}}\p{{No}}&&[^{_KANJI}{_KATAKANA}{_HIRAGANA}]]++)"
+)
 
 # The leading part-of-speech tags of the IPA dictionary.
 _WORD_CLASSES = {"名詞": NOUN, "動詞": "verb", "形容詞": "adjective"}

@@ -10,13 +10,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from echoreel.functions.json_values import evaluate_once
 from echoreel.functions.numbers import or_zero, total
 from echoreel.functions.text import or_empty
 from echoreel.models import Analyzer
-from echoreel.models.analyzers import NOUN
+from echoreel.models.analyzers import NOUN, SCRIPT_RUN_PATTERN, analyze_by_script
 from echoreel.models.characters import CODE_POINT_BITS, code_points
 from echoreel.operators.joins import salted_join
 from echoreel.operators.matrices import to_lists
+from echoreel.session import materialized
 
 # The most characters, over all surfaces and base forms, of a lexicon that is broadcast.
 BROADCAST_LEXICON_CHARACTERS = 4_000_000
@@ -27,8 +29,11 @@ _FOUND = "nouns array<string>, token_count int"
 def extract_terms(df: DataFrame, text: str, analyzer: Analyzer) -> DataFrame:
     """Add the base forms of the ``nouns`` that an analyser finds, and its ``token_count``.
 
-    Stock phrases repeat a lot, so equal texts in an Arrow batch are analysed once.
+    ``analyze_by_script`` runs as Spark SQL. Any other analyser sees each distinct text once, and
+    its findings are joined back in slices, since stock phrases repeat a lot.
     """
+    if analyzer is analyze_by_script:
+        return _with_found(df, _split_by_script(or_empty(text)))
 
     def found_in(sentence: str) -> tuple[list[str], int]:
         words = list(analyzer(sentence))
@@ -36,11 +41,16 @@ def extract_terms(df: DataFrame, text: str, analyzer: Analyzer) -> DataFrame:
 
     @F.arrow_udf(_FOUND)
     def analyze(texts: pa.Array) -> pa.Array:
-        coded = texts.dictionary_encode()
         kind = pa.struct([("nouns", pa.list_(pa.string())), ("token_count", pa.int32())])
-        return pa.array(map(found_in, coded.dictionary.to_pylist()), kind).take(coded.indices)
+        return pa.array(map(found_in, texts.to_pylist()), kind)
 
-    return _with_found(df, analyze(or_empty(text)))
+    keyed = materialized(df, "texts").withColumn("_text", or_empty(text))
+    distinct = keyed.groupBy("_text").count()
+    analysed = materialized(distinct.withColumn("_terms", analyze("_text")), "analysed_texts")
+    # Rows may be equal in every column, so their place in the stored table spreads them.
+    placed = keyed.withColumn("_place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+    joined = salted_join(placed, analysed.drop("count"), ["_text"], ["_place"], counts=analysed)
+    return joined.select(*df.columns, "_terms.*")
 
 
 def extract_nouns(
@@ -69,6 +79,18 @@ def _with_found(df: DataFrame, found: Column) -> DataFrame:
     return df.withColumn("_found", found).select(*df.columns, "_found.*")
 
 
+def _split_by_script(text: Column) -> Column:
+    def base_form(word: Column) -> Column:
+        drawn_out = (F.length(word) > 3) & word.endswith("ー")
+        return F.when(drawn_out, F.left(word, F.length(word) - 1)).otherwise(word)
+
+    def found(words: Column) -> Column:
+        nouns = F.transform(F.array_remove(words, ""), base_form)
+        return F.struct(nouns.alias("nouns"), F.size(words).alias("token_count"))
+
+    return evaluate_once(F.regexp_extract_all(text, F.lit(SCRIPT_RUN_PATTERN), 1), found)
+
+
 def _match_by_trie(df: DataFrame, text: str, entries: pa.Table) -> DataFrame:
     trie = _trie(entries["surface"].to_pylist())
     shared = df.sparkSession.sparkContext.broadcast((trie, entries["noun"].combine_chunks()))

@@ -9,7 +9,7 @@ import pytest
 from echoreel.models.analyzers import JanomeAnalyzer, analyze_by_script
 from echoreel.operators.nouns import extract_nouns, extract_terms
 from echoreel.plans import text as text_queries
-from tests.support import rows_of, tuples_of
+from tests.support import plan_of, rows_of, tuples_of
 
 LEXICON = "surface string, base_form string, word_class string"
 
@@ -60,6 +60,33 @@ def test_any_analyser_can_be_supplied(spark):
     ]
 
 
+def test_an_analyser_sees_each_distinct_text_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    def counting(sentence):
+        calls.add(1)
+        return [(sentence, "noun")]
+
+    texts = ["stock"] * 12_000 + ["rare"]
+    found = extract_terms(comments(spark, texts).repartition(4), "text", counting)
+    assert tuples_of(found) == [(n, text, [text], 1) for n, text in enumerate(texts)]
+    assert calls.value == 2
+
+
+def test_spark_splits_by_script_as_the_stand_in_does_but_without_python(spark):
+    chance = random.Random(1)
+    letters = "歌々𠮷メローーｦﾟあゖaÉ한я3３٣²Ⅷ〇_ ・\n\u0301🙂"
+    texts = [None, "", "a𠮷" * 9, "𝐀a" * 20_000]
+    texts += ["".join(chance.choices(letters, k=30)) for _ in range(500)]
+    found = extract_terms(comments(spark, texts), "text", analyze_by_script)
+    assert "EvalPython" not in plan_of(found)
+    split = [list(analyze_by_script(text or "")) for text in texts]
+    assert tuples_of(found.drop("text")) == [
+        (n, [word for word, kind in words if kind == "noun"], len(words))
+        for n, words in enumerate(split)
+    ]
+
+
 def test_the_stand_in_analyser_splits_where_the_script_changes():
     nouns = [word for word, kind in analyze_by_script("新曲のメロディーとMVが3回") if kind == "noun"]
     assert nouns == ["新曲", "メロディ", "MV", "回"]
