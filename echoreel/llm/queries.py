@@ -16,7 +16,7 @@ from echoreel.llm.line_dedup import dedup_lines
 from echoreel.llm.mixing import Mix, mix_sources
 from echoreel.llm.neighbours import build_code_index, search_code_index
 from echoreel.llm.pieces import PieceModel, encode_pieces
-from echoreel.llm.secret_scan import OPAQUE, PLAIN_DETECTORS, scan_secrets
+from echoreel.llm.secret_scan import DETECTORS, OPAQUE, PLAIN_DETECTORS, scan_secrets
 from echoreel.llm.sharding import assign_shards
 from echoreel.llm.tables import one_row_per_id
 from echoreel.llm.token_counts import WordPieceAutomaton, count_tokens
@@ -62,7 +62,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's credentials. A source counts as an owner, and each text as a repository."""
+    """Each document's credentials. A source counts as an owner, and each text as a repository.
+
+    A span is a whole match, so that of an assignment runs from its keyword to the end of its value.
+    """
     docs = load_spread(spark, data_dir, "documents", "doc_id")
     found = scan_secrets(docs, owner=F.col("source"), repository=F.xxhash64("text"))
 
@@ -70,9 +73,13 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         chosen = F.filter("findings", lambda finding: finding[field] == value)
         return F.size(chosen).cast("long").alias(f"n_{value}")
 
+    def span(finding: Column) -> Column:
+        kind, start = finding["kind"], finding["match_start"]
+        order = F.array_position(F.lit([detector.kind for detector in DETECTORS]), kind)
+        return F.struct(start, order, F.concat_ws(":", kind, start, finding["end"]).alias("text"))
+
     def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
-        return F.array_join(spans, ",")
+        return F.array_join(F.sort_array(F.transform(findings, span))["text"], ",")
 
     plain = F.filter("findings", lambda finding: finding["kind"] != OPAQUE.kind)
     return found.select(
