@@ -2,24 +2,32 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from echoreel.functions.numbers import or_zero
 from echoreel.functions.text import clean_text_strict
-from echoreel.operators.joins import broadcast_if_few, salted_join
+from echoreel.operators.frames import union_parts
+from echoreel.operators.joins import salted_join
 from echoreel.session import materialized
 
-# A quote is looked up by a run of the greatest of these lengths that it has.
-_RUN_LENGTHS = (1, 3, 8)
+BLOCK_BYTES = 64 * 2**20
+# About what a quote takes in the broadcast tables besides its text.
+_ENTRY_BYTES = 96
 
 
-def verify_evidence(faqs: DataFrame, corpus: DataFrame) -> DataFrame:
+def verify_evidence(
+    faqs: DataFrame, corpus: DataFrame, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """For each string in the FAQs' ``evidence``, the comments of the corpus that hold it.
 
     The ``quote`` is cleaned as comments are. Its ``status`` is ``empty``, ``whole`` if it is all of
     some comment, ``excerpt`` if it is part of one, or else ``not_found``: the model made it up or
     changed it. ``comment_id`` and ``video_id`` name the first of the ``matching_comments``.
+
+    Quotes pass over the comments in blocks of about ``block_bytes``, with no effect on the result.
     """
     quoted = faqs.select("reply_id", "faq_no", F.posexplode("evidence")).select(
         "reply_id",
@@ -31,12 +39,11 @@ def verify_evidence(faqs: DataFrame, corpus: DataFrame) -> DataFrame:
     texts = corpus.groupBy(F.col("clean_text").alias("text")).agg(
         F.count("*").alias("copies"), F.min(F.struct("comment_id", "video_id")).alias("first")
     )
-    texts = materialized(texts.withColumn("text_id", F.col("first.comment_id")), "texts")
-    found = containing_texts(quoted.select("quote"), texts).groupBy("quote").agg(
-        F.sum("copies").alias("matching_comments"),
-        F.min("first").alias("first"),
-        F.bool_or(F.col("text") == F.col("quote")).alias("is_whole"),
-    )
+    # Spark finds the least number as rows stream by, but would sort all matches for the least id.
+    texts = texts.orderBy("first.comment_id", "first.video_id")
+    texts = materialized(texts.withColumn("text_no", F.monotonically_increasing_id()), "texts")
+    found = union_parts(_holders(block, texts) for block in _blocks(quoted, block_bytes))
+    found = found.join(texts.select("text_no", "first"), "text_no")
     status = (
         F.when(F.col("quote") == "", "empty")
         .when(F.col("is_whole"), "whole")
@@ -54,31 +61,64 @@ def verify_evidence(faqs: DataFrame, corpus: DataFrame) -> DataFrame:
 def containing_texts(quotes: DataFrame, texts: DataFrame) -> DataFrame:
     """A substring join: the rows of ``texts`` with each different, non-empty ``quote`` they hold.
 
-    Every run of characters in a quote is also in a text that holds it. So a quote is compared only
-    with the texts that have its rarest run. Runs travel as hashes beside the unique ``text_id``.
+    The quotes are broadcast and the texts stay where they are. At each place in a text, the first
+    character tells which widths, all powers of two, to look up. The run of such a width tells the
+    lengths, below twice the width, of the quotes that open with it. So the work at a place depends
+    on how many lengths there are, not on how many quotes. Hashes only shortlist: a quote counts
+    at the place where it really occurs first.
     """
-    length = F.coalesce(*(F.when(F.length("quote") >= n, n) for n in reversed(_RUN_LENGTHS)))
-    asked = quotes.distinct().withColumn("length", length).dropna()
-    asked = materialized(asked.withColumn("run", F.explode(_runs("quote"))), "quote_runs")
-    lengths = F.lit(asked.agg(F.collect_set("length")).first()[0]).cast("array<int>")
-    postings = (
-        texts.withColumn("length", F.explode(lengths))
-        .select("text_id", F.explode(_runs("text")).alias("run"))
-        .join(broadcast_if_few(asked.select("run")), "run", "left_semi")
+    start, width, length = F.col("start"), F.col("width"), F.col("length")
+
+    def run(size: Column) -> Column:
+        # In UTF-32 a run is cut out without counting characters from the start of the text.
+        return F.xxhash64(F.col("points").substr(4 * start - 3, 4 * size))
+
+    initial, opening, whole = run(F.lit(1)), run(width), run(length)
+    asked = quotes.distinct().where(F.col("quote") != "").withColumns(
+        {
+            "points": F.encode("quote", "UTF-32"),
+            "start": F.lit(1),
+            "length": F.length("quote"),
+            "width": F.pow(2, F.length(F.bin(F.length("quote"))) - 1).cast("int"),
+        }
+    )
+    widths = asked.groupBy(initial.alias("initial")).agg(F.collect_set(width).alias("widths"))
+    lengths = asked.groupBy(opening.alias("opening")).agg(F.collect_set(length).alias("lengths"))
+    wholes = asked.select(whole.alias("whole"), "quote")
+    room = F.col("size") - start + 1
+    return (
+        texts.withColumns({"points": F.encode("text", "UTF-32"), "size": F.length("text")})
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.col("size"))))
+        .join(F.broadcast(widths), initial == F.col("initial"))
+        .withColumn("width", F.explode("widths"))
+        .where(width <= room)
+        .join(F.broadcast(lengths), opening == F.col("opening"))
+        .withColumn("length", F.explode("lengths"))
+        .where(length.between(width, F.least(2 * width - 1, room)))
+        .join(F.broadcast(wholes), whole == F.col("whole"))
+        .where(F.instr("text", F.col("quote")) == start)
+        .select(*texts.columns, "quote")
     )
-    postings = materialized(postings, "postings")
-    holders = postings.groupBy("run").count()
-    rarest = F.min(F.struct("count", "run"))["run"].alias("run")
-    anchors = asked.join(holders, "run", "left").groupBy("quote").agg(rarest)
-    candidates = salted_join(postings, anchors, ["run"], ["text_id"], counts=holders).drop("run")
-    return candidates.join(texts, "text_id").where(F.contains("text", "quote"))
 
 
-def _runs(text: str) -> Column:
-    """The hashes of a text's different runs of ``length`` characters, found in one pass."""
+def _blocks(quoted: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """The different quotes in alphabetical ranges, so few places in a text concern each range."""
+    quotes = quoted.select("quote").distinct()
+    size = quotes.agg(F.sum(F.octet_length("quote") + _ENTRY_BYTES)).first()[0] or 0
+    if size <= block_bytes:
+        return [quotes]
+    count = math.ceil(size / block_bytes)
+    dealt = quotes.repartitionByRange(count, "quote").withColumn("block", F.spark_partition_id())
+    dealt = materialized(dealt, "quote_blocks")
+    return [dealt.where(F.col("block") == number).drop("block") for number in range(count)]
 
-    def overlapping(length: int) -> Column:
-        return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))."), 1)
 
-    runs = F.coalesce(*(F.when(F.col("length") == n, overlapping(n)) for n in _RUN_LENGTHS))
-    return F.array_distinct(F.transform(runs, lambda run: F.xxhash64(run)))
+def _holders(quotes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The comments that hold each quote, counted within the tasks, and stored block by block."""
+    is_whole = F.octet_length("text") == F.octet_length("quote")
+    counted = containing_texts(quotes, texts).groupBy("quote").agg(
+        F.sum("copies").alias("matching_comments"),
+        F.min("text_no").alias("text_no"),
+        F.bool_or(is_whole).alias("is_whole"),
+    )
+    return materialized(counted, "holders")

@@ -7,10 +7,10 @@ import pytest
 
 from echoreel.datasets import CHANNEL, COMMENT, VIDEO
 from echoreel.jobs.mart import MartTestFailed, check_versions, load_video_mart
-from echoreel.operators.evidence import verify_evidence
+from echoreel.operators.evidence import containing_texts, verify_evidence
 from echoreel.operators.medians import exact_medians
 from echoreel.sources.catalog import new_database
-from tests.support import table, tuples_of
+from tests.support import plan_of, table, tuples_of
 
 
 def curated(spark, dataset, columns, rows):
@@ -75,3 +75,31 @@ def test_quotes_of_any_length_are_traced_to_every_comment_that_holds_them(spark)
         first = holders[0][:2] if holders else (None, None)
         expected.append((1, 1, number, quote, found if quote else "empty", len(holders), *first))
     assert tuples_of(verify_evidence(faqs, corpus)) == expected
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_texts_meet_their_quotes_once_and_without_being_shuffled(spark):
+    chance = random.Random(2)
+    texts = ["".join(chance.choices("a曲𠀀", k=length)) for length in range(70)] + ["a" * 40]
+    quotes = {text[chance.randrange(3) :] for text in texts} | {"a" * n for n in range(45)}
+    found = containing_texts(
+        spark.createDataFrame([(quote,) for quote in [*quotes, "a", None]], "quote string"),
+        spark.createDataFrame(list(enumerate([*texts, None])), "text_id int, text string"),
+    )
+    assert "Exchange" not in plan_of(found).split("BroadcastExchange")[0]
+    pairs = [(n, quote) for n, text in enumerate(texts) for quote in quotes - {""} if quote in text]
+    assert tuples_of(found, "text_id", "quote") == sorted(pairs)
+
+
+def test_blocks_of_quotes_do_not_change_the_result(spark):
+    rows = [("b", "v", "good song"), ("a", "w", "so good"), ("c", "v", "so good")]
+    corpus = spark.createDataFrame(rows, "comment_id string, video_id string, clean_text string")
+    entries = [(1, 1, ["good", "good song", "so g", "bad"])]
+    faqs = spark.createDataFrame(entries, "reply_id long, faq_no int, evidence array<string>")
+    assert tuples_of(verify_evidence(faqs, corpus, block_bytes=250)) == [
+        (1, 1, 1, "good", "excerpt", 3, "a", "w"),
+        (1, 1, 2, "good song", "whole", 1, "b", "v"),
+        (1, 1, 3, "so g", "excerpt", 2, "a", "w"),
+        (1, 1, 4, "bad", "not_found", 0, None, None),
+    ]
+    assert verify_evidence(faqs.limit(0), corpus.limit(0)).isEmpty()
