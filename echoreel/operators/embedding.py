@@ -46,7 +46,8 @@ def embed_text(
     """Add the single-precision ``embedding`` of each text; null text gets null.
 
     The encoder is given at most ``batch_size`` texts per call. Stock phrases repeat a lot, so equal
-    texts in an Arrow batch are encoded once, which needs no shuffle.
+    texts in an Arrow batch are encoded once, which needs no shuffle. A task holds one copy of that
+    batch's vectors, and hands them back in slices.
     """
 
     def encode(texts: list[str]) -> np.ndarray:
@@ -57,14 +58,22 @@ def embed_text(
 
     to_column = to_packed if packed else from_matrix
 
+    def encode_all(texts: pa.Array) -> pa.Array:
+        vectors = np.zeros((0, 0), np.float32)
+        for start in range(0, len(texts), batch_size):
+            part = encode(texts.slice(start, batch_size).to_pylist())
+            if start == 0:
+                vectors = np.empty((len(texts), part.shape[1]), np.float32)
+            if part.shape[1] != vectors.shape[1]:
+                raise ValueError("The encoder returned vectors of different lengths.")
+            vectors[start : start + batch_size] = part
+        return to_column(vectors)
+
     @F.arrow_udf("binary" if packed else "array<float>")
     def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             coded = batch.dictionary_encode()
-            texts = coded.dictionary.to_pylist()
-            parts = [encode(texts[i : i + batch_size]) for i in range(0, len(texts), batch_size)]
-            vectors = np.vstack(parts) if parts else np.zeros((0, 0), np.float32)
-            yield to_column(vectors).take(coded.indices)
+            yield from map(encode_all(coded.dictionary).take, in_slices([coded.indices]))
 
     return df.withColumn("embedding", embed(text))
 

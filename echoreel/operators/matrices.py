@@ -36,8 +36,11 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
 
 
 def to_packed(matrix: np.ndarray) -> pa.Array:
-    """The rows of a matrix as a column of packed vectors."""
-    return pa.array([row.tobytes() for row in np.asarray(matrix, PACKED_VALUE)], pa.binary())
+    """The rows of a matrix as a column of packed vectors, which may share its memory."""
+    values = np.ascontiguousarray(matrix, PACKED_VALUE)
+    offsets = pa.array(np.arange(len(values) + 1) * values[:1].nbytes, pa.int32())
+    buffers = [None, offsets.buffers()[1], pa.py_buffer(values.ravel())]
+    return pa.Array.from_buffers(pa.binary(), len(values), buffers)
 
 
 def to_lists(values: pa.Array | np.ndarray, owners: np.ndarray, rows: int) -> pa.ListArray:

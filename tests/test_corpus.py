@@ -1,6 +1,7 @@
 """Building, refreshing and searching embedded corpora. The small tables are made up."""
 
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -49,6 +50,21 @@ def test_the_encoder_gets_small_batches_without_repeats_or_nulls(spark, tmp_path
     assert sorted(map(len, calls())) == [22, 64, 64]
 
 
+def test_embedding_holds_one_copy_of_one_batch_of_vectors(spark):
+    def reports_peak_memory(texts):
+        if texts[0] == "0":
+            tracemalloc.start()
+        vectors = np.full((len(texts), 128), tracemalloc.get_traced_memory()[1], np.float32)
+        if texts[-1] == "19999":
+            tracemalloc.stop()
+        return vectors
+
+    texts = spark.range(20_000, numPartitions=1).selectExpr("string(id) AS text")
+    (last,) = embed_text(texts, "text", reports_peak_memory, packed=True).tail(1)
+    batch_bytes = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) * 128 * 4
+    assert 0 < np.frombuffer(last.embedding, "<f4")[0] < 1.5 * batch_bytes
+
+
 def test_a_refresh_equals_a_rebuild_but_encodes_only_new_text(spark, tmp_path):
     path, (encoder, calls) = f"{tmp_path}/corpus", recorded(HashingEncoder(), tmp_path)
     before = {"keep": ("a", "same"), "update": ("b", "also same"), "reembed": ("a", "old")}
