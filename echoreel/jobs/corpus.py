@@ -13,10 +13,10 @@ from echoreel.models.encoders import HashingEncoder
 from echoreel.operators.embedding import LOCAL_BATCH, embed_text, unpack_vectors
 from echoreel.operators.engagement import with_video
 from echoreel.operators.frames import drop_blank_text, with_costly_column
-from echoreel.operators.joins import broadcast_if_few
+from echoreel.operators.joins import narrowed_to
 from echoreel.operators.search import DEFAULT_K, nearest
 from echoreel.operators.signatures import require_same_encoder, signed
-from echoreel.session import checkpointed
+from echoreel.session import checkpointed, materialized
 from echoreel.sources.catalog import as_vector_table
 from echoreel.sources.versioned import KeyedTable
 
@@ -88,19 +88,19 @@ def refresh_corpus(
     description = F.struct(*_DESCRIPTION)
     texts = corpus_texts(videos, comments, cleaner, counts)
     wanted = texts.select("comment_id", description.alias("new"))
-    changes = checkpointed(
+    changes = materialized(
         saved.select("comment_id", description.alias("old"))
         .join(wanted, "comment_id", "full")
         .withColumn("action", needed)
-        .select("comment_id", action, F.when(action != "keep", new).alias("new"))
+        .select("comment_id", action, F.when(action != "keep", new).alias("new")),
+        "corpus_changes",
     )
 
     def rows(*actions: str) -> DataFrame:
         return changes.where(action.isin(*actions)).select("comment_id", "new.*")
 
     encoded = embed_text(rows("insert", "reembed"), "clean_text", encoder, batch_size, packed=True)
-    updated_ids = broadcast_if_few(rows("update").select("comment_id"))
-    reused = saved.select("comment_id", "embedding").join(updated_ids, "comment_id", "left_semi")
+    reused = narrowed_to(saved.select("comment_id", "embedding"), rows("update"), "comment_id")
     # Spark underestimates the size of vectors, so it must not choose to broadcast them.
     relabelled = rows("update").join(reused.hint("merge"), "comment_id")
     table.apply(encoded.unionByName(relabelled), deletes=rows("delete"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_SLICE = 10_000
@@ -13,6 +13,7 @@ MAX_HOT_KEYS = 10_000
 MAX_SLICES = 100_000
 # About 100 MB in the memory of an executor.
 BROADCAST_IDS = 1_000_000
+_FILTER_BITS = 2**24
 
 
 def are_few(ids: DataFrame, most: int = BROADCAST_IDS) -> bool:
@@ -28,6 +29,37 @@ def broadcast_if_few(ids: DataFrame, most: int = BROADCAST_IDS) -> DataFrame:
     return F.broadcast(ids) if are_few(ids, most) else ids
 
 
+def word_of(number: str) -> Column:
+    """Which 64-bit word of a bitmap holds a number."""
+    return F.shiftright(number, 6)
+
+
+def filter_by_bitmap(
+    df: DataFrame, members: DataFrame, number: str, how: str, within: Sequence[str] = ()
+) -> DataFrame:
+    """A ``left_semi`` or ``left_anti`` join on ``within`` and ``number`` that moves no rows.
+
+    The members are broadcast as a bitmap, in which 64 consecutive numbers share one row.
+    """
+    word, place = word_of(number), F.col(number).bitwiseAND(63).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    address = [*map(F.col, within), word]
+    named = [part.alias(f"_address_{i}") for i, part in enumerate(address)]
+    bitmap = members.groupBy(*named).agg(F.bit_or(bit).alias("_bits"))
+    same_word = [part == F.col(f"_address_{i}") for i, part in enumerate(address)]
+    return df.join(F.broadcast(bitmap), [*same_word, F.getbit("_bits", place) == 1], how)
+
+
+def narrowed_to(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` is in ``ids``, and some others, for an exact join to follow.
+
+    The broadcast is bounded however many ids there are. Each million lets in 6% of the other rows.
+    """
+    number = F.pmod(F.xxhash64(key), F.lit(_FILTER_BITS))
+    ids = ids.select(F.col(key).cast(df.schema[key].dataType)).select(number.alias("_bit"))
+    return filter_by_bitmap(df.withColumn("_bit", number), ids, "_bit", "left_semi").drop("_bit")
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,

@@ -13,11 +13,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from echoreel.operators.joins import BROADCAST_IDS, are_few, broadcast_if_few
+from echoreel.operators.frames import union_parts
+from echoreel.operators.joins import BROADCAST_IDS, are_few, filter_by_bitmap, word_of
 from echoreel.sources.folders import Folder
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
@@ -66,6 +67,10 @@ class KeyedTable:
     An update costs as much as its changes, not as much as the table. When ``max_changes`` folders
     of changes have gathered, the newest are merged. An older folder, and in the end the snapshot,
     joins that merge only if the newer ones amount to a good share of it. Keys must not be null.
+
+    A read skips outdated rows by their keys while the changes are few, and otherwise by their
+    places in the files, which takes a shuffle of keys alone. Only if the table is too large for
+    that as well are whole rows shuffled.
     """
 
     spark: SparkSession
@@ -84,8 +89,11 @@ class KeyedTable:
         rows = _read(self.spark, snapshot)
         if not changes:
             return rows
-        keys = _read(self.spark, *changes).select(*self.keys)
-        changed = broadcast_if_few(keys, self.broadcast_keys)
+        changed = _read(self.spark, *changes).select(*self.keys)
+        if are_few(changed, self.broadcast_keys):
+            changed = F.broadcast(changed)
+        elif self._has_few_places([snapshot, *changes]):
+            return self._read_by_place(snapshot, changes)
         untouched = rows.join(changed, list(self.keys), "left_anti").select(*rows.columns)
         written = self._last_changes(changes).where(~F.col(_DELETED)).select(*rows.columns)
         return untouched.unionByName(written)
@@ -113,10 +121,34 @@ class KeyedTable:
 
     def optimize_for_reading(self) -> None:
         """Merge changes now if they are so many that every read would shuffle the table."""
-        _, *changes = _existing_versions(self.spark, self.path)
-        if changes and not are_few(_read(self.spark, *changes), self.broadcast_keys):
+        snapshot, *changes = _existing_versions(self.spark, self.path)
+        if not changes or are_few(_read(self.spark, *changes), self.broadcast_keys):
+            return
+        if not self._has_few_places([snapshot, *changes]):
             self._merge_newest()
 
+    def _places(self, versions: Sequence[str]) -> DataFrame:
+        """The key and the place of every stored row, and the ``_version`` that wrote it."""
+        return union_parts(
+            _placed(_read(self.spark, version), *self.keys).withColumn("_version", F.lit(number))
+            for number, version in enumerate(versions)
+        )
+
+    def _has_few_places(self, versions: Sequence[str]) -> bool:
+        """Whether a bitmap of all stored rows can be broadcast. A word counts as two keys."""
+        words = self._places(versions).select("_file", word_of("_row")).distinct()
+        return are_few(words, self.broadcast_keys // 2)
+
+    def _read_by_place(self, snapshot: str, changes: Sequence[str]) -> DataFrame:
+        newest = F.max("_version").over(Window.partitionBy(*self.keys))
+        places = self._places([snapshot, *changes]).withColumn("_newest", newest)
+        outdated = places.where(F.col("_version") < F.col("_newest"))
+        rows = _read(self.spark, snapshot)
+        written = _read(self.spark, *changes).where(~F.col(_DELETED))
+        stored = union_parts(_placed(part, *rows.columns) for part in (rows, written))
+        current = filter_by_bitmap(stored, outdated, "_row", "left_anti", within=["_file"])
+        return current.select(*rows.columns)
+
     def _merge_newest(self) -> None:
         versions = _existing_versions(self.spark, self.path)
         sizes = [Folder(self.spark, version).size() for version in versions]
@@ -152,6 +184,12 @@ def _read(spark: SparkSession, *versions: str) -> DataFrame:
     return spark.read.schema(schema).parquet(*versions)
 
 
+def _placed(scan: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of each row, a hash of its ``_file``, and which ``_row`` of that file it is."""
+    file, row = F.xxhash64("_metadata.file_path"), F.col("_metadata.row_index")
+    return scan.select(*columns, file.alias("_file"), row.alias("_row"))
+
+
 def _version_names(spark: SparkSession, path: str) -> list[str]:
     return list(filter(_VERSION_NAME.fullmatch, Folder(spark, path).names()))
 

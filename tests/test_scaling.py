@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from echoreel.operators.joins import salted_join
+from echoreel.operators.joins import narrowed_to, salted_join
 from echoreel.plans import audit, curation, engagement, generation, ingest, text, vectors
 from tests.support import assert_same_rows, largest_share, plan_of
 
@@ -44,6 +44,14 @@ def test_a_salted_join_is_the_plain_join_in_balance(facts, lookup, how, rows_per
     assert largest_share(salted) < 1 / 4 < 1 / 3 < largest_share(plain)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_narrowing_keeps_every_wanted_row_and_shuffles_none(facts, lookup):
+    narrowed = narrowed_to(facts, lookup, "key")
+    assert_same_rows(narrowed.join(lookup, "key"), facts.join(lookup, "key"))
+    assert narrowed.where("key >= 500").isEmpty()
+    assert "Exchange" not in plan_of(narrowed).split("BroadcastExchange")[0]
+
+
 @pytest.mark.parametrize("query", NATIVE_QUERIES, ids=lambda query: query.__name__)
 def test_relational_queries_stay_in_the_jvm_and_join_on_keys(spark, data_dir, query):
     plan = plan_of(query(spark, data_dir))

@@ -135,6 +135,26 @@ def test_changed_keys_are_broadcast_while_few_and_folded_in_when_many(spark, tmp
     assert tuples_of(table.read()) == [("a", 4), ("b", 5), ("c", 3)]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_many_changes_neither_shuffle_nor_rewrite_the_stored_values(spark, tmp_path):
+    def rows(keys, value):
+        numbers = spark.range(keys.start, keys.stop, keys.step, numPartitions=2)
+        return numbers.select(F.col("id").alias("key"), F.lit(value).alias("value"))
+
+    table = KeyedTable(spark, str(tmp_path), ["key"], broadcast_keys=100)
+    table.replace(rows(range(500), 0))
+    expected = dict.fromkeys(range(500), 0)
+    steps = [(range(0, 900, 3), range(1, 900, 9)), (range(0, 900, 4), range(3, 900, 10))]
+    for value, (upserts, deletes) in enumerate(steps, start=1):
+        table.apply(rows(upserts, value), rows(deletes, 0))
+        table.optimize_for_reading()
+        expected |= dict.fromkeys(upserts, value)
+        expected = {key: kept for key, kept in expected.items() if key not in deletes}
+        assert tuples_of(table.read()) == sorted(expected.items())
+        assert "Exchange" not in plan_of(table.read()).split("BroadcastExchange")[0]
+    assert len(list(tmp_path.glob("*-snapshot"))) == 1
+
+
 def test_tiny_updates_are_merged_with_each_other_and_never_rewrite_a_large_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], max_changes=4)
     rows = spark.range(20_000).select(F.md5(F.bin("id")).alias("key"), F.lit(-1).alias("value"))
