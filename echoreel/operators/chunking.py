@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from echoreel.functions.text import WHITE_SPACE, strip_space
+from echoreel.operators.matrices import in_slices
 
 CHUNK_SIZE = 2_000
 CHUNK_OVERLAP = 400
@@ -46,9 +47,10 @@ def chunk_at_boundaries(
     _stride(size, overlap)
 
     @F.arrow_udf("array<string>")
-    def split(texts: pa.Array) -> pa.Array:
-        chunks = [t and list(_split(t, SEPARATORS, size, overlap)) for t in texts.to_pylist()]
-        return pa.array(chunks, pa.list_(pa.string()))
+    def split(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in in_slices(batches):
+            chunks = [t and list(_split(t, SEPARATORS, size, overlap)) for t in texts.to_pylist()]
+            yield pa.array(chunks, pa.list_(pa.string()))
 
     whole = F.col(text)
     chunks = F.coalesce(split(F.when(F.length(whole) >= size, whole)), F.array(strip_space(whole)))

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -104,8 +103,8 @@ def _meetings(
         usable = metric.admits(matrix)
         return (positions, matrix) if usable.all() else (positions[usable], matrix[usable])
 
-    embeddings = questions["embedding"].combine_chunks()
-    questions_of = cache(lambda group: admitted(embeddings, asking[group]))
+    column = questions["embedding"]
+    embeddings = column.chunk(0) if column.num_chunks == 1 else column.combine_chunks()
     for batch in in_slices(batches):
         for group, positions in positions_by_value(batch[GROUP]).items():
             if group not in asking:
@@ -113,9 +112,11 @@ def _meetings(
             positions, corpus = admitted(batch["embedding"], positions)
             if len(positions):
                 rows = batch.drop_columns([GROUP, "embedding"]).take(positions)
-                askers, asked = questions_of(group)
-                for part in _parts(len(askers)):
-                    yield _Meeting(askers[part], asked[part], rows, corpus)
+                # Only the questions of one product are held in double precision.
+                for part in _parts(len(asking[group])):
+                    askers, asked = admitted(embeddings, asking[group][part])
+                    if len(askers):
+                        yield _Meeting(askers, asked, rows, corpus)
 
 
 def _parts(rows: int) -> Iterator[slice]:
@@ -194,9 +195,9 @@ class BestHits:
     def _best(self, found: list[pa.Table], k: np.ndarray) -> pa.Table:
         by_score = ("score", "descending" if self.metric.descending else "ascending")
         hits = pa.concat_tables(found)
-        hits = hits.sort_by([("asker", "ascending"), by_score, *self._key_order()])
-        askers = hits["asker"].to_numpy()
-        return hits.filter(_place_in_run(askers) < k[askers])
+        order = pc.sort_indices(hits, [("asker", "ascending"), by_score, *self._key_order()])
+        askers = hits["asker"].take(order).to_numpy()
+        return hits.take(order.filter(_place_in_run(askers) < k[askers]))
 
     def _key_order(self) -> list[tuple[str, str]]:
         return [(name, "ascending") for name in self.corpus_keys]

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from echoreel.operators.embedding import dimensions_of
 from echoreel.operators.frames import no_rows
+from echoreel.operators.matrices import in_slices
 from echoreel.operators.scoring import GROUP, K
 from echoreel.session import materialized, new_workspace
 
@@ -71,21 +72,25 @@ def scan_in_blocks(
     """
     spark, schema = questions.sparkSession, schema.toNullable()
 
+    def broadcast(block: DataFrame) -> Broadcast:
+        # In one piece, so that no task has to make a second copy by joining the pieces.
+        return spark.sparkContext.broadcast(block.toArrow().combine_chunks())
+
     def scanned(shared: Broadcast) -> DataFrame:
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if scored := scorer(shared.value, batches):
-                yield from scored.to_batches()
+                yield from in_slices(scored.to_batches())
 
         return merge(corpus.mapInArrow(scan, schema))
 
     if blocks == 0:
         return merge(no_rows(spark, schema))
     if blocks == 1:
-        return scanned(spark.sparkContext.broadcast(questions.toArrow()))
+        return scanned(broadcast(questions))
     questions, folder = materialized(questions, "questions"), new_workspace(spark, "hits")
     for number in range(blocks):
         block = questions.where(F.pmod(F.xxhash64(*keys), F.lit(blocks)) == number)
-        shared = spark.sparkContext.broadcast(block.toArrow())
+        shared = broadcast(block)
         scanned(shared).write.parquet(f"{folder}/{number}")
         shared.destroy()
     return spark.read.parquet(folder, recursiveFileLookup=True)

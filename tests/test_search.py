@@ -1,15 +1,18 @@
 """Exact and approximate search, against scoring every pair."""
 
+import tracemalloc
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from echoreel.jobs.vector_index import build_vector_index, search_vector_index
 from echoreel.operators import search
 from echoreel.operators.clustering import Clustering
-from echoreel.operators.scoring import Cosine, SquaredDistance
+from echoreel.operators.matrices import from_matrix
+from echoreel.operators.scoring import GROUP, BestHits, Cosine, K, SquaredDistance
 from echoreel.operators.search import nearest, retrieve_similar, similarity_spread
 from echoreel.operators.tiling import SearchLimits
 from echoreel.plans import vectors as vector_queries
@@ -94,6 +97,20 @@ def test_tiles_of_a_large_group_carry_no_text_and_keep_ties_exact(spark):
     assert tuples_of(tiled) == tuples_of(whole)
 
 
+def test_a_task_keeps_no_second_copy_of_its_block_of_questions():
+    vectors, ids = random_vectors(8_000, 64).astype(np.float32), np.arange(8_000)
+    columns = {GROUP: (ids % 40).astype(str), "embedding": from_matrix(vectors)}
+    questions = pa.table({"question_id": ids, K: np.ones_like(ids), **columns})
+    corpus = pa.table({"vector_id": ids, **columns}).slice(0, 40).to_batches()
+    scorer = BestHits(SquaredDistance, ["question_id"], ["vector_id"])
+    assert scorer(questions, corpus)["vector_id"].to_pylist() == (ids % 40).tolist()
+    tracemalloc.start()
+    scorer(questions, corpus)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < vectors.nbytes
+
+
 def test_zero_vectors_have_a_distance_but_no_cosine(spark):
     vectors = [[0.0, 0.0], [3.0, 4.0]]
     asked, corpus = vector_table(spark, vectors, "question_id"), vector_table(spark, vectors)
